@@ -6,9 +6,13 @@ string of digits. Both differences decide whether a message counts.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+_ONE_STRING = r'\A[ \t\r\n]*"(?:[^"\\]|\\.)*+"[ \t\r\n]*\z'
+
 
 def with_json_object(rows: DataFrame, text: Column, name: str) -> DataFrame:
     """Add `text` parsed as a VARIANT, or null unless it is exactly one JSON object in valid UTF-8.
@@ -21,16 +25,14 @@ def with_json_object(rows: DataFrame, text: Column, name: str) -> DataFrame:
     pair = F.concat(F.lit("["), text, F.lit(","), checksum.cast("string"), F.lit("]"))
     parsed = F.when(text.rlike(r"\A\s*\{") & F.is_valid_utf8(text), F.try_parse_json(pair))
     is_whole = F.try_variant_get(name, "$[1]", "long") == checksum
-    # Behind a generator the text is parsed once, however many filters and fields use it.
-    return rows.withColumn(name, F.explode(F.array(parsed))).withColumn(
-        name, F.when(is_whole, F.try_variant_get(name, "$[0]", "variant"))
-    )
+    body = F.when(is_whole, F.try_variant_get(name, "$[0]", "variant"))
+    return rows.withColumn(name, _once(parsed)).withColumn(name, _once(body))
 
 
 def json_string(text: Column) -> Column:
     """What `text` decodes to if it is exactly one JSON string, otherwise null."""
-    is_string = text.rlike(r'\A[ \t\r\n]*"(?:[^"\\]|\\.)*+"[ \t\r\n]*\z') & F.is_valid_utf8(text)
-    return F.when(is_string, F.try_parse_json(text).cast("string"))
+    is_string = text.rlike(_ONE_STRING) & F.is_valid_utf8(text)
+    return F.when(is_string, string_field(F.try_parse_json(text)))
 
 
 def field(body: Column | str, *names: str) -> Column:
@@ -40,7 +42,8 @@ def field(body: Column | str, *names: str) -> Column:
 
 def string_field(body: Column | str, *names: str) -> Column:
     """A field's text if it is a JSON string, otherwise null."""
-    return _only(field(body, *names), "STRING")
+    # Any value can be cast to text, but only a string can be cast to bytes.
+    return F.try_variant_get(body, _path(*names), "binary").cast("string")
 
 
 def integer_field(body: Column | str, *names: str) -> Column:
@@ -59,26 +62,36 @@ def field_text(body: Column | str, source: Column, name: str) -> Column:
     `source` is the text that `body` was parsed from. Other values than strings are cut from it,
     because a VARIANT forgets the order of fields.
     """
-    return F.coalesce(string_field(body, name), _nested_json(body, source, name))
+    return F.coalesce(string_field(body, name), _cut_out(body, source, name))
 
 
 def field_json(body: Column | str, source: Column, name: str) -> Column:
-    """A field as compact JSON, strings in quote marks; null if it is absent or null."""
-    value = field(body, name)
-    quoted = F.when(F.schema_of_variant(value) == "STRING", F.to_json(value))
-    return F.coalesce(quoted, _nested_json(body, source, name))
+    """Like `field_text`, but a string is given as JSON too, in quote marks."""
+    quoted = F.when(string_field(body, name).isNotNull(), F.to_json(field(body, name)))
+    return F.coalesce(quoted, _cut_out(body, source, name))
 
 
-def ascii_json(value: Column | str) -> Column:
-    """A value of any type as JSON text in pure ASCII. SQL null becomes `null`."""
+def ascii_object(**fields: Column) -> Column:
+    """A JSON object in pure ASCII from values of any type. SQL null becomes `null`."""
     options = {"writeNonAsciiCharacterAsCodePoint": "true", "ignoreNullFields": "false"}
-    return F.regexp_extract(F.to_json(F.array(value), options), r"(?s)\A\[(.*)\]\z", 1)
+    return F.to_json(F.struct(*(value.alias(name) for name, value in fields.items())), options)
+
+
+def object_around(name: str, json_text: Column) -> Column:
+    """A JSON object with one field, whose value is given as compact JSON or as SQL null."""
+    opening = F.lit("{" + json.dumps(name) + ":")
+    return F.concat(opening, F.coalesce(json_text, F.lit("null")), F.lit("}"))
+
+
+def merge_objects(*objects: Column) -> Column:
+    """One object with the fields of several compact, non-empty ones. Null ones are skipped."""
+    # Compact JSON holds no line feed, so one marks each seam unmistakably.
+    return F.replace(F.concat_ws("\n", *objects), F.lit("}\n{"), F.lit(","))
 
 
-def json_object(fields: dict[str, Column]) -> Column:
-    """An object from plain ASCII names and JSON texts. A field whose text is null is left out."""
-    members = (F.concat(F.lit(f'"{name}":'), text) for name, text in fields.items())
-    return F.concat(F.lit("{"), F.concat_ws(",", *members), F.lit("}"))
+def _once(value: Column) -> Column:
+    """Put a costly value behind a generator, so that filters on it cannot compute it again."""
+    return F.explode(F.array(value))
 
 
 def _path(*names: str) -> str:
@@ -89,6 +102,5 @@ def _only(value: Column, sql_type: str) -> Column:
     return F.when(F.schema_of_variant(value) == sql_type, value.try_cast(sql_type))
 
 
-def _nested_json(body: Column | str, source: Column, name: str) -> Column:
-    has_value = F.schema_of_variant(field(body, name)) != "VOID"
-    return F.when(has_value, F.get_json_object(source, _path(name)))
+def _cut_out(body: Column | str, source: Column, name: str) -> Column:
+    return F.when(field(body, name).isNotNull(), F.get_json_object(source, _path(name)))

@@ -36,8 +36,9 @@ def to_micros(column: str, time_type: DataType) -> Column:
 
 
 def from_micros(value: Column, time_type: DataType) -> Column:
-    instant = F.timestamp_micros(value)
-    return _utc_wall_time(instant) if isinstance(time_type, TimestampNTZType) else instant
+    if isinstance(time_type, TimestampNTZType):
+        return F.expr(_ZONELESS_EPOCH) + value * F.expr("INTERVAL '0.000001' SECOND")
+    return F.timestamp_micros(value)
 
 
 def floor_to(value: Column, width: Column | int) -> Column:
@@ -56,9 +57,9 @@ def utc_date(instant: Column | str) -> Column:
 
 def iso_text(instant: Column | str) -> Column:
     """UTC text like `2025-01-31T08:05:09.120000`, without the fraction when that is zero."""
-    text = F.to_json(
-        F.array(_utc_wall_time(instant)), {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
-    )
+    # Unlike `date_format`, the JSON writer takes a time zone of its own.
+    options = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS", "timeZone": "UTC"}
+    text = F.to_json(F.array(instant), options)
     return F.replace(F.btrim(text, F.lit('["]')), F.lit(".000000"))
 
 
@@ -75,7 +76,3 @@ def latest_time(rows: DataFrame, column: str) -> datetime:
 
 def start_of_day(moment: datetime) -> datetime:
     return moment.replace(hour=0, minute=0, second=0, microsecond=0)
-
-
-def _utc_wall_time(instant: Column | str) -> Column:
-    return F.expr(_ZONELESS_EPOCH) + F.unix_micros(instant) * F.expr("INTERVAL '0.000001' SECOND")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -99,23 +101,23 @@ def start_enriching(
     rate limit that lets it fall behind `logs`.
     """
     spark, checkpoint = logs.sparkSession, outputs.checkpoint()
-    added = ("tenant_id", "channel", "tier")
+    key, added = "transaction_id", ("tenant_id", "channel", "tier")
     with_tier = enrich(contexts, tenants.select("tenant_id", "tier"), "tenant_id").select(
-        "transaction_id", "context_id", "recorded_at", *added
+        key, "context_id", "recorded_at", *added
     )
-    known = VersionedTable(spark, outputs.table("contexts"), with_tier.schema)
+    # Merging keeps every context, and only serves to gather the small files of the micro-batches.
+    known = VersionedTable(spark, outputs.table("contexts"), with_tier.schema, merge=lambda c: c)
     results = enriched_outcome_table(spark, outputs.results)
-    closings = correlate_stream(logs, SERVICE_LOGS, checkpoint, options).select(
-        "transaction_id", "status", "closed_at"
-    )
+    records = correlate_stream(logs, replace(SERVICE_LOGS, payload=None), checkpoint, options)
+    closings = records.select(key, "status", "closed_at")
 
     def store(batch: DataFrame, batch_id: int) -> None:
         with cached(batch) as mixed:
             is_context = F.isnotnull("context_id")
             known.add(mixed.filter(is_context).select(*with_tier.columns), batch_id)
             closed = mixed.filter(~is_context).select(*closings.columns)
-            relevant = keep_matching(known.read(), closed.select("transaction_id"), "transaction_id")
-            results.add(with_context_known_at(closed, relevant, "closed_at", *added), batch_id)
+            with cached(keep_matching(known.read(), closed.select(key), key)) as relevant:
+                results.add(with_context_known_at(closed, relevant, "closed_at", *added), batch_id)
 
     both = closings.unionByName(with_tier, allowMissingColumns=True)
     return start_batches(both, checkpoint, store, trigger=options.trigger)

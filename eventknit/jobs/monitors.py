@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -49,7 +50,7 @@ def start_stall_warnings(
 ) -> StreamingQuery:
     """Append a warning whenever an open transaction has used up half of its timeout."""
     checkpoint = outputs.checkpoint()
-    warnings = stall_warnings(rows, spec, checkpoint, spec.ttl / 2, options)
+    warnings = stall_warnings(rows, replace(spec, payload=None), checkpoint, spec.ttl / 2, options)
     return start_files(warnings, checkpoint, outputs.results, trigger=options.trigger)
 
 
@@ -74,7 +75,7 @@ def start_outcome_counts(
     """Keep `outcome_count_table` current, counting each transaction in the period of its close."""
     checkpoint = outputs.checkpoint()
     table = outcome_count_table(rows.sparkSession, outputs.results)
-    closings = correlate_stream(rows, spec, checkpoint, options).select(
+    closings = correlate_stream(rows, replace(spec, payload=None), checkpoint, options).select(
         period_start("closed_at", micros(period)).alias("period_start"), "status"
     )
 

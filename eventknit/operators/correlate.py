@@ -7,6 +7,8 @@ their outcome comes from aggregates and is broadcast back to their events.
 from __future__ import annotations
 
 from datetime import datetime
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -100,6 +102,8 @@ def along_transactions(events: KeySplit, spec: CorrelationSpec, **measures: Meas
 
 def latest_slots(spec: CorrelationSpec, counts: Column) -> list[Column]:
     """Aggregates that give each type's last payload, even a null one, where `counts` holds."""
+    if spec.payload is None:
+        return []
     place, type_bit = F.when(counts, position(spec)), F.col("type_bit")
     return [
         F.max_by(spec.payload, F.when(type_bit == 1 << index, place)).alias(slot)
@@ -122,12 +126,13 @@ def _judge_in_order(events: DataFrame, spec: CorrelationSpec, as_of: datetime) -
     before = ordered.rowsBetween(Window.unboundedPreceding, -1)
     so_far = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = Window.partitionBy(spec.key)
-    place, accepted = position(spec), F.col("accepted")
+    accepted = F.col("accepted")
+    repeats = (F.lag(name).over(ordered).eqNullSafe(F.col(name)) for name in event_order(spec))
     never_idle = F.coalesce(F.max("gap_us").over(so_far), F.lit(0)) <= spec.ttl_us
     return (
         events.withColumns(
             {
-                "is_copy": F.lag(place).over(ordered).eqNullSafe(place),
+                "is_copy": reduce(and_, repeats),
                 "gap_us": F.col("at_us") - F.lag("at_us").over(ordered),
                 "had_all_types": F.bit_or("type_bit").over(before).eqNullSafe(spec.all_types),
             }

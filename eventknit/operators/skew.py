@@ -61,7 +61,8 @@ def hot_key_test(rows: DataFrame, key: str) -> Column | None:
     )
     if not frequent:
         return None
-    return F.xxhash64(key).isin([row.fingerprint for row in frequent])
+    fingerprints = ", ".join(f"{row.fingerprint}L" for row in frequent)
+    return F.expr(f"xxhash64(`{key}`) IN ({fingerprints})")
 
 
 def split_hot(rows: DataFrame, key: str) -> KeySplit:

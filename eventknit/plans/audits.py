@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventknit.functions.times import utc_date
 from eventknit.operators.correlate import judge_events
-from eventknit.operators.events import late_reason, rejected_rows, valid_events
-from eventknit.operators.outcomes import time_slices
+from eventknit.operators.events import count_status, late_reason, rejected_rows, valid_events
+from eventknit.operators.outcomes import outcomes, time_slices
 from eventknit.operators.skew import per_key_steps
 from eventknit.sources.tables import read_table
-from eventknit.spec import SERVICE_LOGS
+from eventknit.spec import COMPLETE, EXPIRED, SERVICE_LOGS
 
 HOTTEST = 100
 
@@ -93,6 +95,22 @@ def _bursts_of_returning_ids(events: DataFrame) -> DataFrame:
     )
 
 
+def split_transaction_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transactions that were torn apart because services spelled the id in another case or with
+    padding: how the parts ended, and how the whole would have.
+    """
+    logs = read_table(spark, data_dir, "service_logs")
+    tidy_id = F.lower(F.trim("transaction_id"))
+    parts = (
+        outcomes(logs, SERVICE_LOGS)
+        .groupBy(tidy_id.alias("tidy_id"))
+        .agg(F.count("*").alias("n_spellings"), count_status(COMPLETE), count_status(EXPIRED))
+        .filter(F.col("n_spellings") > 1)
+    )
+    wholes = outcomes(logs.withColumn("tidy_id", tidy_id), replace(SERVICE_LOGS, key="tidy_id"))
+    return parts.join(wholes.select("tidy_id", F.col("status").alias("merged_status")), "tidy_id")
+
+
 def hot_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hundred ids with the most logs, which exposes placeholder ids and retry loops."""
     logs = read_table(spark, data_dir, "service_logs").filter(F.isnotnull("transaction_id"))

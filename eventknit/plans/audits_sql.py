@@ -1,6 +1,6 @@
 """The results of `audits` in plain SQL."""
 
-from eventknit.plans.rules_sql import CORRELATED_LOGS, LOGS
+from eventknit.plans.rules_sql import CORRELATED_LOGS, LATEST_ARRIVAL, LOGS, correlation
 
 EVENT_ACCOUNTING = f"""
 WITH {CORRELATED_LOGS},
@@ -31,6 +31,19 @@ SELECT transaction_id, burst_no, min(ts) AS first_ts, max(ts) AS last_ts, count(
 FROM bursts GROUP BY transaction_id, burst_no
 QUALIFY max(burst_no) OVER (PARTITION BY transaction_id) > 1"""
 
+_BY_TIDY_ID = correlation(
+    "SELECT * REPLACE (lower(trim(transaction_id, ' ')) AS transaction_id) FROM log_events",
+    LATEST_ARRIVAL,
+)
+
+SPLIT_TRANSACTION_IDS = f"""
+WITH {CORRELATED_LOGS}, wholes AS (WITH {_BY_TIDY_ID} FROM transactions)
+SELECT w.transaction_id AS tidy_id, count(*) AS n_spellings,
+    count(*) FILTER (t.status = 'complete') AS n_complete,
+    count(*) FILTER (t.status = 'expired') AS n_expired, w.status AS merged_status
+FROM transactions t JOIN wholes w ON w.transaction_id = lower(trim(t.transaction_id, ' '))
+GROUP BY ALL HAVING n_spellings > 1"""
+
 HOT_TRANSACTIONS = f"""
 WITH {LOGS}
 SELECT transaction_id, row_number() OVER (ORDER BY count(*) DESC, transaction_id)::INT AS rank_no,

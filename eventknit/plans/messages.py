@@ -19,7 +19,7 @@ from eventknit.operators.decode import (
     rejected_messages,
     valid_messages,
 )
-from eventknit.operators.encode import encode_results
+from eventknit.operators.encode import encode_results, encode_states
 from eventknit.operators.sequences import previous, running
 from eventknit.sources.tables import read_table, stream_table
 from eventknit.sources.topics import read_topics
@@ -73,6 +73,15 @@ def encode_result_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def export_saved_states(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The status table that a worker would hold after reading all service logs, in saved form.
+
+    A live job can take over from it, so history is worked off in batch and not replayed.
+    """
+    records = correlate(read_table(spark, data_dir, "service_logs"), SERVICE_LOGS)
+    return encode_states(records, SERVICE_LOGS)
+
+
 def archive_topic_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the raw topics into an archive, each message once, and list what it then holds."""
     outputs = Outputs.fresh(spark, "archive")
@@ -100,6 +109,22 @@ def message_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def partition_spread_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Over how many partition numbers the messages of a transaction are scattered.
+
+    Only if that is always one could a consumer correlate its own partitions without a shuffle.
+    """
+    return (
+        valid_messages(read_table(spark, data_dir, "topic_messages"), EVENT_TOPICS)
+        .select("transaction_id", "partition_no")
+        .distinct()
+        .groupBy("transaction_id")
+        .agg(F.count("*").alias("n_partitions"))
+        .groupBy("n_partitions")
+        .agg(F.count("*").alias("n_transactions"))
+    )
+
+
 def offset_gap_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ranges of offsets that are missing, and would make transactions expire in a replay."""
     offset, before = F.col("msg_offset"), F.col("before")

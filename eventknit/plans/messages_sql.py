@@ -31,6 +31,12 @@ SELECT topic,
     count(*) AS n_messages, count(DISTINCT transaction_id) AS n_transactions
 FROM valid GROUP BY ALL"""
 
+PARTITION_SPREAD_AUDIT = f"""
+WITH {EVENT_MESSAGES}
+SELECT n_partitions, count(*) AS n_transactions
+FROM (SELECT count(DISTINCT partition_no) AS n_partitions FROM valid GROUP BY transaction_id)
+GROUP BY n_partitions"""
+
 OFFSET_GAP_AUDIT = f"""
 WITH {EVENT_MESSAGES}
 SELECT topic, partition_no, lag(msg_offset) OVER by_offset + 1 AS first_missing,

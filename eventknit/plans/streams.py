@@ -31,6 +31,7 @@ from eventknit.streaming.runner import drain
 from eventknit.streaming.state import read_state
 
 SLOTS = SERVICE_LOGS.slots
+OUTCOMES_ONLY = replace(SERVICE_LOGS, payload=None)
 
 MAX_DELIVERY_DELAY = timedelta(minutes=10)
 RAISED_TIMEOUT = timedelta(minutes=5)
@@ -39,21 +40,23 @@ RETENTION = timedelta(hours=1)
 StartJob = Callable[[DataFrame, CorrelationSpec, Outputs, StreamOptions], StreamingQuery]
 
 
-def _logs(spark: SparkSession, data_dir: str, payloads: bool = True) -> DataFrame:
-    logs = read_table(spark, data_dir, "service_logs").select(*SERVICE_LOGS.columns)
-    return logs if payloads else logs.withColumn("payload", F.lit(None).cast("string"))
+def _logs(spark: SparkSession, data_dir: str, spec: CorrelationSpec) -> DataFrame:
+    return read_table(spark, data_dir, "service_logs").select(*spec.columns)
 
 
-def _replay_through(start: StartJob, logs: DataFrame, **options) -> Outputs:
-    outputs = Outputs.fresh(logs.sparkSession, "stream")
-    with replaying(logs, SERVICE_LOGS.order) as replay:
-        drain([start(replay.stream(), SERVICE_LOGS, outputs, replay.options(**options))])
+def _replay_through(
+    start: StartJob, spark: SparkSession, data_dir: str, spec: CorrelationSpec, **options
+) -> Outputs:
+    outputs = Outputs.fresh(spark, "stream")
+    with replaying(_logs(spark, data_dir, spec), spec.order) as replay:
+        drain([start(replay.stream(), spec, outputs, replay.options(**options))])
     return outputs
 
 
 def stream_completed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The combined records, each emitted by the micro-batch that brings its last type."""
-    records = read_log_records(spark, _replay_through(start_correlator, _logs(spark, data_dir)))
+    outputs = _replay_through(start_correlator, spark, data_dir, SERVICE_LOGS)
+    records = read_log_records(spark, outputs)
     return records.filter(has_status(COMPLETE)).select(
         "transaction_id", *SLOTS, "closed_at", F.col("position.log_id").alias("closing_log_id")
     )
@@ -61,7 +64,8 @@ def stream_completed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_expired(spark: SparkSession, data_dir: str) -> DataFrame:
     """The partial records, each emitted by a timer once its transaction has been quiet too long."""
-    records = read_log_records(spark, _replay_through(start_correlator, _logs(spark, data_dir)))
+    outputs = _replay_through(start_correlator, spark, data_dir, SERVICE_LOGS)
+    records = read_log_records(spark, outputs)
     return records.filter(has_status(EXPIRED)).select(
         "transaction_id", *SLOTS, "missing_types", "closed_at"
     )
@@ -69,14 +73,13 @@ def stream_expired(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_state_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the stream remembers at its end: open transactions in full, closed ones as markers."""
-    outputs = _replay_through(start_correlator, _logs(spark, data_dir))
+    outputs = _replay_through(start_correlator, spark, data_dir, SERVICE_LOGS)
     return read_state(spark, SERVICE_LOGS, outputs.checkpoint()).drop("last_ts")
 
 
 def stream_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every closing of a stream that forgets a transaction after an hour, so its id can reopen."""
-    logs = _logs(spark, data_dir, payloads=False)
-    outputs = _replay_through(start_correlator, logs, retention=RETENTION)
+    outputs = _replay_through(start_correlator, spark, data_dir, OUTCOMES_ONLY, retention=RETENTION)
     return read_log_records(spark, outputs).select(
         "transaction_id", "first_ts", "status", "closed_at", "n_accepted", "n_types"
     )
@@ -100,15 +103,15 @@ def stream_out_of_order(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_restart_new_timeout(spark: SparkSession, data_dir: str) -> DataFrame:
     """The closings of a job that is stopped at the last midnight and resumed with five minutes."""
-    logs = _logs(spark, data_dir, payloads=False)
+    logs = _logs(spark, data_dir, OUTCOMES_ONLY)
     midnight = start_of_day(latest_time(logs, "arrived_at"))
     is_before_stop = F.col("arrived_at") <= midnight
     outputs = Outputs.fresh(spark, "restart")
-    with replaying(logs, SERVICE_LOGS.order, first=logs.filter(is_before_stop)) as replay:
+    with replaying(logs, SERVICE_LOGS.order, first=is_before_stop) as replay:
         replay.heartbeat({"arrived_at": midnight})
-        drain([start_correlator(replay.stream(), SERVICE_LOGS, outputs, replay.options())])
-        replay.deliver(logs.filter(~is_before_stop))
-        patient = replace(SERVICE_LOGS, ttl=RAISED_TIMEOUT)
+        drain([start_correlator(replay.stream(), OUTCOMES_ONLY, outputs, replay.options())])
+        replay.deliver(~is_before_stop)
+        patient = replace(OUTCOMES_ONLY, ttl=RAISED_TIMEOUT)
         drain([start_correlator(replay.stream(), patient, outputs, replay.options(), run_no=2)])
     return read_log_records(spark, outputs).select(
         "transaction_id", "status", "run_no", "n_types", "last_ts"
@@ -117,7 +120,7 @@ def stream_restart_new_timeout(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_late_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The side output of events that came after closing, and whether each would have filled a gap."""
-    outputs = _replay_through(start_late_events, _logs(spark, data_dir))
+    outputs = _replay_through(start_late_events, spark, data_dir, SERVICE_LOGS)
     return spark.read.schema(
         "log_id BIGINT, transaction_id STRING, event_type STRING, arrived_at TIMESTAMP, "
         "reason STRING, was_missing BOOLEAN"
@@ -126,14 +129,14 @@ def stream_late_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_stall_warnings(spark: SparkSession, data_dir: str) -> DataFrame:
     """A warning for each minute-long stall of an open transaction, with the types it waits for."""
-    outputs = _replay_through(start_stall_warnings, _logs(spark, data_dir, payloads=False))
+    outputs = _replay_through(start_stall_warnings, spark, data_dir, OUTCOMES_ONLY)
     schema = "log_id BIGINT, transaction_id STRING, warn_at TIMESTAMP, missing_types STRING"
     return spark.read.schema(schema).parquet(outputs.results)
 
 
 def stream_outcome_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table behind a live monitor: completions and expiries per five minutes."""
-    outputs = _replay_through(start_outcome_counts, _logs(spark, data_dir, payloads=False))
+    outputs = _replay_through(start_outcome_counts, spark, data_dir, OUTCOMES_ONLY)
     return outcome_count_table(spark, outputs.results).read().select("*", expired_share())
 
 
@@ -149,6 +152,6 @@ def stream_enriched_results(spark: SparkSession, data_dir: str) -> DataFrame:
     contexts = stream_table(spark, data_dir, "txn_contexts", bounded=False)
     tenants = read_table(spark, data_dir, "tenants")
     outputs = Outputs.fresh(spark, "enriched")
-    with replaying(_logs(spark, data_dir, payloads=False), SERVICE_LOGS.order) as replay:
+    with replaying(_logs(spark, data_dir, OUTCOMES_ONLY), SERVICE_LOGS.order) as replay:
         drain([start_enriching(replay.stream(), contexts, tenants, outputs, replay.options())])
     return enriched_outcome_table(spark, outputs.results).read()

@@ -5,7 +5,7 @@ from __future__ import annotations
 from dataclasses import replace
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventknit import storage
@@ -19,10 +19,10 @@ from eventknit.operators.events import (
     status_at,
     valid_events,
 )
+from eventknit.operators.intervals import join_within
 from eventknit.operators.outcomes import ENDLESS_US, outcomes, time_slices
 from eventknit.operators.quantiles import exact_percentiles
 from eventknit.operators.sequences import following, max_before, previous, running
-from eventknit.operators.skew import broadcast_if_small
 from eventknit.sources.tables import read_table
 from eventknit.spec import COMPLETE, EXPIRED, PENDING, SERVICE_LOGS
 
@@ -126,31 +126,57 @@ def _progress_per_timeout(events: DataFrame) -> DataFrame:
 def service_silences(spark: SparkSession, data_dir: str) -> DataFrame:
     """When a whole service was silent for longer than the timeout, and how busy the others were."""
     events = valid_events(read_table(spark, data_dir, "service_logs"), SERVICE_LOGS)
-    quiet_us, at_us = F.col("quiet_us"), F.col("at_us")
-    start, end = F.col("to_us"), F.col("to_us") + quiet_us
-    silences = storage.materialize(
-        time_slices(events, ["event_type"], SERVICE_LOGS.ttl_us)
-        .filter((quiet_us > SERVICE_LOGS.ttl_us) & (quiet_us != ENDLESS_US))
-        .select("event_type", "to_us", "quiet_us")
-    )
-    # Listing a silence under each hour that it touches turns the range join into an equi-join.
-    hours = F.sequence(floor_to(start, HOUR), end, F.lit(HOUR))
+    silences = _silences(events)
     meanwhile = (
-        events.select("log_id", at_us, floor_to(at_us, HOUR).alias("hour_us"))
-        .join(broadcast_if_small(silences.withColumn("hour_us", F.explode(hours))), "hour_us")
-        .filter((at_us > start) & (at_us < end))
-        .groupBy("event_type", "to_us")
+        join_within(events.select("log_id", "at_us"), silences, HOUR)
+        .groupBy("event_type", "start_us")
         .agg(F.countDistinct("log_id").alias("n_other_events"))
     )
-    return silences.join(meanwhile, ["event_type", "to_us"], "left").select(
-        "event_type",
-        F.timestamp_micros(start).alias("silent_from"),
-        F.timestamp_micros(end).alias("silent_until"),
-        quiet_us.alias("silence_us"),
+    return silences.join(meanwhile, ["event_type", "start_us"], "left").select(
+        *_silence_columns(),
+        (F.col("end_us") - F.col("start_us")).alias("silence_us"),
         F.coalesce("n_other_events", F.lit(0)).alias("n_other_events"),
     )
 
 
+def expiries_during_silences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each outage cost: the transactions that expired waiting for a service while it was
+    silent, and how many of them lacked nothing else.
+    """
+    logs = read_table(spark, data_dir, "service_logs")
+    waits = (
+        outcomes(logs, SERVICE_LOGS)
+        .filter(has_status(EXPIRED))
+        .select(
+            F.unix_micros("closed_at").alias("at_us"),
+            (F.col("n_types") == len(SERVICE_LOGS.types) - 1).alias("lacks_one"),
+            F.explode(F.split("missing_types", ",")).alias("event_type"),
+        )
+    )
+    return (
+        join_within(waits, _silences(valid_events(logs, SERVICE_LOGS)), HOUR, on=["event_type"])
+        .groupBy(*_silence_columns())
+        .agg(F.count("*").alias("n_expired"), F.count_if("lacks_one").alias("n_sole_cause"))
+    )
+
+
+def _silences(events: DataFrame) -> DataFrame:
+    quiet_us, start_us = F.col("quiet_us"), F.col("to_us")
+    return storage.materialize(
+        time_slices(events, ["event_type"], SERVICE_LOGS.ttl_us)
+        .filter((quiet_us > SERVICE_LOGS.ttl_us) & (quiet_us != ENDLESS_US))
+        .select("event_type", start_us.alias("start_us"), (start_us + quiet_us).alias("end_us"))
+    )
+
+
+def _silence_columns() -> list[Column]:
+    return [
+        F.col("event_type"),
+        F.timestamp_micros("start_us").alias("silent_from"),
+        F.timestamp_micros("end_us").alias("silent_until"),
+    ]
+
+
 def delivery_lag_by_instance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per service instance, the signs of slow delivery or a wrong clock."""
     deliveries = (

@@ -8,15 +8,16 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventknit import storage
 from eventknit.session import stream_parallelism
-from eventknit.streaming.options import MIN_GROUPS_PER_TASK, Capacity, StreamOptions
+from eventknit.streaming.options import Capacity, StreamOptions
 
 ROWS_PER_FILE = 1_000_000
 MIN_BATCHES = 3
+SLICES_PER_FILE = 16
 
 
 class Replay:
@@ -30,7 +31,7 @@ class Replay:
         self, table: DataFrame, order: Sequence[str], folder: str, min_batches: int = MIN_BATCHES
     ) -> None:
         self._spark = table.sparkSession
-        self._schema = table.schema
+        self._table = table
         self._order = order
         self._folder = folder
         self._tasks = stream_parallelism(self._spark)
@@ -43,16 +44,20 @@ class Replay:
         self._n_rows, self._span_us = table.agg(F.count("*"), span_us).collect()[0]
         self._n_batches = max(min_batches, math.ceil(self._n_rows / (ROWS_PER_FILE * self._tasks)))
 
-    def deliver(self, rows: DataFrame) -> None:
-        """Append rows of the table to the stream. They must come after all earlier deliveries."""
-        n_files = self._n_batches * self._tasks
+    def deliver(self, part: Column | None = None) -> None:
+        """Append the table to the stream, or a `part` of it that follows all earlier deliveries."""
+        rows, n_files = self._table, self._n_batches * self._tasks
+        if part is not None:
+            rows = rows.filter(part)
+            n_files = max(n_files * rows.count() // max(self._n_rows, 1), 1)
         # The random last key lets a flood of identical rows spread over several files.
         self._append(rows.repartitionByRange(n_files, *self._order, F.rand(seed=0)))
 
     def heartbeat(self, *moments: dict[str, datetime]) -> None:
         """Tell the stream how far time has come, by rows that hold nothing but the given times."""
+        schema = self._table.schema
         beats = [
-            F.struct(*(F.lit(m.get(f.name)).cast(f.dataType).alias(f.name) for f in self._schema))
+            F.struct(*(F.lit(m.get(f.name)).cast(f.dataType).alias(f.name) for f in schema))
             for m in moments
         ]
         self._append(self._spark.range(1, numPartitions=1).select(F.inline(F.array(*beats))))
@@ -63,15 +68,15 @@ class Replay:
         The file source goes by modification time. Where that cannot be set, as on object stores,
         all waiting files form one micro-batch, which cannot be out of order.
         """
-        reader = self._spark.readStream.schema(self._schema).option("recursiveFileLookup", True)
+        reader = self._spark.readStream.schema(self._table.schema)
         if self._keeps_order:
             reader = reader.option("maxFilesPerTrigger", self._tasks)
-        return reader.parquet(self._folder)
+        return reader.parquet(self._folder, recursiveFileLookup=True)
 
     def options(self, **changes) -> StreamOptions:
         """Options for a correlating stream that are sized for this table."""
         n_batches = self._n_batches if self._keeps_order else 1
-        slice_us = self._span_us // (n_batches * self._tasks * MIN_GROUPS_PER_TASK)
+        slice_us = self._span_us // (n_batches * self._tasks * SLICES_PER_FILE)
         capacity = Capacity(
             batch_events=self._n_rows // n_batches,
             remembered_events=self._n_rows,
@@ -90,12 +95,12 @@ class Replay:
 
 @contextmanager
 def replaying(
-    table: DataFrame, order: Sequence[str], first: DataFrame | None = None
+    table: DataFrame, order: Sequence[str], first: Column | None = None
 ) -> Iterator[Replay]:
     """A replay in scratch space that has delivered all of `table`, or just its part `first`."""
     with storage.scratch_folder(table.sparkSession, "replay") as folder:
         replay = Replay(table, order, folder)
-        replay.deliver(table if first is None else first)
+        replay.deliver(first)
         yield replay
 
 

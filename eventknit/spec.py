@@ -38,13 +38,14 @@ class CorrelationSpec:
     than `ttl`. Either way it is closed for good, and its remaining events are late.
 
     A transaction has one slot per type, which holds the last accepted `payload` of that type.
+    With no payload column, only outcomes are tracked.
     """
 
     types: tuple[str, ...] = EVENT_TYPES
     ttl: timedelta = timedelta(minutes=TIMEOUT_MINUTES)
     key: str = "transaction_id"
     type: str = "event_type"
-    payload: str = "payload"
+    payload: str | None = "payload"
     time: str = "arrived_at"
     tie_break: tuple[str, ...] = ("log_id",)
     topic_prefix: str = TOPIC_PREFIX
@@ -81,7 +82,8 @@ class CorrelationSpec:
     @property
     def columns(self) -> tuple[str, ...]:
         """All columns that correlation reads."""
-        return tuple(dict.fromkeys((self.key, self.type, self.payload, *self.order)))
+        names = dict.fromkeys((self.key, self.type, self.payload, *self.order))
+        return tuple(name for name in names if name is not None)
 
     @property
     def ttl_us(self) -> int:

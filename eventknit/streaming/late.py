@@ -6,6 +6,8 @@ instead, and meet a marker that the state function sends for every closed key of
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,9 +28,8 @@ def events_and_markers(
     """A stream whose rows hold either an `event` or a `marker`, for `late_in_batch`."""
     if options.retention is not None:
         raise ValueError("late events are only defined while closed transactions are remembered")
-    without_payloads = rows.withColumn(spec.payload, F.lit(None).cast("string"))
     markers = (
-        track(without_payloads, spec, checkpoint, options, report_markers=True)
+        track(rows, replace(spec, payload=None), checkpoint, options, report_markers=True)
         .filter(F.col("kind") == MARKER)
         .select(F.struct(spec.key, "status", "seen", "position").alias("marker"))
     )

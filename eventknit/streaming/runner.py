@@ -5,7 +5,7 @@ from __future__ import annotations
 import threading
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
-from datetime import timedelta
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -13,11 +13,12 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from eventknit.session import stream_parallelism
 
 # Used unless the session has made its own choice.
-STATE_STORE_DEFAULTS = {
+STREAM_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.noDataProgressEventInterval": "1s",
 }
 
 _starting = threading.Lock()
@@ -49,18 +50,26 @@ def start_batches(
     return _start(stream.sparkSession, writer, checkpoint, trigger)
 
 
-def drain(queries: Sequence[StreamingQuery]) -> None:
-    """Let the queries use up their input one after the other, upstream first, and stop them."""
+def drain(queries: Sequence[StreamingQuery], wall_clock: bool = False) -> None:
+    """Let the queries use up their input one after the other, upstream first, and stop them.
+
+    Set `wall_clock` if one of them has wall-clock timers: such a query never comes to rest.
+    """
     with stopping(queries):
         for query in queries:
-            query.processAllAvailable()
+            if wall_clock:
+                _await_empty_trigger(query)
+            else:
+                query.processAllAvailable()
 
 
-def wait_until_idle(query: StreamingQuery) -> None:
-    """Wait for a micro-batch without input. Wall-clock timers keep a query from ever draining."""
+def _await_empty_trigger(query: StreamingQuery) -> None:
+    """Wait for a trigger that starts after this call and finds no input."""
+    called_at = datetime.now(UTC)
     while not query.awaitTermination(0.1):
         progress = query.lastProgress
-        if progress is not None and progress["numInputRows"] == 0:
+        is_recent = progress and datetime.fromisoformat(progress["timestamp"]) > called_at
+        if is_recent and progress["numInputRows"] == 0:
             return
 
 
@@ -90,7 +99,7 @@ def _start(
     )
     # A query copies the session's settings when it starts, so they can be put back at once.
     with _starting:
-        settings = {k: v for k, v in STATE_STORE_DEFAULTS.items() if not spark.conf.get(k, None)}
+        settings = {k: v for k, v in STREAM_DEFAULTS.items() if not spark.conf.get(k, None)}
         settings["spark.sql.shuffle.partitions"] = str(stream_parallelism(spark))
         before = {name: spark.conf.get(name, None) for name in settings}
         _configure(spark, settings)

@@ -22,10 +22,12 @@ def read_state(spark: SparkSession, spec: CorrelationSpec, checkpoint: str) -> D
         state_rows = spark.read.format("statestore").load(checkpoint).select("value.groupState.*")
     else:
         state_rows = spark.createDataFrame([], STATE_SCHEMA)
-    markers = F.transform_values(
-        F.from_json("closed", "MAP<STRING, STRING>"), lambda _key, _marker: F.lit(None).cast(_OPEN)
+    strict = {"mode": "FAILFAST"}
+    closed = F.from_json("closed", "MAP<STRING, STRING>", strict)
+    remembered = F.map_concat(
+        F.from_json("open", f"MAP<STRING, {_OPEN}>", strict),
+        F.transform_values(closed, lambda _key, _marker: F.lit(None).cast(_OPEN)),
     )
-    remembered = F.map_concat(F.from_json("open", f"MAP<STRING, {_OPEN}>"), markers)
     is_open = F.col("value").isNotNull()
     return state_rows.select(F.explode(remembered)).select(
         F.col("key").alias(spec.key),
