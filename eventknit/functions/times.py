@@ -59,7 +59,7 @@ def iso_text(instant: Column | str) -> Column:
     """UTC text like `2025-01-31T08:05:09.120000`, without the fraction when that is zero."""
     # Unlike `date_format`, the JSON writer takes a time zone of its own.
     options = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS", "timeZone": "UTC"}
-    text = F.to_json(F.array(instant), options)
+    text = F.when(F.isnotnull(instant), F.to_json(F.array(instant), options))
     return F.replace(F.btrim(text, F.lit('["]')), F.lit(".000000"))
 
 

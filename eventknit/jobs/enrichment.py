@@ -94,7 +94,7 @@ def start_enriching(
     outputs: Outputs,
     options: StreamOptions = DEFAULT_OPTIONS,
 ) -> StreamingQuery:
-    """Append each transaction as it closes to `enriched_outcome_table`, with the context known then.
+    """Append each closing transaction to `enriched_outcome_table`, with the context known then.
 
     `logs` and `contexts` are streams under one checkpoint; `tenants` is static. Each micro-batch
     stores its contexts before it enriches its records. So `contexts` must not be held back by a

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from eventknit import storage
 from eventknit.functions.times import SECOND
-from eventknit.operators.correlate import judge_events
+from eventknit.operators.correlate import label_events
 from eventknit.operators.enrich import enrich
 from eventknit.operators.events import is_closed, position
 from eventknit.operators.quantiles import exact_percentiles
@@ -38,7 +38,7 @@ def transaction_traits(rows: DataFrame, spec: CorrelationSpec) -> DataFrame:
     ]
     sized = rows.withColumn("n_bytes", F.coalesce(F.octet_length(spec.payload), F.lit(0)))
     transactions = (
-        judge_events(sized, spec)
+        label_events(sized, spec)
         .filter(is_closed())
         .map(lambda part: part.groupBy(spec.key, "status", "last_us").agg(*aggregates))
         .union()

@@ -45,7 +45,7 @@ def correlate(
     `closed_at`. `count_events` adds `n_accepted` and `n_late`.
     """
     now = as_of or latest_time(rows, spec.time)
-    events = _judge(valid_events(rows, spec, until=as_of), spec, now)
+    events = _label(valid_events(rows, spec, until=as_of), spec, now)
     accepted = F.col("accepted")
     aggregates = [
         *latest_slots(spec, accepted),
@@ -64,7 +64,7 @@ def correlate(
     return with_outcome_columns(decided, spec, rows.schema[spec.time].dataType)
 
 
-def judge_events(
+def label_events(
     rows: DataFrame, spec: CorrelationSpec, as_of: datetime | None = None
 ) -> KeySplit:
     """Each event once, with whether it was `accepted` and how its transaction stood at `as_of`.
@@ -72,14 +72,14 @@ def judge_events(
     The transaction's side is given by `status`, the accepted types `seen`, and `last_us`.
     """
     events = valid_events(rows, spec, until=as_of)
-    return _without_copies(_judge(events, spec, as_of or latest_time(rows, spec.time)), spec)
+    return _without_copies(_label(events, spec, as_of or latest_time(rows, spec.time)), spec)
 
 
 def find_late_events(rows: DataFrame, spec: CorrelationSpec) -> DataFrame:
     """The events that came after their transaction had closed, with `reason` and `late_us`."""
     closed_us = closing_micros(spec.ttl_us)
     return (
-        judge_events(rows, spec)
+        label_events(rows, spec)
         .filter(~F.col("accepted"))
         .union()
         .select(
@@ -111,16 +111,16 @@ def latest_slots(spec: CorrelationSpec, counts: Column) -> list[Column]:
     ]
 
 
-def _judge(events: DataFrame, spec: CorrelationSpec, as_of: datetime) -> KeySplit:
-    judged = split_hot(events, spec.key).map(
-        lambda ordinary: _judge_in_order(ordinary, spec, as_of),
-        lambda hot: _judge_by_outcome(hot, spec, as_of),
+def _label(events: DataFrame, spec: CorrelationSpec, as_of: datetime) -> KeySplit:
+    labelled = split_hot(events, spec.key).map(
+        lambda ordinary: _label_in_order(ordinary, spec, as_of),
+        lambda hot: _label_by_outcome(hot, spec, as_of),
     )
     columns = [*events.columns, "accepted", "status", "seen", "last_us"]
-    return judged.map(lambda part: part.select(*columns))
+    return labelled.map(lambda part: part.select(*columns))
 
 
-def _judge_in_order(events: DataFrame, spec: CorrelationSpec, as_of: datetime) -> DataFrame:
+def _label_in_order(events: DataFrame, spec: CorrelationSpec, as_of: datetime) -> DataFrame:
     """Walk each transaction's events, dropping copies on the way. One sort serves all windows."""
     ordered = Window.partitionBy(spec.key).orderBy(*event_order(spec))
     before = ordered.rowsBetween(Window.unboundedPreceding, -1)
@@ -149,7 +149,7 @@ def _judge_in_order(events: DataFrame, spec: CorrelationSpec, as_of: datetime) -
     )
 
 
-def _judge_by_outcome(hot: DataFrame, spec: CorrelationSpec, as_of: datetime) -> DataFrame:
+def _label_by_outcome(hot: DataFrame, spec: CorrelationSpec, as_of: datetime) -> DataFrame:
     """Compare each event with the point at which its transaction stopped accepting."""
     place = position(spec)
     settled = settle(hot, [spec.key], len(spec.types), spec.ttl_us, place)
@@ -162,6 +162,6 @@ def _judge_by_outcome(hot: DataFrame, spec: CorrelationSpec, as_of: datetime) ->
 
 
 def _without_copies(events: KeySplit, spec: CorrelationSpec) -> KeySplit:
-    # With the verdict among the keys, filters on it run before the shuffle.
+    # With the labels among the keys, filters on them run before the shuffle.
     identity = [spec.key, *event_order(spec), "accepted", "status"]
     return events.map(lambda ordinary: ordinary, lambda hot: hot.dropDuplicates(identity))

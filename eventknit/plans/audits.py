@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventknit.functions.times import utc_date
-from eventknit.operators.correlate import judge_events
+from eventknit.operators.correlate import label_events
 from eventknit.operators.events import count_status, late_reason, rejected_rows, valid_events
 from eventknit.operators.outcomes import outcomes, time_slices
 from eventknit.operators.skew import per_key_steps
@@ -22,12 +22,12 @@ def event_accounting(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where every row went, per day and type: it is a copy, rejected, accepted or late."""
     logs = read_table(spark, data_dir, "service_logs")
     cell = [utc_date("arrived_at").alias("arrival_date"), "event_type"]
-    verdict = F.when(F.col("accepted"), "accepted").otherwise(late_reason())
+    label = F.when(F.col("accepted"), "accepted").otherwise(late_reason())
     rejected = rejected_rows(logs, SERVICE_LOGS).select(*cell, "log_id").distinct()
     entries = (
         logs.select(*cell, F.lit("delivered").alias("fate"))
         .unionByName(rejected.drop("log_id").withColumn("fate", F.lit("rejected")))
-        .unionByName(judge_events(logs, SERVICE_LOGS).union().select(*cell, verdict.alias("fate")))
+        .unionByName(label_events(logs, SERVICE_LOGS).union().select(*cell, label.alias("fate")))
     )
     fate = F.col("fate")
     n_rows = F.count_if(fate == "delivered")

@@ -10,7 +10,7 @@ SELECT l.arrived_at::DATE AS arrival_date, l.event_type, sum(n)::BIGINT AS n_row
     count(*) FILTER (accepted) AS n_accepted,
     count(*) FILTER (NOT accepted AND status = 'complete') AS n_after_complete,
     count(*) FILTER (NOT accepted AND status = 'expired') AS n_after_expiry
-FROM logs l JOIN deliveries USING (log_id) LEFT JOIN judged USING (log_id) GROUP BY 1, 2"""
+FROM logs l JOIN deliveries USING (log_id) LEFT JOIN labelled USING (log_id) GROUP BY 1, 2"""
 
 REPEATED_TYPE_AUDIT = f"""
 WITH {LOGS}

@@ -44,7 +44,7 @@ def retry_chain_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def linked_transaction_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Groups of transactions whose logs name each other as `related`, directly or through others."""
+    """Groups of transactions whose logs name each other as `related`, directly or in steps."""
     events = read_table(spark, data_dir, "service_logs").filter(is_event(SERVICE_LOGS))
     links = with_json_object(events, F.col("payload"), "body").select(
         F.col("transaction_id").alias("a"), string_field("body", "related").alias("b")

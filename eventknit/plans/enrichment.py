@@ -11,10 +11,11 @@ from eventknit.jobs.enrichment import (
     store_with_context_at_closing,
 )
 from eventknit.jobs.outputs import Outputs
-from eventknit.operators.correlate import judge_events
+from eventknit.operators.correlate import label_events
 from eventknit.operators.enrich import enrich, with_build, with_current_context
 from eventknit.operators.events import count_status, has_status, is_closed, position
 from eventknit.operators.outcomes import outcomes
+from eventknit.operators.reports import with_zero_rows
 from eventknit.sources.tables import read_table
 from eventknit.spec import COMPLETE, EXPIRED, PENDING, SERVICE_LOGS
 
@@ -91,21 +92,21 @@ def tenant_outcome_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Outcomes and the share of completions per tenant, per tier and overall."""
     statuses = (COMPLETE, EXPIRED, PENDING)
     counts = [f"n_{status}" for status in statuses]
-    per_tenant = (
-        _outcomes_with_tenant(spark, data_dir).groupBy("tenant_id").agg(*map(count_status, statuses))
-    )
+    transactions = _outcomes_with_tenant(spark, data_dir)
+    per_tenant = transactions.groupBy("tenant_id").agg(*map(count_status, statuses))
     grain = (
         F.when(F.grouping("tier") == 1, "all")
         .when(F.grouping("tenant_id") == 1, "tier")
         .otherwise("tenant")
     )
     share = F.try_divide("n_complete", F.col("n_complete") + F.col("n_expired"))
-    return (
+    report = (
         per_tenant.join(read_table(spark, data_dir, "tenants"), "tenant_id", "left")
         .rollup("tier", "tenant_id")
         .agg(grain.alias("grain"), *(F.sum(name).alias(name) for name in counts))
         .select("grain", "tier", "tenant_id", *counts, share.alias("complete_share"))
     )
+    return with_zero_rows(report, ["grain", "tier", "tenant_id"], ["all"])
 
 
 def slowest_per_tenant(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -146,7 +147,7 @@ def expiry_by_build(spark: SparkSession, data_dir: str) -> DataFrame:
 
     n_expired = F.count_if(has_status(EXPIRED))
     return (
-        judge_events(read_table(spark, data_dir, "service_logs"), SERVICE_LOGS)
+        label_events(read_table(spark, data_dir, "service_logs"), SERVICE_LOGS)
         .filter(F.col("accepted") & is_closed())
         .map(builds_per_transaction)
         .union()

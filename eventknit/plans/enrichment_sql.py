@@ -70,5 +70,5 @@ SELECT build, count(DISTINCT transaction_id) AS n_closed,
     count(DISTINCT transaction_id) FILTER (status = 'expired') AS n_expired,
     n_expired / n_closed AS expired_share,
     count(*) FILTER (status = 'expired' AND step_no = n_accepted) AS n_last_seen
-FROM judged JOIN builds USING (log_id)
+FROM labelled JOIN builds USING (log_id)
 WHERE accepted AND status <> 'pending' AND build IS NOT NULL GROUP BY build"""

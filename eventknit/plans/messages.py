@@ -153,7 +153,8 @@ def double_emission_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     finding = F.when((n_aggregated > 0) & (n_expired > 0), "both_topics").otherwise("same_topic")
     sent = (
         valid_messages(read_table(spark, data_dir, "result_messages"), RESULT_TOPICS)
-        .select(*MESSAGE_ID, "transaction_id", "broker_ts", F.sha2("msg_value", 256).alias("digest"))
+        .withColumn("digest", F.sha2("msg_value", 256))
+        .select(*MESSAGE_ID, "transaction_id", "broker_ts", "digest")
         .distinct()
         .groupBy("transaction_id")
         .agg(

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from eventknit.functions.times import DAY, HOUR, MINUTE, floor_to, period_start
 from eventknit.functions.type_sets import type_list
-from eventknit.operators.correlate import judge_events
+from eventknit.operators.correlate import label_events
 from eventknit.operators.events import count_status, expired_share, has_status, is_closed
 from eventknit.operators.outcomes import outcomes
 from eventknit.operators.sequences import running, sum_before
@@ -137,7 +137,7 @@ def log_patterns_by_outcome(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     sighting = ["transaction_id", "status", "event_type", "log_pattern"]
     return (
-        judge_events(logs, SERVICE_LOGS)
+        label_events(logs, SERVICE_LOGS)
         .filter(F.col("accepted") & is_closed() & F.isnotnull("log_pattern"))
         .map(lambda part: part.select(*sighting).distinct())
         .union()
@@ -149,13 +149,14 @@ def log_patterns_by_outcome(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def open_backlog_by_minute(spark: SparkSession, data_dir: str) -> DataFrame:
     """How large the job's state is, minute by minute: open transactions and closed markers."""
-    moments = F.posexplode(F.array("first_ts", "closed_at")).alias("is_closing", "moment")
+    moments = F.posexplode(F.array("first_ts", "closed_at")).alias("end_no", "moment")
+    is_closing = F.col("end_no") == 1
     minutes = (
         _outcomes(spark, data_dir)
         .select(moments)
         .filter(F.isnotnull("moment"))
         .groupBy(period_start("moment", MINUTE).alias("minute_start"))
-        .agg(F.sum(1 - F.col("is_closing")).alias("n_opened"), F.sum("is_closing").alias("n_closed"))
+        .agg(F.count_if(~is_closing).alias("n_opened"), F.count_if(is_closing).alias("n_closed"))
     )
     totals = running(
         minutes,

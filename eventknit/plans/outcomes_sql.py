@@ -21,7 +21,7 @@ MISSING_TYPE_PATTERNS = f"""
 WITH {CORRELATED_LOGS},
 expired AS (
     SELECT transaction_id, missing_types, n_types, max(types_so_far) AS n_ever
-    FROM judged WHERE status = 'expired' GROUP BY ALL
+    FROM labelled WHERE status = 'expired' GROUP BY ALL
 )
 SELECT missing_types, count(*) AS n_expired, count(*) / sum(count(*)) OVER () AS pattern_share,
     count(*) FILTER (n_ever = 5) AS n_all_came,
@@ -41,7 +41,7 @@ SELECT array_to_string(list_sort(types[:types_so_far::INT]), ',') AS seen_types,
     count(*) AS n_reached, count(*) FILTER (status = 'complete') AS n_complete,
     n_complete / n_reached AS complete_share,
     avg(epoch_us(last_ts) - epoch_us(ts)) FILTER (status = 'complete') AS mean_remaining_us
-FROM judged WHERE accepted AND is_new_type AND types_so_far < 5 AND status <> 'pending'
+FROM labelled WHERE accepted AND is_new_type AND types_so_far < 5 AND status <> 'pending'
 GROUP BY 1"""
 
 LOG_PATTERNS_BY_OUTCOME = f"""
@@ -51,7 +51,7 @@ SELECT event_type,
     count(DISTINCT transaction_id) FILTER (status = 'complete') AS n_complete,
     count(DISTINCT transaction_id) FILTER (status = 'expired') AS n_expired,
     n_expired / (n_complete + n_expired) AS expired_share
-FROM judged WHERE accepted AND status <> 'pending' AND NOT starts_with(payload, '{{')
+FROM labelled WHERE accepted AND status <> 'pending' AND NOT starts_with(payload, '{{')
 GROUP BY 1, 2"""
 
 OPEN_BACKLOG_BY_MINUTE = f"""

@@ -16,7 +16,7 @@ from eventknit.operators.correlate import (
     along_transactions,
     correlate,
     find_late_events,
-    judge_events,
+    label_events,
 )
 from eventknit.operators.enrich import current_contexts
 from eventknit.operators.events import has_status, is_closed
@@ -100,7 +100,7 @@ def outcome_log(spark: SparkSession, data_dir: str) -> DataFrame:
 def state_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every version of every transaction's state: one row per event, with the time it held."""
     versions = along_transactions(
-        judge_events(read_table(spark, data_dir, "service_logs"), SERVICE_LOGS),
+        label_events(read_table(spark, data_dir, "service_logs"), SERVICE_LOGS),
         SERVICE_LOGS,
         n_before=sum_before(F.lit(1)),
         seen_before=bits_before("type_bit"),
@@ -155,7 +155,7 @@ def sample_whole_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     is_drawn = F.pmod(F.xxhash64("transaction_id"), F.lit(COMPLETE_TRACE_WEIGHT)) == 0
     is_kept = has_status(EXPIRED) | (has_status(COMPLETE) & is_drawn)
     weight = F.when(has_status(EXPIRED), 1).otherwise(COMPLETE_TRACE_WEIGHT).alias("weight")
-    kept = judge_events(logs, SERVICE_LOGS).filter(F.col("accepted") & is_kept).union()
+    kept = label_events(logs, SERVICE_LOGS).filter(F.col("accepted") & is_kept).union()
     return kept.select("log_id", "transaction_id", "event_type", "payload", "status", weight)
 
 

@@ -45,7 +45,7 @@ WITH {CORRELATED_LOGS}
 SELECT log_id, transaction_id, event_type, payload, arrived_at,
     if(status = 'complete', 'after_complete', 'after_expiry') AS reason, closed_at,
     epoch_us(arrived_at) - epoch_us(closed_at) AS late_us
-FROM judged WHERE NOT accepted"""
+FROM labelled WHERE NOT accepted"""
 
 OUTCOME_LOG = f"""
 WITH {CORRELATED_LOGS}
@@ -59,13 +59,13 @@ WITH {CORRELATED_LOGS}
 SELECT log_id, transaction_id, event_type, step_no AS version_no, types_so_far::INT AS n_types,
     if(accepted AND types_so_far < 5, 'pending', status) AS status, ts AS valid_from,
     lead(ts) OVER (PARTITION BY transaction_id ORDER BY step_no) AS valid_to
-FROM judged"""
+FROM labelled"""
 
 COMBINE_NESTED_PAYLOADS = f"""
 WITH {CORRELATED_LOGS},
 slots AS (
     SELECT transaction_id, status, payload, {json_object("payload")} AS body
-    FROM judged WHERE accepted AND status <> 'pending'
+    FROM labelled WHERE accepted AND status <> 'pending'
     QUALIFY step_no = max(step_no) OVER (PARTITION BY transaction_id, event_type)
 ),
 fields AS (

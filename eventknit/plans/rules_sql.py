@@ -27,7 +27,7 @@ def correlation(
     expected: str = TYPES,
     slots: dict[str, str] = SLOT_OF_TYPE,
 ) -> str:
-    """Define `transactions`, and `judged` events, from `events` that have their time in `ts`."""
+    """Define `transactions`, and `labelled` events, from `events` that have their time in `ts`."""
     latest = "arg_max_null(payload, step_no) FILTER (event_type = '{type}') AS {slot}"
     return f"""
     ordered AS (
@@ -65,7 +65,7 @@ def correlation(
                         WHEN 'expired' THEN last_ts + to_microseconds(ttl_us) END AS closed_at
         FROM (SELECT *, ({as_of}) AS as_of FROM gathered)
     ),
-    judged AS (SELECT * FROM walked JOIN transactions USING (transaction_id))"""
+    labelled AS (SELECT * FROM walked JOIN transactions USING (transaction_id))"""
 
 
 def inspection(table: str, topics: str) -> str:

@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from eventknit.functions.times import DAY, HOUR, period_start, utc_date
 from eventknit.jobs.monitors import flood_sketch_table, start_flood_watch
 from eventknit.jobs.outputs import Outputs
-from eventknit.operators.correlate import along_transactions, judge_events
+from eventknit.operators.correlate import along_transactions, label_events
 from eventknit.operators.events import valid_events
+from eventknit.operators.reports import with_zero_rows
 from eventknit.operators.sequences import bits_before, previous
 from eventknit.sources.tables import read_table, stream_table
 from eventknit.spec import SERVICE_LOGS
@@ -49,7 +50,7 @@ def approx_active_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
         F.when(F.grouping("day") == 1, "all").when(F.grouping("hour") == 1, "day").otherwise("hour")
     )
     estimate = F.hll_sketch_estimate(F.hll_union_agg("sketch"))
-    return (
+    report = (
         _hourly_ids(spark, data_dir)
         .groupBy("hour")
         .agg(F.hll_sketch_agg("id", DISTINCT_LOG_BUCKETS).alias("sketch"))
@@ -58,6 +59,7 @@ def approx_active_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(grain.alias("grain"), estimate.alias("est_transactions"))
         .select("grain", F.coalesce("hour", "day").alias("period_start"), "est_transactions")
     )
+    return with_zero_rows(report, ["grain", "period_start"], ["all"])
 
 
 def approx_type_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,9 +92,9 @@ def approx_type_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_gap_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How long transactions are quiet before each type first shows up, as a basis for the timeout."""
+    """How long transactions are quiet before each type first shows up, to set the timeout by."""
     spec = replace(SERVICE_LOGS, ttl=NO_TIMEOUT)
-    until_complete = judge_events(read_table(spark, data_dir, "service_logs"), spec).filter(
+    until_complete = label_events(read_table(spark, data_dir, "service_logs"), spec).filter(
         "accepted"
     )
     events = along_transactions(

@@ -119,7 +119,7 @@ def stream_restart_new_timeout(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_late_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The side output of events that came after closing, and whether each would have filled a gap."""
+    """The side output of events that came after closing, flagged if their type was missing."""
     outputs = _replay_through(start_late_events, spark, data_dir, SERVICE_LOGS)
     return spark.read.schema(
         "log_id BIGINT, transaction_id STRING, event_type STRING, arrived_at TIMESTAMP, "

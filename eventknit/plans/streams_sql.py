@@ -14,7 +14,7 @@ from eventknit.plans.rules_sql import (
 STREAM_COMPLETED = f"""
 WITH {CORRELATED_LOGS}
 SELECT transaction_id, {SLOTS}, closed_at, log_id AS closing_log_id
-FROM judged WHERE status = 'complete' AND step_no = n_accepted"""
+FROM labelled WHERE status = 'complete' AND step_no = n_accepted"""
 
 STREAM_EXPIRED = f"""
 WITH {CORRELATED_LOGS}
@@ -98,7 +98,7 @@ WITH {CORRELATED_LOGS}
 SELECT log_id, transaction_id, event_type, arrived_at,
     if(status = 'complete', 'after_complete', 'after_expiry') AS reason,
     event_type NOT IN types AS was_missing
-FROM judged WHERE NOT accepted"""
+FROM labelled WHERE NOT accepted"""
 
 _MISSING_SO_FAR = per_slot("if(bool_or(event_type = '{type}') OVER so_far, NULL, '{type}')")
 
@@ -106,7 +106,7 @@ STREAM_STALL_WARNINGS = f"""
 WITH {CORRELATED_LOGS}
 SELECT log_id, transaction_id, ts + INTERVAL 1 MINUTE AS warn_at,
     concat_ws(',', {_MISSING_SO_FAR}) AS missing_types
-FROM judged WINDOW so_far AS (PARTITION BY transaction_id ORDER BY step_no)
+FROM labelled WINDOW so_far AS (PARTITION BY transaction_id ORDER BY step_no)
 QUALIFY accepted AND types_so_far < 5
     AND coalesce(lead(ts) OVER so_far, ({LATEST_ARRIVAL})) > warn_at"""
 

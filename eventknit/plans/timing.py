@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from eventknit import storage
 from eventknit.functions.times import HOUR, MINUTE, SECOND, floor_to, latest_time, period_start
-from eventknit.operators.correlate import SORT_SLICE_US, along_transactions, judge_events
+from eventknit.operators.correlate import SORT_SLICE_US, along_transactions, label_events
 from eventknit.operators.events import (
     closing_micros,
     count_status,
@@ -22,6 +22,7 @@ from eventknit.operators.events import (
 from eventknit.operators.intervals import join_within
 from eventknit.operators.outcomes import ENDLESS_US, outcomes, time_slices
 from eventknit.operators.quantiles import exact_percentiles
+from eventknit.operators.reports import with_zero_rows
 from eventknit.operators.sequences import following, max_before, previous, running
 from eventknit.sources.tables import read_table
 from eventknit.spec import COMPLETE, EXPIRED, PENDING, SERVICE_LOGS
@@ -52,7 +53,7 @@ def type_handoff_delays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which service follows which within transactions, and how long each handoff takes."""
     logs = read_table(spark, data_dir, "service_logs")
     handoffs = along_transactions(
-        judge_events(logs, SERVICE_LOGS).filter("accepted"),
+        label_events(logs, SERVICE_LOGS).filter("accepted"),
         SERVICE_LOGS,
         before=previous(position(SERVICE_LOGS, ["event_type"])),
         next_us=following("at_us"),
@@ -78,8 +79,8 @@ def timeout_what_if(spark: SparkSession, data_dir: str) -> DataFrame:
     as_of = latest_time(logs, "arrived_at")
     patient = replace(SERVICE_LOGS, ttl=timedelta(minutes=max(CANDIDATE_TTL_MINUTES)))
     ttl_us = F.col("ttl_minutes").cast("long") * MINUTE
-    return (
-        judge_events(logs, patient, as_of)
+    report = (
+        label_events(logs, patient, as_of)
         .map(_progress_per_timeout)
         .union()
         .withColumn("status", status_at(as_of, patient.all_types, ttl_us))
@@ -90,6 +91,7 @@ def timeout_what_if(spark: SparkSession, data_dir: str) -> DataFrame:
             (F.avg(closing_micros(ttl_us) - F.col("first_us")) / SECOND).alias("mean_open_seconds"),
         )
     )
+    return with_zero_rows(report, ["ttl_minutes"], CANDIDATE_TTL_MINUTES)
 
 
 def _progress_per_timeout(events: DataFrame) -> DataFrame:

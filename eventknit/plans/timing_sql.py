@@ -19,7 +19,7 @@ TYPE_HANDOFF_DELAYS = f"""
 WITH {CORRELATED_LOGS},
 handoffs AS (
     SELECT *, lag(event_type) OVER (PARTITION BY transaction_id ORDER BY step_no) AS from_type
-    FROM judged WHERE accepted
+    FROM labelled WHERE accepted
 )
 SELECT from_type, event_type AS to_type, count(*) AS n_handoffs,
     count(*) FILTER (types_so_far = 5) AS n_completing,
@@ -32,7 +32,7 @@ TIMEOUT_WHAT_IF = f"WITH {LOGS}" + " UNION ALL ".join(
     SELECT {minutes} AS ttl_minutes, count(*) FILTER (status = 'complete') AS n_complete,
         count(*) FILTER (status = 'expired') AS n_expired,
         count(*) FILTER (status = 'pending') AS n_pending,
-        (SELECT count(*) FROM judged WHERE NOT accepted) AS n_late,
+        (SELECT count(*) FROM labelled WHERE NOT accepted) AS n_late,
         avg(epoch_us(closed_at) - epoch_us(first_ts)) / 1e6 AS mean_open_seconds
     FROM transactions)"""
     for minutes in (1, 2, 5, 10, 30, 60)

@@ -51,7 +51,7 @@ MERGE_DAILY_INCREMENTS = f"""
 WITH {CORRELATED_LOGS}
 SELECT transaction_id, status, {SLOTS}, n_accepted, count(*) FILTER (NOT accepted) AS n_late,
     last_ts
-FROM judged GROUP BY ALL"""
+FROM labelled GROUP BY ALL"""
 
 _NEWEST = per_slot(
     "bool_or(event_type = '{type}') AS got_{type}, "
