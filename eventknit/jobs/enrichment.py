@@ -35,7 +35,7 @@ def store_enriched_records(
     """Correlate service logs, add context and tenant, and store the closed records by day and
     status. Rows that are no events are quarantined. A rerun replaces both tables.
     """
-    replace_table(rejected_rows(logs, SERVICE_LOGS).dropDuplicates(["log_id"]), outputs.quarantine)
+    replace_table(rejected_rows(logs, SERVICE_LOGS).distinct(), outputs.quarantine)
     records = (
         correlate(logs, SERVICE_LOGS)
         .filter(is_closed())

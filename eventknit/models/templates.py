@@ -1,4 +1,8 @@
-"""Learn the templates behind free-text log lines, such as `Sent <*> <num> through <*>.`"""
+"""Learn the templates behind free-text log lines, such as `Sent <*> <num> through <*>.`
+
+Numbers and ids are masked by rule, which turns very many lines into few distinct shapes. Among
+those, words are masked where the data shows that they vary.
+"""
 
 from __future__ import annotations
 
@@ -9,7 +13,7 @@ from eventknit import storage
 from eventknit.operators.skew import skew_join
 
 WILDCARD = "<*>"
-# A word is a parameter if at least this many lines differ in nothing but that word.
+# A word is a parameter if at least this many shapes differ in nothing but that word.
 MIN_VARIANTS = 4
 # The second pass finds parameters that show only once other parameters have been masked.
 PASSES = 2
@@ -17,55 +21,55 @@ PASSES = 2
 _UUID = r"\p{XDigit}{8}(?:-\p{XDigit}{4}){3}-\p{XDigit}{12}"
 _NUMBER = r"(?<![\p{L}\p{N}])\p{L}*+\p{N}[\p{L}\p{N}]*+(?:\.\d++)*+"
 _TOKEN = r"(?s)<\*>|<id>|<num>|[\p{L}\p{M}]+|."
-_WORD = r"\A(?:<\*>|\p{L})"
-
+_WORD = r"\A\p{L}"
 
-def mine_templates(logs: DataFrame, source: str, text: str) -> DataFrame:
-    """Per `source` and template: a stable `template_id`, `n_lines` and an `example`.
 
-    Every line of every text counts. Numbers and ids are masked by rule, which leaves few distinct
-    lines. Among those, words are masked where the data shows that they vary. Lines are matched by
-    hashing them with one word left out, so no pair of lines is ever compared.
-    """
-    line = F.trim(F.regexp_replace("line", r"\s+", " "))
-    masked = F.regexp_replace(F.regexp_replace("example", _UUID, "<id>"), _NUMBER, "<num>")
-    lines = (
-        logs.select(source, F.explode(F.split(text, r"\R")).alias("line"))
-        .select(source, line.alias("example"), F.lit(1).alias("n_lines"))
-        .withColumn("template", masked)
+def line_shapes(logs: DataFrame, text: str) -> DataFrame:
+    """One row for every non-empty `line` of every free-text log, with its `shape`."""
+    line = F.trim(F.regexp_replace("line", r"\s{2,}|\t", " "))
+    shape = F.regexp_replace(F.regexp_replace("line", _UUID, "<id>"), _NUMBER, "<num>")
+    return (
+        logs.filter(~F.col(text).rlike(r"\A\s*\{"))
+        .withColumn("line", F.explode(F.split(text, r"\R")))
+        .filter(F.col("line").rlike(r"\S"))
+        .withColumn("line", line)
+        .withColumn("shape", shape)
+        .drop(text)
     )
-    with storage.scratch_folder(logs.sparkSession, "templates") as scratch:
-        templates = _merge_equal(lines, source).filter(F.col("template") != "")
-        for _ in range(PASSES):
-            templates = _mask_varying_words(storage.materialize(templates, scratch), source)
-        return storage.materialize(templates)
 
 
-def _merge_equal(lines: DataFrame, source: str) -> DataFrame:
-    return (
-        lines.groupBy(source, "template")
-        .agg(F.sum("n_lines").alias("n_lines"), F.min("example").alias("example"))
-        .withColumn("template_id", F.md5(F.to_json(F.struct(source, "template"))))
-    )
+def learn_templates(shapes: DataFrame) -> DataFrame:
+    """For each distinct `shape`: its `template`, and a `template_id` that depends on nothing else.
 
+    Shapes are matched by hashing them with one word left out, so no pair is ever compared.
+    """
+    model = shapes.select("shape").distinct().withColumn("template", F.col("shape"))
+    with storage.scratch_folder(shapes.sparkSession, "templates") as scratch:
+        for _ in range(PASSES):
+            model = storage.materialize(model.withColumn("template_id", F.md5("template")), scratch)
+            general = _mask_varying_words(model.drop("shape").distinct())
+            general = storage.materialize(general, scratch)
+            model = skew_join(model.drop("template"), general, "template_id")
+        return storage.materialize(model.withColumn("template_id", F.md5("template")))
 
-def _mask_varying_words(templates: DataFrame, source: str) -> DataFrame:
+
+def _mask_varying_words(templates: DataFrame) -> DataFrame:
+    """Each `template_id` with a `template` that has wildcards in place of its varying words."""
     tokenised = templates.withColumn("tokens", F.regexp_extract_all("template", F.lit(_TOKEN), 0))
     hashes = F.transform("tokens", lambda token, place: F.xxhash64(token, place))
-    whole = F.aggregate(hashes, F.xxhash64(source), lambda so_far, one: so_far.bitwiseXOR(one))
-    # A line keeps its last fixed word; without it, all short lines would look alike.
-    has_word_to_spare = F.size(F.filter("tokens", lambda token: token.rlike(r"\A\p{L}"))) > 1
+    whole = F.aggregate(hashes, F.lit(0).cast("long"), lambda so_far, one: so_far.bitwiseXOR(one))
+    # A template keeps its only fixed word; without it, all short lines would look alike.
+    has_word_to_spare = F.size(F.filter("tokens", lambda token: token.rlike(_WORD))) > 1
+    is_wildcard = F.col("token") == WILDCARD
     words = (
         tokenised.filter(has_word_to_spare)
         .withColumn("whole", whole)
         .select("template_id", "whole", F.posexplode("tokens").alias("place", "token"))
-        .filter(F.col("token").rlike(_WORD))
+        .filter(is_wildcard | F.col("token").rlike(_WORD))
         .withColumn("rest", F.col("whole").bitwiseXOR(F.xxhash64("token", "place")))
     )
-    evidence = F.when(F.col("token") == WILDCARD, MIN_VARIANTS).otherwise(1)
-    varying = (
-        words.groupBy("rest").agg(F.sum(evidence).alias("n")).filter(F.col("n") >= MIN_VARIANTS)
-    )
+    evidence = F.sum(F.when(is_wildcard, MIN_VARIANTS).otherwise(1)).alias("evidence")
+    varying = words.groupBy("rest").agg(evidence).filter(F.col("evidence") >= MIN_VARIANTS)
     places = (
         skew_join(words, varying, "rest", "left_semi")
         .groupBy("template_id")
@@ -75,7 +79,6 @@ def _mask_varying_words(templates: DataFrame, source: str) -> DataFrame:
     def mask(token: Column, place: Column) -> Column:
         return F.when(F.array_contains("places", place), WILDCARD).otherwise(token)
 
-    general = tokenised.join(places, "template_id", "left").withColumn(
-        "template", F.array_join(F.transform("tokens", mask), "")
+    return tokenised.join(places, "template_id", "left").select(
+        "template_id", F.array_join(F.transform("tokens", mask), "").alias("template")
     )
-    return _merge_equal(general, source)

@@ -13,7 +13,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventknit.functions.times import SECOND, floor_to, from_micros, latest_time
+from eventknit.functions.times import from_micros, latest_time
 from eventknit.operators.events import (
     closing_micros,
     event_order,
@@ -26,11 +26,9 @@ from eventknit.operators.events import (
 from eventknit.operators.outcomes import settle, with_status
 from eventknit.operators.sequences import Measure, running
 from eventknit.operators.skew import KeySplit, split_hot
+from eventknit.operators.slicing import Slicing
 from eventknit.spec import CorrelationSpec
 
-# How much time of one very large group a single task sorts.
-SORT_SLICE_US = 10 * SECOND
-
 
 def correlate(
     rows: DataFrame,
@@ -91,13 +89,22 @@ def find_late_events(rows: DataFrame, spec: CorrelationSpec) -> DataFrame:
     )
 
 
-def along_transactions(events: KeySplit, spec: CorrelationSpec, **measures: Measure) -> DataFrame:
-    """Add running measures along each transaction's events, sorting hot ones slice by slice."""
+def trace_events(
+    rows: DataFrame, spec: CorrelationSpec, with_late: bool, **measures: Measure
+) -> DataFrame:
+    """The rows of `label_events` with running measures along each transaction's accepted events,
+    or along all of them. Hot transactions are sorted slice by slice.
+    """
     by, order = [spec.key], event_order(spec)
-    return events.map(
-        lambda ordinary: running(ordinary, by, order, None, **measures),
-        lambda hot: running(hot, by, order, floor_to(F.col("at_us"), SORT_SLICE_US), **measures),
-    ).union()
+
+    def in_slices(hot: DataFrame) -> DataFrame:
+        slicing = Slicing().fitted_to(valid_events(rows, spec), order)
+        return running(hot, by, order, slicing.number(hot, order), **measures)
+
+    events = label_events(rows, spec)
+    if not with_late:
+        events = events.filter("accepted")
+    return events.map(lambda part: running(part, by, order, None, **measures), in_slices).union()
 
 
 def latest_slots(spec: CorrelationSpec, counts: Column) -> list[Column]:

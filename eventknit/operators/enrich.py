@@ -7,10 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventknit.functions.times import floor_to
-from eventknit.operators.correlate import SORT_SLICE_US
 from eventknit.operators.sequences import max_before, running
 from eventknit.operators.skew import fits_broadcast, hot_key_test, skew_join
+from eventknit.operators.slicing import Slicing
 
 # A broadcast history is searched version by version, so it has to be short as well as small.
 MAX_BROADCAST_VERSIONS = 2_000
@@ -73,16 +72,16 @@ def _match_intervals(
 def _merge_timelines(
     rows: DataFrame, versions: DataFrame, key: str, at: str, start: Column
 ) -> DataFrame:
-    readers = rows.withColumns({"_us": F.unix_micros(at), "_is_row": F.lit(True)})
-    changes = versions.withColumns({"_us": F.unix_micros(start), "_is_row": F.lit(False)})
-    timeline = running(
-        readers.unionByName(changes, allowMissingColumns=True),
-        by=[key],
-        order=["_us", "_is_row"],
-        slice_of=floor_to(F.col("_us"), SORT_SLICE_US),
-        _in_force=max_before("_version"),
+    # Versions have no `_row_hash`, which sorts them before the rows of the same instant.
+    readers = rows.withColumns({"_us": F.unix_micros(at), "_row_hash": F.xxhash64(*rows.columns)})
+    changes = versions.withColumn("_us", F.unix_micros(start))
+    timeline, order = readers.unionByName(changes, allowMissingColumns=True), ["_us", "_row_hash"]
+    slice_of = Slicing().fitted_to(readers, order).number(timeline, order)
+    return (
+        running(timeline, [key], order, slice_of, _in_force=max_before("_version"))
+        .filter(F.isnotnull("_row_hash"))
+        .withColumn("_version", F.col("_in_force"))
     )
-    return timeline.filter("_is_row").withColumn("_version", F.col("_in_force"))
 
 
 def with_build(rows: DataFrame, deployments: DataFrame, at: str) -> DataFrame:

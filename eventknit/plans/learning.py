@@ -10,8 +10,9 @@ from eventknit.functions.times import latest_time, start_of_day
 from eventknit.models.forecasts import forecast_duration, forecast_expiry, openings
 from eventknit.models.outliers import rank_unusual, score_rarity, transaction_traits
 from eventknit.models.routes import timing_profiles
-from eventknit.models.templates import mine_templates
-from eventknit.operators.enrich import with_build, with_current_context
+from eventknit.models.templates import learn_templates, line_shapes
+from eventknit.operators.correlate import correlate
+from eventknit.operators.enrich import enrich, with_build, with_current_context
 from eventknit.operators.events import has_status
 from eventknit.sources.tables import read_table
 from eventknit.spec import COMPLETE, SERVICE_LOGS
@@ -52,15 +53,35 @@ def cluster_timing_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mine_log_templates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The templates of each service's free-text logs, with how many lines follow each."""
-    texts = (
-        read_table(spark, data_dir, "service_logs")
-        .filter(~F.col("payload").rlike(r"\A\s*\{"))
-        .select("log_id", "event_type", "payload")
-        .distinct()
+    """The templates of each service's free-text logs, with how many lines follow each.
+
+    Templates are learned over all services, so a quiet one profits from what the others log.
+    """
+    logs = read_table(spark, data_dir, "service_logs").select("log_id", "event_type", "payload")
+    shapes = storage.materialize(
+        line_shapes(logs.distinct(), "payload")
+        .groupBy("event_type", "shape")
+        .agg(F.count("*").alias("n_lines"), F.min("line").alias("example"))
+    )
+    return (
+        shapes.join(learn_templates(shapes), "shape")
+        .groupBy("event_type", "template_id", "template")
+        .agg(F.sum("n_lines").alias("n_lines"), F.min("example").alias("example"))
+    )
+
+
+def index_records_by_template(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A search index of the combined records: which templates occur in which of their slots."""
+    logs = read_table(spark, data_dir, "service_logs")
+    slots = [F.col(slot).alias(name) for name, slot in zip(SERVICE_LOGS.types, SERVICE_LOGS.slots)]
+    payloads = correlate(logs, SERVICE_LOGS).unpivot(
+        ["transaction_id", "status"], slots, "event_type", "payload"
     )
-    return mine_templates(texts, "event_type", "payload").select(
-        "event_type", "template_id", "template", "n_lines", "example"
+    templates = learn_templates(line_shapes(logs, "payload"))
+    return (
+        enrich(line_shapes(payloads, "payload"), templates, "shape")
+        .groupBy("template_id", "transaction_id", "status", "event_type")
+        .agg(F.count("*").alias("n_lines"))
     )
 
 

@@ -12,12 +12,7 @@ from eventknit.functions.times import latest_time, start_of_day
 from eventknit.jobs.outcome_log import store_outcome_log
 from eventknit.jobs.outputs import Outputs
 from eventknit.operators.completeness import latest_per_type
-from eventknit.operators.correlate import (
-    along_transactions,
-    correlate,
-    find_late_events,
-    label_events,
-)
+from eventknit.operators.correlate import correlate, find_late_events, label_events, trace_events
 from eventknit.operators.enrich import current_contexts
 from eventknit.operators.events import has_status, is_closed
 from eventknit.operators.flows import correlate_flows
@@ -99,9 +94,10 @@ def outcome_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def state_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every version of every transaction's state: one row per event, with the time it held."""
-    versions = along_transactions(
-        label_events(read_table(spark, data_dir, "service_logs"), SERVICE_LOGS),
+    versions = trace_events(
+        read_table(spark, data_dir, "service_logs"),
         SERVICE_LOGS,
+        with_late=True,
         n_before=sum_before(F.lit(1)),
         seen_before=bits_before("type_bit"),
         valid_to=following("arrived_at"),

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from eventknit.functions.times import DAY, HOUR, period_start, utc_date
 from eventknit.jobs.monitors import flood_sketch_table, start_flood_watch
 from eventknit.jobs.outputs import Outputs
-from eventknit.operators.correlate import along_transactions, label_events
+from eventknit.operators.correlate import trace_events
 from eventknit.operators.events import valid_events
 from eventknit.operators.reports import with_zero_rows
 from eventknit.operators.sequences import bits_before, previous
@@ -93,12 +93,12 @@ def approx_type_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_gap_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long transactions are quiet before each type first shows up, to set the timeout by."""
-    spec = replace(SERVICE_LOGS, ttl=NO_TIMEOUT)
-    until_complete = label_events(read_table(spark, data_dir, "service_logs"), spec).filter(
-        "accepted"
-    )
-    events = along_transactions(
-        until_complete, spec, before_us=previous("at_us"), seen_before=bits_before("type_bit")
+    events = trace_events(
+        read_table(spark, data_dir, "service_logs"),
+        replace(SERVICE_LOGS, ttl=NO_TIMEOUT),
+        with_late=False,
+        before_us=previous("at_us"),
+        seen_before=bits_before("type_bit"),
     )
     is_new_type = F.col("seen_before").bitwiseAND(F.col("type_bit")) == 0
     gap_us = F.col("at_us") - F.col("before_us")

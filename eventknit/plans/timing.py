@@ -9,8 +9,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventknit import storage
-from eventknit.functions.times import HOUR, MINUTE, SECOND, floor_to, latest_time, period_start
-from eventknit.operators.correlate import SORT_SLICE_US, along_transactions, label_events
+from eventknit.functions.times import HOUR, MINUTE, SECOND, latest_time, period_start
+from eventknit.operators.correlate import label_events, trace_events
 from eventknit.operators.events import (
     closing_micros,
     count_status,
@@ -24,6 +24,7 @@ from eventknit.operators.outcomes import ENDLESS_US, outcomes, time_slices
 from eventknit.operators.quantiles import exact_percentiles
 from eventknit.operators.reports import with_zero_rows
 from eventknit.operators.sequences import following, max_before, previous, running
+from eventknit.operators.slicing import Slicing
 from eventknit.sources.tables import read_table
 from eventknit.spec import COMPLETE, EXPIRED, PENDING, SERVICE_LOGS
 
@@ -51,10 +52,10 @@ def completion_latency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def type_handoff_delays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which service follows which within transactions, and how long each handoff takes."""
-    logs = read_table(spark, data_dir, "service_logs")
-    handoffs = along_transactions(
-        label_events(logs, SERVICE_LOGS).filter("accepted"),
+    handoffs = trace_events(
+        read_table(spark, data_dir, "service_logs"),
         SERVICE_LOGS,
+        with_late=False,
         before=previous(position(SERVICE_LOGS, ["event_type"])),
         next_us=following("at_us"),
     ).filter(F.isnotnull("before"))
@@ -181,23 +182,17 @@ def _silence_columns() -> list[Column]:
 
 def delivery_lag_by_instance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per service instance, the signs of slow delivery or a wrong clock."""
-    deliveries = (
-        read_table(spark, data_dir, "service_logs")
-        .select(
-            "instance_id",
-            "log_id",
-            F.unix_micros("arrived_at").alias("arrived_us"),
-            F.unix_micros("event_ts").alias("logged_us"),
-        )
-        .distinct()
-        .withColumn("lag_us", F.col("arrived_us") - F.col("logged_us"))
-    )
+    logs = read_table(spark, data_dir, "service_logs").select(
+        "instance_id",
+        "log_id",
+        F.unix_micros("arrived_at").alias("arrived_us"),
+        F.unix_micros("event_ts").alias("logged_us"),
+    )
+    deliveries = logs.distinct().withColumn("lag_us", F.col("arrived_us") - F.col("logged_us"))
+    order = ["arrived_us", "log_id"]
+    slice_of = Slicing().fitted_to(logs, order).number(logs, order)
     in_order = running(
-        deliveries,
-        by=["instance_id"],
-        order=["arrived_us", "log_id"],
-        slice_of=floor_to(F.col("arrived_us"), SORT_SLICE_US),
-        newest_before=max_before("logged_us"),
+        deliveries, ["instance_id"], order, slice_of, newest_before=max_before("logged_us")
     )
     counts = in_order.groupBy("instance_id").agg(
         F.count("*").alias("n_events"),

@@ -121,13 +121,13 @@ def append_new(
 ) -> None:
     """Append the rows that the plain Parquet table at `path` does not hold yet, each once.
 
-    The table is split by `date`, the UTC date of `time`. Rows equal in `identity` must be equal
-    in `time` too, so only the stored rows from the same span of time are searched for copies.
+    The table is split by `partition_by` and `date`, the UTC date of `time`. Rows that are equal
+    in `identity` must be copies, so only stored rows from the same span of time are searched.
     """
     spark = rows.sparkSession
     at_us = F.unix_micros(time)
-    fresh = rows.dropDuplicates(list(identity)).withColumn(date, utc_date(time))
-    if storage.glob(spark, f"{path}/{date}=*"):
+    fresh = rows.distinct().withColumn(date, utc_date(time))
+    if storage.glob(spark, f"{path}/*=*"):
         span = rows.agg(F.min(at_us), F.max(at_us)).collect()[0]
         first, last = (F.timestamp_micros(F.lit(value).cast("long")) for value in span)
         stored = spark.read.schema(fresh.schema).parquet(path)
@@ -135,4 +135,4 @@ def append_new(
             F.col(date).between(utc_date(first), utc_date(last)) & F.col(time).between(first, last)
         )
         fresh = fresh.join(same_span.select(*identity), list(identity), "left_anti")
-    fresh.write.mode("append").partitionBy(date, *partition_by).parquet(path)
+    fresh.write.mode("append").partitionBy(*partition_by, date).parquet(path)

@@ -6,47 +6,51 @@ import math
 import time
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from datetime import datetime, timedelta
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventknit import storage
+from eventknit.operators.slicing import Slicing
 from eventknit.session import stream_parallelism
+from eventknit.sources.tables import MAX_MICRO_BATCHES
 from eventknit.streaming.options import Capacity, StreamOptions
 
 ROWS_PER_FILE = 1_000_000
-MIN_BATCHES = 3
+MIN_MICRO_BATCHES = 3
 SLICES_PER_FILE = 16
 
 
 class Replay:
     """Sorts rows into files that cover consecutive ranges, for the file source to read in turn.
 
-    `order` starts with the time column. A micro-batch takes one file per task, so its size
-    follows the cluster and not the table.
+    `order` starts with the time column.
     """
 
-    def __init__(
-        self, table: DataFrame, order: Sequence[str], folder: str, min_batches: int = MIN_BATCHES
-    ) -> None:
+    def __init__(self, table: DataFrame, order: Sequence[str], folder: str) -> None:
         self._spark = table.sparkSession
         self._table = table
         self._order = order
         self._folder = folder
-        self._tasks = stream_parallelism(self._spark)
         self._deliveries = 0
         self._stamp_ms = int(time.time()) * 1000
         self._keeps_order = True
 
         at_us = F.unix_micros(order[0])
         span_us = F.coalesce(F.max(at_us) - F.min(at_us), F.lit(0))
-        self._n_rows, self._span_us = table.agg(F.count("*"), span_us).collect()[0]
-        self._n_batches = max(min_batches, math.ceil(self._n_rows / (ROWS_PER_FILE * self._tasks)))
+        self._n_rows, span = table.agg(F.count("*"), span_us).collect()[0]
+        tasks, full_files = stream_parallelism(self._spark), self._n_rows / ROWS_PER_FILE
+        wanted_batches = math.ceil(full_files / tasks)
+        self._n_batches = min(max(wanted_batches, MIN_MICRO_BATCHES), MAX_MICRO_BATCHES)
+        self._files_per_batch = max(tasks, math.ceil(full_files / self._n_batches))
+        n_slices = self._n_batches * self._files_per_batch * SLICES_PER_FILE
+        even = Slicing(width_us=max(span // n_slices, 1))
+        self._slicing = even.fitted_to(table.withColumn(order[0], at_us), order)
 
     def deliver(self, part: Column | None = None) -> None:
         """Append the table to the stream, or a `part` of it that follows all earlier deliveries."""
-        rows, n_files = self._table, self._n_batches * self._tasks
+        rows, n_files = self._table, self._n_batches * self._files_per_batch
         if part is not None:
             rows = rows.filter(part)
             n_files = max(n_files * rows.count() // max(self._n_rows, 1), 1)
@@ -70,18 +74,13 @@ class Replay:
         """
         reader = self._spark.readStream.schema(self._table.schema)
         if self._keeps_order:
-            reader = reader.option("maxFilesPerTrigger", self._tasks)
+            reader = reader.option("maxFilesPerTrigger", self._files_per_batch)
         return reader.parquet(self._folder, recursiveFileLookup=True)
 
     def options(self, **changes) -> StreamOptions:
         """Options for a correlating stream that are sized for this table."""
         n_batches = self._n_batches if self._keeps_order else 1
-        slice_us = self._span_us // (n_batches * self._tasks * SLICES_PER_FILE)
-        capacity = Capacity(
-            batch_events=self._n_rows // n_batches,
-            remembered_events=self._n_rows,
-            slice=timedelta(microseconds=slice_us),
-        )
+        capacity = Capacity(self._n_rows // n_batches, self._n_rows, self._slicing)
         return StreamOptions(capacity=capacity, **changes)
 
     def _append(self, rows: DataFrame) -> None:

@@ -38,6 +38,9 @@ SCHEMAS = {
 }
 
 STREAM_BYTES_PER_TASK = 128 * 2**20
+# Each micro-batch revisits what a job has stored so far. Reading a table in about this many at
+# most keeps the total work in proportion to the table.
+MAX_MICRO_BATCHES = 16
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -50,8 +53,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, bounded: bool = True) -> DataFrame:
     """A table as a stream in no particular order, in micro-batches of `bounded` size or at once."""
-    max_bytes = STREAM_BYTES_PER_TASK * stream_parallelism(spark) if bounded else None
-    return stream_files(spark, table_path(data_dir, name), SCHEMAS[name], max_bytes)
+    path = table_path(data_dir, name)
+    max_bytes = max(
+        STREAM_BYTES_PER_TASK * stream_parallelism(spark),
+        storage.size_in_bytes(spark, path) // MAX_MICRO_BATCHES,
+    )
+    return stream_files(spark, path, SCHEMAS[name], max_bytes if bounded else None)
 
 
 def stream_files(

@@ -104,6 +104,17 @@ def test_planted_templates_are_recovered(spark, tmp_path):
     }
 
 
+def test_records_can_be_found_by_template(spark, tmp_path):
+    things = ["crate", "slip", "pallet", "ticket"]
+    logs = [log(n, thing, "A", 0, f"Cannot lock {thing} {n}") for n, thing in enumerate(things)]
+    logs += [log(8, "slip", "A", 1, "Fine"), log(9, "other", "B", 0, "Oh\nCannot lock door 7")]
+    data_dir = write_tables(tmp_path, service_logs=logs)
+    templates = learning.mine_log_templates(spark, data_dir)
+    wanted = templates.filter("template = 'Cannot lock <*> <num>'")
+    found = learning.index_records_by_template(spark, data_dir).join(wanted, "template_id", "semi")
+    assert keyed(found).keys() == {"crate", "pallet", "ticket", "other"}
+
+
 def test_planted_oddities_rank_first_with_their_reason(spark, tmp_path):
     shapes = {f"usual {n}": ("ABCDE", 1, "ok") for n in range(400)}
     shapes |= {f"import {n}": ("ABCDE", 90, "ok") for n in range(200)}

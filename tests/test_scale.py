@@ -85,6 +85,13 @@ def test_the_history_of_a_hot_key_is_sorted_in_pieces(spark, skewed_dir, plain_s
     assert largest_share(records.state_history(spark, skewed_dir)) < 0.15
 
 
+def test_a_burst_within_one_instant_is_cut_up_too(spark, tmp_path, plain_shuffles):
+    rows = [log(n, "hot", "ABC"[n % 3], 0) for n in range(30_000)]
+    history = records.state_history(spark, write_tables(tmp_path, service_logs=rows))
+    assert history.filter("version_no = log_id + 1").count() == len(rows)
+    assert largest_share(history) < 0.25
+
+
 def test_a_skewed_join_leaves_hot_rows_where_they_are(spark, plain_shuffles):
     key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")).alias("key")
     rows = spark.range(30_000, numPartitions=8).select(key)
