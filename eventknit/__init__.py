@@ -3,6 +3,7 @@
 from eventknit.operators.completeness import latest_per_type
 from eventknit.operators.correlate import correlate, find_late_events
 from eventknit.operators.enrich import enrich, enrich_as_of
+from eventknit.operators.events import slot_map
 from eventknit.operators.outcomes import outcomes
 from eventknit.spec import CorrelationSpec
 from eventknit.streaming.correlate import correlate_stream
@@ -21,4 +22,5 @@ __all__ = [
     "latest_per_type",
     "outcomes",
     "read_state",
+    "slot_map",
 ]

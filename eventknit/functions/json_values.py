@@ -10,6 +10,9 @@ import json
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StringType, StructField
+
+from eventknit.functions.times import ISO_PATTERN
 
 _ONE_STRING = r'\A[ \t\r\n]*"(?:[^"\\]|\\.)*+"[ \t\r\n]*\z'
 
@@ -89,6 +92,21 @@ def merge_objects(*objects: Column) -> Column:
     return F.replace(F.concat_ws("\n", *objects), F.lit("}\n{"), F.lit(","))
 
 
+def as_text(column: StructField) -> Column:
+    """A column of any type as text: a string as it is, and anything else wrapped in JSON."""
+    if isinstance(column.dataType, StringType):
+        return F.col(column.name)
+    formats = {"timestampFormat": ISO_PATTERN + "XXX", "timestampNTZFormat": ISO_PATTERN}
+    return F.to_json(F.array(column.name), formats)
+
+
+def from_text(text: Column, column: StructField) -> Column:
+    """The inverse of `as_text`."""
+    if isinstance(column.dataType, StringType):
+        return text
+    return F.get(F.from_json(text, ArrayType(column.dataType)), 0)
+
+
 def _once(value: Column) -> Column:
     """Put a costly value behind a generator, so that filters on it cannot compute it again."""
     return F.explode(F.array(value))

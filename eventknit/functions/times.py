@@ -14,6 +14,7 @@ HOUR = 60 * MINUTE
 DAY = 24 * HOUR
 
 EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
+ISO_PATTERN = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
 _ZONELESS_EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 _ISO_UTC = r"\A(\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d+)?)(?:Z|\+00:00)?\z"
@@ -58,7 +59,7 @@ def utc_date(instant: Column | str) -> Column:
 def iso_text(instant: Column | str) -> Column:
     """UTC text like `2025-01-31T08:05:09.120000`, without the fraction when that is zero."""
     # Unlike `date_format`, the JSON writer takes a time zone of its own.
-    options = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS", "timeZone": "UTC"}
+    options = {"timestampFormat": ISO_PATTERN, "timeZone": "UTC"}
     text = F.when(F.isnotnull(instant), F.to_json(F.array(instant), options))
     return F.replace(F.btrim(text, F.lit('["]')), F.lit(".000000"))
 

@@ -1,64 +1,61 @@
 """Tell, at a transaction's first event, whether it will expire and how long it will take.
 
-Both models are linear in hashed categorical features. So their size is fixed whatever the number
-of tenants or builds, and a value that was never seen in training needs no special care.
+Both models are linear in hashed terms such as `channel=web`. So their size is fixed whatever the
+number of tenants, builds or words, and a value never seen in training needs no special care.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.ml import Estimator, Model
+from pyspark.ml import Estimator
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventknit import storage
-from eventknit.functions.times import DAY, HOUR, MINUTE, SECOND, floor_to
+from eventknit.functions.times import HOUR, SECOND, floor_to
 from eventknit.operators.enrich import with_context_known_at
-from eventknit.operators.events import has_status
+from eventknit.operators.events import has_status, position, valid_events
 from eventknit.operators.outcomes import outcomes
 from eventknit.spec import EXPIRED, SERVICE_LOGS
 
-EXPIRY_FEATURES = (
-    "first_type",
-    "log_kind",
-    "hour_of_day",
-    "quarter_of_day",
-    "flow_name",
-    "channel",
-    "tenant_id",
-    "is_retry",
-    "build",
-)
 DURATION_FEATURES = ("first_type", "flow_name", "channel", "is_retry")
+# An outage expires nearly everything for a while. Its `hour_start` takes the blame in training and
+# never comes again, whereas the hour of the day would predict the same outage for tomorrow.
+EXPIRY_FEATURES = (*DURATION_FEATURES, "tenant_id", "build", "log_code", "hour_start")
+# Each weight has a normal prior with this precision, which keeps rare terms near the average
+# and which more data outweighs.
+PRIOR_PRECISION = 4
 
 
 def openings(logs: DataFrame, contexts: DataFrame) -> DataFrame:
     """One row per transaction: its outcome, and only what was known at its first event."""
-    # The status code of a JSON log, or the opening word of a sentence.
-    code = F.regexp_extract("payload", r'"code"\s*:\s*("?\w+)', 1)
-    word = F.regexp_extract("payload", r"\p{L}+", 0)
-    described = logs.withColumn("log_kind", F.coalesce(F.nullif(code, F.lit("")), word))
-    first = F.col("steps")[0]
-    time_of_day = F.pmod("first_us", F.lit(DAY))
-    transactions = outcomes(
-        described, SERVICE_LOGS, carry=("instance_id", "event_ts", "log_kind")
-    ).select(
-        "transaction_id",
-        "status",
-        "first_ts",
-        "closed_at",
-        (F.col("last_us") - F.col("first_us")).alias("duration_us"),
-        first["event_type"].alias("first_type"),
-        first["instance_id"].alias("instance_id"),
-        first["log_kind"].alias("log_kind"),
-        F.least(first["event_ts"], "first_ts").alias("logged_at"),
-        floor_to(time_of_day, HOUR).alias("hour_of_day"),
-        floor_to(time_of_day, 15 * MINUTE).alias("quarter_of_day"),
+    details = F.struct("event_type", "instance_id", "event_ts", "payload")
+    first_events = (
+        valid_events(logs, SERVICE_LOGS)
+        .groupBy("transaction_id")
+        .agg(F.min_by(details, position(SERVICE_LOGS)).alias("first"))
+        .select("transaction_id", "first.*")
+    )
+    text = F.lower(F.coalesce("payload", F.lit("")))
+    transactions = (
+        outcomes(logs, SERVICE_LOGS)
+        .join(first_events, "transaction_id")
+        .select(
+            "transaction_id",
+            "status",
+            "first_ts",
+            "closed_at",
+            (F.col("last_us") - F.col("first_us")).alias("duration_us"),
+            "instance_id",
+            F.least("event_ts", "first_ts").alias("logged_at"),
+            F.col("event_type").alias("first_type"),
+            F.regexp_extract(text, r'"code"\s*:\s*("?\w+)', 1).alias("log_code"),
+            F.array_distinct(F.regexp_extract_all(text, F.lit(r"\p{L}+"), 0)).alias("log_words"),
+            floor_to(F.col("first_us"), HOUR).alias("hour_start"),
+        )
     )
     tidy = contexts.withColumns(
         {"channel": F.lower(F.trim("channel")), "is_retry": F.isnotnull("retry_of")}
@@ -70,15 +67,17 @@ def openings(logs: DataFrame, contexts: DataFrame) -> DataFrame:
 
 def forecast_expiry(closed: DataFrame, upcoming: DataFrame) -> DataFrame:
     """Add `p_expire` to `upcoming`, by logistic regression on the `closed` transactions."""
-    labelled = closed.withColumn("label", has_status(EXPIRED).cast("double"))
-    n_closed, n_expired = labelled.agg(F.count("*"), F.count_if(has_status(EXPIRED))).collect()[0]
+    n_closed, n_expired = closed.agg(F.count("*"), F.count_if(has_status(EXPIRED))).collect()[0]
     if n_expired in (0, n_closed):
         return upcoming.withColumn("p_expire", F.lit((n_expired + 1) / (n_closed + 2)))
 
-    hasher = _hasher(EXPIRY_FEATURES, 2**14)
-    # A fixed prior on each weight, which more data outweighs: rare values stay near the average.
-    learner = LogisticRegression(regParam=4 / n_closed, standardization=False, maxIter=25)
-    scored = _fit(learner, hasher.transform(labelled)).transform(hasher.transform(upcoming))
+    scored = _fit_and_apply(
+        LogisticRegression(regParam=PRIOR_PRECISION / n_closed, standardization=False, maxIter=25),
+        closed.withColumn("label", has_status(EXPIRED).cast("double")),
+        upcoming,
+        terms=F.concat(_terms(*EXPIRY_FEATURES), "log_words"),
+        n_weights=2**14,
+    )
     return scored.select(*upcoming.columns, vector_to_array("probability")[1].alias("p_expire"))
 
 
@@ -88,34 +87,35 @@ def forecast_duration(completed: DataFrame, upcoming: DataFrame) -> DataFrame:
     Delays multiply, so the model fits their logarithm. That also aims it at the median rather
     than the mean, which keeps the absolute error low.
     """
-    labelled = completed.withColumn("label", F.log1p(F.col("duration_us") / SECOND))
-    n_completed, least, greatest = labelled.agg(
+    n_completed, least, greatest = completed.agg(
         F.count("*"), F.min("duration_us"), F.max("duration_us")
     ).collect()[0]
     if least == greatest:
         return upcoming.withColumn("predicted_us", F.lit(float(least or 0)))
 
-    hasher = _hasher(DURATION_FEATURES, 2**9)
-    learner = LinearRegression(regParam=1 / n_completed, standardization=False, solver="normal")
-    scored = _fit(learner, hasher.transform(labelled)).transform(hasher.transform(upcoming))
+    scored = _fit_and_apply(
+        LinearRegression(regParam=PRIOR_PRECISION / n_completed, standardization=False),
+        completed.withColumn("label", F.log1p(F.col("duration_us") / SECOND)),
+        upcoming,
+        terms=_terms(*DURATION_FEATURES),
+        n_weights=2**9,
+    )
     predicted = F.greatest(F.expm1("prediction") * SECOND, F.lit(0.0))
     return scored.select(*upcoming.columns, predicted.alias("predicted_us"))
 
 
-def _fit(learner: Estimator, examples: DataFrame) -> Model:
-    """Fit a model and keep it in shared storage.
+def _terms(*columns: str) -> Column:
+    """One term per column. A null is a term of its own, since a missing context tells something."""
+    return F.array(*(F.concat_ws("=", F.lit(name), F.col(name).cast("string")) for name in columns))
 
-    The stored copy is the one to apply: a fresh model drags its training summary, and with it the
-    whole session, into every task.
-    """
+
+def _fit_and_apply(
+    learner: Estimator, examples: DataFrame, upcoming: DataFrame, terms: Column, n_weights: int
+) -> DataFrame:
+    hasher = HashingTF(inputCol="terms", outputCol="features", numFeatures=n_weights, binary=True)
+    model = learner.fit(hasher.transform(examples.withColumn("terms", terms)))
+    # A fresh model drags its training summary, and with it the session, into every task.
+    # A stored one does not.
     path = f"{storage.new_folder(examples.sparkSession, 'model')}/model"
-    model = learner.fit(examples)
     model.save(path)
-    return type(model).load(path)
-
-
-def _hasher(features: Sequence[str], size: int) -> FeatureHasher:
-    columns = list(features)
-    return FeatureHasher(
-        inputCols=columns, categoricalCols=columns, numFeatures=size, outputCol="features"
-    )
+    return type(model).load(path).transform(hasher.transform(upcoming.withColumn("terms", terms)))

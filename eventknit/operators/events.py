@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 from eventknit.functions.times import epoch_micros, from_micros, to_micros
-from eventknit.functions.type_sets import missing_list, single_type, type_index
+from eventknit.functions.type_sets import has_type, missing_list, single_type, type_index
 from eventknit.spec import COMPLETE, EXPIRED, PENDING, CorrelationSpec
 
 
@@ -85,6 +85,15 @@ def with_outcome_columns(
     )
 
 
+def slot_map(spec: CorrelationSpec) -> Column:
+    """A record's slots as a map from type to payload, in which unseen types have no entry."""
+    entries = (
+        F.when(has_type("seen", index), F.struct(F.lit(name), F.col(slot).alias("payload")))
+        for index, (name, slot) in enumerate(zip(spec.types, spec.slots))
+    )
+    return F.map_from_entries(F.array_compact(F.array(*entries)))
+
+
 def is_closed() -> Column:
     return F.col("status") != PENDING
 

@@ -43,9 +43,9 @@ def settle(
 ) -> DataFrame:
     """Find how far each transaction got, from events with `at_us` and `type_bit`.
 
-    Gives the accepted types (`seen`), the types of all events (`seen_ever`), the times of the
-    first and last accepted event, and `firsts`: per type the least `mark` among its events, or
-    null if the type was not accepted.
+    Gives the accepted types (`seen`), the types of all events (`seen_ever`), the first event's
+    time, and `firsts`: per type the least `mark` among its events, or null if the type was not
+    accepted. `alive_until` is the start of the first silence that is longer than the timeout.
     """
     times = [f"first_us_{index}" for index in range(n_types)]
     marks = [f"first_{index}" for index in range(n_types)]
@@ -92,20 +92,15 @@ def with_status(
     )
 
 
-def outcomes(
-    rows: DataFrame,
-    spec: CorrelationSpec,
-    as_of: datetime | None = None,
-    carry: Sequence[str] = (),
-) -> DataFrame:
+def outcomes(rows: DataFrame, spec: CorrelationSpec, as_of: datetime | None = None) -> DataFrame:
     """One row per transaction with its outcome at `as_of`, without reading any payload.
 
     `as_of` defaults to the latest time in `rows`; later events are ignored. The result has the
     key, `status`, `n_types`, `missing_types`, `first_ts`, `last_ts` and `closed_at`. `steps` lists
-    the first event of each accepted type in order, with its `at_us`, type and `carry` columns.
+    the first event of each accepted type in order, with its position and type.
     """
     events = valid_events(rows, spec, until=as_of)
-    mark = position(spec, ["type_bit", spec.type, *carry])
+    mark = position(spec, ["type_bit", spec.type])
     settled = settle(events, [spec.key], len(spec.types), spec.ttl_us, mark)
     decided = with_status(
         settled, as_of or latest_time(rows, spec.time), spec.all_types, spec.ttl_us

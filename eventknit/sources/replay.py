@@ -15,9 +15,9 @@ from eventknit import storage
 from eventknit.operators.slicing import Slicing
 from eventknit.session import stream_parallelism
 from eventknit.sources.tables import MAX_MICRO_BATCHES
-from eventknit.streaming.options import Capacity, StreamOptions
+from eventknit.streaming.options import EVENTS_PER_LANE, Capacity, StreamOptions
 
-ROWS_PER_FILE = 1_000_000
+ROWS_PER_TASK = 1_000_000
 MIN_MICRO_BATCHES = 3
 SLICES_PER_FILE = 16
 
@@ -25,7 +25,7 @@ SLICES_PER_FILE = 16
 class Replay:
     """Sorts rows into files that cover consecutive ranges, for the file source to read in turn.
 
-    `order` starts with the time column.
+    `order` starts with the time column. A micro-batch takes one file per task.
     """
 
     def __init__(self, table: DataFrame, order: Sequence[str], folder: str) -> None:
@@ -40,11 +40,11 @@ class Replay:
         at_us = F.unix_micros(order[0])
         span_us = F.coalesce(F.max(at_us) - F.min(at_us), F.lit(0))
         self._n_rows, span = table.agg(F.count("*"), span_us).collect()[0]
-        tasks, full_files = stream_parallelism(self._spark), self._n_rows / ROWS_PER_FILE
-        wanted_batches = math.ceil(full_files / tasks)
+        self._files_per_batch = stream_parallelism(self._spark)
+        wanted_batches = math.ceil(self._n_rows / (ROWS_PER_TASK * self._files_per_batch))
         self._n_batches = min(max(wanted_batches, MIN_MICRO_BATCHES), MAX_MICRO_BATCHES)
-        self._files_per_batch = max(tasks, math.ceil(full_files / self._n_batches))
-        n_slices = self._n_batches * self._files_per_batch * SLICES_PER_FILE
+        n_files = self._n_batches * self._files_per_batch
+        n_slices = max(n_files * SLICES_PER_FILE, self._n_rows // EVENTS_PER_LANE)
         even = Slicing(width_us=max(span // n_slices, 1))
         self._slicing = even.fitted_to(table.withColumn(order[0], at_us), order)
 

@@ -38,7 +38,7 @@ class CorrelationSpec:
     than `ttl`. Either way it is closed for good, and its remaining events are late.
 
     A transaction has one slot per type, which holds the last accepted `payload` of that type.
-    With no payload column, only outcomes are tracked.
+    With no payload column, only outcomes are tracked. A key of several columns is one struct.
     """
 
     types: tuple[str, ...] = EVENT_TYPES

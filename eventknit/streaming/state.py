@@ -16,7 +16,8 @@ _OPEN = "STRUCT<slots: ARRAY<ARRAY<STRING>>, seen: BIGINT, last_us: BIGINT>"
 def read_state(spark: SparkSession, spec: CorrelationSpec, checkpoint: str) -> DataFrame:
     """One row per remembered transaction as of the last finished micro-batch, with `is_closed`.
 
-    Open transactions also show their slots as text, `missing_types`, `last_ts` and `expires_at`.
+    Open transactions also show their slots, `missing_types`, `last_ts` and `expires_at`. Keys and
+    payloads that are not strings are shown as they are stored, in JSON.
     """
     if storage.glob(spark, f"{checkpoint}/commits/[0-9]*"):
         state_rows = spark.read.format("statestore").load(checkpoint).select("value.groupState.*")

@@ -9,7 +9,7 @@ import pytest
 from hypothesis import HealthCheck, Phase, given, settings
 from pyspark.sql import functions as F
 
-from eventknit import CorrelationSpec, correlate, find_late_events, outcomes
+from eventknit import CorrelationSpec, correlate, find_late_events, outcomes, slot_map
 from eventknit.plans.records import USER_ACTIONS
 from eventknit.sources.tables import read_table
 from eventknit.spec import SERVICE_LOGS
@@ -69,6 +69,17 @@ def test_slots_keep_the_type_of_the_payload(spark):
     assert (record["status"], record["typeb_value"]) == ("complete", {"log_id": 2})
 
 
+def test_a_composite_key_and_slots_as_a_map(spark, any_skew):
+    rows = [log(1, "t", "A", 0, None), log(2, "t", "B", 1, "b")._replace(instance_id=7)]
+    logs = frame(spark, "service_logs", rows)
+    spec = replace(SERVICE_LOGS, key="pair")
+    records = correlate(logs.withColumn("pair", F.struct("transaction_id", "instance_id")), spec)
+    assert dict(records.select("pair.instance_id", slot_map(spec)).collect()) == {
+        None: {"TypeA": None},
+        7: {"TypeB": "b"},
+    }
+
+
 def test_the_greatest_number_of_types(spark, any_skew):
     spec = CorrelationSpec(types=tuple(f"Type{n:02}" for n in range(63)), payload=None)
     events = [log(n, key, f"{n:02}", n) for key in ("all", "most") for n in range(63)]

@@ -7,7 +7,7 @@ from random import Random
 import numpy as np
 import pytest
 
-from eventknit.models.forecasts import EXPIRY_FEATURES, openings
+from eventknit.models.forecasts import openings
 from eventknit.plans import learning
 from eventknit.plans.rules_sql import CORRELATED_LOGS, LAST_MIDNIGHT
 from tests.support.tables import at, bag, frame, keyed, log, run_sql, write_tables
@@ -51,7 +51,7 @@ def test_forecasts_cover_exactly_the_last_day(spark, awkward_dir):
 def test_features_ignore_what_came_after_the_first_event(spark):
     def features(logs: list, contexts: list) -> dict:
         known = openings(frame(spark, "service_logs", logs), frame(spark, "txn_contexts", contexts))
-        return bag(known.select(*(name for name in EXPIRY_FEATURES if name in known.columns)))
+        return keyed(known.drop("status", "closed_at", "duration_us"))
 
     first, early = log(1, "t", "A", 0, "Opened"), (1, "t", 1, "purchase", "web", None, at(0))
     later, correction = log(2, "t", "B", 0, "ERROR"), (2, "t", 2, "refund", "kiosk", "s", at(0.1))

@@ -111,14 +111,14 @@ def test_retention_removes_state_and_lets_a_key_open_again(spark, inbox, outputs
     assert keyed(read_state(spark, SERVICE_LOGS, outputs.checkpoint())).keys() == {"recent"}
 
 
-def test_numeric_keys_and_nested_payloads_pass_through_the_state(spark, inbox, outputs):
-    spec = CorrelationSpec(types=("TypeA", "TypeB"), topic_prefix="")
-    rows = inbox.stream().withColumns(
-        {"transaction_id": F.lit(2**62 + 1), "payload": F.struct("payload", "arrived_at")}
-    )
+def test_composite_keys_and_nested_payloads_pass_through_the_state(spark, inbox, outputs):
+    spec = CorrelationSpec(types=("TypeA", "TypeB"), key="order", topic_prefix="")
+    key = F.struct("transaction_id", F.lit(2**62 + 1).alias("shop"))
+    rows = inbox.stream().withColumns({"order": key, "payload": F.struct("payload", "arrived_at")})
     inbox.add([log(1, "t", "A", 0.000_001, "é"), log(2, "t", "B", 1, None)])
     drain([start_correlator(rows, spec, outputs)])
-    record = keyed(spark.read.parquet(outputs.results))[2**62 + 1]
+    (record,) = dicts(spark.read.parquet(outputs.results))
+    assert record["order"] == {"transaction_id": "t", "shop": 2**62 + 1}
     assert record["typea_value"] == {"payload": "é", "arrived_at": at(0.000_001)}
     assert record["typeb_value"] == {"payload": None, "arrived_at": at(1)}
 
