@@ -74,7 +74,7 @@ def start_out_of_order(
     order by one query and correlated by the next.
     """
     overdue = rows.filter(is_overdue(spec, arrival, max_delay))
-    released = resequence(rows, spec, arrival, max_delay, options.grace)
+    released = resequence(rows, spec, arrival, max_delay, options)
     queries = [
         start_files(overdue, outputs.checkpoint("overdue"), outputs.table("overdue")),
         start_files(released, outputs.checkpoint("resequence"), outputs.table("in_order")),

@@ -8,7 +8,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventknit.functions.times import micros
+from eventknit.session import stream_parallelism
 from eventknit.spec import CorrelationSpec
+from eventknit.streaming.options import DEFAULT_OPTIONS, StreamOptions
+
+# Rows are held and released a window at a time, which adds up to a tenth to their wait.
+WINDOWS_PER_WAIT = 10
 
 
 def is_overdue(spec: CorrelationSpec, arrival: str, max_delay: timedelta) -> Column:
@@ -21,29 +26,33 @@ def resequence(
     spec: CorrelationSpec,
     arrival: str,
     max_delay: timedelta,
-    grace: timedelta = timedelta(0),
+    options: StreamOptions = DEFAULT_OPTIONS,
 ) -> DataFrame:
     """Hold each row that is not overdue until no earlier one can still come, then release it once.
 
-    `rows` must be in the order of `arrival`, give or take `grace`. Every released micro-batch
-    then lies wholly after the one before it. Waiting rows are keyed by their own position, so a
-    hot transaction's rows are spread over all partitions of the state store.
+    `rows` must be in the order of `arrival`, give or take the grace of `options`. Every released
+    micro-batch then lies wholly after the one before it. Waiting rows are hashed into lanes by
+    their own position, so those of a hot transaction are spread over the whole state store.
 
     The watermark follows the arrival time, because a single service whose clock runs ahead would
     otherwise make everybody else's events look late.
     """
-    wait_ms = (max_delay + grace) // timedelta(milliseconds=1) + 1
-    in_time = rows.filter(~is_overdue(spec, arrival, max_delay))
-    clocked = in_time.select(F.struct("*").alias("row"), F.col(arrival).alias("clock"))
-    clocked = clocked.withWatermark("clock", f"{wait_ms} milliseconds")
-    row = F.col("row")
-    return (
-        clocked.select(
-            row[spec.time].alias("due", metadata=clocked.schema["clock"].metadata),
-            F.struct(*(row[name] for name in (spec.key, *spec.tie_break))).alias("identity"),
-            row,
+    wait_ms = (max_delay + options.grace) // timedelta(milliseconds=1) + 1
+    window_ms = max(wait_ms // WINDOWS_PER_WAIT, 1)
+    n_lanes = options.capacity.lanes(stream_parallelism(rows.sparkSession))
+    clocked = (
+        rows.filter(~is_overdue(spec, arrival, max_delay))
+        .select(
+            F.struct("*").alias("row"),
+            F.pmod(F.xxhash64(spec.key, *spec.order), F.lit(n_lanes)).alias("lane"),
+            F.col(arrival).alias("clock"),
         )
-        .groupBy("due", "identity")
-        .agg(F.first(row).alias("row"))
-        .select("row.*")
+        .withWatermark("clock", f"{wait_ms} milliseconds")
+    )
+    due = F.col("row")[spec.time].alias("due", metadata=clocked.schema["clock"].metadata)
+    return (
+        clocked.select("row", "lane", due)
+        .groupBy(F.window("due", f"{window_ms} milliseconds"), "lane")
+        .agg(F.collect_set("row").alias("rows"))
+        .select(F.inline("rows"))
     )
