@@ -1,4 +1,9 @@
-"""Keep a status table current with one batch run per day instead of a stream."""
+"""Keep a status table current with one batch run per day instead of a stream.
+
+A run reads only its own day and the transactions left open by the day before, so it costs the
+same however long the history is. It does not look up which ids closed earlier. Their events form
+a new record, which loses to the first closed one when the days are merged.
+"""
 
 from __future__ import annotations
 
@@ -9,23 +14,9 @@ from pyspark.sql import functions as F
 
 from eventknit.functions.type_sets import has_type
 from eventknit.operators.correlate import correlate
-from eventknit.operators.enrich import greatest_per_key
-from eventknit.operators.events import has_status
+from eventknit.operators.events import is_closed
 from eventknit.sinks.tables import VersionedTable
-from eventknit.spec import PENDING, SERVICE_LOGS, CorrelationSpec
-
-
-def status_table(
-    spark: SparkSession, path: str, spec: CorrelationSpec = SERVICE_LOGS
-) -> VersionedTable:
-    """One row per transaction. Each day is one version, which holds the rows that it changed."""
-    schema = (
-        f"`{spec.key}` STRING, status STRING, {spec.slots_ddl}, seen BIGINT, last_ts TIMESTAMP, "
-        "n_accepted BIGINT, n_late BIGINT, changed_on DATE"
-    )
-    return VersionedTable(
-        spark, path, schema, merge=lambda rows: greatest_per_key(rows, [spec.key], ["changed_on"])
-    )
+from eventknit.spec import SERVICE_LOGS, CorrelationSpec
 
 
 def merge_day(
@@ -37,10 +28,10 @@ def merge_day(
 ) -> None:
     """Merge the rows of one UTC day into the status table at `path`.
 
-    Days must be loaded oldest first; loading one again changes nothing. Open transactions expire
-    by `as_of`, which defaults to the end of the day.
+    Days must be loaded whole and oldest first; loading one again changes nothing. Open
+    transactions expire by `as_of`, which defaults to the end of the day.
     """
-    table = status_table(logs.sparkSession, path, spec)
+    table = _status_table(logs.sparkSession, path, spec)
     version = day.toordinal()
     if table.has(version):
         return
@@ -50,12 +41,53 @@ def merge_day(
     start = datetime.combine(day, time(), UTC)
     end = start + timedelta(days=1)
     todays = logs.filter((F.col(spec.time) >= start) & (F.col(spec.time) < end))
-    stored = table.read()
     # Every open transaction is written again by each run, so the last version holds them all.
-    carried = _as_events(table.read_latest_version().filter(has_status(PENDING)), spec)
-    events = todays.unionByName(carried, allowMissingColumns=True)
-    fresh = correlate(events, spec, as_of or end, count_events=True)
-    table.add(_changed_rows(fresh, stored, spec).withColumn("changed_on", F.lit(day)), version)
+    carried = table.read_latest_version().filter(~is_closed())
+    events = todays.unionByName(_as_events(carried, spec), allowMissingColumns=True)
+    earlier = carried.select(
+        spec.key, F.col("n_accepted").alias("n_earlier"), F.bit_count("seen").alias("n_carried")
+    )
+    accepted_today = F.col("n_accepted") - F.zeroifnull("n_carried")
+    changes = (
+        correlate(events, spec, as_of or end, count_events=True)
+        .join(earlier, spec.key, "left")
+        .select(
+            spec.key,
+            "status",
+            *spec.slots,
+            "seen",
+            "last_ts",
+            (F.zeroifnull("n_earlier") + accepted_today).alias("n_accepted"),
+            F.lit(day).alias("day"),
+            (accepted_today + F.col("n_late")).alias("n_events"),
+        )
+    )
+    table.add(changes, version)
+
+
+def read_status(spark: SparkSession, path: str, spec: CorrelationSpec = SERVICE_LOGS) -> DataFrame:
+    """One row per transaction, as a single run over all loaded days would give it."""
+    n_late = (F.col("n_events") - F.col("n_accepted")).alias("n_late")
+    stored = _status_table(spark, path, spec).read()
+    return stored.select(spec.key, "status", *spec.slots, "n_accepted", n_late, "last_ts")
+
+
+def _status_table(spark: SparkSession, path: str, spec: CorrelationSpec) -> VersionedTable:
+    def merge(days: DataFrame) -> DataFrame:
+        record = F.struct(*days.drop(spec.key, "n_events").columns)
+        first_closed = F.min_by(record, F.when(is_closed(), F.col("day")))
+        standing = F.coalesce(first_closed, F.max_by(record, "day"))
+        return (
+            days.groupBy(spec.key)
+            .agg(standing.alias("record"), F.sum("n_events").alias("n_events"))
+            .select(spec.key, "record.*", "n_events")
+        )
+
+    schema = (
+        f"`{spec.key}` STRING, status STRING, {spec.slots_ddl}, seen BIGINT, last_ts TIMESTAMP, "
+        "n_accepted BIGINT, day DATE, n_events BIGINT"
+    )
+    return VersionedTable(spark, path, schema, merge=merge)
 
 
 def _as_events(records: DataFrame, spec: CorrelationSpec) -> DataFrame:
@@ -74,26 +106,3 @@ def _as_events(records: DataFrame, spec: CorrelationSpec) -> DataFrame:
         .filter("is_filled")
         .drop("is_filled")
     )
-
-
-def _changed_rows(fresh: DataFrame, stored: DataFrame, spec: CorrelationSpec) -> DataFrame:
-    """Combine the day's records with the stored ones. Both have one row per key, so no key is hot.
-
-    If a transaction had already closed, its stored record stands and all of its events are late.
-    """
-    before = stored.select(spec.key, F.struct("*").alias("old"))
-    old = F.col("old")
-    was_closed = old["status"] != PENDING
-    accepted_earlier = F.coalesce(old["n_accepted"] - F.bit_count(old["seen"]), F.lit(0))
-    n_accepted, n_late = F.col("n_accepted"), F.col("n_late")
-    return fresh.join(before, spec.key, "left").select(
-        spec.key,
-        *(
-            F.when(was_closed, old[name]).otherwise(F.col(name)).alias(name)
-            for name in ("status", *spec.slots, "seen", "last_ts")
-        ),
-        F.when(was_closed, old["n_accepted"])
-        .otherwise(accepted_earlier + n_accepted)
-        .alias("n_accepted"),
-        F.when(was_closed, old["n_late"] + n_accepted + n_late).otherwise(n_late).alias("n_late"),
-    )

@@ -20,6 +20,11 @@ STREAM_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.noDataProgressEventInterval": "1s",
 }
+# Timers fire in micro-batches without data, and `applyInArrow` cannot return the large types.
+STREAM_NEEDS = {
+    "spark.sql.streaming.noDataMicroBatches.enabled": "true",
+    "spark.sql.execution.arrow.useLargeVarTypes": "false",
+}
 
 _starting = threading.Lock()
 
@@ -100,7 +105,7 @@ def _start(
     # A query copies the session's settings when it starts, so they can be put back at once.
     with _starting:
         settings = {k: v for k, v in STREAM_DEFAULTS.items() if not spark.conf.get(k, None)}
-        settings["spark.sql.shuffle.partitions"] = str(stream_parallelism(spark))
+        settings |= STREAM_NEEDS | {"spark.sql.shuffle.partitions": str(stream_parallelism(spark))}
         before = {name: spark.conf.get(name, None) for name in settings}
         _configure(spark, settings)
         try:

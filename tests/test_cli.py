@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from eventknit import cli
-from eventknit.jobs.daily import status_table
+from eventknit.jobs.daily import read_status
 from eventknit.jobs.persist import record_table
 from eventknit.sinks.tables import VersionedTable
 from tests.support.model import case_logs, case_summaries
@@ -50,7 +50,7 @@ def test_commands_on_service_logs(spark, run, tmp_path):
     run("query transaction_status --data @data --output @status")
     assert closed(record_table(spark, f"{tmp_path}/all/results").read()) == CLOSED
     assert closed(spark.read.parquet(f"{tmp_path}/taken/results")) == CLOSED
-    assert closed(status_table(spark, f"{tmp_path}/daily/results").read()) == CLOSED
+    assert closed(read_status(spark, f"{tmp_path}/daily/results")) == CLOSED
     assert closed(VersionedTable(spark, f"{tmp_path}/enriched/results").read()) == CLOSED
     assert closed(spark.read.parquet(f"{tmp_path}/status")) == CLOSED
     repaired = keyed(VersionedTable(spark, f"{tmp_path}/repair/results").read())

@@ -14,7 +14,7 @@ from eventknit import outcomes
 from eventknit.jobs import enrichment
 from eventknit.jobs.aggregate import aggregate_topics, backfill_topics
 from eventknit.jobs.archive import start_archiver
-from eventknit.jobs.daily import merge_day, status_table
+from eventknit.jobs.daily import merge_day, read_status
 from eventknit.jobs.end_to_end import start_all_stages
 from eventknit.jobs.outcome_log import store_outcome_log
 from eventknit.jobs.persist import record_table, start_persister
@@ -132,18 +132,22 @@ def test_the_archive_drops_a_message_however_late_it_comes_again(spark, tmp_path
     assert bag(archived) == bag(frame(spark, "topic_messages", old + new))
 
 
-def test_a_day_can_be_loaded_again_but_not_out_of_turn(spark, outputs):
+@pytest.mark.parametrize("compact_every", [1, 1_000])
+def test_days_can_be_loaded_again_but_not_out_of_turn(spark, outputs, monkeypatch, compact_every):
+    monkeypatch.setattr("eventknit.sinks.tables.COMPACT_EVERY", compact_every)
     day = 86_400
     rows = [log(1, "t", "A", day - 9), log(2, "t", "A", day - 1), log(3, "t", "B", day + 119)]
-    logs = frame(spark, "service_logs", [*rows, log(4, "idle", "A", day - 5)])
+    rows += [log(4, "idle", "A", day - 5), log(5, "t", "C", 3 * day - 1)]
+    logs = frame(spark, "service_logs", rows)
 
     def load(number: int) -> dict:
         merge_day(logs, START.date() + timedelta(days=number), outputs.results)
-        stored = keyed(status_table(spark, outputs.results).read())
+        stored = keyed(read_status(spark, outputs.results))
         return {key: (row["status"], row["n_accepted"]) for key, row in stored.items()}
 
     assert load(0) == {"t": ("pending", 2), "idle": ("pending", 1)}
-    assert load(1) == load(1) == load(0) == {"t": ("expired", 3), "idle": ("expired", 1)}
+    for number in (1, 1, 0, 2):
+        assert load(number) == {"t": ("expired", 3), "idle": ("expired", 1)}
     with pytest.raises(ValueError, match="later day"):
         load(-1)
 
