@@ -29,6 +29,8 @@ from eventknit.operators.skew import KeySplit, split_hot
 from eventknit.operators.slicing import Slicing
 from eventknit.spec import CorrelationSpec
 
+LABELS = ("accepted", "status", "seen", "last_us")
+
 
 def correlate(
     rows: DataFrame,
@@ -43,7 +45,9 @@ def correlate(
     `closed_at`. `count_events` adds `n_accepted` and `n_late`.
     """
     now = as_of or latest_time(rows, spec.time)
-    events = _label(valid_events(rows, spec, until=as_of), spec, now)
+    events = valid_events(rows.select(*spec.columns), spec, until=as_of)
+    spent = {spec.type, spec.time} - {spec.payload, *spec.tie_break}
+    events = _label(events.drop(*spent), spec, now)
     accepted = F.col("accepted")
     aggregates = [
         *latest_slots(spec, accepted),
@@ -119,12 +123,13 @@ def latest_slots(spec: CorrelationSpec, counts: Column) -> list[Column]:
 
 
 def _label(events: DataFrame, spec: CorrelationSpec, as_of: datetime) -> KeySplit:
+    if taken := set(LABELS) & set(events.columns):
+        raise ValueError(f"rename the columns {sorted(taken)}, which the labels would overwrite")
     labelled = split_hot(events, spec.key).map(
         lambda ordinary: _label_in_order(ordinary, spec, as_of),
         lambda hot: _label_by_outcome(hot, spec, as_of),
     )
-    columns = [*events.columns, "accepted", "status", "seen", "last_us"]
-    return labelled.map(lambda part: part.select(*columns))
+    return labelled.map(lambda part: part.select(*events.columns, *LABELS))
 
 
 def _label_in_order(events: DataFrame, spec: CorrelationSpec, as_of: datetime) -> DataFrame:

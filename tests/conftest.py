@@ -17,11 +17,14 @@ from tests.support.tables import Inbox, write_tables
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
-    """A session in a zone with daylight saving, since no result may depend on the zone."""
+    """A session that retries a failed task, in a zone with daylight saving.
+
+    No result may depend on either.
+    """
     session = build_session(
         "eventknit tests",
         {
-            "spark.master": "local[*]",
+            "spark.master": "local[*,2]",
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",
             "spark.default.parallelism": "2",

@@ -80,6 +80,14 @@ def test_a_composite_key_and_slots_as_a_map(spark, any_skew):
     }
 
 
+def test_a_column_named_like_a_label_is_never_silently_replaced(spark, any_skew):
+    logs = frame(spark, "service_logs", case_logs()).withColumnRenamed("event_type", "status")
+    spec = replace(SERVICE_LOGS, type="status")
+    assert {name: summary(row) for name, row in keyed(correlate(logs, spec)).items()} == ALL_CASES
+    with pytest.raises(ValueError, match="status"):
+        find_late_events(logs, spec)
+
+
 def test_the_greatest_number_of_types(spark, any_skew):
     spec = CorrelationSpec(types=tuple(f"Type{n:02}" for n in range(63)), payload=None)
     events = [log(n, key, f"{n:02}", n) for key in ("all", "most") for n in range(63)]

@@ -2,14 +2,21 @@
 
 from __future__ import annotations
 
+import re
+from operator import itemgetter
 from random import Random
 
 import numpy as np
 import pytest
 
 from eventknit.models.forecasts import openings
+from eventknit.models.outliers import transaction_traits
 from eventknit.plans import learning
 from eventknit.plans.rules_sql import CORRELATED_LOGS, LAST_MIDNIGHT
+from eventknit.sources.tables import read_table
+from eventknit.spec import SERVICE_LOGS
+from tests.support.awkward import awkward_tables
+from tests.support.model import play
 from tests.support.tables import at, bag, frame, keyed, log, run_sql, write_tables
 
 
@@ -104,6 +111,33 @@ def test_planted_templates_are_recovered(spark, tmp_path):
     }
 
 
+def test_every_line_of_awkward_logs_gets_a_template_that_fits(spark, awkward_dir):
+    texts = [row.payload for row in set(awkward_tables()["service_logs"]) if row.payload]
+    lines = [line for text in texts if text.lstrip()[0] != "{" for line in text.splitlines()]
+    templates = learning.mine_log_templates(spark, awkward_dir).collect()
+    assert sum(row.n_lines for row in templates) == len([line for line in lines if line.strip()])
+    for row in templates:
+        fixed_parts = re.split(r"<\*>|<num>|<id>", row.template)
+        assert re.fullmatch(".+".join(map(re.escape, fixed_parts)), row.example)
+
+
+def test_traits_of_awkward_transactions_equal_brute_force(spark, awkward_dir):
+    logs = awkward_tables()["service_logs"]
+    now = max(row.arrived_at for row in logs)
+    traits = transaction_traits(read_table(spark, awkward_dir, "service_logs"), SERVICE_LOGS)
+    describe = itemgetter("type_order", "n_repeats", "n_late", "log_bytes")
+    assert {key: describe(row) for key, row in keyed(traits).items()} == {
+        t.key: (
+            ">".join(t.slots),
+            len(t.accepted) - len(t.slots),
+            len(t.late),
+            sum(len((event.payload or "").encode()) for event in t.accepted),
+        )
+        for t in play(logs)
+        if t.closed_at(now)
+    }
+
+
 def test_records_can_be_found_by_template(spark, tmp_path):
     things = ["crate", "slip", "pallet", "ticket"]
     logs = [log(n, thing, "A", 0, f"Cannot lock {thing} {n}") for n, thing in enumerate(things)]

@@ -3,15 +3,25 @@
 from __future__ import annotations
 
 import time
+from collections import defaultdict
 from dataclasses import replace
 from datetime import timedelta
 from functools import partial
 from itertools import cycle
+from operator import itemgetter
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from eventknit import Capacity, CorrelationSpec, StreamOptions, read_state, storage
+from eventknit import (
+    Capacity,
+    CorrelationSpec,
+    StreamOptions,
+    correlate_stream,
+    read_state,
+    storage,
+)
 from eventknit.jobs import monitors
 from eventknit.jobs.correlator import (
     read_log_records,
@@ -21,11 +31,13 @@ from eventknit.jobs.correlator import (
 )
 from eventknit.operators.correlate import correlate
 from eventknit.operators.encode import encode_states
+from eventknit.plans.messages_sql import DECODE_MESSAGES
+from eventknit.plans.workers import aggregate_topics_wall_clock
 from eventknit.sources.replay import replaying
-from eventknit.spec import SERVICE_LOGS
-from eventknit.streaming.runner import drain, start_batches, stopping
+from eventknit.spec import SERVICE_LOGS, TOPIC_MESSAGES
+from eventknit.streaming.runner import drain, start_batches, start_files, stopping
 from tests.support.model import case_logs, case_summaries, play, summary
-from tests.support.tables import Inbox, at, bag, dicts, frame, keyed, log
+from tests.support.tables import Inbox, at, bag, dicts, frame, keyed, log, run_sql
 
 CLOSED_CASES = case_summaries("complete", "expired")
 
@@ -54,6 +66,20 @@ def test_worked_cases_across_restarts_with_changing_capacity(spark, inbox, outpu
     assert state["in order"]["events_typea_value"] is None
 
 
+def test_tasks_that_fail_after_updating_their_state_emit_nothing_twice(spark, inbox, outputs):
+    def fail_at_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("executor lost")
+
+    for part in in_parts(case_logs(), 2):
+        inbox.add(part)
+        records = correlate_stream(inbox.stream(), SERVICE_LOGS, outputs.checkpoint())
+        unlucky = records.mapInArrow(fail_at_first_attempt, records.schema)
+        drain([start_files(unlucky, outputs.checkpoint(), outputs.results)])
+    assert summaries(spark, outputs) == CLOSED_CASES
+
+
 def test_completion_is_emitted_at_once_and_expiry_to_the_microsecond(spark, inbox, outputs):
     query = start_correlator(inbox.stream(), SERVICE_LOGS, outputs)
 
@@ -98,6 +124,27 @@ def test_the_wall_clock_expires_transactions_while_no_input_comes(spark, inbox,
     assert abs(records["stuck"]["last_ts"].timestamp() - time.time()) < 200
 
 
+def test_by_the_wall_clock_gaps_between_broker_times_do_not_count(spark, awkward_dir):
+    by_key = defaultdict(list)
+    for event in run_sql(awkward_dir, DECODE_MESSAGES).to_pylist():
+        by_key[event["transaction_id"]].append(event)
+    expected = {}
+    for key, events in by_key.items():
+        slots = {}
+        for event in sorted(events, key=itemgetter(*TOPIC_MESSAGES.order)):
+            if len(slots) < 5:
+                slots[event["event_type"]] = event["payload"]
+        expected[key] = len(slots) == 5, [slots.get(name) for name in TOPIC_MESSAGES.types]
+
+    records = keyed(aggregate_topics_wall_clock(spark, awkward_dir))
+    assert expected == {
+        key: (row["status"] == "complete", [row[slot] for slot in TOPIC_MESSAGES.slots])
+        for key, row in records.items()
+    }
+    pending = (row for row in records.values() if row["status"] == "pending")
+    assert {row["expires_at"] - row["last_ts"] for row in pending} == {timedelta(minutes=2)}
+
+
 def test_retention_removes_state_and_lets_a_key_open_again(spark, inbox, outputs):
     options = StreamOptions(retention=timedelta(hours=1))
     for part in (
