@@ -10,14 +10,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from eventknit.functions.times import utc_date
 from eventknit.jobs.outputs import Outputs
-from eventknit.operators.correlate import correlate
-from eventknit.operators.enrich import (
+from eventknit.operators.contexts import (
     current_contexts,
-    enrich,
-    keep_matching,
     with_context_known_at,
     with_current_context,
 )
+from eventknit.operators.correlate import correlate
+from eventknit.operators.enrich import enrich, keep_matching
 from eventknit.operators.events import is_closed, rejected_rows
 from eventknit.operators.outcomes import outcomes
 from eventknit.sinks.tables import VersionedTable, replace_table

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from eventknit import storage
 from eventknit.functions.times import HOUR, SECOND, floor_to
-from eventknit.operators.enrich import with_context_known_at
+from eventknit.operators.contexts import with_context_known_at
 from eventknit.operators.events import has_status, position, valid_events
 from eventknit.operators.outcomes import outcomes
 from eventknit.spec import EXPIRED, SERVICE_LOGS

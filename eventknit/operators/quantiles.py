@@ -24,10 +24,11 @@ def exact_percentiles(
     number = F.col(value)
     magnitude = F.log2(F.abs(number.cast("double")) + 1)
     bin_no = F.floor(F.signum(number) * magnitude * BINS_PER_DOUBLING)
+    # Nulls are dropped after counting, so that a shuffle within `rows` can be shared with others.
     tallies = (
-        rows.filter(number.isNotNull())
-        .groupBy(*by, value)
-        .agg(F.count("*").alias("n"))
+        rows.groupBy(*by, value)
+        .agg(F.count(value).alias("n"))
+        .filter(F.col("n") > 0)
         .withColumn("bin_no", bin_no)
     )
     # As a struct, the bin also joins where a group column is null.

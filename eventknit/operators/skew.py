@@ -93,10 +93,13 @@ def skew_join(rows: DataFrame, per_key: DataFrame, key: str, how: str = "left")
 
 
 def fits_broadcast(table: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> bool:
-    """Whether `table` is small enough, in rows and in bytes, to be sent to every executor."""
+    """Whether `table` is small enough, in rows and in bytes, to be sent to every executor.
+
+    A large table is read only until it has proved too long.
+    """
     sizes = table.select(F.octet_length(F.to_json(F.struct("*"))).alias("size"))
-    n_rows, n_bytes = sizes.agg(F.count("*"), F.sum("size")).collect()[0]
-    return n_rows <= max_rows and (n_bytes or 0) <= MAX_BROADCAST_BYTES
+    measured = sizes.take(max_rows + 1)
+    return len(measured) <= max_rows and sum(row.size for row in measured) <= MAX_BROADCAST_BYTES
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:

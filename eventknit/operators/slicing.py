@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -35,7 +36,8 @@ class Slicing:
         partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         n_probes = min(PROBES_PER_PARTITION * partitions, MAX_PROBES)
         probes = (
-            rows.select(_place(order).alias("place"))
+            rows.dropna(subset=order[0])
+            .select(_place(order).alias("place"))
             .sample(SAMPLE_FRACTION, seed=0)
             .groupBy(F.pmod(F.hash("place"), F.lit(n_probes)))
             .agg(F.min_by("place", F.xxhash64("place")).alias("place"))
@@ -47,10 +49,16 @@ class Slicing:
         return Slicing(self.width_us, tuple(cuts))
 
     def number(self, rows: DataFrame, order: Sequence[str]) -> Column:
-        """Each row's slice, as a number that never falls along `order`."""
+        """Each row's slice, as a pair of `start` and `piece` that never falls along `order`."""
         start = floor_to(F.col(order[0]), self.width_us)
-        if not self.cuts:
-            return start
+        piece = F.lit(0)
+        if self.cuts:
+            crowded = {json.loads(cut)["_0"] // self.width_us * self.width_us for cut in self.cuts}
+            piece = F.when(start.isin(*crowded), self._cuts_passed(rows, order)).otherwise(0)
+        return F.struct(start.alias("start"), piece.alias("piece"))
+
+    def _cuts_passed(self, rows: DataFrame, order: Sequence[str]) -> Column:
+        """How many cuts lie at or before a row, by binary search."""
         place = _place(order)
         places = ArrayType(rows.select(place).schema[0].dataType)
         cuts = F.sort_array(F.from_json(F.lit(f"[{','.join(self.cuts)}]"), places))
@@ -60,7 +68,7 @@ class Slicing:
             is_beyond = F.try_element_at(cuts, passed + stride) <= place
             return F.when(is_beyond, passed + stride).otherwise(passed)
 
-        return start + F.aggregate(strides, F.lit(0), search)
+        return F.aggregate(strides, F.lit(0), search)
 
 
 def _place(order: Sequence[str]) -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventknit.functions.json_values import string_field, with_json_object
-from eventknit.operators.enrich import current_contexts
+from eventknit.operators.contexts import current_contexts
 from eventknit.operators.events import count_status, has_status, is_event
 from eventknit.operators.links import connected_groups, trace_to_roots
 from eventknit.operators.outcomes import outcomes

@@ -11,8 +11,9 @@ from eventknit.jobs.enrichment import (
     store_with_context_at_closing,
 )
 from eventknit.jobs.outputs import Outputs
+from eventknit.operators.contexts import with_build, with_current_context
 from eventknit.operators.correlate import label_events
-from eventknit.operators.enrich import enrich, with_build, with_current_context
+from eventknit.operators.enrich import enrich
 from eventknit.operators.events import count_status, has_status, is_closed, position
 from eventknit.operators.outcomes import outcomes
 from eventknit.operators.reports import with_zero_rows

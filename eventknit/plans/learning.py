@@ -11,8 +11,9 @@ from eventknit.models.forecasts import forecast_duration, forecast_expiry, openi
 from eventknit.models.outliers import rank_unusual, score_rarity, transaction_traits
 from eventknit.models.routes import timing_profiles
 from eventknit.models.templates import learn_templates, line_shapes
+from eventknit.operators.contexts import with_build, with_current_context
 from eventknit.operators.correlate import correlate
-from eventknit.operators.enrich import enrich, with_build, with_current_context
+from eventknit.operators.enrich import enrich
 from eventknit.operators.events import has_status
 from eventknit.sources.tables import read_table
 from eventknit.spec import COMPLETE, SERVICE_LOGS

@@ -12,8 +12,8 @@ from eventknit.functions.times import latest_time, start_of_day
 from eventknit.jobs.outcome_log import store_outcome_log
 from eventknit.jobs.outputs import Outputs
 from eventknit.operators.completeness import latest_per_type
+from eventknit.operators.contexts import current_contexts
 from eventknit.operators.correlate import correlate, find_late_events, label_events, trace_events
-from eventknit.operators.enrich import current_contexts
 from eventknit.operators.events import has_status, is_closed
 from eventknit.operators.flows import correlate_flows
 from eventknit.operators.outcomes import outcomes

@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from eventknit.jobs.outputs import Outputs
-from eventknit.operators import enrich, skew
+from eventknit.operators import contexts, skew
 from eventknit.session import build_session
 from tests.support.awkward import awkward_tables
 from tests.support.tables import Inbox, write_tables
@@ -78,5 +78,5 @@ def any_skew(request: pytest.FixtureRequest, monkeypatch: pytest.MonkeyPatch) ->
         "some keys are hot": lambda rows, key: F.xxhash64(key) > 0,
         "all keys are hot": lambda rows, key: F.lit(True),
     }
-    for module in (skew, enrich):
+    for module in (skew, contexts):
         monkeypatch.setattr(module, "hot_key_test", tests[request.param])

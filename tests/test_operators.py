@@ -8,6 +8,7 @@ from random import Random
 from pyspark.sql import functions as F
 
 from eventknit.operators import enrich, sequences, skew
+from eventknit.operators.contexts import with_build
 from eventknit.operators.links import connected_groups, trace_to_roots
 from eventknit.operators.quantiles import exact_percentiles
 from eventknit.sources.tables import read_table
@@ -58,7 +59,7 @@ def test_lookups_too_large_to_broadcast_give_the_same_rows(spark, awkward_dir, m
         return [
             bag(enrich.enrich(logs, instances, "instance_id")),
             bag(enrich.keep_matching(logs, instances.select("instance_id"), "instance_id")),
-            bag(enrich.with_build(logs, read_table(spark, awkward_dir, "deployments"), "event_ts")),
+            bag(with_build(logs, read_table(spark, awkward_dir, "deployments"), "event_ts")),
         ]
 
     by_broadcast = looked_up()

@@ -34,10 +34,11 @@ from eventknit.operators.encode import encode_states
 from eventknit.plans.messages_sql import DECODE_MESSAGES
 from eventknit.plans.workers import aggregate_topics_wall_clock
 from eventknit.sources.replay import replaying
+from eventknit.sources.tables import read_table
 from eventknit.spec import SERVICE_LOGS, TOPIC_MESSAGES
 from eventknit.streaming.runner import drain, start_batches, start_files, stopping
 from tests.support.model import case_logs, case_summaries, play, summary
-from tests.support.tables import Inbox, at, bag, dicts, frame, keyed, log, run_sql
+from tests.support.tables import Inbox, at, bag, dicts, frame, keyed, log, run_sql, write_tables
 
 CLOSED_CASES = case_summaries("complete", "expired")
 
@@ -80,6 +81,16 @@ def test_tasks_that_fail_after_updating_their_state_emit_nothing_twice(spark, in
     assert summaries(spark, outputs) == CLOSED_CASES
 
 
+def test_a_burst_within_one_instant_is_cut_up_and_still_exact(spark, tmp_path, outputs):
+    rows = [log(n, "hot", "ABC"[n % 3], 0, str(n)) for n in range(0, 40_000, 2)]
+    rows += [log(777, "hot", "D", 0), log(23_457, "hot", "E", 0)]
+    logs = read_table(spark, write_tables(tmp_path, service_logs=rows), "service_logs")
+    with replaying(logs, SERVICE_LOGS.order) as replay:
+        assert replay.options().capacity.slicing.cuts
+        drain([start_correlator(replay.stream(), SERVICE_LOGS, outputs, replay.options())])
+    assert summaries(spark, outputs) == {t.key: t.summary(at(0)) for t in play(rows)}
+
+
 def test_completion_is_emitted_at_once_and_expiry_to_the_microsecond(spark, inbox, outputs):
     query = start_correlator(inbox.stream(), SERVICE_LOGS, outputs)
 
