@@ -17,10 +17,7 @@ class Transaction:
     key: str
     accepted: list[Log] = field(default_factory=list)
     late: list[Log] = field(default_factory=list)
-
-    @property
-    def slots(self) -> dict[str, str | None]:
-        return {event.event_type: event.payload for event in self.accepted}
+    slots: dict[str, str | None] = field(default_factory=dict)
 
     @property
     def last_ts(self) -> datetime:
@@ -53,6 +50,7 @@ def play(logs: Iterable[Log], retention: timedelta = timedelta.max) -> list[Tran
             current[key] = Transaction(key)
             transactions.append(current[key])
         current[key].accepted.append(event)
+        current[key].slots[event.event_type] = event.payload
     return transactions
 
 
