@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from itertools import cycle
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventknit.llm.decontamination import find_contamination
 from eventknit.llm.examples import fold_of
+from eventknit.llm.language_model import score_texts
+from eventknit.llm.mixing import Source, mix_sources
+from eventknit.llm.near_duplicates import duplicate_classes
 from eventknit.llm.quality import QualityModel, score_quality, train_quality_model
 from eventknit.llm.secret_scan import BASE_RULES, find_secrets
 from eventknit.llm.substrings import remove_repeated_passages
@@ -18,6 +24,26 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def source_weights(sources: Sequence[Source]) -> dict[Source, int]:
+    """The weights 5, 2, 1, 5, 2, 1 and so on, for sources in their given order."""
+    return dict(zip(sources, cycle((5, 2, 1))))
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: how many of its words a mix by `source_weights` takes, repeats counted."""
+    return mix_sources(read_corpus_table(spark, data_dir), source_weights).usage()
+
+
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: the least id among its exact and near copies, itself included."""
+    return duplicate_classes(read_corpus_table(spark, data_dir))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its probability by word counts and by the model. A fifth is held out."""
+    return score_texts(read_corpus_table(spark, data_dir), held_out=fold_of("doc_id", 5) == 1)
+
+
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its secrets of each base kind, a digest of their spans, and all spans."""
 
