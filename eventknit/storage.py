@@ -9,7 +9,10 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from eventknit.session import is_local
+from eventknit.session import configured, is_local
+
+# Frees a job's shuffle files when it ends, rather than at some later garbage collection.
+RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def _locate(spark: SparkSession, path: str):
@@ -78,5 +81,6 @@ def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
     """Compute `rows` once into shared storage, where they outlive any executor."""
     spark = rows.sparkSession
     path = f"{folder or new_folder(spark, 'rows')}/{uuid.uuid4().hex}"
-    rows.write.parquet(path)
+    with configured(spark, RELEASE_SHUFFLES):
+        rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

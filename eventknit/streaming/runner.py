@@ -10,7 +10,7 @@ from datetime import UTC, datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from eventknit.session import stream_parallelism
+from eventknit.session import configured, stream_parallelism
 
 # Used unless the session has made its own choice.
 STREAM_DEFAULTS = {
@@ -106,17 +106,5 @@ def _start(
     with _starting:
         settings = {k: v for k, v in STREAM_DEFAULTS.items() if not spark.conf.get(k, None)}
         settings |= STREAM_NEEDS | {"spark.sql.shuffle.partitions": str(stream_parallelism(spark))}
-        before = {name: spark.conf.get(name, None) for name in settings}
-        _configure(spark, settings)
-        try:
+        with configured(spark, settings):
             return writer.start()
-        finally:
-            _configure(spark, before)
-
-
-def _configure(spark: SparkSession, settings: dict[str, str | None]) -> None:
-    for name, value in settings.items():
-        if value is None:
-            spark.conf.unset(name)
-        else:
-            spark.conf.set(name, value)
