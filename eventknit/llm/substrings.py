@@ -75,7 +75,7 @@ def remove_repeated_passages(
     - `doc_id`, `n_words` and `n_removed`. A null text has no words.
     - `kept_text`: the remaining words, joined by single spaces.
     - `repeats`: the removed spans by `start` and `length` in words, with the `source_doc` and
-      `source_start` where each first occurs. Consecutive spans overlap in `window - 1` words.
+      `source_start` where each first occurs. Spans from different sources may overlap.
 
     Rows of the same id, repeated rows among them, take nothing from each other. A row without an
     id neither loses words nor makes others lose them.
@@ -251,8 +251,14 @@ def _remove_repeats(shard: pa.Table, repeats: pa.Table) -> pa.Table:
     is_removed = covered(place, place + length, words.bounds[-1])
     n_removed = item_sums(is_removed, words.bounds)
     kept = list_column(words.to_arrow().filter(~is_removed), bounds_of(words.counts - n_removed))
+    # Paths that continue each other, here and in their source, are reported as one span.
+    begins = run_starts(origin) | run_starts(source_doc) | run_starts(place - source_start)
+    begins[1:] |= place[1:] > (place + length)[:-1]
     listed = struct_column(
-        start=place - origin, length=length, source_doc=source_doc, source_start=source_start
+        start=(place - origin)[begins],
+        length=np.maximum.reduceat(place + length, np.flatnonzero(begins)) - place[begins],
+        source_doc=source_doc[begins],
+        source_start=source_start[begins],
     )
     return pa.table(
         {
@@ -260,6 +266,6 @@ def _remove_repeats(shard: pa.Table, repeats: pa.Table) -> pa.Table:
             "n_words": words.counts,
             "n_removed": n_removed,
             "kept_text": pc.binary_join(kept, pa.scalar(b" ")).view(pa.string()),
-            "repeats": list_column(listed, np.searchsorted(place, words.bounds)),
+            "repeats": list_column(listed, np.searchsorted(place[begins], words.bounds)),
         }
     )
