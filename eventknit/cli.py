@@ -17,16 +17,20 @@ from eventknit.jobs.correlator import start_takeover
 from eventknit.jobs.daily import merge_day
 from eventknit.jobs.end_to_end import start_all_stages
 from eventknit.jobs.enrichment import store_enriched_records
+from eventknit.jobs.flatten import store_log_leaves
+from eventknit.jobs.handover import backfill_and_go_live
 from eventknit.jobs.outputs import Outputs
 from eventknit.jobs.persist import start_persister
 from eventknit.jobs.publish import publish_events
+from eventknit.jobs.recovery import recover_states
+from eventknit.jobs.rekey import rekey_topics
 from eventknit.jobs.repair import merge_stragglers, store_partials
 from eventknit.plans.catalog import all_queries
 from eventknit.session import build_session
 from eventknit.sources.tables import SCHEMAS, read_table, stream_files
 from eventknit.sources.topics import read_topics, stream_topics
 from eventknit.spec import EVENT_TOPICS, RESULT_TOPICS, TIMEOUT_MINUTES, CorrelationSpec
-from eventknit.streaming.options import Capacity, StreamOptions
+from eventknit.streaming.options import StreamOptions
 from eventknit.streaming.runner import drain, stopping
 
 
@@ -43,6 +47,40 @@ def backfill(spark: SparkSession, args: Namespace) -> None:
     backfill_topics(spark, args.source, _outputs(args), args.topics, args.timeout_minutes)
 
 
+def go_live(spark: SparkSession, args: Namespace) -> None:
+    """Send the records of an archive up to a cut in batch, then go on as a stream."""
+    queries = backfill_and_go_live(
+        spark,
+        args.archive,
+        args.source,
+        _outputs(args),
+        args.cut,
+        args.topics,
+        args.timeout_minutes,
+        _options(args),
+    )
+    _run(spark, queries, args.once, args.wall_clock)
+
+
+def recover(spark: SparkSession, args: Namespace) -> None:
+    """After a crash, send the records missing from the result topics and expire overdue states."""
+    states = spark.read.schema(SCHEMAS["saved_states"]).parquet(args.states)
+    sent = read_topics(spark, args.source, RESULT_TOPICS)
+    recover_states(states, sent, _outputs(args), args.topics, args.timeout_minutes)
+
+
+def rekey(spark: SparkSession, args: Namespace) -> None:
+    """Key and partition the event topics by transaction."""
+    queries = rekey_topics(spark, args.source, _outputs(args), args.topics, args.partitions)
+    _run(spark, queries, args.once)
+
+
+def flatten(spark: SparkSession, args: Namespace) -> None:
+    """Load the logs of the result topics into a table of paths and values."""
+    messages = read_topics(spark, args.source, RESULT_TOPICS)
+    store_log_leaves(messages, _outputs(args), CorrelationSpec.for_topics(args.topics))
+
+
 def publish(spark: SparkSession, args: Namespace) -> None:
     """Publish service logs to one topic per type."""
     publish_events(_read_logs(spark, args), _outputs(args))
@@ -119,7 +157,7 @@ def build_parser() -> ArgumentParser:
     stream.add_argument("--grace-seconds", type=float, default=0, help="delay of timeouts")
     stream.add_argument("--trigger-seconds", type=float, default=1, help="between micro-batches")
     stream.add_argument("--retention-minutes", type=float, help="forget closed transactions")
-    stream.add_argument("--remembered-events", type=int, help="most events behind the state")
+    stream.add_argument("--max-lead-seconds", type=float, default=300, help="of a believable time")
 
     parser = ArgumentParser(prog="eventknit", description="Correlate events by transaction.")
     commands = parser.add_subparsers(dest="command", required=True)
@@ -132,6 +170,14 @@ def build_parser() -> ArgumentParser:
 
     add(aggregate, source, outputs, topics, timeout, once, stream)
     add(backfill, source, outputs, topics, timeout)
+    command = add(go_live, source, outputs, topics, timeout, once, stream)
+    command.add_argument("--archive", required=True, help="folder of archived event topics")
+    command.add_argument("--cut", type=datetime.fromisoformat, required=True, help="in UTC")
+    command = add(recover, source, outputs, topics, timeout)
+    command.add_argument("--states", required=True, help="the saved status table")
+    command = add(rekey, source, outputs, topics, once)
+    command.add_argument("--partitions", type=int, default=2)
+    add(flatten, source, outputs, topics)
     add(publish, logs, outputs)
     add(persist, source, outputs, topics, once)
     add(archive, source, outputs, topics, once)
@@ -165,9 +211,9 @@ def _options(args: Namespace) -> StreamOptions:
     return StreamOptions(
         wall_clock=args.wall_clock,
         grace=timedelta(seconds=args.grace_seconds),
+        max_lead=timedelta(seconds=args.max_lead_seconds),
         retention=None if minutes is None else timedelta(minutes=minutes),
         trigger=timedelta(seconds=args.trigger_seconds),
-        capacity=Capacity(remembered_events=args.remembered_events),
     )
 
 

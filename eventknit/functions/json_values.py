@@ -7,20 +7,96 @@ string of digits. Both differences decide whether a message counts.
 from __future__ import annotations
 
 import json
+from collections.abc import Callable
+from dataclasses import dataclass
 
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructField
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import ArrayType, DataType, StringType, StructField
 
+from eventknit.functions import json_tokens
 from eventknit.functions.times import ISO_PATTERN
 
+cloudpickle.register_pickle_by_value(json_tokens)
+
+# What may be a number that Spark would pass through a double, or a negative zero.
+_INEXACT_NUMBER = r"[:,\[]\s*+(?:-?[0-9]++[.eE]|-0)"
 _ONE_STRING = r'\A[ \t\r\n]*"(?:[^"\\]|\\.)*+"[ \t\r\n]*\z'
 
 
+@dataclass(frozen=True)
+class JsonObject:
+    """The fields of the strict JSON objects in a string or binary `column`, without loss.
+
+    Spark's parser reads nearly all rows. It refuses repeated names, very long strings and very deep
+    nesting, and it rounds decimals, so only such rows are read again, in Python and token by token.
+    Of repeated names the last counts. The other methods work on the rows that `parse` gives.
+    """
+
+    column: str
+
+    def parse(self, rows: DataFrame) -> DataFrame:
+        text = self._text()
+        is_doubtful = F.isnull("_body") | text.rlike(_INEXACT_NUMBER)
+        doubtful = F.when(is_doubtful & text.rlike(r"\A\s*\{") & F.is_valid_utf8(text), text)
+        fields = "map<string, struct<json: string, text: string>>"
+        exact = _map_present(doubtful, json_tokens.object_fields, fields)
+        return with_json_object(rows, text, "_body").withColumn("_exact", _once(exact))
+
+    def is_valid(self) -> Column:
+        return F.isnotnull("_body") | F.isnotnull("_exact")
+
+    def has(self, name: str) -> Column:
+        """Whether a field is present, even as null."""
+        return field("_body", name).isNotNull() | self._exact(name).isNotNull()
+
+    def is_true(self, name: str) -> Column:
+        is_true = F.coalesce(_only(field("_body", name), "BOOLEAN"), self._exact(name).json == "true")
+        return is_true.eqNullSafe(True)
+
+    def string(self, name: str) -> Column:
+        """A field's text if it is a JSON string, otherwise null."""
+        return F.coalesce(string_field("_body", name), self._exact(name).text)
+
+    def other(self, name: str) -> Column:
+        """A field as compact JSON, unless it is absent, null or a string."""
+        return F.when(self.string(name).isNull(), self._compact(name))
+
+    def text(self, name: str) -> Column:
+        """A string field's own text, null if absent or null, and compact JSON for other values."""
+        return F.coalesce(self.string(name), self._compact(name))
+
+    def json(self, name: str) -> Column:
+        """Like `text`, but a string is given as JSON too, in quote marks."""
+        quoted = F.when(string_field("_body", name).isNotNull(), F.to_json(field("_body", name)))
+        return F.coalesce(quoted, self._compact(name))
+
+    def _text(self) -> Column:
+        return F.col(self.column).cast("string")
+
+    def _exact(self, name: str) -> Column:
+        return F.col("_exact")[name]
+
+    def _compact(self, name: str) -> Column:
+        """Cut from the source, because a VARIANT forgets the order of fields."""
+        exact = F.nullif(self._exact(name).json, F.lit("null"))
+        cut_out = F.get_json_object(self._text(), _path(name))
+        return F.when(F.isnotnull("_exact"), exact).when(field("_body", name).isNotNull(), cut_out)
+
+
+def json_leaves(json_text: Column | str) -> Column:
+    """The scalars and empty containers in valid JSON, with numbers exactly as they are written."""
+    leaves = "array<struct<json_path: string, json_type: string, value_text: string>>"
+    return _map_present(json_text, json_tokens.leaves, leaves)
+
+
 def with_json_object(rows: DataFrame, text: Column, name: str) -> DataFrame:
     """Add `text` parsed as a VARIANT, or null unless it is exactly one JSON object in valid UTF-8.
 
-    An object that names a field twice is ambiguous and gives null as well.
+    Objects that Spark's parser refuses give null as well; `JsonObject` reads those too.
     """
     # Spark's parser ignores whatever follows the first value. Parsing `[text, checksum]` and
     # finding the checksum in second place proves that nothing follows.
@@ -54,26 +130,6 @@ def integer_field(body: Column | str, *names: str) -> Column:
     return _only(field(body, *names), "BIGINT")
 
 
-def is_true(body: Column | str, *names: str) -> Column:
-    """Whether a field is JSON `true`."""
-    return _only(field(body, *names), "BOOLEAN").eqNullSafe(True)
-
-
-def field_text(body: Column | str, source: Column, name: str) -> Column:
-    """A string field's own text, null if absent or null, and compact JSON for any other value.
-
-    `source` is the text that `body` was parsed from. Other values than strings are cut from it,
-    because a VARIANT forgets the order of fields.
-    """
-    return F.coalesce(string_field(body, name), _cut_out(body, source, name))
-
-
-def field_json(body: Column | str, source: Column, name: str) -> Column:
-    """Like `field_text`, but a string is given as JSON too, in quote marks."""
-    quoted = F.when(string_field(body, name).isNotNull(), F.to_json(field(body, name)))
-    return F.coalesce(quoted, _cut_out(body, source, name))
-
-
 def ascii_object(**fields: Column) -> Column:
     """A JSON object in pure ASCII from values of any type. SQL null becomes `null`."""
     options = {"writeNonAsciiCharacterAsCodePoint": "true", "ignoreNullFields": "false"}
@@ -120,5 +176,11 @@ def _only(value: Column, sql_type: str) -> Column:
     return F.when(F.schema_of_variant(value) == sql_type, value.try_cast(sql_type))
 
 
-def _cut_out(body: Column | str, source: Column, name: str) -> Column:
-    return F.when(field(body, name).isNotNull(), F.get_json_object(source, _path(name)))
+def _map_present(text: Column | str, function: Callable[[str], object], result_type: str) -> Column:
+    """Apply a Python function to the texts that are not null."""
+    arrow_type = to_arrow_type(DataType.fromDDL(result_type))
+
+    def apply(texts: pa.Array) -> pa.Array:
+        return pa.array([None if t is None else function(t) for t in texts.to_pylist()], arrow_type)
+
+    return F.arrow_udf(apply, result_type)(text)

@@ -8,14 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from eventknit import storage
 from eventknit.jobs.outputs import Outputs
 from eventknit.operators.decode import decode_states
+from eventknit.sinks.tables import append_batch
 from eventknit.sources.tables import SCHEMAS, stream_files
 from eventknit.spec import SERVICE_LOGS, CorrelationSpec
 from eventknit.streaming.correlate import correlate_stream
 from eventknit.streaming.options import DEFAULT_OPTIONS, StreamOptions
 from eventknit.streaming.resequence import is_overdue, resequence
-from eventknit.streaming.runner import start_files
+from eventknit.streaming.runner import start_feeding, start_files
 
 
 def start_correlator(
@@ -50,7 +52,7 @@ def start_takeover(
     quarantined. The table enters as a second source of the stream, so the checkpoint records it
     as read and a restart does not load it again.
     """
-    raw = stream_files(rows.sparkSession, saved_states, SCHEMAS["saved_states"])
+    raw = stream_files(rows.sparkSession, saved_states, SCHEMAS["saved_states"], at_once=True)
     states = decode_states(raw, spec)
     unreadable = states.filter(F.isnotnull("reason")).select(*raw.columns, "reason")
     usable = states.filter(F.isnull("reason")).withColumnRenamed("transaction_id", spec.key)
@@ -73,14 +75,22 @@ def start_out_of_order(
     Rows that took longer than `max_delay` go to the side table `overdue`. The others are put in
     order by one query and correlated by the next.
     """
+    spark, in_order = rows.sparkSession, outputs.table("in_order")
+    storage.make_folder(spark, in_order)
+    ordered = stream_files(spark, in_order, rows.schema, at_once=True)
+    correlator = start_correlator(ordered, spec, outputs, options)
     overdue = rows.filter(is_overdue(spec, arrival, max_delay))
-    released = resequence(rows, spec, arrival, max_delay, options)
-    queries = [
+    return [
         start_files(overdue, outputs.checkpoint("overdue"), outputs.table("overdue")),
-        start_files(released, outputs.checkpoint("resequence"), outputs.table("in_order")),
+        start_feeding(
+            resequence(rows, spec, arrival, max_delay, options),
+            outputs.checkpoint("resequence"),
+            lambda released, batch_id: append_batch(released, in_order, batch_id),
+            correlator,
+            options.wall_clock,
+        ),
+        correlator,
     ]
-    in_order = rows.sparkSession.readStream.schema(rows.schema).parquet(outputs.table("in_order"))
-    return [*queries, start_correlator(in_order, spec, outputs, options)]
 
 
 def read_log_records(spark: SparkSession, outputs: Outputs) -> DataFrame:

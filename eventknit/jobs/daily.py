@@ -1,8 +1,8 @@
 """Keep a status table current with one batch run per day instead of a stream.
 
-A run reads only its own day and the transactions left open by the day before, so it costs the
-same however long the history is. It does not look up which ids closed earlier. Their events form
-a new record, which loses to the first closed one when the days are merged.
+A run correlates only its own day and the transactions left open by the day before. It does not look
+up which ids closed earlier. Their events form a new record, which loses to the closed one when the
+day is merged into the table.
 """
 
 from __future__ import annotations
@@ -12,10 +12,12 @@ from datetime import UTC, date, datetime, time, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventknit import storage
+from eventknit.functions.times import epoch_micros
 from eventknit.functions.type_sets import has_type
 from eventknit.operators.correlate import correlate
 from eventknit.operators.events import is_closed
-from eventknit.sinks.tables import VersionedTable
+from eventknit.sinks.tables import KeyedTable
 from eventknit.spec import SERVICE_LOGS, CorrelationSpec
 
 
@@ -28,21 +30,29 @@ def merge_day(
 ) -> None:
     """Merge the rows of one UTC day into the status table at `path`.
 
-    Days must be loaded whole and oldest first; loading one again changes nothing. Open
-    transactions expire by `as_of`, which defaults to the end of the day.
+    Days are loaded oldest first. Loading the newest day again computes it anew from the day before,
+    and loading an older one again changes nothing. `as_of` defaults to the end of the day. With an
+    earlier one the day is loaded in part, and must be loaded whole before the next.
     """
-    table = _status_table(logs.sparkSession, path, spec)
-    version = day.toordinal()
-    if table.has(version):
+    spark = logs.sparkSession
+    table, version = _status_table(spark, path, spec), day.toordinal()
+    loaded = table.versions()
+    newest = max(loaded, default=version)
+    if version < newest and version in loaded:
         return
-    if version < table.next_version():
+    if version < newest:
         raise ValueError(f"cannot load {day}: {path} already holds a later day")
+    is_newest_whole = storage.glob(spark, f"{path}/_whole_days/{newest}")
+    if version > newest and not is_newest_whole:
+        raise ValueError(f"cannot load {day}: {date.fromordinal(newest)} is only loaded in part")
 
     start = datetime.combine(day, time(), UTC)
     end = start + timedelta(days=1)
+    is_whole = as_of is None or epoch_micros(as_of) >= epoch_micros(end)
+    if version == newest and is_newest_whole and not is_whole:
+        return
     todays = logs.filter((F.col(spec.time) >= start) & (F.col(spec.time) < end))
-    # Every open transaction is written again by each run, so the last version holds them all.
-    carried = table.read_latest_version().filter(~is_closed())
+    carried = table.read(before=version).filter(~is_closed())
     events = todays.unionByName(_as_events(carried, spec), allowMissingColumns=True)
     earlier = carried.select(
         spec.key, F.col("n_accepted").alias("n_earlier"), F.bit_count("seen").alias("n_carried")
@@ -62,7 +72,9 @@ def merge_day(
             (accepted_today + F.col("n_late")).alias("n_events"),
         )
     )
-    table.add(changes, version)
+    table.redo(changes, version)
+    if is_whole:
+        storage.make_folder(spark, f"{path}/_whole_days/{version}")
 
 
 def read_status(spark: SparkSession, path: str, spec: CorrelationSpec = SERVICE_LOGS) -> DataFrame:
@@ -72,7 +84,7 @@ def read_status(spark: SparkSession, path: str, spec: CorrelationSpec = SERVICE_
     return stored.select(spec.key, "status", *spec.slots, "n_accepted", n_late, "last_ts")
 
 
-def _status_table(spark: SparkSession, path: str, spec: CorrelationSpec) -> VersionedTable:
+def _status_table(spark: SparkSession, path: str, spec: CorrelationSpec) -> KeyedTable:
     def merge(days: DataFrame) -> DataFrame:
         record = F.struct(*days.drop(spec.key, "n_events").columns)
         first_closed = F.min_by(record, F.when(is_closed(), F.col("day")))
@@ -87,7 +99,7 @@ def _status_table(spark: SparkSession, path: str, spec: CorrelationSpec) -> Vers
         f"`{spec.key}` STRING, status STRING, {spec.slots_ddl}, seen BIGINT, last_ts TIMESTAMP, "
         "n_accepted BIGINT, day DATE, n_events BIGINT"
     )
-    return VersionedTable(spark, path, schema, merge=merge)
+    return KeyedTable(spark, path, schema, [spec.key], merge)
 
 
 def _as_events(records: DataFrame, spec: CorrelationSpec) -> DataFrame:

@@ -16,14 +16,16 @@ from eventknit.operators.contexts import (
     with_current_context,
 )
 from eventknit.operators.correlate import correlate
-from eventknit.operators.enrich import enrich, keep_matching
+from eventknit.operators.enrich import enrich
 from eventknit.operators.events import is_closed, rejected_rows
 from eventknit.operators.outcomes import outcomes
-from eventknit.sinks.tables import VersionedTable, replace_table
+from eventknit.sinks.tables import read_current, replace_table
+from eventknit.sources.tables import stream_files
 from eventknit.spec import SERVICE_LOGS
+from eventknit.streaming.contexts import with_streamed_context
 from eventknit.streaming.correlate import correlate_stream
 from eventknit.streaming.options import DEFAULT_OPTIONS, StreamOptions
-from eventknit.streaming.runner import cached, start_batches
+from eventknit.streaming.runner import start_files
 
 CONTEXT_COLUMNS = ("tenant_id", "flow_name", "channel")
 
@@ -61,7 +63,7 @@ def refresh_contexts(contexts: DataFrame, path: str) -> DataFrame:
 
     Records without a context stay as they are, and no record is inserted.
     """
-    stored = VersionedTable(contexts.sparkSession, path).read()
+    stored = read_current(contexts.sparkSession, path)
     newest = current_contexts(contexts, *CONTEXT_COLUMNS).select(
         "transaction_id", F.struct(*CONTEXT_COLUMNS).alias("new")
     )
@@ -78,12 +80,12 @@ def refresh_contexts(contexts: DataFrame, path: str) -> DataFrame:
     return refreshed.filter(F.isnotnull("replaced_context")).select("transaction_id", *changes)
 
 
-def enriched_outcome_table(spark: SparkSession, path: str) -> VersionedTable:
+def read_enriched_outcomes(spark: SparkSession, path: str) -> DataFrame:
     schema = (
         "transaction_id STRING, status STRING, closed_at TIMESTAMP, tenant_id BIGINT, "
         "channel STRING, tier STRING"
     )
-    return VersionedTable(spark, path, schema)
+    return spark.read.schema(schema).parquet(path)
 
 
 def start_enriching(
@@ -92,31 +94,19 @@ def start_enriching(
     tenants: DataFrame,
     outputs: Outputs,
     options: StreamOptions = DEFAULT_OPTIONS,
-) -> StreamingQuery:
-    """Append each closing transaction to `enriched_outcome_table`, with the context known then.
+) -> list[StreamingQuery]:
+    """Append each closing transaction to the results, with the context that was known by then.
 
-    `logs` and `contexts` are streams under one checkpoint; `tenants` is static. Each micro-batch
-    stores its contexts before it enriches its records. So `contexts` must not be held back by a
-    rate limit that lets it fall behind `logs`.
+    `logs` and `contexts` are streams, each in the order of its own time; `tenants` is static. One
+    query correlates the logs. A second holds each record until `contexts` has caught up with it,
+    so it does not matter how far either stream lags behind the other.
     """
-    spark, checkpoint = logs.sparkSession, outputs.checkpoint()
-    key, added = "transaction_id", ("tenant_id", "channel", "tier")
-    with_tier = enrich(contexts, tenants.select("tenant_id", "tier"), "tenant_id").select(
-        key, "context_id", "recorded_at", *added
-    )
-    # Merging keeps every context, and only serves to gather the small files of the micro-batches.
-    known = VersionedTable(spark, outputs.table("contexts"), with_tier.schema, merge=lambda c: c)
-    results = enriched_outcome_table(spark, outputs.results)
+    checkpoint, closings = outputs.checkpoint(), outputs.table("closings")
     records = correlate_stream(logs, replace(SERVICE_LOGS, payload=None), checkpoint, options)
-    closings = records.select(key, "status", "closed_at")
-
-    def store(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch) as mixed:
-            is_context = F.isnotnull("context_id")
-            known.add(mixed.filter(is_context).select(*with_tier.columns), batch_id)
-            closed = mixed.filter(~is_context).select(*closings.columns)
-            with cached(keep_matching(known.read(), closed.select(key), key)) as relevant:
-                results.add(with_context_known_at(closed, relevant, "closed_at", *added), batch_id)
-
-    both = closings.unionByName(with_tier, allowMissingColumns=True)
-    return start_batches(both, checkpoint, store, trigger=options.trigger)
+    records = records.select("transaction_id", "status", "closed_at")
+    correlator = start_files(records, checkpoint, closings, trigger=options.trigger)
+
+    closed = stream_files(logs.sparkSession, closings, records.schema)
+    in_context = with_streamed_context(closed, contexts, "tenant_id", "channel", options=options)
+    enriched = enrich(in_context, tenants.select("tenant_id", "tier"), "tenant_id")
+    return [correlator, start_files(enriched, outputs.checkpoint("enrich"), outputs.results)]

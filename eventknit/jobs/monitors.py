@@ -14,7 +14,7 @@ from eventknit.functions.times import micros, period_start
 from eventknit.jobs.outputs import Outputs
 from eventknit.operators.enrich import greatest_per_key
 from eventknit.operators.events import count_status
-from eventknit.sinks.tables import VersionedTable, append_new
+from eventknit.sinks.tables import KeyedTable, append_new
 from eventknit.spec import COMPLETE, EXPIRED, CorrelationSpec
 from eventknit.streaming.correlate import correlate_stream, stall_warnings
 from eventknit.streaming.heavy_hitters import frequent_key_sketches
@@ -39,7 +39,7 @@ def start_late_events(
             append_new(late, outputs.results, identity, spec.time, "event_date")
 
     stream = events_and_markers(rows, spec, checkpoint, options)
-    return start_batches(stream, checkpoint, divert, trigger=options.trigger)
+    return start_batches(stream, checkpoint, divert, "update", options.trigger)
 
 
 def start_stall_warnings(
@@ -54,7 +54,7 @@ def start_stall_warnings(
     return start_files(warnings, checkpoint, outputs.results, trigger=options.trigger)
 
 
-def outcome_count_table(spark: SparkSession, path: str) -> VersionedTable:
+def outcome_count_table(spark: SparkSession, path: str) -> KeyedTable:
     """Completions and expiries per period. Each micro-batch adds its own share."""
 
     def total(counts: DataFrame) -> DataFrame:
@@ -62,7 +62,7 @@ def outcome_count_table(spark: SparkSession, path: str) -> VersionedTable:
         return counts.groupBy("period_start").agg(*sums)
 
     schema = "period_start TIMESTAMP, n_complete BIGINT, n_expired BIGINT"
-    return VersionedTable(spark, path, schema, merge=total)
+    return KeyedTable(spark, path, schema, ["period_start"], total)
 
 
 def start_outcome_counts(
@@ -81,12 +81,12 @@ def start_outcome_counts(
 
     def count(batch: DataFrame, batch_id: int) -> None:
         counts = batch.groupBy("period_start").agg(count_status(COMPLETE), count_status(EXPIRED))
-        table.add(counts, batch_id)
+        table.upsert(counts, batch_id)
 
     return start_batches(closings, checkpoint, count, trigger=options.trigger)
 
 
-def latest_log_table(spark: SparkSession, path: str) -> VersionedTable:
+def latest_log_table(spark: SparkSession, path: str) -> KeyedTable:
     """Each transaction's newest log per type, for any type."""
 
     def newest(logs: DataFrame) -> DataFrame:
@@ -96,7 +96,7 @@ def latest_log_table(spark: SparkSession, path: str) -> VersionedTable:
         "transaction_id STRING, event_type STRING, payload STRING, arrived_at TIMESTAMP, "
         "log_id BIGINT"
     )
-    return VersionedTable(spark, path, schema, merge=newest)
+    return KeyedTable(spark, path, schema, ["transaction_id", "event_type"], newest)
 
 
 def start_latest_logs(logs: DataFrame, outputs: Outputs) -> StreamingQuery:
@@ -105,10 +105,10 @@ def start_latest_logs(logs: DataFrame, outputs: Outputs) -> StreamingQuery:
     keyed = logs.filter(F.isnotnull("transaction_id")).select(
         "transaction_id", "event_type", "payload", "arrived_at", "log_id"
     )
-    return start_batches(keyed, outputs.checkpoint("upsert"), table.add)
+    return start_batches(keyed, outputs.checkpoint("upsert"), table.upsert)
 
 
-def flood_sketch_table(spark: SparkSession, path: str) -> VersionedTable:
+def flood_sketch_table(spark: SparkSession, path: str) -> KeyedTable:
     """The newest leaders of each day's frequent-items sketches, for `heavy_keys`."""
 
     def newest(sketches: DataFrame) -> DataFrame:
@@ -117,11 +117,11 @@ def flood_sketch_table(spark: SparkSession, path: str) -> VersionedTable:
     schema = (
         "day DATE, shard BIGINT, n_rows BIGINT, leaders ARRAY<STRUCT<item: STRING, count: BIGINT>>"
     )
-    return VersionedTable(spark, path, schema, merge=newest)
+    return KeyedTable(spark, path, schema, ["day"], newest)
 
 
 def start_flood_watch(logs: DataFrame, outputs: Outputs) -> StreamingQuery:
     """Keep `flood_sketch_table` current from service logs in any order."""
     table = flood_sketch_table(logs.sparkSession, outputs.results)
     sketches = frequent_key_sketches(logs, "transaction_id", "arrived_at")
-    return start_batches(sketches, outputs.checkpoint("sketches"), table.add, mode="update")
+    return start_batches(sketches, outputs.checkpoint("sketches"), table.upsert, mode="update")

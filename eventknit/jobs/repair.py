@@ -11,7 +11,7 @@ from eventknit.operators.completeness import latest_per_type
 from eventknit.operators.decode import decode_results
 from eventknit.operators.enrich import keep_matching
 from eventknit.operators.events import has_status
-from eventknit.sinks.tables import VersionedTable, replace_table
+from eventknit.sinks.tables import read_current, replace_table
 from eventknit.spec import EXPIRED, SERVICE_LOGS, CorrelationSpec
 
 
@@ -34,7 +34,7 @@ def merge_stragglers(logs: DataFrame, path: str, spec: CorrelationSpec = SERVICE
 
     Nothing is inserted or sent, and merging the same logs again changes nothing.
     """
-    partials = VersionedTable(logs.sparkSession, path).read()
+    partials = read_current(logs.sparkSession, path)
     stragglers = keep_matching(logs, partials.select(spec.key), spec.key)
     newest = latest_per_type(stragglers, spec).select(
         spec.key, F.struct("seen", *spec.slots).alias("new")

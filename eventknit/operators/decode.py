@@ -7,41 +7,36 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventknit.functions.json_values import (
-    field,
-    field_json,
-    field_text,
-    is_true,
-    string_field,
-    with_json_object,
-)
+from eventknit.functions.json_values import JsonObject
 from eventknit.functions.times import parse_iso
 from eventknit.functions.type_sets import type_set
 from eventknit.spec import COMPLETE, COMPLETED_TOPIC, EXPIRED, RESULT_TOPICS, CorrelationSpec
 
 # Rows that are equal in these columns are deliveries of the same message.
 MESSAGE_ID = ("topic", "partition_no", "msg_offset")
+MESSAGE_BODY = JsonObject("msg_value")
+STATE_BODY = JsonObject("state_json")
 
 
 def inspect_messages(messages: DataFrame, topics: Sequence[str]) -> DataFrame:
-    """Add the parsed `body`, its `transaction_id`, and the `reason` for rejection, if any.
+    """Parse `MESSAGE_BODY`, and add its `transaction_id` and the `reason` for rejection, if any.
 
     The transaction comes from the body. The broker's key is not trusted.
     """
     reason = (
         F.when(~F.col("topic").isin(*topics), "unexpected_topic")
-        .when(F.col("body").isNull(), "malformed")
+        .when(~MESSAGE_BODY.is_valid(), "malformed")
         .when(F.col("transaction_id").isNull(), "no_transaction")
     )
     return (
-        with_json_object(messages, _message_text(), "body")
-        .withColumn("transaction_id", string_field("body", "transaction"))
+        MESSAGE_BODY.parse(messages)
+        .withColumn("transaction_id", MESSAGE_BODY.string("transaction"))
         .withColumn("reason", reason)
     )
 
 
 def valid_messages(messages: DataFrame, topics: Sequence[str]) -> DataFrame:
-    """The messages on `topics` that name a transaction, with `body` and `transaction_id`."""
+    """The messages on `topics` that name a transaction, parsed and with its `transaction_id`."""
     on_topics = messages.filter(F.col("topic").isin(*topics))
     return inspect_messages(on_topics, topics).filter(F.isnotnull("transaction_id")).drop("reason")
 
@@ -59,7 +54,7 @@ def decode_events(messages: DataFrame, spec: CorrelationSpec, as_json: bool = Fa
     The payload is the message's `log`: a string as itself and an object as compact JSON. With
     `as_json` a string keeps its quote marks, so that both can be sent on as what they were.
     """
-    payload = (field_json if as_json else field_text)("body", _message_text(), "log")
+    payload = MESSAGE_BODY.json("log") if as_json else MESSAGE_BODY.text("log")
     return inspect_messages(messages, spec.topics).select(
         *messages.columns,
         F.when(F.isnull("reason"), F.col("transaction_id")).alias(spec.key),
@@ -78,35 +73,29 @@ def decode_results(messages: DataFrame, spec: CorrelationSpec) -> DataFrame:
     return valid_messages(messages, RESULT_TOPICS).select(
         "transaction_id",
         status.alias("status"),
-        *_record_columns(_message_text(), spec),
+        *record_columns(MESSAGE_BODY, spec),
         *MESSAGE_ID,
         "broker_ts",
     )
 
 
-def decode_states(states: DataFrame, spec: CorrelationSpec) -> DataFrame:
+def decode_states(states: DataFrame, spec: CorrelationSpec, as_json: bool = False) -> DataFrame:
     """A worker's saved status table as records, with `is_closed` and a `reason` if unusable."""
-    text = F.col("state_json")
-    reason = F.when(F.col("body").isNull(), "malformed").when(
-        F.col("last_ts").isNull(), "no_timestamp"
+    reason = F.when(~F.col("is_valid"), "malformed").when(F.isnull("last_ts"), "no_timestamp")
+    records = STATE_BODY.parse(states).select(
+        *states.columns,
+        *record_columns(STATE_BODY, spec, as_json),
+        STATE_BODY.is_true("completed").alias("is_closed"),
+        STATE_BODY.is_valid().alias("is_valid"),
     )
-    return (
-        with_json_object(states, text, "body")
-        .select("*", *_record_columns(text, spec), is_true("body", "completed").alias("is_closed"))
-        .withColumn("reason", reason)
-        .drop("body")
-    )
-
-
-def _message_text() -> Column:
-    return F.col("msg_value").cast("string")
+    return records.withColumn("reason", reason).drop("is_valid")
 
 
-def _record_columns(text: Column, spec: CorrelationSpec) -> list[Column]:
+def record_columns(body: JsonObject, spec: CorrelationSpec, as_json: bool = False) -> list[Column]:
     """The slots, the types `seen` and `last_ts`. A slot that is present but null is seen."""
-    names = zip(spec.slot_fields, spec.slots)
+    read = body.json if as_json else body.text
     return [
-        *(field_text("body", text, name).alias(slot) for name, slot in names),
-        type_set(field("body", name).isNotNull() for name in spec.slot_fields).alias("seen"),
-        parse_iso(string_field("body", "timestamp")).alias("last_ts"),
+        *(read(name).alias(slot) for name, slot in zip(spec.slot_fields, spec.slots)),
+        type_set(map(body.has, spec.slot_fields)).alias("seen"),
+        parse_iso(body.string("timestamp")).alias("last_ts"),
     ]

@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from eventknit.functions.json_values import json_string
 from eventknit.functions.times import floor_to
 from eventknit.jobs.archive import manifest, start_archiver
+from eventknit.jobs.flatten import store_log_leaves
 from eventknit.jobs.outputs import Outputs
 from eventknit.jobs.publish import publish_events
-from eventknit.jobs.quarantine import store_rejects
+from eventknit.jobs.quarantine import read_rejects, store_rejects
+from eventknit.jobs.rekey import read_rekeyed, rekey_topics
 from eventknit.operators.correlate import correlate
 from eventknit.operators.decode import (
     MESSAGE_ID,
@@ -21,6 +23,7 @@ from eventknit.operators.decode import (
 )
 from eventknit.operators.encode import encode_results, encode_states
 from eventknit.operators.sequences import previous, running
+from eventknit.sources.replay import replaying
 from eventknit.sources.tables import read_table, stream_table
 from eventknit.sources.topics import read_topics
 from eventknit.spec import EVENT_TOPICS, RESULT_TOPICS, SERVICE_LOGS, TOPIC_MESSAGES
@@ -42,7 +45,9 @@ def decode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantine_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored quarantine table: each unusable message with its reason and original bytes."""
     rejected = rejected_messages(read_table(spark, data_dir, "topic_messages"), EVENT_TOPICS)
-    stored = store_rejects(rejected, Outputs.fresh(spark, "quarantine"))
+    path = Outputs.fresh(spark, "quarantine").quarantine
+    store_rejects(rejected, path)
+    stored = read_rejects(spark, path)
     return stored.select(*MESSAGE_ID, "reason", "msg_key", "msg_value", "broker_ts")
 
 
@@ -89,6 +94,20 @@ def archive_topic_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return manifest(read_topics(spark, outputs.results, EVENT_TOPICS))
 
 
+def rekey_topic_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The valid event messages, keyed and partitioned by transaction and numbered within it."""
+    outputs = Outputs.fresh(spark, "rekey")
+    with replaying(read_table(spark, data_dir, "topic_messages"), TOPIC_MESSAGES.order) as replay:
+        drain(rekey_topics(spark, replay.stream(), outputs))
+    return read_rekeyed(spark, outputs.results)
+
+
+def flatten_result_logs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every value in the logs of the result topics, with its path, type and exact text."""
+    messages = read_table(spark, data_dir, "result_messages")
+    return store_log_leaves(messages, Outputs.fresh(spark, "leaves")).drop("broker_ts")
+
+
 def message_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether broker keys can be trusted to keep a transaction together: per topic, how many keys
     are missing, the bare id, the id as a JSON string, or something else.

@@ -13,6 +13,15 @@ WITH {EVENT_MESSAGES}
 SELECT topic, partition_no, msg_offset, reason, msg_key, msg_value, broker_ts
 FROM messages WHERE reason IS NOT NULL"""
 
+# All columns of `rekey_topic_messages` but the new partition, which is a hash.
+NUMBERED_MESSAGES = f"""
+WITH {EVENT_MESSAGES}
+SELECT topic, partition_no, msg_offset, transaction_id, encode(transaction_id) AS new_key,
+    row_number() OVER (
+        PARTITION BY transaction_id ORDER BY broker_ts, topic, partition_no, msg_offset) AS seq_no,
+    msg_value, broker_ts
+FROM valid"""
+
 ARCHIVE_TOPIC_MESSAGES = f"""
 WITH {EVENT_MESSAGES}
 SELECT broker_ts::DATE AS broker_date, topic, partition_no, count(*) AS n_messages,

@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from eventknit.functions.times import latest_time, start_of_day
 from eventknit.jobs.correlator import read_log_records, start_correlator, start_out_of_order
-from eventknit.jobs.enrichment import enriched_outcome_table, start_enriching
+from eventknit.jobs.enrichment import read_enriched_outcomes, start_enriching
 from eventknit.jobs.monitors import (
     latest_log_table,
     outcome_count_table,
@@ -49,7 +49,7 @@ def _replay_through(
 ) -> Outputs:
     outputs = Outputs.fresh(spark, "stream")
     with replaying(_logs(spark, data_dir, spec), spec.order) as replay:
-        drain([start(replay.stream(), spec, outputs, replay.options(**options))])
+        drain([start(replay.stream(), spec, outputs, StreamOptions(**options))])
     return outputs
 
 
@@ -96,8 +96,7 @@ def stream_out_of_order(spark: SparkSession, data_dir: str) -> DataFrame:
         # it only tells the queue that nothing earlier can still come.
         beats = (end, end + 2 * MAX_DELIVERY_DELAY)
         replay.heartbeat(*({"event_ts": moment, "arrived_at": moment} for moment in beats))
-        rows, options = replay.stream(), replay.options()
-        drain(start_out_of_order(rows, spec, "arrived_at", MAX_DELIVERY_DELAY, outputs, options))
+        drain(start_out_of_order(replay.stream(), spec, "arrived_at", MAX_DELIVERY_DELAY, outputs))
     return read_log_records(spark, outputs).select("transaction_id", "status", *SLOTS, "closed_at")
 
 
@@ -109,10 +108,10 @@ def stream_restart_new_timeout(spark: SparkSession, data_dir: str) -> DataFrame:
     outputs = Outputs.fresh(spark, "restart")
     with replaying(logs, SERVICE_LOGS.order, first=is_before_stop) as replay:
         replay.heartbeat({"arrived_at": midnight})
-        drain([start_correlator(replay.stream(), OUTCOMES_ONLY, outputs, replay.options())])
+        drain([start_correlator(replay.stream(), OUTCOMES_ONLY, outputs)])
         replay.deliver(~is_before_stop)
         patient = replace(OUTCOMES_ONLY, ttl=RAISED_TIMEOUT)
-        drain([start_correlator(replay.stream(), patient, outputs, replay.options(), run_no=2)])
+        drain([start_correlator(replay.stream(), patient, outputs, run_no=2)])
     return read_log_records(spark, outputs).select(
         "transaction_id", "status", "run_no", "n_types", "last_ts"
     )
@@ -148,10 +147,15 @@ def stream_latest_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_enriched_results(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each outcome with the tenant, channel and tier that were known when it left the stream."""
-    contexts = stream_table(spark, data_dir, "txn_contexts", bounded=False)
+    """Each outcome with the tenant, channel and tier that had been recorded when it closed."""
+    logs, contexts = _logs(spark, data_dir, OUTCOMES_ONLY), read_table(spark, data_dir, "txn_contexts")
     tenants = read_table(spark, data_dir, "tenants")
     outputs = Outputs.fresh(spark, "enriched")
-    with replaying(_logs(spark, data_dir, OUTCOMES_ONLY), SERVICE_LOGS.order) as replay:
-        drain([start_enriching(replay.stream(), contexts, tenants, outputs, replay.options())])
-    return enriched_outcome_table(spark, outputs.results).read()
+    with (
+        replaying(logs, SERVICE_LOGS.order) as events,
+        replaying(contexts, ("recorded_at", "context_id")) as recordings,
+    ):
+        # No further context will come, so the last records need not wait for one.
+        recordings.heartbeat({"recorded_at": latest_time(logs, "arrived_at") + timedelta.resolution})
+        drain(start_enriching(events.stream(), recordings.stream(), tenants, outputs))
+    return read_enriched_outcomes(spark, outputs.results)

@@ -29,6 +29,19 @@ AGGREGATE_TOPICS_BACKFILL = f"""
 WITH {EVENT_MESSAGES}, {_CORRELATED_MESSAGES}
 SELECT transaction_id, status, {SLOTS}, n_types, last_ts, closed_at FROM transactions"""
 
+BACKFILL_THEN_GO_LIVE = f"""
+WITH {EVENT_MESSAGES}, {_CORRELATED_MESSAGES},
+cut AS (SELECT date_trunc('day', max(broker_ts))::TIMESTAMP AS cut FROM messages),
+kinds AS (
+    SELECT transaction_id, arg_max_null(json_type(body, '$.log'), step_no) AS kind
+    FROM walked WHERE accepted GROUP BY transaction_id, event_type
+)
+SELECT transaction_id,
+    if(status = 'complete', 'Events_Aggregated', 'Events_Expired') AS result_topic,
+    if(closed_at < cut OR closed_at = cut AND status = 'complete', 'backfill', 'live') AS sent_by,
+    {SLOTS}, n_types, count(*) FILTER (kind = 'OBJECT')::INT AS n_objects, last_ts
+FROM transactions JOIN kinds USING (transaction_id), cut WHERE status <> 'pending' GROUP BY ALL"""
+
 _BEST_RECORDS = f"""
     records AS (
         SELECT transaction_id, if(topic = 'Events_Aggregated', 'complete', 'expired') AS status,

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
@@ -22,6 +23,13 @@ DEFAULTS = {
 }
 
 
+# What one task of a stream takes on in a micro-batch, as rows or as bytes of Parquet.
+ROWS_PER_TASK = 400_000
+BYTES_PER_ROW = 40
+# A lane is a group of keys that a task handles in one call of a Python function.
+ROWS_PER_LANE = 100_000
+
+
 def build_session(app_name: str = "eventknit", settings: dict | None = None) -> SparkSession:
     """A session with `DEFAULTS` and `settings`. The library itself works with any session."""
     config = {**DEFAULTS, **(settings or {})}
@@ -54,3 +62,17 @@ def stream_parallelism(spark: SparkSession) -> int:
     if is_local(spark):
         return cores
     return max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
+def batch_rows(spark: SparkSession) -> int:
+    """The most rows in a micro-batch: `spark.eventknit.rowsPerTask` for each task."""
+    return _rows_per_task(spark) * stream_parallelism(spark)
+
+
+def stream_lanes(spark: SparkSession) -> int:
+    """Into how many lanes the keys are hashed, so that a lane's share of a micro-batch is small."""
+    return math.ceil(_rows_per_task(spark) / ROWS_PER_LANE) * stream_parallelism(spark)
+
+
+def _rows_per_task(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.eventknit.rowsPerTask", str(ROWS_PER_TASK)))

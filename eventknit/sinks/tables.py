@@ -1,114 +1,58 @@
-"""Parquet tables whose writes can be repeated without harm. Nothing here deletes a file."""
+"""Ways to write Parquet that can be repeated without harm. Nothing here deletes a file.
+
+Appended tables are plain Parquet. Tables that are replaced or upserted keep their versions in a
+folder that Spark's listing skips, so a plain read of them fails rather than count a row twice.
+A table has one writer at a time.
+"""
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from itertools import islice
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from eventknit import storage
 from eventknit.functions.times import utc_date
+from eventknit.session import stream_parallelism
 
-COMPACT_EVERY = 32
-
-
-@dataclass(frozen=True)
-class VersionedTable:
-    """A table that grows by numbered versions, such as the micro-batches of a stream.
-
-    Each attempt to write a version gets its own folder and counts once Spark has marked it as
-    finished. So readers never see half a write, and writing a version again changes nothing. A
-    version either adds rows or holds the whole table, which makes all earlier folders obsolete.
-    A table has one writer at a time.
 
-    `merge` turns added rows into upserts: it reduces rows of several versions to one per key. It
-    is applied when reading, so that a write costs only its own rows, and its result is stored
-    every `COMPACT_EVERY` versions.
-    """
-
-    spark: SparkSession
-    path: str
-    schema: StructType | str | None = None
-    partition_by: Sequence[str] = ()
-    merge: Callable[[DataFrame], DataFrame] | None = None
-
-    def read(self) -> DataFrame:
-        folders = []
-        for _, folder in self._newest_first():
-            folders.append(folder)
-            if folder.rpartition("=")[2].startswith("whole"):
-                break
-        rows = self._load(folders)
-        return self.merge(rows) if self.merge and len(folders) > 1 else rows
-
-    def read_latest_version(self) -> DataFrame:
-        """Only the rows that the newest version wrote."""
-        return self._load([folder for _, folder in islice(self._newest_first(), 1)])
-
-    def has(self, version: int) -> bool:
-        return self._folder_of(version) is not None
-
-    def latest_version(self) -> int | None:
-        return next((version for version, _ in self._newest_first()), None)
-
-    def add(self, rows: DataFrame, version: int) -> None:
-        """Append or upsert `rows` as `version`, unless that exists. Fits `foreachBatch`."""
-        if self.has(version):
-            # A stream only saves its state if the repeated micro-batch is computed in full.
-            rows.write.format("noop").mode("append").save()
-        elif self.merge is None:
-            self._write(rows, version, "added")
-        elif (version + 1) % COMPACT_EVERY:
-            self._write(self.merge(rows), version, "added")
-        else:
-            self._write(self.merge(rows.unionByName(self.read())), version, "whole")
+def replace_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Store `rows`, which may derive from the table's content, as its new content; read it back."""
+    spark = rows.sparkSession
+    folder = f"_versions/{count_versions(spark, path)}-0"
+    _publish(_gathered(rows, partition_by), path, folder, partition_by)
+    return spark.read.schema(rows.schema).parquet(f"{path}/{folder}").select(*rows.columns)
 
-    def replace(self, rows: DataFrame) -> None:
-        """Make `rows` the whole content. They may be derived from the current content."""
-        self._write(rows, self.next_version(), "whole")
 
-    def next_version(self) -> int:
-        latest = self.latest_version()
-        return 0 if latest is None else latest + 1
+def current_folder(spark: SparkSession, path: str) -> str:
+    """The plain Parquet folder with the content of a table that `replace_table` wrote."""
+    versions = _versions(spark, path)
+    if not versions:
+        raise FileNotFoundError(f"no finished version under {path}")
+    return versions[max(versions)]
 
-    def _write(self, rows: DataFrame, version: int, kind: str) -> None:
-        (
-            rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-            .partitionBy(*self.partition_by)
-            .parquet(f"{self.path}/version={version}/attempt={kind}-{uuid.uuid4().hex}")
-        )
 
-    def _folder_of(self, version: int) -> str | None:
-        markers = storage.glob(self.spark, f"{self.path}/version={version}/*/_SUCCESS")
-        return markers[0].removesuffix("/_SUCCESS") if markers else None
+def read_current(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.parquet(current_folder(spark, path))
 
-    def _newest_first(self) -> Iterator[tuple[int, str]]:
-        started = storage.glob(self.spark, f"{self.path}/version=*")
-        for version in sorted((int(path.rpartition("=")[2]) for path in started), reverse=True):
-            if folder := self._folder_of(version):
-                yield version, folder
 
-    def _load(self, folders: list[str]) -> DataFrame:
-        if not folders:
-            if self.schema is None:
-                raise FileNotFoundError(f"no finished version under {self.path}")
-            return self.spark.createDataFrame([], self.schema).limit(0)
-        reader = self.spark.read.option("basePath", self.path)
-        if self.schema is not None:
-            reader = reader.schema(self.schema)
-        return reader.parquet(*folders).drop("version", "attempt")
+def count_versions(spark: SparkSession, path: str) -> int:
+    return len(_versions(spark, path))
 
 
-def replace_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Store `rows` as the new content of the table at `path`, and read them back."""
-    table = VersionedTable(rows.sparkSession, path, rows.schema, partition_by)
-    table.replace(rows)
-    return table.read().select(*rows.columns)
+def append_batch(
+    rows: DataFrame, path: str, batch_id: int, partition_by: Sequence[str] = ()
+) -> str:
+    """Add `rows` to a table as its partition `batch`, unless that exists. Returns the folder."""
+    folder = f"batch={batch_id}"
+    if storage.glob(rows.sparkSession, f"{path}/{folder}"):
+        _compute(rows)
+    else:
+        _publish(rows, path, folder, partition_by)
+    return f"{path}/{folder}"
 
 
 def append_new(
@@ -119,20 +63,114 @@ def append_new(
     date: str,
     partition_by: Sequence[str] = (),
 ) -> None:
-    """Append the rows that the plain Parquet table at `path` does not hold yet, each once.
+    """Append the rows that the table at `path` does not hold yet, each once.
 
     The table is split by `partition_by` and `date`, the UTC date of `time`. Rows that are equal
-    in `identity` must be copies, so only stored rows from the same span of time are searched.
+    in `identity` must be copies, so only the dates and the span of time of `rows` are searched.
     """
     spark = rows.sparkSession
-    at_us = F.unix_micros(time)
     fresh = rows.distinct().withColumn(date, utc_date(time))
     if storage.glob(spark, f"{path}/*=*"):
-        span = rows.agg(F.min(at_us), F.max(at_us)).collect()[0]
-        first, last = (F.timestamp_micros(F.lit(value).cast("long")) for value in span)
+        at_us = F.unix_micros(time)
+        dates, *span = rows.agg(F.collect_set(utc_date(time)), F.min(at_us), F.max(at_us)).first()
+        if not dates:
+            return
+        first, last = (F.timestamp_micros(F.lit(value)) for value in span)
         stored = spark.read.schema(fresh.schema).parquet(path)
-        same_span = stored.filter(
-            F.col(date).between(utc_date(first), utc_date(last)) & F.col(time).between(first, last)
-        )
-        fresh = fresh.join(same_span.select(*identity), list(identity), "left_anti")
-    fresh.write.mode("append").partitionBy(*partition_by, date).parquet(path)
+        nearby = stored.filter(F.col(date).isin(dates) & F.col(time).between(first, last))
+        fresh = fresh.join(nearby.select(*identity), list(identity), "left_anti")
+    folders = [*partition_by, date]
+    _gathered(fresh, folders).write.mode("append").partitionBy(*folders).parquet(path)
+
+
+@dataclass(frozen=True)
+class KeyedTable:
+    """A table with one row per `keys`, split into buckets by their hash.
+
+    `merge` reduces old and new rows to one per key. An upsert rewrites the buckets that it touches
+    as a numbered version, and a read takes the newest copy of each bucket. The first write fixes
+    `n_buckets`, by default at one per task.
+    """
+
+    spark: SparkSession
+    path: str
+    schema: str
+    keys: Sequence[str]
+    merge: Callable[[DataFrame], DataFrame]
+    n_buckets: int | None = None
+
+    def versions(self) -> list[int]:
+        return sorted(_versions(self.spark, self.path))
+
+    def folders(self, before: int | None = None) -> dict[int, str]:
+        """Each bucket's plain Parquet folder, now or as it was before a version."""
+        found: dict[int, str] = {}
+        for version, folder in sorted(_versions(self.spark, self.path).items(), reverse=True):
+            if before is None or version < before:
+                for bucket in storage.glob(self.spark, f"{folder}/bucket=*"):
+                    found.setdefault(int(bucket.rpartition("=")[2]), bucket)
+                if len(found) == self._count_buckets():
+                    break
+        return found
+
+    def read(self, before: int | None = None) -> DataFrame:
+        return self._load(list(self.folders(before).values()))
+
+    def upsert(self, rows: DataFrame, version: int) -> None:
+        """Merge `rows` in as `version`, unless that exists. Fits `foreachBatch`."""
+        if version in self.versions():
+            _compute(rows)
+        else:
+            self.redo(rows, version)
+
+    def redo(self, rows: DataFrame, version: int) -> None:
+        """Merge `rows` into the table as it was before `version`, superseding any such version."""
+        changes, stored = self.merge(rows), self.folders(before=version)
+        attempt = len(storage.glob(self.spark, f"{self.path}/_versions/{version}-*"))
+        try:
+            merged = changes
+            if stored:
+                touched = changes.persist().select(self._bucket()).distinct().collect()
+                old = self._load([stored[bucket] for (bucket,) in touched if bucket in stored])
+                merged = self.merge(old.unionByName(changes))
+            bucketed = merged.withColumn("bucket", self._bucket()).repartition("bucket")
+            _publish(bucketed, self.path, f"_versions/{version}-{attempt}", ["bucket"])
+        finally:
+            changes.unpersist()
+
+    def _count_buckets(self) -> int:
+        wanted = self.n_buckets or stream_parallelism(self.spark)
+        return int(storage.pin(self.spark, f"{self.path}/_buckets", str(wanted)))
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(*self.keys), F.lit(self._count_buckets()))
+
+    def _load(self, folders: list[str]) -> DataFrame:
+        if not folders:
+            return self.spark.createDataFrame([], self.schema).limit(0)
+        return self.spark.read.schema(self.schema).parquet(*folders)
+
+
+def _versions(spark: SparkSession, path: str) -> dict[int, str]:
+    """The folder of the last attempt at each version."""
+    folders = storage.glob(spark, f"{path}/_versions/*")
+    numbered = sorted(([*map(int, name.rpartition("/")[2].split("-"))], name) for name in folders)
+    return {version: folder for (version, _), folder in numbered}
+
+
+def _publish(rows: DataFrame, path: str, folder: str, partition_by: Sequence[str]) -> None:
+    """Write out of sight and then move into place, so that no reader sees half a write."""
+    staged = f"{path}/_staged/{uuid.uuid4().hex}"
+    rows.write.partitionBy(*partition_by).parquet(staged)
+    storage.move(rows.sparkSession, staged, f"{path}/{folder}")
+
+
+def _gathered(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """Give each partition few files. Only adaptive execution can split a large one again."""
+    is_adaptive = rows.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true"
+    return rows.hint("rebalance", *partition_by) if partition_by and is_adaptive else rows
+
+
+def _compute(rows: DataFrame) -> None:
+    """A stream only saves its state if a repeated micro-batch is computed in full."""
+    rows.write.format("noop").mode("append").save()

@@ -12,20 +12,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventknit import storage
-from eventknit.operators.slicing import Slicing
-from eventknit.session import stream_parallelism
-from eventknit.sources.tables import MAX_MICRO_BATCHES
-from eventknit.streaming.options import EVENTS_PER_LANE, Capacity, StreamOptions
+from eventknit.session import batch_rows, stream_parallelism
 
-ROWS_PER_TASK = 1_000_000
+# Even a small table is played in several parts, so that state is carried between them.
 MIN_MICRO_BATCHES = 3
-SLICES_PER_FILE = 16
 
 
 class Replay:
     """Sorts rows into files that cover consecutive ranges, for the file source to read in turn.
 
-    `order` starts with the time column. A micro-batch takes one file per task.
+    A micro-batch takes one file per task, and has at most about `batch_rows` rows.
     """
 
     def __init__(self, table: DataFrame, order: Sequence[str], folder: str) -> None:
@@ -33,29 +29,15 @@ class Replay:
         self._table = table
         self._order = order
         self._folder = folder
-        self._deliveries = 0
+        self._n_parts = 0
         self._stamp_ms = int(time.time()) * 1000
-        self._keeps_order = True
-
-        at_us = F.unix_micros(order[0])
-        span_us = F.coalesce(F.max(at_us) - F.min(at_us), F.lit(0))
-        self._n_rows, span = table.agg(F.count("*"), span_us).collect()[0]
         self._files_per_batch = stream_parallelism(self._spark)
-        wanted_batches = math.ceil(self._n_rows / (ROWS_PER_TASK * self._files_per_batch))
-        self._n_batches = min(max(wanted_batches, MIN_MICRO_BATCHES), MAX_MICRO_BATCHES)
-        n_files = self._n_batches * self._files_per_batch
-        n_slices = max(n_files * SLICES_PER_FILE, self._n_rows // EVENTS_PER_LANE)
-        even = Slicing(width_us=max(span // n_slices, 1))
-        self._slicing = even.fitted_to(table.withColumn(order[0], at_us), order)
 
     def deliver(self, part: Column | None = None) -> None:
         """Append the table to the stream, or a `part` of it that follows all earlier deliveries."""
-        rows, n_files = self._table, self._n_batches * self._files_per_batch
-        if part is not None:
-            rows = rows.filter(part)
-            n_files = max(n_files * rows.count() // max(self._n_rows, 1), 1)
-        # The random last key lets a flood of identical rows spread over several files.
-        self._append(rows.repartitionByRange(n_files, *self._order, F.rand(seed=0)))
+        rows = self._table if part is None else self._table.filter(part)
+        n_batches = max(math.ceil(rows.count() / batch_rows(self._spark)), MIN_MICRO_BATCHES)
+        self._append(self._in_ranges(rows, n_batches * self._files_per_batch))
 
     def heartbeat(self, *moments: dict[str, datetime]) -> None:
         """Tell the stream how far time has come, by rows that hold nothing but the given times."""
@@ -67,29 +49,41 @@ class Replay:
         self._append(self._spark.range(1, numPartitions=1).select(F.inline(F.array(*beats))))
 
     def stream(self) -> DataFrame:
-        """What has been delivered, as a stream.
-
-        The file source goes by modification time. Where that cannot be set, as on object stores,
-        all waiting files form one micro-batch, which cannot be out of order.
-        """
+        """What has been delivered, as a stream."""
         reader = self._spark.readStream.schema(self._table.schema)
-        if self._keeps_order:
-            reader = reader.option("maxFilesPerTrigger", self._files_per_batch)
-        return reader.parquet(self._folder, recursiveFileLookup=True)
+        reader = reader.option("maxFilesPerTrigger", self._files_per_batch)
+        return reader.parquet(f"{self._folder}/delivered", recursiveFileLookup=True)
 
-    def options(self, **changes) -> StreamOptions:
-        """Options for a correlating stream that are sized for this table."""
-        n_batches = self._n_batches if self._keeps_order else 1
-        capacity = Capacity(self._n_rows // n_batches, self._n_rows, self._slicing)
-        return StreamOptions(capacity=capacity, **changes)
+    def _in_ranges(self, rows: DataFrame, n_files: int) -> DataFrame:
+        # The random last key lets a flood of identical rows spread over several files.
+        return rows.repartitionByRange(n_files, *self._order, F.rand(seed=0))
 
     def _append(self, rows: DataFrame) -> None:
-        self._deliveries += 1
-        path = f"{self._folder}/delivery-{self._deliveries}"
-        rows.write.option("maxRecordsPerFile", 0).parquet(path)
-        for file in sorted(storage.glob(self._spark, f"{path}/part-*"), key=_part_number):
-            self._stamp_ms += 1000
-            self._keeps_order &= storage.set_modified(self._spark, file, self._stamp_ms)
+        """The file source goes by modification time. Where that cannot be set, as on object
+        stores, the files of each micro-batch are written again, after those of the one before.
+        """
+        staged = self._stage(rows)
+        files = sorted(storage.glob(self._spark, f"{staged}/part-*"), key=_part_number)
+        if all(map(self._stamp, files)):
+            self._release(staged)
+            return
+        for first in range(0, len(files), self._files_per_batch):
+            batch = files[first : first + self._files_per_batch]
+            again = self._in_ranges(self._spark.read.parquet(*batch), len(batch))
+            self._release(self._stage(again))
+
+    def _stage(self, rows: DataFrame) -> str:
+        self._n_parts += 1
+        staged = f"{self._folder}/staged/{self._n_parts}"
+        rows.write.option("maxRecordsPerFile", 0).parquet(staged)
+        return staged
+
+    def _stamp(self, file: str) -> bool:
+        self._stamp_ms += 1000
+        return storage.set_modified(self._spark, file, self._stamp_ms)
+
+    def _release(self, staged: str) -> None:
+        storage.move(self._spark, staged, f"{self._folder}/delivered/{self._n_parts:09}")
 
 
 @contextmanager

@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from eventknit import storage
-from eventknit.session import stream_parallelism
+from eventknit.session import BYTES_PER_ROW, batch_rows
 
 MESSAGE_SCHEMA = (
     "msg_offset BIGINT, topic STRING, partition_no INT, msg_key BINARY, msg_value BINARY, "
@@ -37,11 +38,6 @@ SCHEMAS = {
     "customer": "c_custkey BIGINT, c_name STRING, c_mktsegment STRING",
 }
 
-STREAM_BYTES_PER_TASK = 128 * 2**20
-# Each micro-batch revisits what a job has stored so far. Reading a table in about this many at
-# most keeps the total work in proportion to the table.
-MAX_MICRO_BATCHES = 16
-
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
@@ -51,25 +47,23 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, bounded: bool = True) -> DataFrame:
-    """A table as a stream in no particular order, in micro-batches of `bounded` size or at once."""
-    path = table_path(data_dir, name)
-    max_bytes = max(
-        STREAM_BYTES_PER_TASK * stream_parallelism(spark),
-        storage.size_in_bytes(spark, path) // MAX_MICRO_BATCHES,
-    )
-    return stream_files(spark, path, SCHEMAS[name], max_bytes if bounded else None)
+def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table as a stream in no particular order."""
+    return stream_files(spark, table_path(data_dir, name), SCHEMAS[name])
 
 
 def stream_files(
-    spark: SparkSession, path: str, schema: str, max_bytes: int | None = None
+    spark: SparkSession, path: str, schema: StructType | str, at_once: bool = False
 ) -> DataFrame:
-    """A Parquet file, or the files that appear in a folder, as a stream, oldest file first."""
+    """A Parquet file, or the files that appear in a folder, as a stream, oldest file first.
+
+    A micro-batch takes whole files of about `batch_rows` in all, or with `at_once` all that wait.
+    """
     if storage.is_file(spark, path):
         # The file source takes a single file only in the form of a pattern.
         folder, separator, name = path.rpartition("/")
         path = f"{folder}{separator}{{{name}}}"
     reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
-    if max_bytes is not None:
-        reader = reader.option("maxBytesPerTrigger", max_bytes)
+    if not at_once:
+        reader = reader.option("maxBytesPerTrigger", batch_rows(spark) * BYTES_PER_ROW)
     return reader.parquet(path)

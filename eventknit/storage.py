@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import inspect
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -25,14 +27,26 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(location)
 
 
-def size_in_bytes(spark: SparkSession, path: str) -> int:
+def make_folder(spark: SparkSession, path: str) -> None:
     file_system, location = _locate(spark, path)
-    return file_system.getContentSummary(location).getLength()
+    file_system.mkdirs(location)
 
 
-def make_folder(spark: SparkSession, path: str) -> None:
+def move(spark: SparkSession, path: str, target: str) -> None:
+    """Give a folder that this run has just written its final name, which must be free."""
     file_system, location = _locate(spark, path)
-    file_system.mkdirs(location)
+    _, destination = _locate(spark, target)
+    file_system.mkdirs(destination.getParent())
+    if file_system.exists(destination) or not file_system.rename(location, destination):
+        raise OSError(f"cannot move {path} to {target}")
+
+
+def pin(spark: SparkSession, folder: str, value: str) -> str:
+    """The setting that is noted in `folder`. If there is none yet, `value` is noted for good."""
+    for note in glob(spark, f"{folder}/*"):
+        return note.rpartition("/")[2]
+    make_folder(spark, f"{folder}/{value}")
+    return value
 
 
 def glob(spark: SparkSession, pattern: str) -> list[str]:
@@ -84,3 +98,16 @@ def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
     with configured(spark, RELEASE_SHUFFLES):
         rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def with_scratch(
+    query: Callable[[SparkSession, str, str], DataFrame],
+) -> Callable[[SparkSession, str], DataFrame]:
+    """Give a query a folder for its intermediate tables, and keep nothing but its result."""
+
+    def run(spark: SparkSession, data_dir: str) -> DataFrame:
+        with scratch_folder(spark, query.__name__) as scratch:
+            return materialize(query(spark, data_dir, scratch))
+
+    run.__signature__ = inspect.signature(run)
+    return wraps(query)(run)

@@ -1,7 +1,8 @@
 """Find the events of a stream that come after their transaction has closed.
 
 A hot key's events are nearly all late, so they must not pass through its state. They bypass it
-instead, and meet a marker that the state function sends for every closed key of the micro-batch.
+instead, and meet a marker for every closed key of the micro-batch. The markers are kept by a
+streaming aggregation, which sends a key's marker again whenever the state function names the key.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from eventknit.operators.events import late_reason, position, valid_events
 from eventknit.operators.skew import skew_join
 from eventknit.spec import CorrelationSpec
 from eventknit.streaming.correlate import track
-from eventknit.streaming.ledger import MARKER
+from eventknit.streaming.ledger import CLOSED
 from eventknit.streaming.options import DEFAULT_OPTIONS, StreamOptions
 
 
@@ -25,13 +26,18 @@ def events_and_markers(
     checkpoint: str,
     options: StreamOptions = DEFAULT_OPTIONS,
 ) -> DataFrame:
-    """A stream whose rows hold either an `event` or a `marker`, for `late_in_batch`."""
+    """A stream whose rows hold either an `event` or a `marker`, for `late_in_batch`.
+
+    It must be started in update mode.
+    """
     if options.retention is not None:
         raise ValueError("late events are only defined while closed transactions are remembered")
+    is_closing, facts = F.col("kind") == CLOSED, ("status", "seen", "position")
     markers = (
         track(rows, replace(spec, payload=None), checkpoint, options, report_markers=True)
-        .filter(F.col("kind") == MARKER)
-        .select(F.struct(spec.key, "status", "seen", "position").alias("marker"))
+        .groupBy(spec.key)
+        .agg(*(F.max(F.when(is_closing, F.col(name))).alias(name) for name in facts))
+        .select(F.struct(spec.key, *facts).alias("marker"))
     )
     events = valid_events(rows, spec).select(F.struct("*").alias("event"))
     return markers.unionByName(events, allowMissingColumns=True)

@@ -8,8 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventknit.functions.times import micros
-from eventknit.session import stream_parallelism
+from eventknit.session import stream_lanes
 from eventknit.spec import CorrelationSpec
+from eventknit.streaming.clock import is_future_dated
 from eventknit.streaming.options import DEFAULT_OPTIONS, StreamOptions
 
 # Rows are held and released a window at a time, which adds up to a tenth to their wait.
@@ -39,9 +40,9 @@ def resequence(
     """
     wait_ms = (max_delay + options.grace) // timedelta(milliseconds=1) + 1
     window_ms = max(wait_ms // WINDOWS_PER_WAIT, 1)
-    n_lanes = options.capacity.lanes(stream_parallelism(rows.sparkSession))
+    n_lanes = stream_lanes(rows.sparkSession)
     clocked = (
-        rows.filter(~is_overdue(spec, arrival, max_delay))
+        rows.filter(~is_overdue(spec, arrival, max_delay) & ~is_future_dated(rows, arrival, options))
         .select(
             F.struct("*").alias("row"),
             F.pmod(F.xxhash64(spec.key, *spec.order), F.lit(n_lanes)).alias("lane"),

@@ -24,6 +24,8 @@ STREAM_DEFAULTS = {
 STREAM_NEEDS = {
     "spark.sql.streaming.noDataMicroBatches.enabled": "true",
     "spark.sql.execution.arrow.useLargeVarTypes": "false",
+    # The check guards against rows dropped by a watermark, which no later operator here has.
+    "spark.sql.streaming.statefulOperator.checkCorrectness.enabled": "false",
 }
 
 _starting = threading.Lock()
@@ -55,6 +57,26 @@ def start_batches(
     return _start(stream.sparkSession, writer, checkpoint, trigger)
 
 
+def start_feeding(
+    stream: DataFrame,
+    checkpoint: str,
+    write: Callable[[DataFrame, int], None],
+    consumer: StreamingQuery,
+    wall_clock: bool = False,
+) -> StreamingQuery:
+    """Like `start_batches`, but a micro-batch is written only once `consumer` has read the last.
+
+    So the consumer can take all that waits for it, which keeps the order of the rows, and its
+    micro-batches are still no larger than these.
+    """
+
+    def write_in_turn(batch: DataFrame, batch_id: int) -> None:
+        _await_input_used_up(consumer, wall_clock)
+        write(batch, batch_id)
+
+    return start_batches(stream, checkpoint, write_in_turn)
+
+
 def drain(queries: Sequence[StreamingQuery], wall_clock: bool = False) -> None:
     """Let the queries use up their input one after the other, upstream first, and stop them.
 
@@ -62,19 +84,33 @@ def drain(queries: Sequence[StreamingQuery], wall_clock: bool = False) -> None:
     """
     with stopping(queries):
         for query in queries:
-            if wall_clock:
-                _await_empty_trigger(query)
-            else:
-                query.processAllAvailable()
+            _await_input_used_up(query, wall_clock)
+
+
+def await_all_closed(query: StreamingQuery) -> None:
+    """Wait until a correlating stream without a retention has neither input nor open transactions."""
+
+    def is_settled(progress: dict) -> bool:
+        lanes = (op for op in progress["stateOperators"] if op["operatorName"] != "dedupe")
+        return progress["numInputRows"] == 0 and not any(op["numRowsTotal"] for op in lanes)
+
+    _await_trigger(query, is_settled)
+
+
+def _await_input_used_up(query: StreamingQuery, wall_clock: bool) -> None:
+    if wall_clock:
+        _await_trigger(query, lambda progress: progress["numInputRows"] == 0)
+    else:
+        query.processAllAvailable()
 
 
-def _await_empty_trigger(query: StreamingQuery) -> None:
-    """Wait for a trigger that starts after this call and finds no input."""
+def _await_trigger(query: StreamingQuery, is_awaited: Callable[[dict], bool]) -> None:
+    """Wait for a trigger that starts after this call and whose progress report passes a test."""
     called_at = datetime.now(UTC)
     while not query.awaitTermination(0.1):
         progress = query.lastProgress
         is_recent = progress and datetime.fromisoformat(progress["timestamp"]) > called_at
-        if is_recent and progress["numInputRows"] == 0:
+        if is_recent and is_awaited(progress):
             return
 
 

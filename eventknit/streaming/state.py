@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from eventknit import storage
 from eventknit.functions.type_sets import missing_list
 from eventknit.spec import CorrelationSpec
-from eventknit.streaming.correlate import STATE_SCHEMA
 
-_OPEN = "STRUCT<slots: ARRAY<ARRAY<STRING>>, seen: BIGINT, last_us: BIGINT>"
+# Spark numbers the stateful operators of a query from the sink down.
+LANES, KEYS_SEEN = 0, 1
 
 
 def read_state(spark: SparkSession, spec: CorrelationSpec, checkpoint: str) -> DataFrame:
@@ -19,22 +19,29 @@ def read_state(spark: SparkSession, spec: CorrelationSpec, checkpoint: str) -> D
     Open transactions also show their slots, `missing_types`, `last_ts` and `expires_at`. Keys and
     payloads that are not strings are shown as they are stored, in JSON.
     """
-    if storage.glob(spark, f"{checkpoint}/commits/[0-9]*"):
-        state_rows = spark.read.format("statestore").load(checkpoint).select("value.groupState.*")
-    else:
-        state_rows = spark.createDataFrame([], STATE_SCHEMA)
-    strict = {"mode": "FAILFAST"}
-    closed = F.from_json("closed", "MAP<STRING, STRING>", strict)
-    remembered = F.map_concat(
-        F.from_json("open", f"MAP<STRING, {_OPEN}>", strict),
-        F.transform_values(closed, lambda _key, _marker: F.lit(None).cast(_OPEN)),
-    )
     is_open = F.col("value").isNotNull()
-    return state_rows.select(F.explode(remembered)).select(
+    return _remembered(spark, checkpoint).select(
         F.col("key").alias(spec.key),
         (~is_open).alias("is_closed"),
-        *(F.col("value.slots")[index][1].alias(slot) for index, slot in enumerate(spec.slots)),
+        *(F.col("value.slots")[index].payload.alias(slot) for index, slot in enumerate(spec.slots)),
         F.when(is_open, missing_list("value.seen", spec.types)).alias("missing_types"),
         F.timestamp_micros("value.last_us").alias("last_ts"),
         F.timestamp_micros(F.col("value.last_us") + spec.ttl_us).alias("expires_at"),
     )
+
+
+def _remembered(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """Each `key` in the state, with its transaction as `value` if that is open."""
+    if not storage.glob(spark, f"{checkpoint}/commits/[0-9]*"):
+        value = "STRUCT<slots: ARRAY<STRUCT<payload: STRING>>, seen: BIGINT, last_us: BIGINT>"
+        return spark.createDataFrame([], f"key STRING, value {value}")
+
+    def store(operator: int) -> DataFrame:
+        return spark.read.format("statestore").option("operatorId", operator).load(checkpoint)
+
+    lanes = store(LANES).select("value.groupState.*")
+    still_open = lanes.select(F.explode("open"))
+    if storage.glob(spark, f"{checkpoint}/state/{KEYS_SEEN}"):
+        return store(KEYS_SEEN).select("key.key").join(still_open, "key", "left")
+    retained = lanes.select(F.explode(F.map_keys("closed")).alias("key"))
+    return still_open.unionByName(retained, allowMissingColumns=True)

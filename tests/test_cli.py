@@ -7,9 +7,11 @@ import pytest
 from eventknit import cli
 from eventknit.jobs.daily import read_status
 from eventknit.jobs.persist import record_table
-from eventknit.sinks.tables import VersionedTable
+from eventknit.sinks.tables import read_current
+from eventknit.sources.topics import read_topics
+from eventknit.spec import RESULT_TOPICS
 from tests.support.model import case_logs, case_summaries
-from tests.support.tables import keyed, log, message, write_tables
+from tests.support.tables import bag, keyed, log, message, write_tables
 
 CLOSED = {key: case[0] for key, case in case_summaries("complete", "expired").items()}
 
@@ -37,12 +39,24 @@ def test_publish_aggregate_persist_archive_and_backfill(spark, run, tmp_path):
     run("archive --source @topics --folder @archiver --target @archive --once")
     run("backfill --source @archive --folder @backfill --target @rebuilt")
     assert closed(record_table(spark, f"{tmp_path}/records").read()) == CLOSED
-    assert closed(VersionedTable(spark, f"{tmp_path}/rebuilt").read()) == CLOSED
+    assert closed(read_current(spark, f"{tmp_path}/rebuilt")) == CLOSED
+
+    run("go-live --archive @archive --source @topics --cut 2025-03-08T00:00:10 --folder @live --once")
+    run("rekey --source @topics --folder @rekey --partitions 3 --once")
+    run("flatten --source @results --folder @flat")
+    run("recover --source @results --states @data/saved_states.parquet --folder @recover")
+    unbroken, handed_over = (
+        bag(read_topics(spark, f"{tmp_path}/{name}", RESULT_TOPICS)) for name in ("results", "live/results")
+    )
+    assert handed_over == unbroken
+    assert len(bag(spark.read.parquet(f"{tmp_path}/rekey/results").select("new_partition"))) == 3
+    flattened = spark.read.parquet(f"{tmp_path}/flat/results")
+    assert {key for (key,) in bag(flattened.select("transaction_id"))} == CLOSED.keys()
 
 
 def test_commands_on_service_logs(spark, run, tmp_path):
     logs = "--logs @data/service_logs.parquet"
-    run(f"run-all {logs} --folder @all --once --remembered-events 1000")
+    run(f"run-all {logs} --folder @all --once")
     run(f"take-over {logs} --states @data/saved_states.parquet --folder @taken --once")
     run(f"load-day {logs} --day 2025-03-08 --as-of 2025-03-08T00:16:40 --folder @daily")
     run(f"repair {logs} --source @data/result_messages.parquet --folder @repair")
@@ -51,9 +65,9 @@ def test_commands_on_service_logs(spark, run, tmp_path):
     assert closed(record_table(spark, f"{tmp_path}/all/results").read()) == CLOSED
     assert closed(spark.read.parquet(f"{tmp_path}/taken/results")) == CLOSED
     assert closed(read_status(spark, f"{tmp_path}/daily/results")) == CLOSED
-    assert closed(VersionedTable(spark, f"{tmp_path}/enriched/results").read()) == CLOSED
+    assert closed(read_current(spark, f"{tmp_path}/enriched/results")) == CLOSED
     assert closed(spark.read.parquet(f"{tmp_path}/status")) == CLOSED
-    repaired = keyed(VersionedTable(spark, f"{tmp_path}/repair/results").read())
+    repaired = keyed(read_current(spark, f"{tmp_path}/repair/results"))
     assert repaired["single event"]["events_typec_value"] == "c0"
 
 

@@ -4,14 +4,13 @@ from __future__ import annotations
 
 import json
 import logging
-from datetime import timedelta
-from pathlib import Path
+from datetime import UTC, datetime, timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from eventknit import outcomes
-from eventknit.jobs import enrichment
+from eventknit import outcomes, storage
+from eventknit.jobs import aggregate, enrichment, handover, recovery
 from eventknit.jobs.aggregate import aggregate_topics, backfill_topics
 from eventknit.jobs.archive import start_archiver
 from eventknit.jobs.daily import merge_day, read_status
@@ -19,30 +18,45 @@ from eventknit.jobs.end_to_end import start_all_stages
 from eventknit.jobs.outcome_log import store_outcome_log
 from eventknit.jobs.persist import record_table, start_persister
 from eventknit.jobs.publish import publish_events
+from eventknit.jobs.rekey import read_rekeyed, rekey_topics
 from eventknit.jobs.repair import merge_stragglers, store_partials
-from eventknit.sinks.tables import VersionedTable
+from eventknit.plans.messages import rekey_topic_messages
+from eventknit.plans.messages_sql import NUMBERED_MESSAGES
+from eventknit.plans.workers import recover_and_expire_states
+from eventknit.sinks.tables import current_folder, read_current
 from eventknit.sources.topics import read_topics
 from eventknit.spec import EVENT_TOPICS, RESULT_TOPICS, SERVICE_LOGS
 from eventknit.streaming.runner import drain
 from tests.support.model import case_logs, case_summaries
-from tests.support.tables import START, Inbox, at, bag, dicts, frame, keyed, log, message
+from tests.support.tables import (
+    START,
+    Inbox,
+    at,
+    bag,
+    dicts,
+    frame,
+    keyed,
+    log,
+    message,
+    run_sql,
+    write_tables,
+)
 
 
 def json_message(offset: int, topic: str, seconds: float = 0, **body):
     return message(offset, topic, json.dumps(body).encode(), seconds)
 
 
+def lose_storage(*_arguments) -> None:
+    raise OSError("storage is gone")
+
+
 def test_the_aggregator_survives_a_failure_between_writes(spark, tmp_path, outputs, monkeypatch):
     source = Inbox(spark, tmp_path / "topics", "topic_messages")
 
     def run() -> None:
         drain(aggregate_topics(spark, source.path, outputs, ["orders", "billing"], 1))
 
-    def fail_on_outcome_log(table, *arguments, add=VersionedTable.add):
-        if table.path == outputs.outcome_log:
-            raise OSError("storage is gone")
-        add(table, *arguments)
-
     source.add(
         [
             json_message(1, "orders", 0, transaction="paid", log={"z": 1, "a": "x"}),
@@ -52,9 +66,10 @@ def test_the_aggregator_survives_a_failure_between_writes(spark, tmp_path, outpu
     )
     run()
     source.add([json_message(4, "billing", 5, transaction="paid", log="{}")])
-    source.add([message(5, "stray", b"", 61)])
+    source.add([message(5, "stray", b"", 61), message(3, "billing", b"made up to be malformed", 1)])
+    source.add([json_message(6, "billing", 10**11, transaction="unpaid")])
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr(VersionedTable, "add", fail_on_outcome_log)
+        patch.setattr(aggregate, "append_batch", lose_storage)
         run()
     run()
 
@@ -72,13 +87,14 @@ def test_the_aggregator_survives_a_failure_between_writes(spark, tmp_path, outpu
         "transaction": "unpaid",
         "completed": True,
     }
-    entries = VersionedTable(spark, outputs.outcome_log).read().select("log_level", "log_text")
+    entries = spark.read.parquet(outputs.outcome_log).select("log_level", "log_text")
     assert bag(entries) == {
         ("INFO", "Combined Values for paid"): 1,
         ("WARNING", "EXPIRED transaction: unpaid"): 1,
     }
     rejects = spark.read.parquet(outputs.quarantine).select("msg_offset", "reason")
     assert bag(rejects) == {(3, "malformed"): 1, (5, "unexpected_topic"): 1}
+    assert keyed(spark.read.parquet(outputs.table("future_dated")), "msg_offset").keys() == {6}
 
 
 def test_all_stages_resume(spark, inbox, outputs):
@@ -99,10 +115,10 @@ def test_publishing_again_adds_nothing_and_a_backfill_replaces(spark, outputs):
         backfill_topics(spark, topics.results, outputs)
     assert read_topics(spark, topics.results, EVENT_TOPICS).count() == len(logs) - 1
     assert bag(spark.read.parquet(topics.quarantine).select("log_id")) == {(0,): 1}
-    records = keyed(VersionedTable(spark, outputs.results).read())
+    records = keyed(read_current(spark, outputs.results))
     assert records.keys() == case_summaries("complete", "expired", "pending").keys()
-    assert len(list(Path(outputs.results).glob("version=1/*/status=*"))) == 3
-    rejects = VersionedTable(spark, outputs.quarantine).read().select("topic", "reason")
+    assert len(storage.glob(spark, f"{current_folder(spark, outputs.results)}/status=*")) == 3
+    rejects = spark.read.parquet(outputs.quarantine).select("topic", "reason")
     assert bag(rejects) == {("Events-TypeZ", "unexpected_topic"): 1}
 
 
@@ -132,9 +148,18 @@ def test_the_archive_drops_a_message_however_late_it_comes_again(spark, tmp_path
     assert bag(archived) == bag(frame(spark, "topic_messages", old + new))
 
 
-@pytest.mark.parametrize("compact_every", [1, 1_000])
-def test_days_can_be_loaded_again_but_not_out_of_turn(spark, outputs, monkeypatch, compact_every):
-    monkeypatch.setattr("eventknit.sinks.tables.COMPACT_EVERY", compact_every)
+def test_a_part_loaded_day_must_and_can_be_completed(spark, outputs):
+    afternoon = [log(n, "afternoon", letter, 50_000) for n, letter in enumerate("ABCDE")]
+    logs = frame(spark, "service_logs", [log(9, "morning", "A", 90), *afternoon])
+    merge_day(logs, START.date(), outputs.results, as_of=at(100))
+    with pytest.raises(ValueError, match="in part"):
+        merge_day(logs, START.date() + timedelta(days=1), outputs.results)
+    merge_day(logs, START.date(), outputs.results)
+    stored = read_status(spark, outputs.results).select("transaction_id", "status", "n_accepted")
+    assert bag(stored) == {("morning", "expired", 1): 1, ("afternoon", "complete", 5): 1}
+
+
+def test_days_can_be_loaded_again_but_not_out_of_turn(spark, outputs):
     day = 86_400
     rows = [log(1, "t", "A", day - 9), log(2, "t", "A", day - 1), log(3, "t", "B", day + 119)]
     rows += [log(4, "idle", "A", day - 5), log(5, "t", "C", 3 * day - 1)]
@@ -174,7 +199,7 @@ def test_refreshing_twice_changes_nothing(spark, outputs):
     changes = enrichment.refresh_contexts(contexts, outputs.results)
     assert bag(changes) == {("in order", 1, None, None, None, "web", "web"): 1}
     assert enrichment.refresh_contexts(contexts, outputs.results).isEmpty()
-    assert keyed(VersionedTable(spark, outputs.results).read()).keys() == before.keys()
+    assert keyed(read_current(spark, outputs.results)).keys() == before.keys()
 
 
 def test_storing_enriched_records_again_adds_nothing(spark, outputs):
@@ -182,24 +207,102 @@ def test_storing_enriched_records_again_adds_nothing(spark, outputs):
     inputs = [frame(spark, name, rows) for name, rows in tables.items()]
     for _ in range(2):
         enrichment.store_enriched_records(*inputs, outputs)
-    stored = keyed(VersionedTable(spark, outputs.results).read())
+    stored = keyed(read_current(spark, outputs.results))
     assert stored.keys() == case_summaries("complete", "expired").keys()
-    rejects = VersionedTable(spark, outputs.quarantine).read().select("reason")
+    rejects = read_current(spark, outputs.quarantine).select("reason")
     assert bag(rejects) == {("no_transaction",): 1, ("unexpected_type",): 1}
 
 
-def test_contexts_of_an_earlier_run_enrich_later_records(spark, tmp_path, inbox, outputs):
+def test_a_record_waits_for_the_contexts_across_restarts(spark, tmp_path, inbox, outputs):
     contexts = Inbox(spark, tmp_path / "contexts", "txn_contexts")
     tenants = frame(spark, "tenants", [(1, "One", "basic"), (2, "Two", "plus")])
-    for event, recorded in (
-        (log(1, "t", "A", 0), context(1, "t", 1, -5)),
-        (log(2, "u", "A", 500), context(2, "t", 2, 120.000_001)),
-    ):
-        inbox.add([event])
-        contexts.add([recorded])
-        drain([enrichment.start_enriching(inbox.stream(), contexts.stream(), tenants, outputs)])
-    stored = enrichment.enriched_outcome_table(spark, outputs.results).read()
-    assert bag(stored.drop("closed_at")) == {("t", "expired", 1, "web", "basic"): 1}
+
+    def stored_after(*recorded) -> set:
+        contexts.add(recorded)
+        drain(enrichment.start_enriching(inbox.stream(), contexts.stream(), tenants, outputs))
+        stored = enrichment.read_enriched_outcomes(spark, outputs.results)
+        return bag(stored.select("transaction_id", "tenant_id", "tier"))
+
+    assert not stored_after(context(1, "early", 1, -5), context(2, "late", 1, 120))
+    inbox.add([*(log(1, key, "A", 0) for key in ("early", "late", "never")), log(2, "open", "A", 500)])
+    assert not stored_after()
+    assert stored_after(context(3, "late", 2, 120), context(4, "early", 2, 120.000_001)) == {
+        ("early", 1, "basic"): 1,
+        ("late", 2, "plus"): 1,
+        ("never", None, None): 1,
+    }
+
+
+def test_a_backfill_that_failed_is_redone_and_hands_over_objects(spark, tmp_path, outputs, monkeypatch):
+    source = Inbox(spark, tmp_path / "topics", "topic_messages")
+    done = [json_message(n, topic, 0, transaction="done") for n, topic in enumerate("ab")]
+    source.add([*done, json_message(3, "a", 10, transaction="open", log={"z": 1}), message(4, "a", None)])
+
+    def run(cut: float = 10) -> None:
+        drain(handover.backfill_and_go_live(spark, source.path, source.path, outputs, at(cut), "ab"))
+
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(handover, "replace_table", lose_storage)
+        run()
+    run()
+    source.add(json_message(5, "b", 11, transaction=key, log="{}") for key in ("open", "done"))
+    source.add([message(6, "a", None, 999)])
+    run()
+    sent = keyed(read_topics(spark, outputs.results, RESULT_TOPICS), "msg_key")
+    record = json.loads(sent[b"open"]["msg_value"])
+    assert (len(sent), record["a_value"], record["b_value"]) == (2, {"z": 1}, "{}")
+    assert keyed(spark.read.parquet(outputs.quarantine), "msg_offset").keys() == {4, 6}
+    with pytest.raises(ValueError, match="another time"):
+        run(cut=11)
+
+
+def test_recovery_acts_once_on_each_state(spark, tmp_path, outputs):
+    old, whole = {"timestamp": "2025-03-08T00:00:00"}, dict.fromkeys(SERVICE_LOGS.slot_fields)
+    states = {
+        "sent": old,
+        "fine": old | {"completed": True},
+        "lost": old | whole | {"completed": True},
+        "overdue": old | whole | {"events-typea_value": {"z": [1]}},
+        "recent": {"timestamp": "9000-01-01T00:00:00"},
+        "timeless": {},
+    }
+    tables = {
+        "saved_states": [(key, json.dumps(state)) for key, state in states.items()],
+        "result_messages": [json_message(1, "Events_Expired", transaction=k) for k in ("sent", "fine")] * 2,
+    }
+    report = keyed(recover_and_expire_states(spark, write_tables(tmp_path / "data", **tables)))
+    assert {k: (r["action"], r["result_topic"], r["n_types"]) for k, r in report.items()} == {
+        "sent": ("mark_closed", None, 0),
+        "lost": ("resend", "Events_Aggregated", 5),
+        "overdue": ("expire", "Events_Expired", 5),
+    }
+    assert report["overdue"]["events_typea_value"] == '{"z":[1]}'
+    assert datetime.now(UTC) - report["overdue"]["expired_at"] < timedelta(minutes=5)
+
+    inputs = [frame(spark, name, rows) for name, rows in tables.items()]
+    assert [recovery.recover_states(*inputs, outputs).count() for _ in range(2)] == [3, 0]
+    sent = keyed(read_topics(spark, outputs.results, RESULT_TOPICS), "msg_key")
+    assert sent.keys() == {b"lost", b"overdue"}
+    assert json.loads(sent[b"overdue"]["msg_value"])["events-typea_value"] == {"z": [1]}
+    assert keyed(spark.read.parquet(outputs.outcome_log)).keys() == {"overdue"}
+    assert keyed(read_current(spark, outputs.quarantine)).keys() == {"timeless"}
+
+
+def test_rekeying_counts_on_after_a_restart_and_drops_redeliveries(spark, tmp_path, outputs):
+    source = Inbox(spark, tmp_path / "topics", "topic_messages")
+    rows = [json_message(n, EVENT_TOPICS[n], n, transaction="t") for n in range(4)]
+    for part in ([rows[1], rows[0], rows[1]], [rows[0], rows[3], rows[2]]):
+        source.add(part)
+        drain(rekey_topics(spark, source.path, outputs))
+    numbered = read_rekeyed(spark, outputs.results).select("msg_offset", "seq_no")
+    assert bag(numbered) == {(n, n + 1): 1 for n in range(4)}
+
+
+def test_rekeyed_messages_equal_their_sql_and_keep_transactions_together(spark, awkward_dir):
+    rekeyed = rekey_topic_messages(spark, awkward_dir)
+    assert bag(rekeyed.drop("new_partition")) == bag(run_sql(awkward_dir, NUMBERED_MESSAGES))
+    homes = keyed(rekeyed.select("transaction_id", "new_partition").distinct())
+    assert {row["new_partition"] for row in homes.values()} == {0, 1}
 
 
 def test_the_outcome_log_reports_its_counts(spark, outputs, caplog):

@@ -1,4 +1,4 @@
-"""Versioned tables and scratch space."""
+"""Replaced and upserted tables, and scratch space."""
 
 from __future__ import annotations
 
@@ -6,46 +6,45 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.errors import AnalysisException, SparkRuntimeException
 from pyspark.sql import functions as F
 
 from eventknit import storage
-from eventknit.sinks import tables
-from eventknit.sinks.tables import VersionedTable
+from eventknit.sinks.tables import KeyedTable, current_folder, read_current, replace_table
 from tests.support.tables import bag
 
 SCHEMA = "key STRING, n BIGINT"
 
 
-def test_upserts_add_up_once_and_are_compacted(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(tables, "COMPACT_EVERY", 3)
-    table = VersionedTable(
-        spark, str(tmp_path), SCHEMA, merge=lambda r: r.groupBy("key").agg(F.sum("n").alias("n"))
-    )
+def test_upserts_add_up_once_and_rewrite_only_their_buckets(spark, tmp_path):
+    def total(rows):
+        return rows.groupBy("key").agg(F.sum("n").alias("n"))
+
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], total, n_buckets=4)
     assert table.read().isEmpty()
-    for version in (0, 1, 1, 2, 2, 3):
-        table.add(spark.createDataFrame([("all", 1), (f"v{version}", 1)], SCHEMA), version)
-    assert set(bag(table.read())) == {("all", 4), ("v0", 1), ("v1", 1), ("v2", 1), ("v3", 1)}
-    assert {Path(file).parents[1].name for file in table.read().inputFiles()} == {
-        "version=2",
-        "version=3",
-    }
-
-
-def test_an_unfinished_write_is_invisible_and_can_be_redone(spark, tmp_path):
-    table = VersionedTable(spark, str(tmp_path))
-    table.replace(spark.createDataFrame([("old", 1)], SCHEMA))
-    half = spark.createDataFrame([("half", 1)], SCHEMA).write
-    half.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(
-        str(tmp_path / "version=1" / "attempt=whole-0")
-    )
-    assert bag(table.read()) == {("old", 1): 1}
-    table.replace(table.read().withColumn("n", F.col("n") + 1))
-    assert bag(table.read()) == {("old", 2): 1}
-
-
-def test_a_missing_table_without_a_schema_is_an_error(spark, tmp_path):
+    table.upsert(spark.range(40).selectExpr("string(id) AS key", "1L AS n"), 0)
+    for version in (1, 1, 2):
+        table.upsert(spark.sql("SELECT '7' AS key, 1L AS n"), version)
+    assert dict(table.read().collect()) == {str(key): 3 if key == 7 else 1 for key in range(40)}
+    written_by = sorted(Path(folder).parent.name for folder in table.folders().values())
+    assert written_by == ["0-0", "0-0", "0-0", "2-0"]
+
+
+def test_a_failed_write_is_invisible_and_no_reader_sees_two_versions(spark, tmp_path):
+    path = str(tmp_path)
+    old = replace_table(spark.sql("SELECT 'old' AS key, 1L AS n"), path)
+    with pytest.raises(SparkRuntimeException):
+        replace_table(old.withColumn("n", F.raise_error("lost").cast("long")), path)
+    assert bag(read_current(spark, path)) == {("old", 1): 1}
+    replace_table(old.withColumn("n", F.col("n") + 1), path)
+    assert bag(spark.read.parquet(current_folder(spark, path))) == {("old", 2): 1}
+    with pytest.raises(AnalysisException):
+        spark.read.parquet(path)
+
+
+def test_a_missing_table_is_an_error(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
-        VersionedTable(spark, str(tmp_path)).read()
+        read_current(spark, str(tmp_path))
 
 
 def test_scratch_space_removes_only_itself(spark):

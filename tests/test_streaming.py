@@ -5,7 +5,7 @@ from __future__ import annotations
 import time
 from collections import defaultdict
 from dataclasses import replace
-from datetime import timedelta
+from datetime import UTC, datetime, timedelta
 from functools import partial
 from itertools import cycle
 from operator import itemgetter
@@ -14,14 +14,7 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from eventknit import (
-    Capacity,
-    CorrelationSpec,
-    StreamOptions,
-    correlate_stream,
-    read_state,
-    storage,
-)
+from eventknit import CorrelationSpec, StreamOptions, correlate_stream, read_state, storage
 from eventknit.jobs import monitors
 from eventknit.jobs.correlator import (
     read_log_records,
@@ -31,8 +24,10 @@ from eventknit.jobs.correlator import (
 )
 from eventknit.operators.correlate import correlate
 from eventknit.operators.encode import encode_states
+from eventknit.operators.slicing import Slicing
 from eventknit.plans.messages_sql import DECODE_MESSAGES
 from eventknit.plans.workers import aggregate_topics_wall_clock
+from eventknit.session import configured
 from eventknit.sources.replay import replaying
 from eventknit.sources.tables import read_table
 from eventknit.spec import SERVICE_LOGS, TOPIC_MESSAGES
@@ -41,6 +36,7 @@ from tests.support.model import case_logs, case_summaries, play, summary
 from tests.support.tables import Inbox, at, bag, dicts, frame, keyed, log, run_sql, write_tables
 
 CLOSED_CASES = case_summaries("complete", "expired")
+ROWS_PER_TASK = "spark.eventknit.rowsPerTask"
 
 
 def in_parts(rows: list, n_parts: int) -> list[list]:
@@ -54,11 +50,11 @@ def summaries(spark, outputs) -> dict:
     return {key: summary(row) for key, row in keyed(read_log_records(spark, outputs)).items()}
 
 
-def test_worked_cases_across_restarts_with_changing_capacity(spark, inbox, outputs):
+def test_worked_cases_across_restarts_with_changing_batch_limits(spark, inbox, outputs):
     for run_no, part in enumerate(in_parts(case_logs(), 4), start=1):
         inbox.add(part)
-        options = StreamOptions(capacity=Capacity(remembered_events=10**6 * 10**run_no))
-        drain([start_correlator(inbox.stream(), SERVICE_LOGS, outputs, options)])
+        with configured(spark, {ROWS_PER_TASK: str(100_000 * run_no)}):
+            drain([start_correlator(inbox.stream(), SERVICE_LOGS, outputs)])
     assert summaries(spark, outputs) == CLOSED_CASES
     state = keyed(read_state(spark, SERVICE_LOGS, outputs.checkpoint()))
     still_open = {key for key, row in state.items() if not row["is_closed"]}
@@ -85,9 +81,11 @@ def test_a_burst_within_one_instant_is_cut_up_and_still_exact(spark, tmp_path, o
     rows = [log(n, "hot", "ABC"[n % 3], 0, str(n)) for n in range(0, 40_000, 2)]
     rows += [log(777, "hot", "D", 0), log(23_457, "hot", "E", 0)]
     logs = read_table(spark, write_tables(tmp_path, service_logs=rows), "service_logs")
+    slicing = Slicing().fitted_to(logs.withColumn("at_us", F.unix_micros("arrived_at")), ["at_us", "log_id"])
+    assert slicing.cuts
     with replaying(logs, SERVICE_LOGS.order) as replay:
-        assert replay.options().capacity.slicing.cuts
-        drain([start_correlator(replay.stream(), SERVICE_LOGS, outputs, replay.options())])
+        options = StreamOptions(slicing=slicing)
+        drain([start_correlator(replay.stream(), SERVICE_LOGS, outputs, options)])
     assert summaries(spark, outputs) == {t.key: t.summary(at(0)) for t in play(rows)}
 
 
@@ -108,6 +106,33 @@ def test_completion_is_emitted_at_once_and_expiry_to_the_microsecond(spark, inbo
         assert emitted_after(log(9, "other", "Z", 120.000_251)) == {"quick", "stuck"}
 
 
+def test_state_written_per_batch_does_not_grow_with_the_closed_ids(inbox, outputs):
+    query = start_correlator(inbox.stream(), CorrelationSpec(types=("TypeA",)), outputs)
+    with stopping([query]):
+        for part in ([log(n, str(n), "A", 0) for n in range(3_000)], [log(-1, "new", "A", 0)]):
+            inbox.add([*part, log(-2, "7", "A", 0)])
+            query.processAllAvailable()
+    last = [progress for progress in query.recentProgress if progress["numInputRows"]][-1]
+    sizes = [(op["numRowsTotal"], op["numRowsUpdated"]) for op in last["stateOperators"]]
+    assert sorted(sizes) == [(0, 0), (3_001, 1)]
+
+
+def test_rows_from_the_future_neither_expire_others_nor_stop_the_job(spark, inbox, outputs):
+    def timed(row, moment: datetime):
+        return row._replace(arrived_at=moment)
+
+    now = datetime.now(UTC)
+    healthy = [timed(log(n, "healthy", letter, 0), now) for n, letter in enumerate("ABCDE")]
+    wrong = [now + timedelta(days=1), datetime(9999, 1, 1, tzinfo=UTC), datetime(1600, 1, 1, tzinfo=UTC)]
+    strays = [timed(log(9, key, "A", 0), moment) for key, moment in zip([None, "healthy", None], wrong)]
+    query = start_correlator(inbox.stream(), SERVICE_LOGS, outputs)
+    with stopping([query]):
+        for part in (healthy[:2] + strays, healthy[2:]):
+            inbox.add(part)
+            query.processAllAvailable()
+    assert summaries(spark, outputs) == {"healthy": ("complete", now, [""] * 5)}
+
+
 def test_grace_lets_a_lagging_partition_rescue_a_transaction(spark, inbox, outputs):
     spec = CorrelationSpec(types=("TypeA", "TypeB"))
     options = StreamOptions(grace=timedelta(minutes=1))
@@ -147,13 +172,15 @@ def test_by_the_wall_clock_gaps_between_broker_times_do_not_count(spark, awkward
                 slots[event["event_type"]] = event["payload"]
         expected[key] = len(slots) == 5, [slots.get(name) for name in TOPIC_MESSAGES.types]
 
-    records = keyed(aggregate_topics_wall_clock(spark, awkward_dir))
+    records = keyed(aggregate_topics_wall_clock(spark, awkward_dir, timeout_minutes=0.5))
     assert expected == {
         key: (row["status"] == "complete", [row[slot] for slot in TOPIC_MESSAGES.slots])
         for key, row in records.items()
     }
-    pending = (row for row in records.values() if row["status"] == "pending")
-    assert {row["expires_at"] - row["last_ts"] for row in pending} == {timedelta(minutes=2)}
+    partial_records = [row for row in records.values() if row["missing_types"]]
+    assert {(row["result_topic"], row["closed_at"] - row["last_ts"]) for row in partial_records} == {
+        ("Events_Expired", timedelta(seconds=30))
+    }
 
 
 def test_retention_removes_state_and_lets_a_key_open_again(spark, inbox, outputs):
@@ -258,10 +285,26 @@ def test_a_replay_delivers_every_row_in_order(spark, tmp_path, monkeypatch, can_
     start = partial(start_batches, checkpoint=str(tmp_path / "checkpoint"), write=note)
     with replaying(frame(spark, "service_logs", case_logs()), SERVICE_LOGS.order) as replay:
         drain([start(replay.stream())])
-    assert len(batches) == (3 if can_set_times else 1)
+    assert len(batches) == 3
     assert sum(batches, []) == sorted((row.arrived_at, row.log_id) for row in case_logs())
 
 
+def test_more_input_gives_more_micro_batches_of_the_same_size(spark, inbox, outputs):
+    def batch_sizes(stream, name: str) -> list[int]:
+        sizes = []
+        drain([start_batches(stream, outputs.checkpoint(name), lambda b, _: sizes.append(b.count()))])
+        return sizes
+
+    with configured(spark, {ROWS_PER_TASK: "50"}):
+        for n_batches in (3, 30):
+            with replaying(spark.range(100 * n_batches), ["id"]) as replay:
+                sizes = batch_sizes(replay.stream(), str(n_batches))
+            assert (len(sizes), sum(sizes)) == (n_batches, 100 * n_batches) and max(sizes) <= 110
+        for _ in range(3):
+            inbox.add(log(n, str(n), "A", n) for n in range(100))
+        assert batch_sizes(inbox.stream(), "files") == [100] * 3
+
+
 def test_starting_a_query_leaves_the_session_as_it_was(spark, inbox, outputs):
     before = spark.conf.getAll
     drain([start_correlator(inbox.stream(), SERVICE_LOGS, outputs)])

@@ -5,9 +5,14 @@ from __future__ import annotations
 import json
 from datetime import datetime
 
+import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from eventknit.functions.json_tokens import object_fields
 from eventknit.functions.times import iso_text, parse_iso
+from eventknit.jobs.flatten import store_log_leaves
 from eventknit.operators.decode import decode_events
 from eventknit.plans import messages
 from eventknit.sinks.topics import to_kafka_records
@@ -28,6 +33,9 @@ ACCEPTED = {
     b'{"transaction":"t","log":7}': "7",
     b'{"transaction":"t","log":null}': None,
     b'{"transaction":"t"}': None,
+    b'{"transaction":"t","log":[12345678901234567.89, 1e400, -0]}': "[12345678901234567.89,1e400,-0]",
+    b'{"transaction":"u","log":"x","e":1,"e":2,"transaction":"t"}': "x",
+    b'{"transaction":"t","log":{"a": 1, "a": 2}}': '{"a":1,"a":2}',
 }
 REJECTED = {
     b'{"log":"x"}': "no_transaction",
@@ -38,7 +46,8 @@ REJECTED = {
     b'{"transaction":"t",}': "malformed",
     b'{"transaction":"t"},0]': "malformed",
     b'{"transaction":"t"}{"transaction":"u"}': "malformed",
-    b'{"transaction":"t","transaction":"u"}': "malformed",
+    b'{"transaction":"t","transaction":1}': "no_transaction",
+    b'{"transaction":"t","e":1,"e":01}': "malformed",
     b'{"transaction":"t","log":NaN}': "malformed",
     b'{"transaction":"t","log":"raw\ttab"}': "malformed",
     b'{"transaction":"t","log":"\xc3"}': "malformed",
@@ -68,6 +77,48 @@ def test_invalid_messages_get_a_reason_and_no_key(spark):
     assert {row["transaction_id"] for row in events.values()} == {None}
 
 
+def test_length_and_depth_have_no_limit(spark):
+    long_log, deep = "x" * 21_000_000, "[" * 100_000 + "]" * 100_000
+    values = [f'{{"transaction":"t","log":"{long_log}"}}', f'{{"transaction":"u","more":{deep}}}']
+    rows = frame(spark, "topic_messages", [message(0, "Events-TypeA", v.encode()) for v in values])
+    events = decode_events(rows, TOPIC_MESSAGES).select("transaction_id", F.length("payload"))
+    assert bag(events) == {("t", len(long_log)): 1, ("u", None): 1}
+
+
+@settings(max_examples=2_000, deadline=None)
+@given(st.lists(st.sampled_from([*"{}[],: 1", '"a"', '"b":', "-0.5e1", "null", "[]"]), max_size=7))
+def test_the_token_parser_agrees_with_pythons(tokens):
+    text = '{"a":' + "".join(tokens) + "}"
+    fields = object_fields(text)
+    if fields is None:
+        with pytest.raises(ValueError):
+            json.loads(text)
+    else:
+        assert {name: json.loads(value["json"]) for name, value in fields} == json.loads(text)
+
+
+def test_logs_are_flattened_to_their_leaves_once(spark, outputs):
+    value = (
+        rb'{"transaction":"t","events-typea_value":"{\"x\":1}","events-typeb_value":null,'
+        rb'"events-typec_value":{"a/~":[1.10,true,{},[],null],"":0,"":"\u00e9"},"events-typed_value":7}'
+    )
+    rows = [message(1, "Events_Expired", value)] * 2 + [message(2, "Events_Expired", b"{")]
+    for _ in range(2):
+        leaves = store_log_leaves(frame(spark, "result_messages", rows), outputs)
+    assert sorted(bag(leaves.select("event_type", "json_path", "json_type", "value_text")).elements()) == [
+        ("TypeA", "", "string", '{"x":1}'),
+        ("TypeB", "", "null", None),
+        ("TypeC", "/", "string", "é"),
+        ("TypeC", "/a~1~0/0", "number", "1.10"),
+        ("TypeC", "/a~1~0/1", "boolean", "true"),
+        ("TypeC", "/a~1~0/2", "object", None),
+        ("TypeC", "/a~1~0/3", "array", None),
+        ("TypeC", "/a~1~0/4", "null", None),
+        ("TypeD", "", "number", "7"),
+    ]
+    assert spark.read.parquet(outputs.quarantine).count() == 1
+
+
 def test_iso_text_goes_both_ways(spark):
     valid = ["2025-03-09T02:30:00", "2025-01-31T08:05:09.120000", "1969-12-31T23:59:59.000001"]
     invalid = ["", "2025-03-09", "2025-03-09T25:00:00", "2025-03-09T02:30:00+02:00", "now"]
@@ -126,11 +177,18 @@ def test_kafka_locations_and_records(spark):
     )
     (row,) = dicts(from_kafka_records(records))
     assert row == message(7, "Events-TypeA", b"v")._replace(partition_no=2, msg_key=b"k")._asdict()
+    headers = [{"key": "event_time", "value": b"2025-03-08T00:00:00"}]
     assert dicts(to_kafka_records(from_kafka_records(records))) == [
-        {"topic": "Events-TypeA", "key": b"k", "value": b"v"}
+        {"topic": "Events-TypeA", "key": b"k", "value": b"v", "headers": headers}
     ]
 
 
+def test_a_keys_messages_are_sent_to_kafka_in_order(spark):
+    rows = [message(-n, "Events-TypeA", bytes([n]), n) for n in range(50)]
+    records = to_kafka_records(frame(spark, "topic_messages", rows).repartition(4))
+    assert [row["value"] for row in dicts(records)] == [row.msg_value for row in rows]
+
+
 def test_log_folders_are_merged_and_tagged_in_batch_and_as_a_stream(spark, tmp_path, outputs):
     moment = "2025-03-08T00:00:00.000001"
     line = {"log_id": 1, "transaction": "", "log": "a\né", "arrived_at": moment}
