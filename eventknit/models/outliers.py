@@ -13,13 +13,14 @@ from eventknit.operators.events import is_closed, position
 from eventknit.operators.quantiles import exact_percentiles
 from eventknit.operators.sequences import running, sum_before
 from eventknit.operators.skew import broadcast_if_small
+from eventknit.operators.slicing import Slicing
 from eventknit.spec import CorrelationSpec
 
 MEASURES = ("duration_seconds", "longest_wait_seconds", "n_repeats", "n_late", "log_bytes")
 # A flow's own histogram is blended with this many transactions' worth of the overall one.
 PRIOR_WEIGHT = 50
-USUAL_PERCENT = 98
-RANK_SLICES_PER_BIT = 256
+# Scores are ranked as whole numbers of these steps, in slices that start out a 256th of a bit wide.
+STEPS_PER_BIT = 2**40
 
 
 def transaction_traits(rows: DataFrame, spec: CorrelationSpec) -> DataFrame:
@@ -57,7 +58,7 @@ def transaction_traits(rows: DataFrame, spec: CorrelationSpec) -> DataFrame:
     )
 
 
-def score_rarity(traits: DataFrame, peer_group: str) -> DataFrame:
+def score_rarity(traits: DataFrame, peer_group: str, scratch: str | None = None) -> DataFrame:
     """Add a `score` in bits and the `main_reason`, by the histogram-based outlier score.
 
     Each trait falls in a bin: the order itself, or the power of two of a measure. Its surprise is
@@ -72,12 +73,12 @@ def score_rarity(traits: DataFrame, peer_group: str) -> DataFrame:
     def total(*fields: str) -> Column:
         return F.sum("count").over(Window.partitionBy(*(F.col("cell")[name] for name in fields)))
 
-    traits = storage.materialize(traits)
+    traits = storage.materialize(traits, scratch)
     overall = total("trait", "bin") / total("trait")
     share = (F.col("count") + PRIOR_WEIGHT * overall) / (total("trait", peer_group) + PRIOR_WEIGHT)
     cells = traits.select(F.explode(F.array(*map(cell, bins))).alias("cell"))
     model = storage.materialize(
-        cells.groupBy("cell").count().select("cell", (-F.log2(share)).alias("surprise"))
+        cells.groupBy("cell").count().select("cell", (-F.log2(share)).alias("surprise")), scratch
     )
 
     scored, model = traits, broadcast_if_small(model)
@@ -93,17 +94,21 @@ def score_rarity(traits: DataFrame, peer_group: str) -> DataFrame:
     )
 
 
-def rank_unusual(scored: DataFrame, key: str) -> DataFrame:
-    """The transactions that score above `USUAL_PERCENT` of those with the same status, with
-    `rank_no` 1 for the highest. Going by status keeps expiries from crowding out the rest.
+def rank_unusual(scored: DataFrame, key: str, scratch: str | None = None) -> DataFrame:
+    """The outliers among the transactions of each status, with `rank_no` 1 for the highest score.
+
+    An outlier lies beyond Tukey's fence: above the upper quartile by one and a half times the
+    distance between the quartiles, and by at least one bit. So there may be any number of them.
+    Going by status keeps expiries from crowding out the rest.
     """
-    limits = exact_percentiles(scored, ["status"], "score", {"usual_score": USUAL_PERCENT})
-    unusual = enrich(scored, storage.materialize(limits), "status").filter("score > usual_score")
-    ranked = running(
-        unusual.withColumn("place", -F.col("score")),
-        by=[],
-        order=["place", key],
-        slice_of=F.floor(F.col("place") * RANK_SLICES_PER_BIT),
-        n_above=sum_before(F.lit(1)),
+    quartiles = exact_percentiles(scored, ["status"], "score", {"lower": 25, "upper": 75})
+    fence = F.col("upper") + F.greatest(1.5 * (F.col("upper") - F.col("lower")), F.lit(1))
+    unusual = (
+        enrich(scored, storage.materialize(quartiles, scratch), "status")
+        .filter(F.col("score") > fence)
+        .withColumn("place", F.floor(-F.col("score") * STEPS_PER_BIT))
     )
+    order = ["place", key]
+    slicing = Slicing(STEPS_PER_BIT // 256).fitted_to(unusual, order)
+    ranked = running(unusual, [], order, slicing.number(unusual, order), n_above=sum_before(F.lit(1)))
     return ranked.select((F.col("n_above") + 1).alias("rank_no"), *scored.columns)

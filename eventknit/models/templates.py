@@ -13,10 +13,8 @@ from eventknit import storage
 from eventknit.operators.skew import skew_join
 
 WILDCARD = "<*>"
-# A word is a parameter if at least this many shapes differ in nothing but that word.
+# A place holds a parameter if lines of like form have at least this many different words there.
 MIN_VARIANTS = 4
-# The second pass finds parameters that show only once other parameters have been masked.
-PASSES = 2
 
 _UUID = r"\p{XDigit}{8}(?:-\p{XDigit}{4}){3}-\p{XDigit}{12}"
 _NUMBER = r"(?<![\p{L}\p{N}])\p{L}*+\p{N}[\p{L}\p{N}]*+(?:\.\d++)*+"
@@ -38,47 +36,49 @@ def line_shapes(logs: DataFrame, text: str) -> DataFrame:
     )
 
 
-def learn_templates(shapes: DataFrame) -> DataFrame:
-    """For each distinct `shape`: its `template`, and a `template_id` that depends on nothing else.
+def learn_templates(shapes: DataFrame, service: str, scratch: str | None = None) -> DataFrame:
+    """For each distinct `shape` of each `service`: its `template`, and that text's `template_id`.
 
-    Shapes are matched by hashing them with one word left out, so no pair is ever compared.
+    A service's shapes start out grouped by their form, which is all but their words. A group is
+    split by the places at which it has only a few different words, or else, if it has no word in
+    common, by the place with the fewest. That is repeated until no group splits any more, and the
+    places that still vary are masked. No two shapes are ever compared.
     """
-    model = shapes.select("shape").distinct().withColumn("template", F.col("shape"))
-    with storage.scratch_folder(shapes.sparkSession, "templates") as scratch:
-        for _ in range(PASSES):
-            model = storage.materialize(model.withColumn("template_id", F.md5("template")), scratch)
-            general = _mask_varying_words(model.drop("shape").distinct())
-            general = storage.materialize(general, scratch)
-            model = skew_join(model.drop("template"), general, "template_id")
-        return storage.materialize(model.withColumn("template_id", F.md5("template")))
+    tokens = F.regexp_extract_all("shape", F.lit(_TOKEN), 0)
+    blanked = F.transform("tokens", lambda token: F.when(token.rlike(_WORD), "").otherwise(token))
+    model = shapes.select(service, "shape").distinct().withColumn("tokens", tokens)
+    model = model.withColumn("form", F.xxhash64(service, blanked))
+    while True:
+        model = storage.materialize(model, scratch)
+        verdicts = storage.materialize(_judge_places(model), scratch)
+        judged = skew_join(model, verdicts, "form")
+        if verdicts.filter(F.size("telling") > 0).isEmpty():
+            break
+        telling = F.filter("tokens", lambda _, place: F.array_contains("telling", place))
+        model = judged.withColumn("form", F.xxhash64("form", telling)).select(model.columns)
 
+    def mask(token: Column, place: Column) -> Column:
+        return F.when(F.array_contains("varying", place), WILDCARD).otherwise(token)
 
-def _mask_varying_words(templates: DataFrame) -> DataFrame:
-    """Each `template_id` with a `template` that has wildcards in place of its varying words."""
-    tokenised = templates.withColumn("tokens", F.regexp_extract_all("template", F.lit(_TOKEN), 0))
-    hashes = F.transform("tokens", lambda token, place: F.xxhash64(token, place))
-    whole = F.aggregate(hashes, F.lit(0).cast("long"), lambda so_far, one: so_far.bitwiseXOR(one))
-    # A template keeps its only fixed word; without it, all short lines would look alike.
-    has_word_to_spare = F.size(F.filter("tokens", lambda token: token.rlike(_WORD))) > 1
-    is_wildcard = F.col("token") == WILDCARD
-    words = (
-        tokenised.filter(has_word_to_spare)
-        .withColumn("whole", whole)
-        .select("template_id", "whole", F.posexplode("tokens").alias("place", "token"))
-        .filter(is_wildcard | F.col("token").rlike(_WORD))
-        .withColumn("rest", F.col("whole").bitwiseXOR(F.xxhash64("token", "place")))
-    )
-    evidence = F.sum(F.when(is_wildcard, MIN_VARIANTS).otherwise(1)).alias("evidence")
-    varying = words.groupBy("rest").agg(evidence).filter(F.col("evidence") >= MIN_VARIANTS)
-    places = (
-        skew_join(words, varying, "rest", "left_semi")
-        .groupBy("template_id")
-        .agg(F.collect_set("place").alias("places"))
+    template = F.array_join(F.transform("tokens", mask), "")
+    return judged.select(
+        service, "shape", template.alias("template"), F.md5(template).alias("template_id")
     )
 
-    def mask(token: Column, place: Column) -> Column:
-        return F.when(F.array_contains("places", place), WILDCARD).otherwise(token)
 
-    return tokenised.join(places, "template_id", "left").select(
-        "template_id", F.array_join(F.transform("tokens", mask), "").alias("template")
+def _judge_places(model: DataFrame) -> DataFrame:
+    """Per `form`: the `telling` places to split it by, and the `varying` places."""
+    n_words, place = F.col("n_words"), F.col("place")
+    few = F.collect_list(F.when(n_words.between(2, MIN_VARIANTS - 1), place))
+    fewest = F.array(F.min_by(place, F.struct(n_words, place)))
+    return (
+        model.select("form", F.posexplode("tokens").alias("place", "token"))
+        .filter(F.col("token").rlike(_WORD))
+        .groupBy("form", "place")
+        .agg(F.countDistinct("token").alias("n_words"))
+        .groupBy("form")
+        .agg(
+            F.when(F.min(n_words) >= MIN_VARIANTS, fewest).otherwise(few).alias("telling"),
+            F.collect_list(F.when(n_words >= MIN_VARIANTS, place)).alias("varying"),
+        )
     )

@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventknit.functions.times import MINUTE, from_micros, latest_time, to_micros
-from eventknit.functions.type_sets import has_type, single_type
+from eventknit.functions.times import (
+    MINUTE,
+    epoch_micros,
+    floor_to,
+    from_micros,
+    latest_time,
+    to_micros,
+)
 from eventknit.operators.enrich import enrich
 from eventknit.operators.events import closing_micros
-from eventknit.operators.outcomes import settle, with_status
 from eventknit.operators.skew import skew_join
-from eventknit.spec import MAX_TYPES, CorrelationSpec
+from eventknit.spec import COMPLETE, EXPIRED, PENDING, CorrelationSpec
 
 
 def correlate_flows(
@@ -20,48 +25,68 @@ def correlate_flows(
     """The outcome of each transaction under the rules of its flow, for all flows in one pass.
 
     `flow_of_key` has at most one `flow_name` per key. `flow_specs` has each flow's
-    `expected_types` and `ttl_minutes`. `default` names the columns of `rows` and supplies the
-    rules where a flow is unknown. Types that a flow does not expect are ignored.
+    `expected_types`, of any number, and `ttl_minutes`. `default` names the columns of `rows` and
+    supplies the rules where a flow is unknown. Types that a flow does not expect are ignored.
     """
-    time_type = rows.schema[default.time].dataType
+    key, time_type = default.key, rows.schema[default.time].dataType
     rules = flow_specs.select(
         "flow_name",
         F.sort_array(F.array_distinct(F.array_compact("expected_types"))).alias("types"),
         (F.greatest("ttl_minutes", F.lit(0)).cast("long") * MINUTE).alias("ttl_us"),
     )
-    widest = max(rules.agg(F.max(F.size("types"))).collect()[0][0] or 0, len(default.types))
-    if widest > MAX_TYPES:
-        raise ValueError(f"a flow may expect at most {MAX_TYPES} types, got {widest}")
     types = F.coalesce("types", F.lit(sorted(default.types)))
-    ttl_us = F.col("ttl_us")
-
-    keyed = rows.select(default.key, default.type, default.time).dropna()
     events = (
-        enrich(skew_join(keyed, flow_of_key, default.key), rules, "flow_name")
-        .withColumn("type_no", F.array_position(types, F.col(default.type)).cast("int"))
-        .filter(F.col("type_no") > 0)
+        enrich(skew_join(rows.select(key, default.type, default.time).dropna(), flow_of_key, key), rules, "flow_name")
+        .filter(F.array_contains(types, F.col(default.type)))
         .select(
-            default.key,
+            key,
             "flow_name",
-            F.coalesce(ttl_us, F.lit(default.ttl_us)).alias("ttl_us"),
+            F.coalesce("ttl_us", F.lit(default.ttl_us)).alias("ttl_us"),
+            F.col(default.type).alias("type"),
             to_micros(default.time, time_type).alias("at_us"),
-            single_type(F.col("type_no") - 1).alias("type_bit"),
         )
     )
-    settled = settle(events, [default.key, "flow_name", "ttl_us"], widest, ttl_us, F.col("at_us"))
-    top_bit = single_type(F.size(types) - 1)
-    decided = with_status(
-        enrich(settled, rules.drop("ttl_us"), "flow_name"),
-        as_of=latest_time(rows, default.time),
-        expected=top_bit.bitwiseOR(top_bit - 1),
-        ttl_us=ttl_us,
-    )
-    missing = F.filter(types, lambda _, index: ~has_type("seen", index))
-    return decided.select(
-        default.key,
+
+    missing = F.array_except(types, "seen")
+    is_complete, ttl_us = F.size(missing) == 0, F.col("ttl_us")
+    is_idle = F.col("alive_until") + ttl_us < epoch_micros(latest_time(rows, default.time))
+    outcome = {
+        "status": F.when(is_complete, COMPLETE).when(is_idle, EXPIRED).otherwise(PENDING),
+        "last_us": F.when(is_complete, F.col("last_new_type_us")).otherwise(F.col("alive_until")),
+    }
+    settled = enrich(_until_first_silence(events, key), rules.drop("ttl_us"), "flow_name")
+    return settled.withColumns(outcome).select(
+        key,
         "flow_name",
         "status",
-        F.bit_count("seen").alias("n_types"),
+        F.size("seen").alias("n_types"),
         F.array_join(missing, ",").alias("missing_types"),
         from_micros(closing_micros(ttl_us), time_type).alias("closed_at"),
     )
+
+
+def _until_first_silence(events: DataFrame, key: str) -> DataFrame:
+    """Per transaction, the types `seen` before it was first quiet for longer than its timeout.
+
+    No timeout can pass within a slice of time of its own length, so events are reduced to the two
+    ends of each type and slice before a transaction's rows meet.
+    """
+    by, ttl_us = [key, "flow_name", "ttl_us"], F.col("ttl_us")
+    slices = events.groupBy(*by, "type", floor_to(F.col("at_us"), ttl_us + 1)).agg(
+        F.min("at_us").alias("from_us"), F.max("at_us").alias("to_us")
+    )
+    ordered = Window.partitionBy(key).orderBy("from_us", "type")
+    active_until = F.max("to_us").over(ordered.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        slices.withColumn("gap_us", F.zeroifnull(F.col("from_us") - active_until))
+        .withColumn("is_alive", F.max("gap_us").over(ordered) <= ttl_us)
+        .filter("is_alive")
+        .groupBy(*by, "type")
+        .agg(F.min("from_us").alias("from_us"), F.max("to_us").alias("to_us"))
+        .groupBy(*by)
+        .agg(
+            F.collect_list("type").alias("seen"),
+            F.max("from_us").alias("last_new_type_us"),
+            F.max("to_us").alias("alive_until"),
+        )
+    )

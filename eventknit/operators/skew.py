@@ -7,6 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, NumericType, TimestampType
 
 SAMPLE_FRACTION = 0.01
 MIN_SAMPLED_ROWS = 6
@@ -15,6 +16,8 @@ MAX_HOT_KEYS = 10_000
 
 MAX_BROADCAST_ROWS = 100_000
 MAX_BROADCAST_BYTES = 32 * 2**20
+FIXED_WIDTH = (BooleanType, NumericType, TimestampType)
+N_SALTS = 64
 
 
 @dataclass(frozen=True)
@@ -83,12 +86,19 @@ def per_key_steps(rows: DataFrame, key: str, steps: Callable[[DataFrame], DataFr
 def skew_join(rows: DataFrame, per_key: DataFrame, key: str, how: str = "left") -> DataFrame:
     """Join `rows` with a table of any size that has at most one row per key.
 
-    Rows of hot keys are not shuffled: their few partners are broadcast to them.
+    Rows of hot keys are not shuffled: their few partners are broadcast to them. If those are of no
+    fixed width and prove too large, the rows are salted instead.
     """
     is_hot = hot_key_test(rows, key)
     if is_hot is None:
         return rows.join(per_key, key, how)
-    hot = rows.filter(is_hot).join(F.broadcast(per_key.filter(is_hot)), key, how)
+    hot, partners = rows.filter(is_hot), per_key.filter(is_hot)
+    if all(isinstance(f.dataType, FIXED_WIDTH) for f in per_key.schema) or fits_broadcast(partners):
+        hot = hot.join(F.broadcast(partners), key, how)
+    else:
+        salted = hot.withColumn("_salt", F.pmod(F.xxhash64(F.to_json(F.struct("*"))), F.lit(N_SALTS)))
+        copied = partners.withColumn("_salt", F.explode(F.lit(list(range(N_SALTS)))))
+        hot = salted.join(copied, [key, "_salt"], how).drop("_salt")
     return rows.filter(~is_hot).join(per_key, key, how).unionByName(hot)
 
 

@@ -22,25 +22,27 @@ WAIT_COLUMNS = ("wait_a", "wait_b", "wait_c", "wait_d", "wait_e")
 N_PROFILES = 6
 
 
-def predict_expiry(spark: SparkSession, data_dir: str) -> DataFrame:
+@storage.with_scratch
+def predict_expiry(spark: SparkSession, data_dir: str, scratch: str) -> DataFrame:
     """The chance of expiry of each transaction of the last day, learned from the days before."""
     logs = read_table(spark, data_dir, "service_logs")
     last_day = start_of_day(latest_time(logs, "arrived_at"))
     known = openings(logs, read_table(spark, data_dir, "txn_contexts"))
     deployments = read_table(spark, data_dir, "deployments")
-    transactions = storage.materialize(with_build(known, deployments, "logged_at"))
+    transactions = storage.materialize(with_build(known, deployments, "logged_at"), scratch)
     return forecast_expiry(
         closed=transactions.filter(F.col("closed_at") < last_day),
         upcoming=transactions.filter(F.col("first_ts") >= last_day),
     ).select("transaction_id", "status", "p_expire")
 
 
-def predict_completion_time(spark: SparkSession, data_dir: str) -> DataFrame:
+@storage.with_scratch
+def predict_completion_time(spark: SparkSession, data_dir: str, scratch: str) -> DataFrame:
     """The expected and actual duration of each of the last day's complete transactions."""
     logs = read_table(spark, data_dir, "service_logs")
     last_day = start_of_day(latest_time(logs, "arrived_at"))
     known = openings(logs, read_table(spark, data_dir, "txn_contexts"))
-    transactions = storage.materialize(known.filter(has_status(COMPLETE)))
+    transactions = storage.materialize(known.filter(has_status(COMPLETE)), scratch)
     return forecast_duration(
         completed=transactions.filter(F.col("closed_at") < last_day),
         upcoming=transactions.filter(F.col("first_ts") >= last_day),
@@ -53,45 +55,48 @@ def cluster_timing_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return timing_profiles(logs, SERVICE_LOGS, WAIT_COLUMNS, N_PROFILES)
 
 
-def mine_log_templates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The templates of each service's free-text logs, with how many lines follow each.
-
-    Templates are learned over all services, so a quiet one profits from what the others log.
-    """
+@storage.with_scratch
+def mine_log_templates(spark: SparkSession, data_dir: str, scratch: str) -> DataFrame:
+    """The templates of each service's free-text logs, with how many lines follow each."""
     logs = read_table(spark, data_dir, "service_logs").select("log_id", "event_type", "payload")
     shapes = storage.materialize(
         line_shapes(logs.distinct(), "payload")
         .groupBy("event_type", "shape")
-        .agg(F.count("*").alias("n_lines"), F.min("line").alias("example"))
+        .agg(F.count("*").alias("n_lines"), F.min("line").alias("example")),
+        scratch,
     )
     return (
-        shapes.join(learn_templates(shapes), "shape")
+        shapes.join(learn_templates(shapes, "event_type", scratch), ["event_type", "shape"])
         .groupBy("event_type", "template_id", "template")
         .agg(F.sum("n_lines").alias("n_lines"), F.min("example").alias("example"))
     )
 
 
-def index_records_by_template(spark: SparkSession, data_dir: str) -> DataFrame:
+@storage.with_scratch
+def index_records_by_template(spark: SparkSession, data_dir: str, scratch: str) -> DataFrame:
     """A search index of the combined records: which templates occur in which of their slots."""
     logs = read_table(spark, data_dir, "service_logs")
     slots = [F.col(slot).alias(name) for name, slot in zip(SERVICE_LOGS.types, SERVICE_LOGS.slots)]
     payloads = correlate(logs, SERVICE_LOGS).unpivot(
         ["transaction_id", "status"], slots, "event_type", "payload"
     )
-    templates = learn_templates(line_shapes(logs, "payload"))
+    shape_id = F.md5(F.concat_ws("\n", "event_type", "shape")).alias("shape_id")
+    templates = learn_templates(line_shapes(logs, "payload"), "event_type", scratch)
+    templates = storage.materialize(templates.select(shape_id, "template_id"), scratch)
     return (
-        enrich(line_shapes(payloads, "payload"), templates, "shape")
+        enrich(line_shapes(payloads, "payload").select("*", shape_id), templates, "shape_id")
         .groupBy("template_id", "transaction_id", "status", "event_type")
         .agg(F.count("*").alias("n_lines"))
     )
 
 
-def flag_unusual_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rarest complete and expired transactions for their flow, ranked, with the reason."""
+@storage.with_scratch
+def flag_unusual_transactions(spark: SparkSession, data_dir: str, scratch: str) -> DataFrame:
+    """The complete and expired transactions that are rare for their flow, ranked, with a reason."""
     traits = with_current_context(
         transaction_traits(read_table(spark, data_dir, "service_logs"), SERVICE_LOGS),
         read_table(spark, data_dir, "txn_contexts"),
         "flow_name",
     )
-    scored = storage.materialize(score_rarity(traits, peer_group="flow_name"))
-    return rank_unusual(scored, "transaction_id")
+    scored = storage.materialize(score_rarity(traits, "flow_name", scratch), scratch)
+    return rank_unusual(scored, "transaction_id", scratch)

@@ -78,6 +78,19 @@ def latest_payload_per_type(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def worker_status_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The table of a worker that never forgets: whether each transaction `is_closed`, with slots
+    and a last activity that go on taking in its late events.
+    """
+    logs = read_table(spark, data_dir, "service_logs")
+    flags = outcomes(logs, SERVICE_LOGS).select("transaction_id", is_closed().alias("is_closed"))
+    return (
+        latest_per_type(logs, SERVICE_LOGS)
+        .join(flags, "transaction_id")
+        .select("transaction_id", "is_closed", *SLOTS, "n_types", "last_ts")
+    )
+
+
 def late_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The events that reached no output because their transaction had closed, and by how much."""
     logs = read_table(spark, data_dir, "service_logs").drop("event_ts", "instance_id")

@@ -40,6 +40,13 @@ SELECT transaction_id,
     max(ts) AS last_ts
 FROM log_events GROUP BY transaction_id"""
 
+WORKER_STATUS_TABLE = f"""
+WITH {CORRELATED_LOGS}
+SELECT transaction_id, is_closed, {SLOTS}, n_types, last_ts
+FROM ({LATEST_PAYLOAD_PER_TYPE})
+    JOIN (SELECT transaction_id, status <> 'pending' AS is_closed FROM transactions)
+    USING (transaction_id)"""
+
 LATE_EVENTS = f"""
 WITH {CORRELATED_LOGS}
 SELECT log_id, transaction_id, event_type, payload, arrived_at,

@@ -156,11 +156,15 @@ def expiries_during_silences(spark: SparkSession, data_dir: str) -> DataFrame:
             F.explode(F.split("missing_types", ",")).alias("event_type"),
         )
     )
-    return (
-        join_within(waits, _silences(valid_events(logs, SERVICE_LOGS)), HOUR, on=["event_type"])
-        .groupBy(*_silence_columns())
+    silences = _silences(valid_events(logs, SERVICE_LOGS))
+    costs = (
+        join_within(waits, silences, HOUR, on=["event_type"])
+        .groupBy("event_type", "start_us")
         .agg(F.count("*").alias("n_expired"), F.count_if("lacks_one").alias("n_sole_cause"))
     )
+    return silences.join(costs, ["event_type", "start_us"], "left").select(
+        *_silence_columns(), *(F.zeroifnull(name).alias(name) for name in costs.columns[2:])
+    )
 
 
 def _silences(events: DataFrame) -> DataFrame:

@@ -53,10 +53,11 @@ QUALIFY silence_us > 120000000"""
 
 EXPIRIES_DURING_SILENCES = f"""
 WITH {CORRELATED_LOGS}, silences AS ({SERVICE_SILENCES})
-SELECT event_type, silent_from, silent_until, count(*) AS n_expired,
+SELECT event_type, silent_from, silent_until, count(transaction_id) AS n_expired,
     count(*) FILTER (n_types = 4) AS n_sole_cause
-FROM silences JOIN transactions ON closed_at > silent_from AND closed_at < silent_until
-WHERE status = 'expired' AND event_type NOT IN types GROUP BY ALL"""
+FROM silences LEFT JOIN transactions ON closed_at > silent_from AND closed_at < silent_until
+    AND status = 'expired' AND event_type NOT IN types
+GROUP BY ALL"""
 
 DELIVERY_LAG_BY_INSTANCE = f"""
 WITH {LOGS},

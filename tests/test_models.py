@@ -111,6 +111,15 @@ def test_planted_templates_are_recovered(spark, tmp_path):
     }
 
 
+def test_services_keep_their_own_templates_however_sparse_the_lines(spark, tmp_path):
+    random, words = Random(0), [first + second for first in "bdfgk" for second in "aeiou"]
+    fixed = {"A": "Order accepted", "B": "Order priced", "C": "Order refused", "D": "Order shipped"}
+    lines = [("E", "Moved {} from {} to {} for {}".format(*random.choices(words, k=4))) for _ in range(60)]
+    rows = [log(n, "t", letter, 0, text) for n, (letter, text) in enumerate([*lines, *fixed.items()])]
+    mined = learning.mine_log_templates(spark, write_tables(tmp_path, service_logs=rows))
+    assert keyed(mined, "template").keys() == {*fixed.values(), "Moved <*> from <*> to <*> for <*>"}
+
+
 def test_every_line_of_awkward_logs_gets_a_template_that_fits(spark, awkward_dir):
     texts = [row.payload for row in set(awkward_tables()["service_logs"]) if row.payload]
     lines = [line for text in texts if text.lstrip()[0] != "{" for line in text.splitlines()]
@@ -141,7 +150,7 @@ def test_traits_of_awkward_transactions_equal_brute_force(spark, awkward_dir):
 def test_records_can_be_found_by_template(spark, tmp_path):
     things = ["crate", "slip", "pallet", "ticket"]
     logs = [log(n, thing, "A", 0, f"Cannot lock {thing} {n}") for n, thing in enumerate(things)]
-    logs += [log(8, "slip", "A", 1, "Fine"), log(9, "other", "B", 0, "Oh\nCannot lock door 7")]
+    logs += [log(8, "slip", "A", 1, "Fine"), log(9, "other", "A", 0, "Oh\nCannot lock door 7")]
     data_dir = write_tables(tmp_path, service_logs=logs)
     templates = learning.mine_log_templates(spark, data_dir)
     wanted = templates.filter("template = 'Cannot lock <*> <num>'")
@@ -149,6 +158,13 @@ def test_records_can_be_found_by_template(spark, tmp_path):
     assert keyed(found).keys() == {"crate", "pallet", "ticket", "other"}
 
 
+def test_one_oddity_among_few_transactions_is_flagged(spark, tmp_path):
+    logs = [log(5 * n + at, f"usual {n}", "ABCDE"[at], at) for n in range(20) for at in range(5)]
+    logs += [log(-1 - at, "odd", "EDCBA"[at], 100 * at, "x" * 9_000) for at in range(5)]
+    flagged = learning.flag_unusual_transactions(spark, write_tables(tmp_path, service_logs=logs))
+    assert keyed(flagged).keys() == {"odd"}
+
+
 def test_planted_oddities_rank_first_with_their_reason(spark, tmp_path):
     shapes = {f"usual {n}": ("ABCDE", 1, "ok") for n in range(400)}
     shapes |= {f"import {n}": ("ABCDE", 90, "ok") for n in range(200)}
