@@ -1,6 +1,6 @@
 """Hashes and ragged lists on flat numpy arrays, so that tasks need no loop over words or bytes.
 
-A ragged list is one flat array plus `bounds`: item `i` lies between `bounds[i]` and `bounds[i + 1]`.
+A ragged list is one flat array plus `bounds`: item `i` runs from `bounds[i]` to `bounds[i + 1]`.
 """
 
 from __future__ import annotations

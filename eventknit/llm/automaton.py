@@ -109,10 +109,8 @@ class _Graph:
         """Append a pattern at `state`, and return the state in which it ends."""
         for kind, value in reversed(tree) if self.backwards else tree:
             if kind in (_parser.LITERAL, _parser.NOT_LITERAL, _parser.IN, _parser.ANY):
-                single = _compiler.compile(_parser.SubPattern(_parser.State(), [(kind, value)]), flags)
-                accepted = frozenset(byte for byte in range(BARRIER) if single.match(bytes([byte])))
                 target = self.fork()
-                self.moves[state].append((accepted, target))
+                self.moves[state].append((_bytes_matching((kind, value), flags), target))
                 state = target
             elif kind is _parser.SUBPATTERN:
                 _, added, removed, inner = value
@@ -125,7 +123,9 @@ class _Graph:
                 raise re.error(f"{kind} has no counterpart in a deterministic automaton")
         return state
 
-    def _repeat(self, least: int, most: int, tree: _parser.SubPattern, state: int, flags: int) -> int:
+    def _repeat(
+        self, least: int, most: int, tree: _parser.SubPattern, state: int, flags: int
+    ) -> int:
         for _ in range(least):
             state = self.add(tree, state, flags)
         if most is _parser.MAXREPEAT:
@@ -145,6 +145,11 @@ class _Graph:
         return frozenset(reached)
 
 
+def _bytes_matching(node: tuple, flags: int) -> frozenset[int]:
+    single = _compiler.compile(_parser.SubPattern(_parser.State(), [node]), flags)
+    return frozenset(byte for byte in range(BARRIER) if single.match(bytes([byte])))
+
+
 def _determinise(graph: _Graph, finals: Sequence[int]) -> Automaton:
     """The subset construction, over classes of bytes that no pattern tells apart."""
     byte_sets = {accepted for moves in graph.moves.values() for accepted, _ in moves}

@@ -120,7 +120,8 @@ def _distinct_anchors(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     keys = np.repeat(np.arange(len(column)) << 32, np.diff(bounds)) | values["hash"]
     order = np.argsort(keys)
     firsts = np.flatnonzero(run_starts(keys[order]))
-    return keys[order[firsts]], np.minimum.reduceat(values["offset"][order].astype(np.int64), firsts)
+    offsets = values["offset"][order].astype(np.int64)
+    return keys[order[firsts]], np.minimum.reduceat(offsets, firsts)
 
 
 def _compare(lefts: pa.Array, rights: pa.Array) -> pa.Array:

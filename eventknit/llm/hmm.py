@@ -79,8 +79,8 @@ class HiddenMarkovModel:
         Returns the scales that were divided out: each symbol's probability given those before it.
         """
         transition = self.transition.astype(emitted.dtype)
-        ones, scales = np.ones(len(transition), emitted.dtype), np.empty(len(emitted), emitted.dtype)
-        before = None
+        ones = np.ones(len(transition), emitted.dtype)
+        scales, before = np.empty(len(emitted), emitted.dtype), None
         for step in steps:
             now = emitted[step]
             now *= self.start if before is None else before[: len(now)] @ transition
@@ -104,4 +104,5 @@ def _by_step(symbols: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.nd
     step, rank = unroll(n_running)
     owners = np.argsort(-lengths, kind="stable")[rank]
     edges = bounds_of(n_running).tolist()
-    return owners, symbols[bounds[owners] + step].astype(np.intp), list(map(slice, edges, edges[1:]))
+    steps = list(map(slice, edges, edges[1:]))
+    return owners, symbols[bounds[owners] + step].astype(np.intp), steps

@@ -123,7 +123,9 @@ def train_model(sequences: DataFrame, n_states: int, n_passes: int, seed: int) -
 
 
 def _sum_over(
-    sequences: DataFrame, count: Callable[[np.ndarray, np.ndarray], np.ndarray], shape: tuple[int, int]
+    sequences: DataFrame,
+    count: Callable[[np.ndarray, np.ndarray], np.ndarray],
+    shape: tuple[int, int],
 ) -> np.ndarray:
     """Add up a matrix of counts over all sequences: within each task, then cell by cell."""
 

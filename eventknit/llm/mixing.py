@@ -51,7 +51,7 @@ class Mix:
     _sized: DataFrame
 
     def usage(self) -> DataFrame:
-        """Per document: its `size`, its source's size and `target`, and the tokens `taken` of it."""
+        """Per document: its `size`, its source's size and `target`, and the tokens `taken`."""
         taken = self.pieces.groupBy("document").agg(F.sum("length").alias("taken"))
         return self._sized.join(taken, "document", "left").select(
             "document.doc_id",
@@ -67,9 +67,8 @@ class Mix:
 
         The text has a space between tokens and a line break between documents.
         """
-        wanted = self.pieces.groupBy("document").agg(
-            F.collect_list(F.struct("shard", "slot", "epoch", "place", "start", "length")).alias("cuts")
-        )
+        cuts = F.collect_list(F.struct("shard", "slot", "epoch", "place", "start", "length"))
+        wanted = self.pieces.groupBy("document").agg(cuts.alias("cuts"))
         tokens = F.regexp_extract_all("text", F.lit(r"[^\x20\x09-\x0D]+"), 0)
         texts = self._docs.select(_document(), "text").join(wanted, "document")
         texts = texts.dropDuplicates(["document"]).withColumn("tokens", F.explode(F.array(tokens)))
@@ -78,7 +77,9 @@ class Mix:
             words = F.slice("tokens", (cut.start + 1).cast("int"), cut.length.cast("int"))
             return cut.withField("text", F.array_join(words, " "))
 
-        pieces = texts.select("document.doc_id", "document.source", F.inline(F.transform("cuts", fill)))
+        pieces = texts.select(
+            "document.doc_id", "document.source", F.inline(F.transform("cuts", fill))
+        )
         gathered = (
             pieces.repartition("shard")
             .groupBy("shard", "slot", "source", "epoch")
@@ -112,7 +113,8 @@ def mix_sources(
     arguments, not on their order or partitioning.
     """
     spark = docs.sparkSession
-    sized = storage.materialize(docs.select(_document(), word_count("text").alias("size")).distinct())
+    sized = docs.select(_document(), word_count("text").alias("size"))
+    sized = storage.materialize(sized.distinct())
     sources = _plan_sources(sized, weights, total_tokens, max_epochs, block_tokens)
     plan = F.broadcast(spark.createDataFrame(sources))
     sized = sized.join(plan, F.col("document.source").eqNullSafe(F.col("source")))
@@ -217,7 +219,8 @@ def _pack(sized: DataFrame, block_tokens: int, seed: int) -> DataFrame:
         .select("source_no", "slice", origin.alias("origin"))
     )
     within = _sum_before("size", Window.partitionBy("source_no", "slice").orderBy(lot, "document"))
-    laid = sliced.join(origins, ["source_no", "slice"]).withColumn("offset", F.col("origin") + within)
+    offset = F.col("origin") + within
+    laid = sliced.join(origins, ["source_no", "slice"]).withColumn("offset", offset)
 
     blocks = F.expr(f"sequence(offset div {block_tokens}, (offset + size - 1) div {block_tokens})")
     block_start = F.col("block") * block_tokens
@@ -233,7 +236,9 @@ def _pack(sized: DataFrame, block_tokens: int, seed: int) -> DataFrame:
     )
 
 
-def _draw_counts(spark: SparkSession, quotas: np.ndarray, shard_blocks: int, seed: int) -> DataFrame:
+def _draw_counts(
+    spark: SparkSession, quotas: np.ndarray, shard_blocks: int, seed: int
+) -> DataFrame:
     """How many blocks each shard asks of each source. The last shard asks for all that are left."""
     n_shards = math.ceil(quotas.sum() / shard_blocks)
 
@@ -268,7 +273,8 @@ def _fill_slots(counts: DataFrame, block_tokens: int, seed: int) -> DataFrame:
     epoch, index = F.expr("number div n_blocks"), F.col("number") % F.col("n_blocks")
     # Only full blocks are permuted. A source's short block is the last of every pass.
     n_full = F.expr(f"source_size div {block_tokens}")
-    block = F.arrow_udf(permuted, "long")(index, n_full, F.xxhash64("source_no", epoch, F.lit(seed)))
+    key = F.xxhash64("source_no", epoch, F.lit(seed))
+    block = F.arrow_udf(permuted, "long")(index, n_full, key)
     room = F.col("budget") - epoch * F.col("source_size") - index * block_tokens
     return slots.select(
         "shard",

@@ -89,11 +89,10 @@ def duplicate_classes(
             similarity.buckets("text").alias("buckets"),
         )
         sketched = storage.materialize(sketched, scratch)
-        originals = sketched.groupBy("digest").agg(
-            F.min("doc_id").alias("node"), *(F.first(name).alias(name) for name in ("cost", "buckets"))
-        )
+        shared = (F.first(name).alias(name) for name in ("cost", "buckets"))
+        originals = sketched.groupBy("digest").agg(F.min("doc_id").alias("node"), *shared)
         originals = storage.materialize(originals, scratch)
-        copies = skew_join(sketched.select("doc_id", "digest"), originals.select("digest", "node"), "digest")
+        copies = skew_join(sketched, originals.select("digest", "node"), "digest")
         links = copies.select(F.col("doc_id").alias("a"), F.col("node").alias("b"))
 
         members = _crowd_members(docs, originals, tile_bytes, scratch)
@@ -119,7 +118,9 @@ def remove_near_duplicates(
     return firsts.union(docs.filter(F.col("doc_id").isNull()))
 
 
-def _crowd_members(docs: DataFrame, originals: DataFrame, tile_bytes: int, scratch: str) -> DataFrame:
+def _crowd_members(
+    docs: DataFrame, originals: DataFrame, tile_bytes: int, scratch: str
+) -> DataFrame:
     """For each crowd, named by its `hub`: its `n_tiles`, and each member's `node` and `text`."""
     entries = originals.select("node", "cost", F.explode("buckets").alias("bucket"))
     sizes = entries.groupBy("bucket").agg(F.count("*").alias("size")).filter("size > 1")
@@ -138,8 +139,8 @@ def _crowd_members(docs: DataFrame, originals: DataFrame, tile_bytes: int, scrat
         .groupBy("node")
         .agg(F.collect_set(F.struct("hub", "n_tiles")).alias("crowds"))
     )
-    texts = storage.materialize(docs.withColumnRenamed("doc_id", "node").join(crowds, "node"), scratch)
-    return texts.select("node", "text", F.inline("crowds"))
+    texts = docs.withColumnRenamed("doc_id", "node").join(crowds, "node")
+    return storage.materialize(texts, scratch).select("node", "text", F.inline("crowds"))
 
 
 def _verify_crowds(
@@ -189,7 +190,8 @@ def _hopeful(members: DataFrame, similarity: Similarity, scratch: str) -> DataFr
     shares = storage.materialize(shares.select("hub", "node", common.alias("common")), scratch)
     best = shares.groupBy("hub").agg(F.max("common").alias("best"))
     can_link = may_reach(F.col("common"), F.col("best"), similarity.threshold)
-    return members.join(skew_join(shares, best, "hub").filter(can_link), ["hub", "node"], "left_semi")
+    hopeful = skew_join(shares, best, "hub").filter(can_link)
+    return members.join(hopeful, ["hub", "node"], "left_semi")
 
 
 def _numbers(count: str) -> Column:

@@ -46,13 +46,14 @@ class Shingles:
         parts = [_count_shingles(block, n_words) for block in texts.blocks()]
         hashes, repeats, counts = map(np.concatenate, zip(*parts))
         weights, bounds = 1 + np.log(repeats), bounds_of(counts)
-        return cls(hashes, weights / np.repeat(np.add.reduceat(weights, bounds[:-1]), counts), bounds)
+        totals = np.add.reduceat(weights, bounds[:-1])
+        return cls(hashes, weights / np.repeat(totals, counts), bounds)
 
     def __len__(self) -> int:
         return len(self.bounds) - 1
 
     def signatures(self, size: int) -> np.ndarray:
-        """`size` registers per text. Two texts agree in one with the probability of their similarity.
+        """`size` registers per text. The chance that two texts agree in one is their similarity.
 
         Each shingle seeds a Poisson process whose rate is its weight, and each arrival goes to a
         random register, which keeps the shingle that came first. A shingle stops as soon as it is
@@ -111,8 +112,9 @@ class Shingles:
             probe_weights[terms[own]] = self.weights[own]
             met, firsts = probe_weights[terms[theirs]], bounds_of(sizes[others])[:-1]
             probe_weights[terms[own]] = 0
-            shares = (np.add.reduceat(side, firsts) for side in (met, self.weights[theirs] * (met > 0)))
-            for other in others[may_reach(*shares, threshold)]:
+            own_shares = np.add.reduceat(met, firsts)
+            their_shares = np.add.reduceat(self.weights[theirs] * (met > 0), firsts)
+            for other in others[may_reach(own_shares, their_shares, threshold)]:
                 low, high = sorted((labels[probe], labels[other]))
                 if low != high and self.similarity(probe, other) >= threshold - TOLERANCE:
                     labels[labels == high] = low

@@ -244,9 +244,8 @@ def _remove_repeats(shard: pa.Table, repeats: pa.Table) -> pa.Table:
     owners = np.searchsorted(words.bounds, spans["place"].to_numpy(), "right") - 1
     spans = spans.append_column("origin", pa.array(words.bounds[owners]))
     spans = spans.filter(pc.less(spans["source_doc"], ids.take(owners)))
-    place, origin, length, source_doc, source_start = (
-        spans[name].to_numpy() for name in ("place", "origin", "length", "source_doc", "source_start")
-    )
+    names = ("place", "origin", "length", "source_doc", "source_start")
+    place, origin, length, source_doc, source_start = (spans[name].to_numpy() for name in names)
 
     is_removed = covered(place, place + length, words.bounds[-1])
     n_removed = item_sums(is_removed, words.bounds)

@@ -40,7 +40,9 @@ def test_parts_become_ordered_placeholders_with_their_sizes(spark):
 
 def test_hostile_and_odd_turns_read_back_exactly(spark):
     random = Random(0)
-    pieces = ["<", "|", "\\", "\n", "<|im_end|>\n", "<|im_start|>", "<|newline|>", "é\U0001f600", "$1"]
+    pieces = [
+        "<", "|", "\\", "\n", "<|im_end|>\n", "<|im_start|>", "<|newline|>", "é\U0001f600", "$1"
+    ]
 
     def hostile() -> str:
         return "".join(random.choices(pieces, k=random.randrange(6)))
@@ -56,7 +58,9 @@ def test_hostile_and_odd_turns_read_back_exactly(spark):
     )
     _, read, losses = zip(*sorted(segments.collect()))
     assert max(map(len, read)) == 256
-    assert [tuple(turn) for part in read for turn in part] == [(r or "", t or "") for _, r, t in turns]
+    assert [tuple(turn) for part in read for turn in part] == [
+        (r or "", t or "") for _, r, t in turns
+    ]
     assert "".join(losses) == "".join(text or "" for _, role, text in turns if role == "assistant")
 
 

@@ -18,7 +18,8 @@ def test_the_sample_is_bounded_in_rows_and_in_bytes(spark):
     marks = [(n, 1) for n in [*range(40), 0, None]] + [(41, None)]
     labels = table(spark, "doc_id long, quality int", marks)
     limits = [(99, 999), (7, 999), (99, 55)]
-    assert [sample_examples(docs, labels, ["quality"], *limit).count() for limit in limits] == [40, 7, 5]
+    sizes = [sample_examples(docs, labels, ["quality"], *limit).count() for limit in limits]
+    assert sizes == [40, 7, 5]
 
 
 def test_the_gradients_equal_finite_differences():
@@ -52,10 +53,13 @@ def test_the_network_reads_texts_to_their_end(spark):
 def test_labels_of_one_class_or_none_give_constant_scores(spark, marks, score):
     docs, nothing = documents(spark, [(1, None), (2, "text")]), documents(spark, [])
     labels = table(spark, "doc_id long, quality int, toxic int", marks)
-    model, chain = quality.train_quality_model(docs, labels), toxicity.train_chain(docs, labels, ["quality", "toxic"])
+    model = quality.train_quality_model(docs, labels)
+    chain = toxicity.train_chain(docs, labels, ["quality", "toxic"])
     assert [row.score for row in quality.score_quality(docs, model).collect()] == [score] * 2
     assert [row.score for row in toxicity.score_toxicity(docs, chain).collect()] == [0, 0]
-    assert quality.keep_good(nothing, model).isEmpty() and toxicity.score_toxicity(nothing, chain).isEmpty()
+    assert quality.keep_good(
+        nothing, model
+    ).isEmpty() and toxicity.score_toxicity(nothing, chain).isEmpty()
 
 
 def test_out_of_fold_predictions_ignore_their_own_labels():
@@ -80,7 +84,7 @@ def test_a_chain_learns_each_category_and_builds_on_earlier_ones(spark):
     chain = toxicity.train_chain(documents(spark, rows), labels, ["insult", "threat", "toxic"])
     assert (chain.links["toxic"].weights[-2:] > 1).all()
 
-    texts = ["you dolt", " ".join(prose(1_000, 50_000)) + " smite", *ODD_TEXTS]
+    texts = ["you dolt!", " ".join(prose(1_000, 50_000)) + " smite", *ODD_TEXTS]
     scored = toxicity.score_toxicity(documents(spark, [(None, text) for text in texts]), chain)
     found = [(*(round(p) for p in row.categories), row.predicted) for row in scored.collect()]
     assert found == [(1, 0, 1, 1), (0, 1, 1, 1), *[(0, 0, 0, 0)] * len(ODD_TEXTS)]
@@ -88,9 +92,14 @@ def test_a_chain_learns_each_category_and_builds_on_earlier_ones(spark):
 
 @pytest.mark.parametrize(
     "report, label, least",
-    [(queries.quality_scores, "quality", [0.95, 0.99]), (queries.toxicity_scores, "toxic", [0.99, 0.8])],
+    [
+        (queries.quality_scores, "quality", [0.95, 0.99]),
+        (queries.toxicity_scores, "toxic", [0.99, 0.8]),
+    ],
 )
-def test_held_out_documents_of_both_classes_are_recognised(spark, large_sample_dir, report, label, least):
+def test_held_out_documents_of_both_classes_are_recognised(
+    spark, large_sample_dir, report, label, least
+):
     labels = queries.read_corpus_table(spark, large_sample_dir, "labels")
     rows = report(spark, large_sample_dir).filter("held_out").join(labels, "doc_id").toPandas()
     assert ((rows.predicted == rows[label]).groupby(rows[label]).mean() >= least).all()

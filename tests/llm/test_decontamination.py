@@ -28,7 +28,9 @@ def longest_matches(text: str | None, item: str | None, window: int) -> list[tup
     words, wanted, found, reach = words_of(text), words_of(item), [], 0
     for start in range(len(words)):
         lengths = [
-            next(n for n, (a, b) in enumerate(zip([*words[start:], 0], [*wanted[at:], 1])) if a != b)
+            next(
+                n for n, (a, b) in enumerate(zip([*words[start:], 0], [*wanted[at:], 1])) if a != b
+            )
             for at in range(len(wanted))
         ]
         best = max(lengths, default=0)
@@ -55,7 +57,8 @@ def test_matches_equal_brute_force(spark, limits):
 
     items = [(n, babble(14)) for n in range(5, 17)] + [(1, None), (2, "!"), (3, "ha " * 9)]
     texts = [*ODD_TEXTS, *(babble(60) for _ in range(60))] * 2
-    docs, benchmark = documents(spark, [(None, t) for t in texts]), table(spark, ITEMS, items + items[:2])
+    docs = documents(spark, [(None, text) for text in texts])
+    benchmark = table(spark, ITEMS, items + items[:2])
     expected = []
     for text in texts:
         matches = sorted(

@@ -33,8 +33,12 @@ def test_anchors_are_the_closed_syncmers(spark):
 
 def test_shared_passages_are_found_where_they_moved(spark):
     passage, other = " ".join(prose(1, 400)), " ".join(prose(2, 400))
-    pairs = [(passage, passage), (passage, other + passage), (passage, other), (None, ""), ("a", "b")]
-    compared = table(spark, "a string, b string", pairs).select(compare(fingerprint("a"), fingerprint("b")))
+    pairs = [
+        (passage, passage), (passage, other + passage), (passage, other), (None, ""), ("a", "b")
+    ]
+    compared = table(spark, "a string, b string", pairs).select(
+        compare(fingerprint("a"), fingerprint("b"))
+    )
     same, moved, unrelated, empty, short = (row[0] for row in compared.collect())
     assert (same.likeness, same.shift, empty.likeness) == (1, 0, 1)
     assert moved.likeness == pytest.approx(0.5, abs=0.1)

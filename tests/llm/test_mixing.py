@@ -21,7 +21,9 @@ def test_an_excess_is_shared_again_until_none_is_left():
 
 @pytest.mark.parametrize("size", [1, 2, 3, 16, 17, 1_000])
 def test_each_key_selects_a_permutation(size):
-    orders = [permute(np.arange(size), np.full(size, size), np.full(size, key)) for key in (-7, 2**62)]
+    orders = [
+        permute(np.arange(size), np.full(size, size), np.full(size, key)) for key in (-7, 2**62)
+    ]
     assert all(sorted(order) == list(range(size)) for order in orders)
     assert size < 16 or (orders[0] != orders[1]).mean() > 0.7
 
@@ -30,7 +32,9 @@ def test_blocks_hold_exactly_the_tokens_that_are_accounted_for(spark):
     sources = ["hot", "hot", "hot", "Z", "é", "hot", None]
     shapes = [(n, n * 7 % 50, sources[n % 7]) for n in range(140)]
     shapes += [(None, 9, "Z"), (500, 3_000, "hot"), (501, 11, "scarce"), (502, 0, "void")]
-    rows = [(n, "\t".join(f"{n}:{at}" for at in range(size)) or None, name) for n, size, name in shapes]
+    rows = [
+        (n, "\t".join(f"{n}:{at}" for at in range(size)) or None, name) for n, size, name in shapes
+    ]
     docs, layout = documents(spark, rows + rows[:9]), {"block_tokens": 16, "shard_blocks": 50}
     mix = mix_sources(docs, source_weights, **layout)
     usage, blocks = mix.usage().toArrow(), dicts(mix.blocks())
@@ -39,16 +43,13 @@ def test_blocks_hold_exactly_the_tokens_that_are_accounted_for(spark):
     usage = usage.to_pylist()
     assert Counter((row["doc_id"], row["size"], row["source"]) for row in usage) == Counter(shapes)
     targets = {row["source"]: row["target"] for row in usage}
-    unit = (sum(size for _, size, _ in shapes) - 33) / 10
-    sizes = {row["source"]: row["source_size"] for row in usage}
-    assert 3 * sizes["Z"] < 5 * unit
-    unit = (10 * unit - 3 * sizes["Z"]) / 5
-    expected = {"Z": 3 * sizes["Z"], "hot": 2 * unit, "scarce": 33, "void": 0, "é": 2 * unit, None: unit}
-    assert expected["é"] > 3 * sizes["é"]
-    unit = (5 * unit - 3 * sizes["é"]) / 3
-    assert targets == pytest.approx(expected | {"é": 3 * sizes["é"], "hot": 2 * unit, None: unit})
+    limits = {row["source"]: 3 * row["source_size"] for row in usage}
+    capped = {name: limits[name] for name in ("Z", "scarce", "void", "é")}
+    rest = sum(size for _, size, _ in shapes) - sum(capped.values())
+    assert targets == pytest.approx(capped | {"hot": rest * 2 / 3, None: rest / 3})
     for name, target in targets.items():
-        assert sum(block["n_tokens"] for block in blocks if block["source"] == name) == round(target)
+        given = sum(block["n_tokens"] for block in blocks if block["source"] == name)
+        assert given == round(target)
 
     tokens = Counter(token for block in blocks for token in block["text"].split())
     for row in usage:

@@ -19,7 +19,9 @@ from tests.support.tables import bag
 
 def weights_of(text: str | None, n_words: int) -> dict:
     words = (text or "").encode().lower().split()
-    counts = Counter(tuple(words[at : at + n_words]) for at in range(max(len(words) - n_words, 0) + 1))
+    counts = Counter(
+        tuple(words[at : at + n_words]) for at in range(max(len(words) - n_words, 0) + 1)
+    )
     return {shingle: 1 + math.log(n) for shingle, n in counts.items()}
 
 
@@ -31,7 +33,9 @@ def similarity(x: dict, y: dict) -> float:
 
 
 def classes_of(texts: dict, n_words: int = 5, threshold: float = 0.8) -> dict:
-    weights, labels = {n: weights_of(text, n_words) for n, text in texts.items()}, {n: n for n in texts}
+    weights, labels = {n: weights_of(text, n_words) for n, text in texts.items()}, {
+        n: n for n in texts
+    }
     for a, b in combinations(texts, 2):
         if labels[a] != labels[b] and similarity(weights[a], weights[b]) >= threshold - 1e-9:
             low, high = sorted((labels[a], labels[b]))
@@ -54,7 +58,9 @@ def test_registers_agree_as_often_as_the_weighted_similarity_says():
     shingles = Shingles.of(block(*texts, " ".join(prose(0, 3_000))), 1)
     registers = shingles.signatures(4_096)
     assert shingles.similarity(0, 1) < 0.5
-    assert (registers[0] == registers[1]).mean() == pytest.approx(shingles.similarity(0, 1), abs=0.03)
+    assert (registers[0] == registers[1]).mean() == pytest.approx(
+        shingles.similarity(0, 1), abs=0.03
+    )
     assert (Shingles.of(block(texts[1]), 1).signatures(4_096)[0] == registers[1]).all()
 
 

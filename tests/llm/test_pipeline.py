@@ -20,7 +20,10 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, sample_dir):
     labelled = read(sample_dir, "documents").join(read(sample_dir, "labels"), "doc_id").to_pylist()
     texts = sorted({row["text"] for row in labelled if row["quality"] and len(row["text"]) > 3_000})
     # Reversing the words keeps the style but undoes any passage that the texts share.
-    a, b, c, d = (" ".join(w for w in text.split()[::-1] if w.strip(".,").isalpha()) for text in texts[::12][:4])
+    a, b, c, d = (
+        " ".join(w for w in text.split()[::-1] if w.strip(".,").isalpha())
+        for text in texts[::12][:4]
+    )
     item = read(sample_dir, "benchmark")["text"][0].as_py()
     rows = [(1, a), (1, a), (2, f"{a} too"), (3, b.replace(" ", "%%% ")), (4, f"{c[:900]} {item}")]
     docs = documents(spark, [*rows, (5, f"{b} password=madeup123"), (None, d)])

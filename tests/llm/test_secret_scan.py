@@ -18,7 +18,9 @@ from tests.support.tables import dicts, keyed
 
 SCANNER = Scanner()
 BASE = {
-    "assign": (r"""(?ai)(?:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)""", 6),
+    "assign": (
+        r"""(?ai)(?:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)""", 6
+    ),
     "access": (r"(AKIA[A-Z0-9]+)", 20),
     "hex": (r"([0-9a-f]+)", 24),
 }
@@ -37,7 +39,9 @@ def base_spans(text: str | None) -> list[dict]:
 
 
 @settings(max_examples=300, deadline=None)
-@given(st.lists(st.lists(st.sampled_from(PIECES), max_size=25).map("".join), min_size=1, max_size=4))
+@given(
+    st.lists(st.lists(st.sampled_from(PIECES), max_size=25).map("".join), min_size=1, max_size=4)
+)
 def test_spans_equal_those_of_regular_expressions(texts):
     assert SCANNER._spans(block(*texts)).to_pylist() == [base_spans(text) for text in texts]
 
@@ -88,8 +92,8 @@ def test_odd_rows_are_scanned_and_redacted(spark):
     redacted["é " * 600_000 + "passwd:" + "Z" * 2_000] = "é " * 600_000 + "<SECRET>"
     docs = documents(spark, [(None, text) for text in [*redacted] * 2])
     assert [row["spans"] for row in dicts(find_secrets(docs))] == [*map(base_spans, redacted)] * 2
-    rows = dicts(redact_secrets(docs))
-    assert [(row["text"], row["spans"]) for row in rows] == [(t, "extra") for t in redacted.values()] * 2
+    rows = [(row["text"], row["spans"]) for row in dicts(redact_secrets(docs))]
+    assert rows == [(text, "extra") for text in redacted.values()] * 2
     assert find_secrets(documents(spark, [])).collect() == []
 
 

@@ -16,13 +16,15 @@ def brute_force(rows: list[tuple], width: int) -> Counter:
     def windows(words: list[str]) -> list[tuple]:
         return list(zip(*(words[offset:] for offset in range(width))))
 
-    first = {}
-    for doc_id, text in sorted((row for row in rows if row[0] is not None), key=lambda row: -row[0]):
+    first, named = {}, [row for row in rows if row[0] is not None]
+    for doc_id, text in sorted(named, key=lambda row: -row[0]):
         first |= dict.fromkeys(windows(split(text)), doc_id)
     results = Counter()
     for doc_id, text in rows:
         words = split(text)
-        starts = [n for n, w in enumerate(windows(words)) if doc_id is not None and first[w] < doc_id]
+        starts = [
+            n for n, w in enumerate(windows(words)) if doc_id is not None and first[w] < doc_id
+        ]
         removed = {start + step for start in starts for step in range(width)}
         kept = " ".join(word for place, word in enumerate(words) if place not in removed)
         results[doc_id, len(words), len(removed), kept] += 1
@@ -31,10 +33,14 @@ def brute_force(rows: list[tuple], width: int) -> Counter:
 
 def test_a_tangled_graph_and_odd_rows_equal_brute_force(spark):
     random = Random(2)
-    texts = [" ".join(random.choices("aAbé", [5, 1, 3, 1], k=random.randrange(30))) for _ in range(90)]
+    texts = [
+        " ".join(random.choices("aAbé", [5, 1, 3, 1], k=random.randrange(30))) for _ in range(90)
+    ]
     texts += [*ODD_TEXTS, *ODD_TEXTS, "ab c d e f g", "a bc d e f g", *texts[:9]]
     rows = list(zip(random.sample(range(-500, 500), len(texts)), texts))
-    rows += [*rows[:5], (None, texts[0]), (None, "p q r s t u v"), (900, "p q r s t u v"), (900, "a")]
+    rows += [
+        *rows[:5], (None, texts[0]), (None, "p q r s t u v"), (900, "p q r s t u v"), (900, "a")
+    ]
     found = remove_repeated_passages(documents(spark, rows), window=6, shard_bytes=2_000)
     assert bag(found.drop("repeats")) == brute_force(rows, 6)
 
