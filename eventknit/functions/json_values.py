@@ -54,8 +54,8 @@ class JsonObject:
         return field("_body", name).isNotNull() | self._exact(name).isNotNull()
 
     def is_true(self, name: str) -> Column:
-        is_true = F.coalesce(_only(field("_body", name), "BOOLEAN"), self._exact(name).json == "true")
-        return is_true.eqNullSafe(True)
+        value = _only(field("_body", name), "BOOLEAN")
+        return F.coalesce(value, self._exact(name).json == "true", F.lit(False))
 
     def string(self, name: str) -> Column:
         """A field's text if it is a JSON string, otherwise null."""

@@ -33,6 +33,7 @@ def store_log_leaves(
         )
         for name, field in zip(spec.types, spec.slot_fields)
     )
+    present = F.array_compact(F.array(*slots))
     plain_leaf = F.struct(
         F.lit("").alias("json_path"),
         F.when(F.isnull("text"), "null").otherwise("string").alias("json_type"),
@@ -40,7 +41,7 @@ def store_log_leaves(
     )
     leaves = (
         valid_messages(messages, RESULT_TOPICS)
-        .select(*MESSAGE_ID, "transaction_id", "broker_ts", F.inline(F.array_compact(F.array(*slots))))
+        .select(*MESSAGE_ID, "transaction_id", "broker_ts", F.inline(present))
         .select("*", F.inline(F.coalesce(json_leaves("json"), F.array(plain_leaf))))
         .drop("text", "json")
     )

@@ -56,11 +56,10 @@ def backfill_and_go_live(
             emit_closed(records, spec, outputs, BACKFILL_BATCH)
             replace_table(encode_states(records, spec, slots_are_json=True), states)
 
-    saved = stream_files(spark, current_folder(spark, states), SCHEMAS["saved_states"], at_once=True)
+    raw = stream_files(spark, current_folder(spark, states), SCHEMAS["saved_states"], at_once=True)
+    saved = decode_states(raw, spec, as_json=True)
     messages = stream_topics(spark, source, topics) if isinstance(source, str) else source
-    return start_aggregator(
-        messages.filter(is_after(cut)), spec, outputs, options, decode_states(saved, spec, as_json=True)
-    )
+    return start_aggregator(messages.filter(is_after(cut)), spec, outputs, options, saved)
 
 
 def is_after(cut: datetime) -> Column:

@@ -65,7 +65,8 @@ def recover_states(
         report_outcomes(warnings)
 
         untouched = states.join(actions, spec.key, "left_anti").select(spec.key, "state_json")
-        replace_table(untouched.union(encode_states(actions, spec, slots_are_json=True)), status_table)
+        closed = encode_states(actions, spec, slots_are_json=True)
+        replace_table(untouched.union(closed), status_table)
     return actions
 
 

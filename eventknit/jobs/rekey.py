@@ -83,8 +83,9 @@ def _not_yet_stored(messages: DataFrame, path: str) -> DataFrame:
     at_us = F.unix_micros("broker_ts")
     span = messages.agg(F.min(at_us), F.max(at_us)).first()
     first, last = (F.timestamp_micros(F.lit(value).cast("long")) for value in span)
-    stored = read_rekeyed(messages.sparkSession, path).filter(F.col("broker_ts").between(first, last))
-    return messages.join(stored.select(*MESSAGE_ID), list(MESSAGE_ID), "left_anti")
+    stored = read_rekeyed(messages.sparkSession, path)
+    nearby = stored.filter(F.col("broker_ts").between(first, last))
+    return messages.join(nearby.select(*MESSAGE_ID), list(MESSAGE_ID), "left_anti")
 
 
 def _numbered(messages: DataFrame, counters: DataFrame) -> DataFrame:

@@ -109,6 +109,6 @@ def rank_unusual(scored: DataFrame, key: str, scratch: str | None = None) -> Dat
         .withColumn("place", F.floor(-F.col("score") * STEPS_PER_BIT))
     )
     order = ["place", key]
-    slicing = Slicing(STEPS_PER_BIT // 256).fitted_to(unusual, order)
-    ranked = running(unusual, [], order, slicing.number(unusual, order), n_above=sum_before(F.lit(1)))
+    slice_of = Slicing(STEPS_PER_BIT // 256).fitted_to(unusual, order).number(unusual, order)
+    ranked = running(unusual, [], order, slice_of, n_above=sum_before(F.lit(1)))
     return ranked.select((F.col("n_above") + 1).alias("rank_no"), *scored.columns)

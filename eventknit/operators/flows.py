@@ -35,8 +35,9 @@ def correlate_flows(
         (F.greatest("ttl_minutes", F.lit(0)).cast("long") * MINUTE).alias("ttl_us"),
     )
     types = F.coalesce("types", F.lit(sorted(default.types)))
+    keyed = rows.select(key, default.type, default.time).dropna()
     events = (
-        enrich(skew_join(rows.select(key, default.type, default.time).dropna(), flow_of_key, key), rules, "flow_name")
+        enrich(skew_join(keyed, flow_of_key, key), rules, "flow_name")
         .filter(F.array_contains(types, F.col(default.type)))
         .select(
             key,

@@ -96,9 +96,9 @@ def skew_join(rows: DataFrame, per_key: DataFrame, key: str, how: str = "left")
     if all(isinstance(f.dataType, FIXED_WIDTH) for f in per_key.schema) or fits_broadcast(partners):
         hot = hot.join(F.broadcast(partners), key, how)
     else:
-        salted = hot.withColumn("_salt", F.pmod(F.xxhash64(F.to_json(F.struct("*"))), F.lit(N_SALTS)))
+        salt = F.pmod(F.xxhash64(F.to_json(F.struct("*"))), F.lit(N_SALTS))
         copied = partners.withColumn("_salt", F.explode(F.lit(list(range(N_SALTS)))))
-        hot = salted.join(copied, [key, "_salt"], how).drop("_salt")
+        hot = hot.withColumn("_salt", salt).join(copied, [key, "_salt"], how).drop("_salt")
     return rows.filter(~is_hot).join(per_key, key, how).unionByName(hot)
 
 

@@ -148,7 +148,8 @@ def stream_latest_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_enriched_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each outcome with the tenant, channel and tier that had been recorded when it closed."""
-    logs, contexts = _logs(spark, data_dir, OUTCOMES_ONLY), read_table(spark, data_dir, "txn_contexts")
+    logs = _logs(spark, data_dir, OUTCOMES_ONLY)
+    contexts = read_table(spark, data_dir, "txn_contexts")
     tenants = read_table(spark, data_dir, "tenants")
     outputs = Outputs.fresh(spark, "enriched")
     with (
@@ -156,6 +157,7 @@ def stream_enriched_results(spark: SparkSession, data_dir: str) -> DataFrame:
         replaying(contexts, ("recorded_at", "context_id")) as recordings,
     ):
         # No further context will come, so the last records need not wait for one.
-        recordings.heartbeat({"recorded_at": latest_time(logs, "arrived_at") + timedelta.resolution})
+        past_the_end = latest_time(logs, "arrived_at") + timedelta.resolution
+        recordings.heartbeat({"recorded_at": past_the_end})
         drain(start_enriching(events.stream(), recordings.stream(), tenants, outputs))
     return read_enriched_outcomes(spark, outputs.results)

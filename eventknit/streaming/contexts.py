@@ -87,7 +87,8 @@ def _match(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Ite
     now = state.getCurrentWatermarkMs()
     if record is not None and closed_us < now:
         state.remove()
-        yield pd.DataFrame({"record": [record], "context": [candidates[0][2] if candidates else None]})
+        context = candidates[0][2] if candidates else None
+        yield pd.DataFrame({"record": [record], "context": [context]})
     elif record is not None or candidates:
         state.update((closed_us, record, candidates))
         if record is not None:

@@ -41,8 +41,9 @@ def resequence(
     wait_ms = (max_delay + options.grace) // timedelta(milliseconds=1) + 1
     window_ms = max(wait_ms // WINDOWS_PER_WAIT, 1)
     n_lanes = stream_lanes(rows.sparkSession)
+    is_usable = ~is_overdue(spec, arrival, max_delay) & ~is_future_dated(rows, arrival, options)
     clocked = (
-        rows.filter(~is_overdue(spec, arrival, max_delay) & ~is_future_dated(rows, arrival, options))
+        rows.filter(is_usable)
         .select(
             F.struct("*").alias("row"),
             F.pmod(F.xxhash64(spec.key, *spec.order), F.lit(n_lanes)).alias("lane"),

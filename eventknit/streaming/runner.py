@@ -88,7 +88,7 @@ def drain(queries: Sequence[StreamingQuery], wall_clock: bool = False) -> None:
 
 
 def await_all_closed(query: StreamingQuery) -> None:
-    """Wait until a correlating stream without a retention has neither input nor open transactions."""
+    """Wait until a correlating stream without a retention has no input and nothing open."""
 
     def is_settled(progress: dict) -> bool:
         lanes = (op for op in progress["stateOperators"] if op["operatorName"] != "dedupe")

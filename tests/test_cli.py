@@ -41,12 +41,14 @@ def test_publish_aggregate_persist_archive_and_backfill(spark, run, tmp_path):
     assert closed(record_table(spark, f"{tmp_path}/records").read()) == CLOSED
     assert closed(read_current(spark, f"{tmp_path}/rebuilt")) == CLOSED
 
-    run("go-live --archive @archive --source @topics --cut 2025-03-08T00:00:10 --folder @live --once")
+    cut = "2025-03-08T00:00:10"
+    run(f"go-live --archive @archive --source @topics --cut {cut} --folder @live --once")
     run("rekey --source @topics --folder @rekey --partitions 3 --once")
     run("flatten --source @results --folder @flat")
     run("recover --source @results --states @data/saved_states.parquet --folder @recover")
     unbroken, handed_over = (
-        bag(read_topics(spark, f"{tmp_path}/{name}", RESULT_TOPICS)) for name in ("results", "live/results")
+        bag(read_topics(spark, f"{tmp_path}/{name}", RESULT_TOPICS))
+        for name in ("results", "live/results")
     )
     assert handed_over == unbroken
     assert len(bag(spark.read.parquet(f"{tmp_path}/rekey/results").select("new_partition"))) == 3

@@ -224,7 +224,9 @@ def test_a_record_waits_for_the_contexts_across_restarts(spark, tmp_path, inbox,
         return bag(stored.select("transaction_id", "tenant_id", "tier"))
 
     assert not stored_after(context(1, "early", 1, -5), context(2, "late", 1, 120))
-    inbox.add([*(log(1, key, "A", 0) for key in ("early", "late", "never")), log(2, "open", "A", 500)])
+    inbox.add(
+        [*(log(1, key, "A", 0) for key in ("early", "late", "never")), log(2, "open", "A", 500)]
+    )
     assert not stored_after()
     assert stored_after(context(3, "late", 2, 120), context(4, "early", 2, 120.000_001)) == {
         ("early", 1, "basic"): 1,
@@ -233,13 +235,19 @@ def test_a_record_waits_for_the_contexts_across_restarts(spark, tmp_path, inbox,
     }
 
 
-def test_a_backfill_that_failed_is_redone_and_hands_over_objects(spark, tmp_path, outputs, monkeypatch):
+def test_a_backfill_that_failed_is_redone_and_hands_over_objects(
+    spark, tmp_path, outputs, monkeypatch
+):
     source = Inbox(spark, tmp_path / "topics", "topic_messages")
     done = [json_message(n, topic, 0, transaction="done") for n, topic in enumerate("ab")]
-    source.add([*done, json_message(3, "a", 10, transaction="open", log={"z": 1}), message(4, "a", None)])
+    source.add(
+        [*done, json_message(3, "a", 10, transaction="open", log={"z": 1}), message(4, "a", None)]
+    )
 
     def run(cut: float = 10) -> None:
-        drain(handover.backfill_and_go_live(spark, source.path, source.path, outputs, at(cut), "ab"))
+        drain(
+            handover.backfill_and_go_live(spark, source.path, source.path, outputs, at(cut), "ab")
+        )
 
     with monkeypatch.context() as patch, pytest.raises(OSError):
         patch.setattr(handover, "replace_table", lose_storage)
@@ -268,7 +276,9 @@ def test_recovery_acts_once_on_each_state(spark, tmp_path, outputs):
     }
     tables = {
         "saved_states": [(key, json.dumps(state)) for key, state in states.items()],
-        "result_messages": [json_message(1, "Events_Expired", transaction=k) for k in ("sent", "fine")] * 2,
+        "result_messages": [
+            json_message(1, "Events_Expired", transaction=k) for k in ("sent", "fine")
+        ] * 2,
     }
     report = keyed(recover_and_expire_states(spark, write_tables(tmp_path / "data", **tables)))
     assert {k: (r["action"], r["result_topic"], r["n_types"]) for k, r in report.items()} == {

@@ -114,8 +114,13 @@ def test_planted_templates_are_recovered(spark, tmp_path):
 def test_services_keep_their_own_templates_however_sparse_the_lines(spark, tmp_path):
     random, words = Random(0), [first + second for first in "bdfgk" for second in "aeiou"]
     fixed = {"A": "Order accepted", "B": "Order priced", "C": "Order refused", "D": "Order shipped"}
-    lines = [("E", "Moved {} from {} to {} for {}".format(*random.choices(words, k=4))) for _ in range(60)]
-    rows = [log(n, "t", letter, 0, text) for n, (letter, text) in enumerate([*lines, *fixed.items()])]
+    lines = [
+        ("E", "Moved {} from {} to {} for {}".format(*random.choices(words, k=4)))
+        for _ in range(60)
+    ]
+    rows = [
+        log(n, "t", letter, 0, text) for n, (letter, text) in enumerate([*lines, *fixed.items()])
+    ]
     mined = learning.mine_log_templates(spark, write_tables(tmp_path, service_logs=rows))
     assert keyed(mined, "template").keys() == {*fixed.values(), "Moved <*> from <*> to <*> for <*>"}
 

@@ -81,7 +81,9 @@ def test_a_burst_within_one_instant_is_cut_up_and_still_exact(spark, tmp_path, o
     rows = [log(n, "hot", "ABC"[n % 3], 0, str(n)) for n in range(0, 40_000, 2)]
     rows += [log(777, "hot", "D", 0), log(23_457, "hot", "E", 0)]
     logs = read_table(spark, write_tables(tmp_path, service_logs=rows), "service_logs")
-    slicing = Slicing().fitted_to(logs.withColumn("at_us", F.unix_micros("arrived_at")), ["at_us", "log_id"])
+    slicing = Slicing().fitted_to(
+        logs.withColumn("at_us", F.unix_micros("arrived_at")), ["at_us", "log_id"]
+    )
     assert slicing.cuts
     with replaying(logs, SERVICE_LOGS.order) as replay:
         options = StreamOptions(slicing=slicing)
@@ -123,8 +125,12 @@ def test_rows_from_the_future_neither_expire_others_nor_stop_the_job(spark, inbo
 
     now = datetime.now(UTC)
     healthy = [timed(log(n, "healthy", letter, 0), now) for n, letter in enumerate("ABCDE")]
-    wrong = [now + timedelta(days=1), datetime(9999, 1, 1, tzinfo=UTC), datetime(1600, 1, 1, tzinfo=UTC)]
-    strays = [timed(log(9, key, "A", 0), moment) for key, moment in zip([None, "healthy", None], wrong)]
+    wrong = [
+        now + timedelta(days=1), datetime(9999, 1, 1, tzinfo=UTC), datetime(1600, 1, 1, tzinfo=UTC)
+    ]
+    strays = [
+        timed(log(9, key, "A", 0), moment) for key, moment in zip([None, "healthy", None], wrong)
+    ]
     query = start_correlator(inbox.stream(), SERVICE_LOGS, outputs)
     with stopping([query]):
         for part in (healthy[:2] + strays, healthy[2:]):
@@ -177,8 +183,8 @@ def test_by_the_wall_clock_gaps_between_broker_times_do_not_count(spark, awkward
         key: (row["status"] == "complete", [row[slot] for slot in TOPIC_MESSAGES.slots])
         for key, row in records.items()
     }
-    partial_records = [row for row in records.values() if row["missing_types"]]
-    assert {(row["result_topic"], row["closed_at"] - row["last_ts"]) for row in partial_records} == {
+    partials = [row for row in records.values() if row["missing_types"]]
+    assert {(row["result_topic"], row["closed_at"] - row["last_ts"]) for row in partials} == {
         ("Events_Expired", timedelta(seconds=30))
     }
 
@@ -292,7 +298,9 @@ def test_a_replay_delivers_every_row_in_order(spark, tmp_path, monkeypatch, can_
 def test_more_input_gives_more_micro_batches_of_the_same_size(spark, inbox, outputs):
     def batch_sizes(stream, name: str) -> list[int]:
         sizes = []
-        drain([start_batches(stream, outputs.checkpoint(name), lambda b, _: sizes.append(b.count()))])
+        drain(
+            [start_batches(stream, outputs.checkpoint(name), lambda b, _: sizes.append(b.count()))]
+        )
         return sizes
 
     with configured(spark, {ROWS_PER_TASK: "50"}):

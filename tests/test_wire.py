@@ -33,7 +33,9 @@ ACCEPTED = {
     b'{"transaction":"t","log":7}': "7",
     b'{"transaction":"t","log":null}': None,
     b'{"transaction":"t"}': None,
-    b'{"transaction":"t","log":[12345678901234567.89, 1e400, -0]}': "[12345678901234567.89,1e400,-0]",
+    b'{"transaction":"t","log":[12345678901234567.89, 1e400, -0]}': (
+        "[12345678901234567.89,1e400,-0]"
+    ),
     b'{"transaction":"u","log":"x","e":1,"e":2,"transaction":"t"}': "x",
     b'{"transaction":"t","log":{"a": 1, "a": 2}}': '{"a":1,"a":2}',
 }
@@ -100,12 +102,14 @@ def test_the_token_parser_agrees_with_pythons(tokens):
 def test_logs_are_flattened_to_their_leaves_once(spark, outputs):
     value = (
         rb'{"transaction":"t","events-typea_value":"{\"x\":1}","events-typeb_value":null,'
-        rb'"events-typec_value":{"a/~":[1.10,true,{},[],null],"":0,"":"\u00e9"},"events-typed_value":7}'
+        rb'"events-typec_value":{"a/~":[1.10,true,{},[],null],"":0,"":"\u00e9"},'
+        rb'"events-typed_value":7}'
     )
     rows = [message(1, "Events_Expired", value)] * 2 + [message(2, "Events_Expired", b"{")]
     for _ in range(2):
         leaves = store_log_leaves(frame(spark, "result_messages", rows), outputs)
-    assert sorted(bag(leaves.select("event_type", "json_path", "json_type", "value_text")).elements()) == [
+    stored = bag(leaves.select("event_type", "json_path", "json_type", "value_text"))
+    assert sorted(stored.elements()) == [
         ("TypeA", "", "string", '{"x":1}'),
         ("TypeB", "", "null", None),
         ("TypeC", "/", "string", "é"),
