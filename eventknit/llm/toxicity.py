@@ -1,8 +1,8 @@
 """Rate texts for several kinds of harmful content with a chain of linear classifiers.
 
-Each category has a logistic regression over the counts of telling words and punctuation, and over
-the probabilities of all categories before it. While training, those probabilities come from models
-that never saw the row, so a later model learns how far to trust them on new texts.
+Each category has a logistic regression over the counts of telling words, stems and punctuation, and
+over the probabilities of all categories before it. While training, those probabilities come from
+models that never saw the row, so a later model learns how far to trust them on new texts.
 """
 
 from __future__ import annotations
@@ -17,7 +17,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventknit import storage
-from eventknit.llm.arrays import binary_column, list_column, look_up, read_binary, struct_column
+from eventknit.llm.arrays import (
+    binary_column,
+    hash_spans,
+    list_column,
+    look_up,
+    read_binary,
+    struct_column,
+)
 from eventknit.llm.examples import sample_examples, sigmoid
 from eventknit.llm.texts import ALPHANUMERIC, PUNCTUATION, Texts, map_texts
 
@@ -26,6 +33,9 @@ from eventknit.llm.texts import ALPHANUMERIC, PUNCTUATION, Texts, map_texts
 MIN_TERM_EXAMPLES = 3
 MIN_CHI_SQUARED = 20.0
 
+# A word's first bytes stand for all its inflected forms, also those that training never saw.
+STEM_BYTES = 5
+
 RIDGE = 0.3
 MAX_NEWTON_STEPS = 25
 ROWS_AT_ONCE = 2048
@@ -196,10 +206,13 @@ def _telling_terms(sample: DataFrame, n_categories: int, max_terms: int) -> np.n
 
 
 def _terms(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
-    """The text and the hash of every word, in lower case, and of every run of punctuation."""
-    kinds = texts.lower().words(ALPHANUMERIC), texts.words(PUNCTUATION)
-    owners = [np.repeat(np.arange(len(texts)), kind.counts) for kind in kinds]
-    return np.concatenate(owners), np.concatenate([kind.hashes() for kind in kinds]).view(np.int64)
+    """The text and hash of every word and stem, in lower case, and of every run of punctuation."""
+    words, marks = texts.lower().words(ALPHANUMERIC), texts.words(PUNCTUATION)
+    of_words, of_marks = (np.repeat(np.arange(len(texts)), kind.counts) for kind in (words, marks))
+    long = np.flatnonzero(np.diff(words.offsets) >= STEM_BYTES)
+    stems = ~hash_spans(words.letters, words.offsets[long], np.full(len(long), STEM_BYTES))
+    hashes = np.concatenate([words.hashes(), stems, marks.hashes()])
+    return np.concatenate([of_words, of_words[long], of_marks]), hashes.view(np.int64)
 
 
 def _term_counts(texts: Texts, vocabulary: np.ndarray) -> np.ndarray:
