@@ -75,16 +75,23 @@ def score_texts(
     Without training rows, all symbols are equally likely.
     """
     rows = docs.select("doc_id", held_out.eqNullSafe(True).alias("held_out"), "text")
-    counts = storage.materialize(_count_words(rows.filter("NOT held_out").select("text")))
-    lexicon = _Lexicon.of(counts, rows.filter("NOT held_out").count(), n_frequent)
-    encoded = storage.materialize(
-        rows.select("doc_id", "held_out", map_texts("text", lexicon.encode, ENCODED).alias("text"))
-        .select(F.monotonically_increasing_id().alias("row"), "doc_id", "held_out", "text.*")
+    training = rows.filter("NOT held_out").select("text")
+    with storage.scratch_folder(docs.sparkSession, "language-model") as scratch:
+        counts = storage.materialize(_count_words(training), scratch)
+        lexicon = _Lexicon.of(counts, training.count(), n_frequent)
+        encoded = rows.withColumn("text", map_texts("text", lexicon.encode, ENCODED)).select(
+            F.monotonically_increasing_id().alias("row"), "doc_id", "held_out", "text.*"
+        )
         # Sequences advance in step, so a batch should hold sequences of similar length.
-        .sortWithinPartitions("n_tokens")
-    )
-    model = train_model(encoded.filter("NOT held_out").select("symbols"), n_states, n_passes, seed)
+        encoded = storage.materialize(encoded.sortWithinPartitions("n_tokens"), scratch)
+        sequences = encoded.filter("NOT held_out").select("symbols")
+        model = train_model(sequences, n_states, n_passes, seed)
+        return storage.materialize(_scores(encoded, counts, lexicon, model))
 
+
+def _scores(
+    encoded: DataFrame, counts: DataFrame, lexicon: _Lexicon, model: HiddenMarkovModel
+) -> DataFrame:
     def likelihoods(block: Texts) -> pa.Array:
         bounds = block.bounds // SYMBOL.itemsize
         return pa.array(model.log10_likelihoods(block.data.view(SYMBOL), bounds))
