@@ -40,8 +40,10 @@ def build_session(app_name: str = "eventknit", settings: dict | None = None) ->
 def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Change settings of the session for the length of a block."""
     before = {name: spark.conf.get(name, None) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
+    # A setting that another thread has already changed is left for that thread to put back.
+    before = {name: value for name, value in before.items() if value != settings[name]}
+    for name in before:
+        spark.conf.set(name, settings[name])
     try:
         yield
     finally:
