@@ -7,6 +7,8 @@ ones included. An empty input gives an empty result, and a null text counts as e
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +19,7 @@ from eventknit.llm.near_duplicates import remove_near_duplicates
 from eventknit.llm.quality import keep_good
 from eventknit.llm.queries import quality_model, read_corpus_table, source_weights
 from eventknit.llm.secret_scan import redact_secrets
+from eventknit.session import build_session
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -64,3 +67,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             folder = scratch if number < len(STAGES) else None
             docs = storage.materialize(stage(spark, docs, sf_dir), folder)
     return docs
+
+
+def main() -> None:
+    parser = ArgumentParser(description="Turn raw documents into training blocks.")
+    parser.add_argument("data", help="folder with the documents, labels and benchmark tables")
+    parser.add_argument("output", help="new Parquet folder for the blocks, split by shard")
+    args = parser.parse_args()
+    blocks = run(build_session("corpus pipeline"), args.data)
+    blocks.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
