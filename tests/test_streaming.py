@@ -232,7 +232,9 @@ def test_a_takeover_from_a_batch_run_loads_its_state_only_once(spark, inbox, out
         queries = start_takeover(inbox.stream(), saved.path, SERVICE_LOGS, outputs)
         drain(queries)
 
-    assert sum(progress["numInputRows"] for progress in queries[-1].recentProgress) == len(part)
+    sources = (source for progress in queries[-1].recentProgress for source in progress["sources"])
+    (only_source_read,) = {source["description"] for source in sources if source["numInputRows"]}
+    assert inbox.path in only_source_read
     closed_in_batch = keyed(in_batch.filter("status = 'complete'"))
     assert closed_in_batch
     assert summaries(spark, outputs) == {
