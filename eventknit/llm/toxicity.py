@@ -54,8 +54,11 @@ class Link:
 
 @dataclass(frozen=True)
 class ClassifierChain:
+    """A text longer than `max_bytes`, the longest example, gets no more credit for its length."""
+
     vocabulary: np.ndarray
     links: dict[str, Link]
+    max_bytes: int
 
     def score(self, text: Column | str) -> Column:
         """A struct with each category's probability. A null text counts as empty."""
@@ -63,7 +66,8 @@ class ClassifierChain:
         return map_texts(text, self._predict, f"struct<{fields}>")
 
     def _predict(self, texts: Texts) -> pa.Array:
-        counts, features = _term_counts(texts, self.vocabulary), _plain_features(texts.sizes)
+        counts = _term_counts(texts, self.vocabulary)
+        features = _plain_features(np.minimum(texts.sizes, self.max_bytes))
         probabilities = {}
         for category, link in self.links.items():
             probabilities[category] = link.predict(counts, features)
@@ -105,8 +109,9 @@ def train_chain(
         rows = rows.toArrow().sort_by("draw")
     counts = read_binary(rows["counts"], np.uint8)[0].reshape(len(rows), len(vocabulary))
     targets = pc.list_flatten(rows["targets"]).to_numpy().reshape(len(rows), len(categories))
-    links = fit_links(counts, _plain_features(rows["size"].to_numpy()), targets, n_folds)
-    return ClassifierChain(vocabulary, dict(zip(categories, links)))
+    sizes = rows["size"].to_numpy()
+    links = fit_links(counts, _plain_features(sizes), targets, n_folds)
+    return ClassifierChain(vocabulary, dict(zip(categories, links)), int(sizes.max(initial=0)))
 
 
 def score_toxicity(docs: DataFrame, chain: ClassifierChain, min_score: float = 0.5) -> DataFrame:
