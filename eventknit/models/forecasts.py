@@ -116,6 +116,7 @@ def _fit_and_apply(
     model = learner.fit(hasher.transform(examples.withColumn("terms", terms)))
     # A fresh model drags its training summary, and with it the session, into every task.
     # A stored one does not.
-    path = f"{storage.new_folder(examples.sparkSession, 'model')}/model"
-    model.save(path)
-    return type(model).load(path).transform(hasher.transform(upcoming.withColumn("terms", terms)))
+    with storage.scratch_folder(examples.sparkSession, "model") as scratch:
+        model.save(f"{scratch}/model")
+        stored = type(model).load(f"{scratch}/model")
+    return stored.transform(hasher.transform(upcoming.withColumn("terms", terms)))

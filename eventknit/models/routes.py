@@ -17,7 +17,11 @@ from eventknit.spec import COMPLETE, CorrelationSpec
 
 
 def timing_profiles(
-    rows: DataFrame, spec: CorrelationSpec, wait_columns: Sequence[str], n_profiles: int
+    rows: DataFrame,
+    spec: CorrelationSpec,
+    wait_columns: Sequence[str],
+    n_profiles: int,
+    scratch: str | None = None,
 ) -> DataFrame:
     """Each complete transaction with its waits and its k-means cluster, `profile_no`.
 
@@ -29,7 +33,7 @@ def timing_profiles(
         for index, name in enumerate(wait_columns)
     )
     complete = outcomes(rows, spec).filter(has_status(COMPLETE))
-    points = storage.materialize(complete.select(spec.key, *waits))
+    points = storage.materialize(complete.select(spec.key, *waits), scratch)
     if points.isEmpty():
         return points.withColumn("profile_no", F.lit(0))
     vectors = VectorAssembler(inputCols=list(wait_columns), outputCol="features").transform(points)

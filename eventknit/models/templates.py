@@ -50,23 +50,23 @@ def learn_templates(shapes: DataFrame, service: str, scratch: str | None = None)
     model = model.withColumn("form", F.xxhash64(service, blanked))
     while True:
         model = storage.materialize(model, scratch)
-        verdicts = storage.materialize(_judge_places(model), scratch)
-        judged = skew_join(model, verdicts, "form")
-        if verdicts.filter(F.size("telling") > 0).isEmpty():
+        places = storage.materialize(_sort_places(model), scratch)
+        placed = skew_join(model, places, "form")
+        if places.filter(F.size("telling") > 0).isEmpty():
             break
         telling = F.filter("tokens", lambda _, place: F.array_contains("telling", place))
-        model = judged.withColumn("form", F.xxhash64("form", telling)).select(model.columns)
+        model = placed.withColumn("form", F.xxhash64("form", telling)).select(model.columns)
 
     def mask(token: Column, place: Column) -> Column:
         return F.when(F.array_contains("varying", place), WILDCARD).otherwise(token)
 
     template = F.array_join(F.transform("tokens", mask), "")
-    return judged.select(
+    return placed.select(
         service, "shape", template.alias("template"), F.md5(template).alias("template_id")
     )
 
 
-def _judge_places(model: DataFrame) -> DataFrame:
+def _sort_places(model: DataFrame) -> DataFrame:
     """Per `form`: the `telling` places to split it by, and the `varying` places."""
     n_words, place = F.col("n_words"), F.col("place")
     few = F.collect_list(F.when(n_words.between(2, MIN_VARIANTS - 1), place))

@@ -13,6 +13,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from eventknit import storage
 from eventknit.functions.times import from_micros, latest_time
 from eventknit.operators.events import (
     closing_micros,
@@ -94,15 +95,21 @@ def find_late_events(rows: DataFrame, spec: CorrelationSpec) -> DataFrame:
 
 
 def trace_events(
-    rows: DataFrame, spec: CorrelationSpec, with_late: bool, **measures: Measure
+    rows: DataFrame,
+    spec: CorrelationSpec,
+    with_late: bool,
+    scratch: str | None = None,
+    **measures: Measure,
 ) -> DataFrame:
     """The rows of `label_events` with running measures along each transaction's accepted events,
-    or along all of them. Hot transactions are sorted slice by slice.
+    or along all of them. Hot transactions are sorted slice by slice, which reads their labelled
+    events twice; with a `scratch` folder those are computed only once.
     """
     by, order = [spec.key], event_order(spec)
 
     def in_slices(hot: DataFrame) -> DataFrame:
-        slicing = Slicing().fitted_to(valid_events(rows, spec), order)
+        hot = storage.materialize(hot, scratch) if scratch else hot
+        slicing = Slicing().fitted_to(hot if scratch else valid_events(rows, spec), order)
         return running(hot, by, order, slicing.number(hot, order), **measures)
 
     events = label_events(rows, spec)

@@ -49,10 +49,11 @@ def predict_completion_time(spark: SparkSession, data_dir: str, scratch: str) ->
     ).select("transaction_id", F.col("duration_us").alias("actual_us"), "predicted_us")
 
 
-def cluster_timing_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+@storage.with_scratch
+def cluster_timing_profiles(spark: SparkSession, data_dir: str, scratch: str) -> DataFrame:
     """The complete transactions, sorted into six typical routes by when each service reported."""
     logs = read_table(spark, data_dir, "service_logs")
-    return timing_profiles(logs, SERVICE_LOGS, WAIT_COLUMNS, N_PROFILES)
+    return timing_profiles(logs, SERVICE_LOGS, WAIT_COLUMNS, N_PROFILES, scratch)
 
 
 @storage.with_scratch

@@ -9,6 +9,7 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventknit import storage
 from eventknit.functions.times import DAY, HOUR, period_start, utc_date
 from eventknit.jobs.monitors import flood_sketch_table, start_flood_watch
 from eventknit.jobs.outputs import Outputs
@@ -91,12 +92,14 @@ def approx_type_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily.select("arrival_date", F.inline(F.array(*pairs))).filter(F.isnotnull("est_either"))
 
 
-def approx_gap_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+@storage.with_scratch
+def approx_gap_quantiles(spark: SparkSession, data_dir: str, scratch: str) -> DataFrame:
     """How long transactions are quiet before each type first shows up, to set the timeout by."""
     events = trace_events(
-        read_table(spark, data_dir, "service_logs"),
+        read_table(spark, data_dir, "service_logs").drop("payload", "event_ts", "instance_id"),
         replace(SERVICE_LOGS, ttl=NO_TIMEOUT),
         with_late=False,
+        scratch=scratch,
         before_us=previous("at_us"),
         seen_before=bits_before("type_bit"),
     )

@@ -50,12 +50,14 @@ def completion_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def type_handoff_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+@storage.with_scratch
+def type_handoff_delays(spark: SparkSession, data_dir: str, scratch: str) -> DataFrame:
     """Which service follows which within transactions, and how long each handoff takes."""
     handoffs = trace_events(
-        read_table(spark, data_dir, "service_logs"),
+        read_table(spark, data_dir, "service_logs").drop("payload", "event_ts", "instance_id"),
         SERVICE_LOGS,
         with_late=False,
+        scratch=scratch,
         before=previous(position(SERVICE_LOGS, ["event_type"])),
         next_us=following("at_us"),
     ).filter(F.isnotnull("before"))
@@ -126,10 +128,11 @@ def _progress_per_timeout(events: DataFrame) -> DataFrame:
     )
 
 
-def service_silences(spark: SparkSession, data_dir: str) -> DataFrame:
+@storage.with_scratch
+def service_silences(spark: SparkSession, data_dir: str, scratch: str) -> DataFrame:
     """When a whole service was silent for longer than the timeout, and how busy the others were."""
     events = valid_events(read_table(spark, data_dir, "service_logs"), SERVICE_LOGS)
-    silences = _silences(events)
+    silences = _silences(events, scratch)
     meanwhile = (
         join_within(events.select("log_id", "at_us"), silences, HOUR)
         .groupBy("event_type", "start_us")
@@ -142,7 +145,8 @@ def service_silences(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def expiries_during_silences(spark: SparkSession, data_dir: str) -> DataFrame:
+@storage.with_scratch
+def expiries_during_silences(spark: SparkSession, data_dir: str, scratch: str) -> DataFrame:
     """What each outage cost: the transactions that expired waiting for a service while it was
     silent, and how many of them lacked nothing else.
     """
@@ -156,7 +160,7 @@ def expiries_during_silences(spark: SparkSession, data_dir: str) -> DataFrame:
             F.explode(F.split("missing_types", ",")).alias("event_type"),
         )
     )
-    silences = _silences(valid_events(logs, SERVICE_LOGS))
+    silences = _silences(valid_events(logs, SERVICE_LOGS), scratch)
     costs = (
         join_within(waits, silences, HOUR, on=["event_type"])
         .groupBy("event_type", "start_us")
@@ -167,12 +171,13 @@ def expiries_during_silences(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _silences(events: DataFrame) -> DataFrame:
+def _silences(events: DataFrame, scratch: str) -> DataFrame:
     quiet_us, start_us = F.col("quiet_us"), F.col("to_us")
     return storage.materialize(
         time_slices(events, ["event_type"], SERVICE_LOGS.ttl_us)
         .filter((quiet_us > SERVICE_LOGS.ttl_us) & (quiet_us != ENDLESS_US))
-        .select("event_type", start_us.alias("start_us"), (start_us + quiet_us).alias("end_us"))
+        .select("event_type", start_us.alias("start_us"), (start_us + quiet_us).alias("end_us")),
+        scratch,
     )
 
 
@@ -184,7 +189,8 @@ def _silence_columns() -> list[Column]:
     ]
 
 
-def delivery_lag_by_instance(spark: SparkSession, data_dir: str) -> DataFrame:
+@storage.with_scratch
+def delivery_lag_by_instance(spark: SparkSession, data_dir: str, scratch: str) -> DataFrame:
     """Per service instance, the signs of slow delivery or a wrong clock."""
     logs = read_table(spark, data_dir, "service_logs").select(
         "instance_id",
@@ -192,7 +198,8 @@ def delivery_lag_by_instance(spark: SparkSession, data_dir: str) -> DataFrame:
         F.unix_micros("arrived_at").alias("arrived_us"),
         F.unix_micros("event_ts").alias("logged_us"),
     )
-    deliveries = logs.distinct().withColumn("lag_us", F.col("arrived_us") - F.col("logged_us"))
+    logs = storage.materialize(logs.distinct(), scratch)
+    deliveries = logs.withColumn("lag_us", F.col("arrived_us") - F.col("logged_us"))
     order = ["arrived_us", "log_id"]
     slice_of = Slicing().fitted_to(logs, order).number(logs, order)
     in_order = running(
