@@ -124,7 +124,10 @@ def _crowd_members(
     """For each crowd, named by its `hub`: its `n_tiles`, and each member's `node` and `text`."""
     entries = originals.select("node", "cost", F.explode("buckets").alias("bucket"))
     sizes = entries.groupBy("bucket").agg(F.count("*").alias("size")).filter("size > 1")
-    shared = skew_join(entries, storage.materialize(sizes, scratch), "bucket", "inner")
+    # The shared buckets and the candidates grow with the corpus, so neither is broadcast whole.
+    # Hashing them spares sorting all buckets and all texts.
+    sizes = storage.materialize(sizes, scratch).hint("shuffle_hash")
+    shared = skew_join(entries, sizes, "bucket", "inner")
     reach = F.sum("size").over(Window.partitionBy("node"))
     shared = storage.materialize(shared.withColumn("reach", reach), scratch)
 
@@ -139,7 +142,7 @@ def _crowd_members(
         .groupBy("node")
         .agg(F.collect_set(F.struct("hub", "n_tiles")).alias("crowds"))
     )
-    texts = docs.withColumnRenamed("doc_id", "node").join(crowds, "node")
+    texts = docs.withColumnRenamed("doc_id", "node").join(crowds.hint("shuffle_hash"), "node")
     return storage.materialize(texts, scratch).select("node", "text", F.inline("crowds"))
 
 
