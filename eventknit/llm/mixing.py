@@ -120,7 +120,8 @@ def mix_sources(
     sized = sized.join(plan, F.col("document.source").eqNullSafe(F.col("source")))
 
     counts = _draw_counts(spark, sources["quota"].to_numpy(), shard_blocks, seed)
-    slots = _fill_slots(counts.join(plan, "source_no"), block_tokens, seed)
+    # Spark would size the slots by the few shards that they come from, and broadcast them.
+    slots = _fill_slots(counts.join(plan, "source_no"), block_tokens, seed).hint("shuffle_hash")
     length = F.least("length", F.col("room") - F.col("place"))
     pieces = (
         _pack(sized, block_tokens, seed)
