@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from eventknit import storage
 from eventknit.llm.arrays import GOLDEN, scramble
 from eventknit.llm.texts import word_count
+from eventknit.operators.skew import MAX_BROADCAST_BYTES
 
 BLOCK_TOKENS = 2048
 SHARD_BLOCKS = 512
@@ -116,7 +117,8 @@ def mix_sources(
     sized = docs.select(_document(), word_count("text").alias("size"))
     sized = storage.materialize(sized.distinct())
     sources = _plan_sources(sized, weights, total_tokens, max_epochs, block_tokens)
-    plan = F.broadcast(spark.createDataFrame(sources))
+    plan = spark.createDataFrame(sources)
+    plan = F.broadcast(plan) if sources.nbytes <= MAX_BROADCAST_BYTES else plan
     sized = sized.join(plan, F.col("document.source").eqNullSafe(F.col("source")))
 
     counts = _draw_counts(spark, sources["quota"].to_numpy(), shard_blocks, seed)
