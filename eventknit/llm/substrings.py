@@ -95,9 +95,10 @@ def remove_repeated_passages(
 
     census = shards().applyInArrow(lambda shard: graph.report_nodes(shard), CENSUS)
     junctions = census.groupBy("bucket").applyInArrow(_find_junctions, "shard long, nodes binary")
-    walks = shards().cogroup(junctions.groupBy("shard"))
-    paths = walks.applyInArrow(lambda shard, cuts: graph.cut_walks(shard, cuts), PATHS)
     with storage.scratch_folder(spark, "paths") as scratch:
+        # The census is by far the largest step. Writing its small result frees its space.
+        walks = shards().cogroup(storage.materialize(junctions, scratch).groupBy("shard"))
+        paths = walks.applyInArrow(lambda shard, cuts: graph.cut_walks(shard, cuts), PATHS)
         repeats = storage.materialize(_repeated_paths(storage.materialize(paths, scratch)))
     return shards().cogroup(repeats.groupBy("shard")).applyInArrow(_remove_repeats, RESULT)
 
