@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import re
 import zlib
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from random import Random
 
 import duckdb
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -51,6 +52,18 @@ def documents(spark: SparkSession, rows: Iterable[Sequence]) -> DataFrame:
     return docs.select("*", *(F.lit("extra").alias(name) for name in CLASHING))
 
 
+def unreliable(docs: DataFrame) -> DataFrame:
+    """The same rows, from tasks that fail at their first attempt and never keep an order."""
+
+    def stumble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(Random().sample(range(len(batch)), len(batch)))
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("executor lost")
+
+    return docs.mapInArrow(stumble, docs.schema)
+
+
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     with duckdb.connect() as database:
         database.create_function("crc32", lambda text: zlib.crc32(text.encode()), [str], int)

@@ -9,7 +9,7 @@ import pytest
 
 from eventknit.llm.mixing import mix_sources, permute, share_out
 from eventknit.llm.queries import source_weights
-from tests.llm.support import documents
+from tests.llm.support import documents, unreliable
 from tests.support.tables import bag, dicts
 
 
@@ -38,7 +38,7 @@ def test_blocks_hold_exactly_the_tokens_that_are_accounted_for(spark):
     docs, layout = documents(spark, rows + rows[:9]), {"block_tokens": 16, "shard_blocks": 50}
     mix = mix_sources(docs, source_weights, **layout)
     usage, blocks = mix.usage().toArrow(), dicts(mix.blocks())
-    assert bag(mix_sources(docs.repartition(3), source_weights, **layout).usage()) == bag(usage)
+    assert bag(mix_sources(unreliable(docs), source_weights, **layout).usage()) == bag(usage)
 
     usage = usage.to_pylist()
     assert Counter((row["doc_id"], row["size"], row["source"]) for row in usage) == Counter(shapes)

@@ -8,7 +8,7 @@ from random import Random
 from eventknit.llm.queries import repeated_passages
 from eventknit.llm.queries_sql import REPEATED_PASSAGES
 from eventknit.llm.substrings import remove_repeated_passages
-from tests.llm.support import ODD_TEXTS, documents, prose, run_sql, split
+from tests.llm.support import ODD_TEXTS, documents, prose, run_sql, split, unreliable
 from tests.support.tables import bag, keyed
 
 
@@ -31,7 +31,7 @@ def brute_force(rows: list[tuple], width: int) -> Counter:
     return results
 
 
-def test_a_tangled_graph_and_odd_rows_equal_brute_force(spark):
+def test_a_tangled_graph_and_odd_rows_equal_brute_force_although_tasks_fail(spark):
     random = Random(2)
     texts = [
         " ".join(random.choices("aAbé", [5, 1, 3, 1], k=random.randrange(30))) for _ in range(90)
@@ -41,7 +41,8 @@ def test_a_tangled_graph_and_odd_rows_equal_brute_force(spark):
     rows += [
         *rows[:5], (None, texts[0]), (None, "p q r s t u v"), (900, "p q r s t u v"), (900, "a")
     ]
-    found = remove_repeated_passages(documents(spark, rows), window=6, shard_bytes=2_000)
+    docs = unreliable(documents(spark, rows))
+    found = remove_repeated_passages(docs, window=6, shard_bytes=2_000)
     assert bag(found.drop("repeats")) == brute_force(rows, 6)
 
 
