@@ -22,9 +22,10 @@ from eventknit.functions.times import ISO_PATTERN
 
 cloudpickle.register_pickle_by_value(json_tokens)
 
-# What may be a number that Spark would pass through a double, or a negative zero.
-_INEXACT_NUMBER = r"[:,\[]\s*+(?:-?[0-9]++[.eE]|-0)"
-_ONE_STRING = r'\A[ \t\r\n]*"(?:[^"\\]|\\.)*+"[ \t\r\n]*\z'
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_ONE_STRING = rf"\A[ \t\r\n]*{_STRING}[ \t\r\n]*\z"
+# JSON with no number that Spark would pass through a double, and no negative zero.
+_ONLY_INTEGERS = rf'\A(?:{_STRING}|[^"0-9-]++|(?:0|-?[1-9][0-9]*+)(?![.eE]))*+\z'
 
 
 @dataclass(frozen=True)
@@ -40,7 +41,7 @@ class JsonObject:
 
     def parse(self, rows: DataFrame) -> DataFrame:
         text = self._text()
-        is_doubtful = F.isnull("_body") | text.rlike(_INEXACT_NUMBER)
+        is_doubtful = F.isnull("_body") | ~text.rlike(_ONLY_INTEGERS)
         doubtful = F.when(is_doubtful & text.rlike(r"\A\s*\{") & F.is_valid_utf8(text), text)
         fields = "map<string, struct<json: string, text: string>>"
         exact = _map_present(doubtful, json_tokens.object_fields, fields)

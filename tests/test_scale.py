@@ -100,6 +100,15 @@ def test_a_skewed_join_leaves_hot_rows_where_they_are(spark, plain_shuffles):
     assert largest_share(joined) < 0.15
 
 
+def test_hot_partners_too_large_to_broadcast_are_salted(spark, plan_of, monkeypatch):
+    monkeypatch.setattr("eventknit.operators.skew.MAX_BROADCAST_BYTES", 0)
+    rows = spark.range(30_000, numPartitions=8).selectExpr("id", "if(id % 3 = 0, 0, id) AS key")
+    joined = skew_join(rows, spark.range(20_000).selectExpr("id AS key", "'wide' AS text"), "key")
+    assert "Broadcast" not in plan_of(joined)
+    assert (joined.count(), joined.filter("key = 0 AND text = 'wide'").count()) == (30_000, 10_000)
+    assert largest_share(joined) < 0.15
+
+
 def test_top_transactions_are_limited_before_the_shuffle(spark, skewed_dir, plan_of):
     plan = plan_of(enrichment.slowest_per_tenant(spark, skewed_dir))
     assert "row_number(), 5, Partial" in plan

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from eventknit.functions.json_tokens import object_fields
 from eventknit.functions.times import iso_text, parse_iso
 from eventknit.jobs.flatten import store_log_leaves
-from eventknit.operators.decode import decode_events
+from eventknit.operators.decode import MESSAGE_BODY, decode_events
 from eventknit.plans import messages
 from eventknit.sinks.topics import to_kafka_records
 from eventknit.sources.log_folders import read_log_folders
@@ -79,6 +79,12 @@ def test_invalid_messages_get_a_reason_and_no_key(spark):
     assert {row["transaction_id"] for row in events.values()} == {None}
 
 
+def test_ordinary_messages_are_not_read_a_second_time(spark):
+    value = rb'{"timestamp":"2025-03-08T00:00:05.25","log":{"a":[0,-10,true],"b":"\",1.5"}}'
+    rows = frame(spark, "topic_messages", [message(0, "Events-TypeA", value)])
+    assert MESSAGE_BODY.parse(rows).filter("_body IS NOT NULL AND _exact IS NULL").count() == 1
+
+
 def test_length_and_depth_have_no_limit(spark):
     long_log, deep = "x" * 21_000_000, "[" * 100_000 + "]" * 100_000
     values = [f'{{"transaction":"t","log":"{long_log}"}}', f'{{"transaction":"u","more":{deep}}}']
