@@ -33,7 +33,7 @@ def object_fields(text: str) -> list[tuple[str, dict]] | None:
     fields, depth, start = {}, 0, 1
     for place, token in enumerate(tokens):
         if depth == 1 and token in (",", "}") and place > start:
-            value = "".join(tokens[start + 2 : place])
+            value = "".join(map(_without_needless_escapes, tokens[start + 2 : place]))
             content = _unquote(value) if value[0] == '"' else None
             fields[_unquote(tokens[start])], start = {"json": value, "text": content}, place + 1
         depth += (token in ("{", "[")) - (token in ("}", "]"))
@@ -104,6 +104,13 @@ def _require(is_well_formed: bool) -> None:
         raise ValueError("not strict JSON")
 
 
+def _without_needless_escapes(token: str) -> str:
+    if "\\" not in token:
+        return token
+    plain = json.dumps(json.loads(token), ensure_ascii=False)
+    return plain.encode(errors="backslashreplace").decode()
+
+
 def _unquote(token: str) -> str:
     """A string's own text. Half a surrogate pair becomes `?`, as it does in Spark."""
     return json.loads(token).encode(errors="replace").decode()
