@@ -1,16 +1,24 @@
-"""A hidden Markov model's recursions, run in step over a whole batch of symbol sequences."""
+"""A hidden Markov model's recursions, run in step over a whole batch of symbol sequences.
+
+A long sequence is cut into segments that advance side by side, so it needs neither a step nor a
+row of states in memory for every symbol at once. Transfer matrices carry the state across the cuts,
+which leaves all results exact.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 
-from eventknit.llm.arrays import bounds_of, unroll
+from eventknit.llm.arrays import batches, bounds_of, unroll
 
 # Added to every expected count, so that no sequence is impossible.
 PSEUDO_COUNT = 0.01
 FACTORING_STEPS = 60
+SEGMENT_SYMBOLS = 2**13
+SYMBOLS_AT_ONCE = 2**19
 
 
 @dataclass(frozen=True)
@@ -48,32 +56,28 @@ class HiddenMarkovModel:
 
     def log10_likelihoods(self, symbols: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """Each sequence's probability, summed over all paths of states."""
-        owners, symbols, steps = _by_step(symbols, bounds)
-        scales = self._forward(self.emission[symbols], steps)
-        return np.bincount(owners, np.log10(scales), len(bounds) - 1)
+        segments, totals = self._cut(symbols, bounds), np.zeros(len(bounds) - 1)
+        for numbers, stepped, steps in segments.by_step(symbols):
+            priors = segments.priors[numbers[steps[0]]]
+            scales = self._forward(self.emission[stepped], steps, priors)
+            totals += np.bincount(segments.owners[numbers], np.log10(scales), len(totals))
+        return totals
 
     def expected_counts(self, symbols: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """The expectation step: a row of starts, the rows of transitions, and one per symbol."""
-        _, symbols, steps = _by_step(symbols, bounds)
-        emission, transition = self.emission.astype(np.float32), self.transition.astype(np.float32)
-        posteriors = emission[symbols]
-        scales = self._forward(posteriors, steps)
-
-        moves, ahead = np.zeros_like(self.transition), posteriors[:0]
-        for step in reversed(steps):
-            # The sequences that go on for another step come first in this one.
-            continuing = posteriors[step.start : step.start + len(ahead)]
-            moves += continuing.T @ ahead
-            backward = ahead @ transition.T
-            continuing *= backward
-            ahead = emission.take(symbols[step], axis=0)
-            ahead /= scales[step, None]
-            ahead[: len(backward)] *= backward
-        emitted = [np.bincount(symbols, state, len(emission)) for state in posteriors.T]
-        starts = posteriors[steps[0]].sum(axis=0)
-        return np.vstack([starts, moves * self.transition, np.column_stack(emitted)])
-
-    def _forward(self, emitted: np.ndarray, steps: list[slice]) -> np.ndarray:
+        segments = self._cut(symbols, bounds)
+        starts, emitted = np.zeros_like(self.start), np.zeros_like(self.emission)
+        moves = segments.moves_between.copy()
+        for numbers, stepped, steps in segments.by_step(symbols):
+            ranked = numbers[steps[0]]
+            posteriors, moves_within = self._smooth(stepped, steps, segments, ranked)
+            starts += posteriors[steps[0]][segments.is_first[ranked]].sum(axis=0)
+            moves += moves_within
+            for state, shares in enumerate(posteriors.T):
+                emitted[:, state] += np.bincount(stepped, shares, len(emitted))
+        return np.vstack([starts, moves, emitted])
+
+    def _forward(self, emitted: np.ndarray, steps: list[slice], priors: np.ndarray) -> np.ndarray:
         """Turn emission probabilities, in place, into forward probabilities that sum to 1.
 
         Returns the scales that were divided out: each symbol's probability given those before it.
@@ -83,26 +87,104 @@ class HiddenMarkovModel:
         scales, before = np.empty(len(emitted), emitted.dtype), None
         for step in steps:
             now = emitted[step]
-            now *= self.start if before is None else before[: len(now)] @ transition
+            now *= priors if before is None else before[: len(now)] @ transition
             scales[step] = now @ ones
             now /= scales[step, None]
             before = now
         return scales
 
+    def _smooth(
+        self, symbols: np.ndarray, steps: list[slice], segments: _Segments, ranked: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The states at each symbol given its whole sequence, and the expected transitions."""
+        emission, transition = self.emission.astype(np.float32), self.transition.astype(np.float32)
+        posteriors = emission[symbols]
+        scales = self._forward(posteriors, steps, segments.priors[ranked])
 
-def _normalise(counts: np.ndarray, axis: int) -> np.ndarray:
-    return counts / counts.sum(axis=axis, keepdims=True)
+        lengths = np.diff(segments.bounds)[ranked].tolist()
+        lasts = posteriors[[steps[length - 1].start + rank for rank, length in enumerate(lengths)]]
+        backward = segments.futures[ranked].astype(np.float32)
+        backward /= (lasts * backward).sum(axis=1, keepdims=True)
+        moves, ahead = np.zeros_like(self.transition), posteriors[:0]
+        for step in reversed(steps):
+            # The segments that go on for another step come first in this one.
+            now = posteriors[step]
+            moves += now[: len(ahead)].T @ ahead
+            backward[: len(ahead)] = ahead @ transition.T
+            now *= backward[: len(now)]
+            ahead = emission.take(symbols[step], axis=0)
+            ahead /= scales[step, None]
+            ahead *= backward[: len(now)]
+        return posteriors, moves * self.transition
+
+    def _cut(self, symbols: np.ndarray, bounds: np.ndarray) -> _Segments:
+        """Cut the sequences, and run both recursions over whole segments to link them again."""
+        owners, numbers = unroll(-(-np.diff(bounds) // SEGMENT_SYMBOLS))
+        edges = np.append(bounds[owners] + numbers * SEGMENT_SYMBOLS, bounds[-1])
+        sequels = np.flatnonzero(numbers)
+        linked = np.union1d(sequels - 1, sequels)
+        transfers = dict(zip(linked, self._transfers(symbols, edges[linked], edges[linked + 1])))
+
+        priors = np.tile(self.start, (len(owners), 1))
+        lasts, futures = np.empty_like(priors), np.ones_like(priors)
+        moves = np.zeros_like(self.transition)
+        for sequel in sequels:
+            lasts[sequel - 1] = _normalise(priors[sequel - 1] @ transfers[sequel - 1])
+            priors[sequel] = lasts[sequel - 1] @ self.transition
+        for sequel in reversed(sequels):
+            onward = self.transition * (transfers[sequel] @ futures[sequel])
+            futures[sequel - 1] = _normalise(onward.sum(axis=1))
+            moves += _normalise(lasts[sequel - 1, :, None] * onward)
+        return _Segments(edges, owners, numbers == 0, priors, futures, moves)
+
+    def _transfers(self, symbols: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """Per segment and first state: the chance of its symbols and last state, up to a factor."""
+        order, n_states = np.argsort(starts - ends), len(self.start)
+        places = starts[order]
+        products = np.eye(n_states) * self.emission[symbols[places], None]
+        for step, n_running in enumerate(_count_running(ends - starts)[1:].tolist(), start=1):
+            running = products[:n_running]
+            emitted = self.emission[symbols[places[:n_running] + step], None]
+            emitted /= running.sum(axis=(1, 2), keepdims=True)
+            moved = running.reshape(-1, n_states) @ self.transition
+            np.multiply(moved.reshape(running.shape), emitted, out=running)
+        return products[np.argsort(order)]
 
 
-def _by_step(symbols: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, list[slice]]:
-    """All first symbols, then all second ones and so on, longest sequence first.
+@dataclass(frozen=True)
+class _Segments:
+    """Stretches of the sequences `owners`, each with all that it needs to know of the others.
 
-    Returns each symbol's sequence, the symbols, and the slice of them that each step takes.
+    `priors` is the distribution of a segment's first state given the symbols before it. `futures`
+    is, up to a factor, the probability of the symbols after it given its last state.
     """
-    lengths = np.diff(bounds)
-    n_running = len(lengths) - np.cumsum(np.bincount(lengths))[:-1]
-    step, rank = unroll(n_running)
-    owners = np.argsort(-lengths, kind="stable")[rank]
-    edges = bounds_of(n_running).tolist()
-    steps = list(map(slice, edges, edges[1:]))
-    return owners, symbols[bounds[owners] + step].astype(np.intp), steps
+
+    bounds: np.ndarray
+    owners: np.ndarray
+    is_first: np.ndarray
+    priors: np.ndarray
+    futures: np.ndarray
+    moves_between: np.ndarray
+
+    def by_step(self, symbols: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, list[slice]]]:
+        """Batch by batch: all first symbols, then all second ones and so on, longest segment first.
+
+        Yields each symbol's segment, the symbols, and the slice of them that each step takes.
+        """
+        lengths = np.diff(self.bounds)
+        for first, stop in batches(lengths, SYMBOLS_AT_ONCE):
+            n_running = _count_running(lengths[first:stop])
+            step, rank = unroll(n_running)
+            numbers = (first + np.argsort(-lengths[first:stop], kind="stable"))[rank]
+            edges = bounds_of(n_running).tolist()
+            steps = list(map(slice, edges, edges[1:]))
+            yield numbers, symbols[self.bounds[numbers] + step].astype(np.intp), steps
+
+
+def _normalise(counts: np.ndarray, axis: int | None = None) -> np.ndarray:
+    return counts / counts.sum(axis=axis, keepdims=True)
+
+
+def _count_running(lengths: np.ndarray) -> np.ndarray:
+    """For each step, how many segments are long enough to take it."""
+    return len(lengths) - np.cumsum(np.bincount(lengths))[:-1]

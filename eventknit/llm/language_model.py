@@ -32,7 +32,7 @@ from eventknit.llm.arrays import (
     scramble,
     struct_column,
 )
-from eventknit.llm.hmm import HiddenMarkovModel
+from eventknit.llm.hmm import SYMBOLS_AT_ONCE, HiddenMarkovModel
 from eventknit.llm.texts import Texts, map_texts
 
 SMOOTHING = 0.5
@@ -44,7 +44,6 @@ N_SYMBOLS = 640
 SYMBOL = np.dtype("<u2")
 
 COUNTING_BYTES = 8 * 2**20
-SYMBOLS_AT_ONCE = 2**19
 
 ENCODED = (
     "struct<symbols: binary, n_tokens: long, n_known: long, log_counts: double, "

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import tracemalloc
 from itertools import pairwise, product
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from eventknit.llm import hmm
 from eventknit.llm.arrays import bounds_of
 from eventknit.llm.hmm import HiddenMarkovModel
 from eventknit.llm.language_model import score_texts
@@ -29,7 +31,10 @@ def paths_of(sequence: list[int]) -> dict[tuple, float]:
     }
 
 
-def test_likelihoods_and_expected_counts_equal_sums_over_all_paths():
+@pytest.mark.parametrize(("segment", "at_once"), [(99, 99), (3, 99), (2, 4), (1, 1)])
+def test_likelihoods_and_expected_counts_equal_sums_over_all_paths(monkeypatch, segment, at_once):
+    monkeypatch.setattr(hmm, "SEGMENT_SYMBOLS", segment)
+    monkeypatch.setattr(hmm, "SYMBOLS_AT_ONCE", at_once)
     counts, likelihoods = np.zeros((8, 3)), []
     for sequence in SEQUENCES:
         paths = paths_of(sequence)
@@ -41,6 +46,29 @@ def test_likelihoods_and_expected_counts_equal_sums_over_all_paths():
     assert MODEL.expected_counts(*PACKED) == pytest.approx(counts, rel=1e-4)
 
 
+def test_cutting_a_long_sequence_changes_nothing(monkeypatch):
+    packed = np.random.default_rng(1).integers(4, size=20_007), bounds_of([7, 20_000])
+    likelihoods, counts = MODEL.log10_likelihoods(*packed), MODEL.expected_counts(*packed)
+    monkeypatch.setattr(hmm, "SEGMENT_SYMBOLS", 20_000)
+    assert likelihoods == pytest.approx(MODEL.log10_likelihoods(*packed), rel=1e-12)
+    assert counts == pytest.approx(MODEL.expected_counts(*packed), rel=1e-4)
+
+
+def test_memory_does_not_grow_with_the_length_of_a_sequence(monkeypatch):
+    monkeypatch.setattr(hmm, "SEGMENT_SYMBOLS", 2**8)
+    monkeypatch.setattr(hmm, "SYMBOLS_AT_ONCE", 2**15)
+
+    def peak_bytes(length: int) -> int:
+        symbols = np.zeros(length, np.uint16)
+        tracemalloc.start()
+        MODEL.expected_counts(symbols, bounds_of([length]))
+        _, peak = tracemalloc.get_traced_memory()
+        tracemalloc.stop()
+        return peak
+
+    assert peak_bytes(2**19) < 1.5 * peak_bytes(2**16)
+
+
 def test_training_raises_the_likelihood():
     models = [MODEL]
     for _ in range(4):
