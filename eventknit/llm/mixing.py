@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from eventknit import storage
 from eventknit.llm.arrays import GOLDEN, scramble
 from eventknit.llm.texts import word_count
+from eventknit.operators.sequences import running, sum_before
 from eventknit.operators.skew import MAX_BROADCAST_BYTES
 
 BLOCK_TOKENS = 2048
@@ -32,6 +33,7 @@ MAX_EPOCHS = 3
 # A mixture is a list of weights, of which every task that draws shards holds a copy.
 MAX_SOURCES = 2**20
 DOCUMENTS_PER_SLICE = 2**16
+SHARDS_PER_SLICE = 2**12
 FEISTEL_ROUNDS = 6
 
 Source = str | None
@@ -201,10 +203,6 @@ def _plan_sources(
     )
 
 
-def _sum_before(value: str, window: Window) -> Column:
-    return F.sum(value).over(window.rowsBetween(Window.unboundedPreceding, 0)) - F.col(value)
-
-
 def _pack(sized: DataFrame, block_tokens: int, seed: int) -> DataFrame:
     """The stretches of documents in each `block` of each source.
 
@@ -213,17 +211,10 @@ def _pack(sized: DataFrame, block_tokens: int, seed: int) -> DataFrame:
     """
     lot = F.xxhash64("document", F.lit(seed))
     sliced = sized.filter("size > 0").select(
-        "source_no", F.pmod(lot, "n_slices").alias("slice"), "document", "size"
-    )
-    origin = _sum_before("size", Window.partitionBy("source_no").orderBy("slice"))
-    origins = (
-        sliced.groupBy("source_no", "slice")
-        .agg(F.sum("size").alias("size"))
-        .select("source_no", "slice", origin.alias("origin"))
+        "source_no", F.pmod(lot, "n_slices").alias("slice"), lot.alias("lot"), "document", "size"
     )
-    within = _sum_before("size", Window.partitionBy("source_no", "slice").orderBy(lot, "document"))
-    offset = F.col("origin") + within
-    laid = sliced.join(origins, ["source_no", "slice"]).withColumn("offset", offset)
+    order = ["slice", "lot", "document"]
+    laid = running(sliced, ["source_no"], order, F.col("slice"), offset=sum_before("size"))
 
     blocks = F.expr(f"sequence(offset div {block_tokens}, (offset + size - 1) div {block_tokens})")
     block_start = F.col("block") * block_tokens
@@ -242,7 +233,11 @@ def _pack(sized: DataFrame, block_tokens: int, seed: int) -> DataFrame:
 def _draw_counts(
     spark: SparkSession, quotas: np.ndarray, shard_blocks: int, seed: int
 ) -> DataFrame:
-    """How many blocks each shard asks of each source. The last shard asks for all that are left."""
+    """How many blocks each shard has `asked` of each source, and the number of the `first`.
+
+    The last shard asks for all that are left. Numbers are summed slice by slice, so no task sees
+    all shards of a source.
+    """
     n_shards = math.ceil(quotas.sum() / shard_blocks)
 
     def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -254,7 +249,9 @@ def _draw_counts(
             shards = np.full(len(sources), shard)
             yield pa.record_batch({"shard": shards, "source_no": sources, "asked": counts[sources]})
 
-    return spark.range(n_shards).mapInArrow(draw, "shard long, source_no long, asked long")
+    counts = spark.range(n_shards).mapInArrow(draw, "shard long, source_no long, asked long")
+    slice_no = F.expr(f"shard div {SHARDS_PER_SLICE}")
+    return running(counts, ["source_no"], ["shard"], slice_no, first=sum_before("asked"))
 
 
 def _fill_slots(counts: DataFrame, block_tokens: int, seed: int) -> DataFrame:
@@ -266,8 +263,7 @@ def _fill_slots(counts: DataFrame, block_tokens: int, seed: int) -> DataFrame:
     def permuted(indexes: pa.Array, sizes: pa.Array, keys: pa.Array) -> pa.Array:
         return pa.array(permute(indexes.to_numpy(), sizes.to_numpy(), keys.to_numpy()))
 
-    first = _sum_before("asked", Window.partitionBy("source_no").orderBy("shard"))
-    served = counts.withColumn("first", first).filter("first < quota").repartition("shard")
+    served = counts.filter("first < quota").repartition("shard")
     numbers = F.sequence("first", F.least(F.col("first") + F.col("asked"), "quota") - 1)
     slots = served.withColumn("number", F.explode(numbers))
 

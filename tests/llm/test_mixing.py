@@ -5,8 +5,10 @@ from __future__ import annotations
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from eventknit.llm import mixing
 from eventknit.llm.mixing import mix_sources, permute, share_out
 from eventknit.llm.queries import source_weights
 from tests.llm.support import documents, unreliable
@@ -61,3 +63,16 @@ def test_blocks_hold_exactly_the_tokens_that_are_accounted_for(spark):
     assert max(Counter(block["source"] for block in blocks if block["n_tokens"] < 16).values()) <= 3
     assert sorted(block["slot"] for block in blocks if block["shard"] == 0) == list(range(50))
     assert len({block["source"] for block in blocks if block["shard"] == 1}) >= 4
+
+
+def test_spreading_the_shards_of_a_source_over_tasks_changes_nothing(spark, monkeypatch):
+    docs = documents(spark, [(n, "word " * n, "hot" if n % 3 else None) for n in range(40)])
+
+    def pieces() -> pa.Table:
+        mix = mix_sources(docs, {"hot": 1, None: 2}, block_tokens=8, shard_blocks=5)
+        return mix.pieces.toArrow().flatten()
+
+    in_one_slice = pieces()
+    monkeypatch.setattr(mixing, "SHARDS_PER_SLICE", 3)
+    assert len(in_one_slice["shard"].unique()) > 15
+    assert bag(pieces()) == bag(in_one_slice)
