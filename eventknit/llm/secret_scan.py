@@ -46,6 +46,11 @@ BASE_RULES = (
     Rule("access", r"AKIA[A-Z0-9]+", min_bytes=20),
     Rule("hex", r"[0-9a-f]{24,}"),
 )
+# An armoured key may have header fields and, inside JSON, escaped line breaks. If its end is cut
+# off, it reaches as far as lines of Base64 follow.
+_KEY_LABEL = r"[A-Z ]*PRIVATE KEY( BLOCK)?-----"
+_KEY_BODY = r"([A-Za-z0-9+/=\s\\:,.()]|-[A-Za-z0-9])*"
+_KEY_LINES = r"(([\r\n]|\\[rn])+[A-Za-z0-9+/=]+)*"
 # Published formats of common tokens and keys, and credentials in headers and addresses.
 FORMAT_RULES = (
     Rule("github", r"gh[oprsu]_[A-Za-z0-9]+", min_bytes=40),
@@ -54,10 +59,7 @@ FORMAT_RULES = (
     Rule("jwt", r"eyJ[\w-]+\.eyJ[\w-]+\.[\w-]+", min_bytes=30),
     Rule("bearer", r"[A-Za-z0-9+/_.=-]+", lead=r"Bearer +", min_bytes=20),
     Rule("url_password", r"[^\s/@]+@", lead=r"://[\w.-]+:", min_bytes=4),
-    Rule(
-        "private_key",
-        r"-----BEGIN [A-Z ]*PRIVATE KEY-----([A-Za-z0-9+/=\s]*-----END [A-Z ]*PRIVATE KEY-----)?",
-    ),
+    Rule("private_key", f"-----BEGIN {_KEY_LABEL}({_KEY_BODY}-----END {_KEY_LABEL}|{_KEY_LINES})"),
 )
 RULES = BASE_RULES + FORMAT_RULES
 

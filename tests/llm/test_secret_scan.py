@@ -86,6 +86,21 @@ def test_every_rule_finds_its_format():
     assert found[-1][0]["end"] == len(samples[-1])
 
 
+@pytest.mark.parametrize(
+    ("label", "rest"),
+    [
+        ("RSA PRIVATE KEY", "\nProc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC,0A\n\nxx\n{end}"),
+        ("PRIVATE KEY", r"\nxx\nxx==\n{end}"),
+        ("PGP PRIVATE KEY BLOCK", "\nVersion: 2.1 (test)\n\nxx\n=xx\n{end}"),
+        ("EC PRIVATE KEY", "\r\nxx+/\r\nxx"),
+    ],
+    ids=["encrypted", "inside JSON", "PGP", "cut off"],
+)
+def test_nothing_of_a_private_key_is_left(label, rest):
+    key = f"-----BEGIN {label}-----" + rest.format(end=f"-----END {label}-----")
+    assert SCANNER._redact(block(f"see {key} here"), "*").to_pylist() == ["see * here"]
+
+
 def test_odd_rows_are_scanned_and_redacted(spark):
     redacted = {text: text for text in [*ODD_TEXTS, "token=token: swallowed"]}
     redacted["é token=" + "ab" * 12 + " é AKIA" + "7" * 24 + "f!"] = "é <SECRET> é <SECRET>!"
