@@ -10,6 +10,7 @@ from datetime import UTC, datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from eventknit import storage
 from eventknit.session import configured, stream_parallelism
 
 # Used unless the session has made its own choice.
@@ -20,6 +21,13 @@ STREAM_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.noDataProgressEventInterval": "1s",
 }
+# On a mounted folder, Spark's usual manager starts several processes for each file that it commits.
+MOUNTED_DEFAULTS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing."
+        "FileSystemBasedCheckpointFileManager"
+    ),
+}
 # Timers fire in micro-batches without data, and `applyInArrow` cannot return the large types.
 STREAM_NEEDS = {
     "spark.sql.streaming.noDataMicroBatches.enabled": "true",
@@ -138,9 +146,10 @@ def _start(
     writer = writer.option("checkpointLocation", checkpoint).trigger(
         processingTime=f"{trigger // timedelta(milliseconds=1)} milliseconds"
     )
+    defaults = STREAM_DEFAULTS | (MOUNTED_DEFAULTS if storage.is_mounted(spark, checkpoint) else {})
     # A query copies the session's settings when it starts, so they can be put back at once.
     with _starting:
-        settings = {k: v for k, v in STREAM_DEFAULTS.items() if not spark.conf.get(k, None)}
+        settings = {k: v for k, v in defaults.items() if not spark.conf.get(k, None)}
         settings |= STREAM_NEEDS | {"spark.sql.shuffle.partitions": str(stream_parallelism(spark))}
         with configured(spark, settings):
             return writer.start()
