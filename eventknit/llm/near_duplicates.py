@@ -1,7 +1,7 @@
 """Group near copies by ProbMinHash, banding and exact verification, without listing pairs.
 
-1. Exact copies are reduced to one text. Texts that agree in a band of their signatures share a
-   bucket, and any two texts in a bucket are candidates.
+1. Exact copies are reduced to one text, a node named by its hash, since an id may have many texts.
+   Texts that agree in a band of their signatures share a bucket, where any two are candidates.
 2. Each bucket elects a hub, its best connected text. The buckets of one hub form a crowd, so the
    many buckets of one family of copies are verified together, and once.
 3. A crowd is cut into tiles of bounded size that each also get the hub. A task verifies a tile and
@@ -29,11 +29,13 @@ from eventknit.llm.arrays import GOLDEN, list_column, run_starts, scramble, stru
 from eventknit.llm.probminhash import Shingles, may_reach
 from eventknit.llm.texts import Texts, map_texts
 from eventknit.operators.links import connected_groups
-from eventknit.operators.skew import skew_join
+from eventknit.operators.skew import skew_join, split_hot
 
 # What a text counts for in a tile beyond its bytes. This bounds the number of texts in a tile.
 TEXT_COST = 512
 
+VERIFIED = "hub long, n_tiles long, node long, first_id long, root long, joined_hub boolean"
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -85,19 +87,20 @@ def duplicate_classes(
         sketched = docs.select(
             "doc_id",
             F.unhex(F.sha2("text", 256)).alias("digest"),
+            F.xxhash64("text").alias("node"),
             (F.octet_length("text") + TEXT_COST).alias("cost"),
             similarity.buckets("text").alias("buckets"),
         )
         sketched = storage.materialize(sketched, scratch)
-        shared = (F.first(name).alias(name) for name in ("cost", "buckets"))
-        originals = sketched.groupBy("digest").agg(F.min("doc_id").alias("node"), *shared)
+        shared = (F.first(name).alias(name) for name in ("node", "cost", "buckets"))
+        originals = sketched.groupBy("digest").agg(F.min("doc_id").alias("first_id"), *shared)
         originals = storage.materialize(originals, scratch)
-        copies = skew_join(sketched, originals.select("digest", "node"), "digest")
-        links = copies.select(F.col("doc_id").alias("a"), F.col("node").alias("b"))
+        copies = skew_join(sketched, originals.select("digest", "first_id"), "digest")
+        links = copies.select(F.col("doc_id").alias("a"), F.col("first_id").alias("b"))
 
         members = _crowd_members(docs, originals, tile_bytes, scratch)
         for verified in _verify_crowds(members, similarity, tile_bytes, scratch):
-            links = links.union(verified.select("node", "root"))
+            links = links.union(verified.select("first_id", "root"))
         groups = connected_groups(links).select(F.col("node").alias("doc_id"), "group_id")
     classes = docs.select("doc_id").distinct().join(groups, "doc_id", "left")
     return classes.select("doc_id", F.coalesce("group_id", "doc_id").alias("class_id"))
@@ -111,17 +114,23 @@ def remove_near_duplicates(
     If several rows have that id, the one with the least text stays. Rows without an id all stay.
     """
     kept = duplicate_classes(docs, similarity, tile_bytes).filter("doc_id = class_id")
-    rows = docs.select("doc_id", F.struct("*").alias("row")).join(kept, "doc_id", "left_semi")
     others = [F.col("row")[name].cast("string") for name in docs.columns if name != "text"]
     rank = F.row_number().over(Window.partitionBy("doc_id").orderBy("row.text", *others))
-    firsts = rows.withColumn("rank", rank).filter("rank = 1").select("row.*")
+
+    def first_per_id(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("rank", rank).filter("rank = 1").drop("rank")
+
+    named = docs.dropna(subset=["doc_id"]).select("doc_id", F.struct("*").alias("row"))
+    # Each task reduces its rows of a hot id to one, before the join brings them together.
+    named = split_hot(named, "doc_id").map(lambda ordinary: ordinary, first_per_id).union()
+    firsts = first_per_id(named.join(kept, "doc_id", "left_semi")).select("row.*")
     return firsts.union(docs.filter(F.col("doc_id").isNull()))
 
 
 def _crowd_members(
     docs: DataFrame, originals: DataFrame, tile_bytes: int, scratch: str
 ) -> DataFrame:
-    """For each crowd, named by its `hub`: its `n_tiles`, and each member's `node` and `text`."""
+    """Each crowd's `hub` and `n_tiles`, with each member's `node`, `first_id` and `text`."""
     entries = originals.select("node", "cost", F.explode("buckets").alias("bucket"))
     sizes = entries.groupBy("bucket").agg(F.count("*").alias("size")).filter("size > 1")
     # The shared buckets and the candidates grow with the corpus, so neither is broadcast whole.
@@ -142,8 +151,13 @@ def _crowd_members(
         .groupBy("node")
         .agg(F.collect_set(F.struct("hub", "n_tiles")).alias("crowds"))
     )
-    texts = docs.withColumnRenamed("doc_id", "node").join(crowds.hint("shuffle_hash"), "node")
-    return storage.materialize(texts, scratch).select("node", "text", F.inline("crowds"))
+    crowds = originals.select("node", "first_id").join(crowds.hint("shuffle_hash"), "node")
+    # By id and node together, neither the copies of a text nor the texts of an id crowd a task.
+    texts = split_hot(docs, "doc_id").map(lambda rest: rest, lambda hot: hot.distinct()).union()
+    texts = texts.toDF("first_id", "text").withColumn("node", F.xxhash64("text"))
+    texts = texts.join(crowds.hint("shuffle_hash"), ["first_id", "node"])
+    texts = storage.materialize(texts.dropDuplicates(["first_id", "node"]), scratch)
+    return texts.select("node", "first_id", "text", F.inline("crowds"))
 
 
 def _verify_crowds(
@@ -187,9 +201,8 @@ def _hopeful(members: DataFrame, similarity: Similarity, scratch: str) -> DataFr
         .groupBy("hub", "node")
         .agg(F.sum("weight").alias("private"))
     )
-    # Where an id has several texts, no one of them can share more than all of them together.
-    common = F.least(F.lit(1.0), F.col("count") - F.coalesce("private", F.lit(0.0)))
-    shares = members.groupBy("hub", "node").count().join(private, ["hub", "node"], "left")
+    common = 1 - F.zeroifnull("private")
+    shares = members.select("hub", "node").join(private, ["hub", "node"], "left")
     shares = storage.materialize(shares.select("hub", "node", common.alias("common")), scratch)
     best = shares.groupBy("hub").agg(F.max("common").alias("best"))
     can_link = may_reach(F.col("common"), F.col("best"), similarity.threshold)
@@ -202,7 +215,7 @@ def _numbers(count: str) -> Column:
 
 
 def _verify_tiles(dealt: DataFrame, similarity: Similarity) -> DataFrame:
-    """For each text of each tile: the least `root` it is connected to there, and `joined_hub`."""
+    """For each text of each tile: the `root` id of its class there, and `joined_hub`."""
 
     def verify(tile: pa.Table) -> pa.Table:
         nodes, hubs = tile["node"].to_numpy(), tile["hub"].to_numpy()
@@ -210,8 +223,9 @@ def _verify_tiles(dealt: DataFrame, similarity: Similarity) -> DataFrame:
         probes = np.flatnonzero(tile["is_probe"].to_numpy())
         # The hub goes first, since it usually settles most of the tile.
         probes = probes[np.argsort((nodes != hubs)[probes], kind="stable")]
-        roots = nodes[shingles.classes(probes, similarity.threshold)]
-        found = tile.select(["hub", "n_tiles", "node"]).append_column("root", pa.array(roots))
+        roots = shingles.classes(probes, similarity.threshold)
+        found = tile.select(["hub", "n_tiles", "node", "first_id"])
+        found = found.append_column("root", tile["first_id"].take(roots))
         return found.append_column("joined_hub", pa.array(np.isin(roots, roots[nodes == hubs])))
 
     def verify_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -219,10 +233,10 @@ def _verify_tiles(dealt: DataFrame, similarity: Similarity) -> DataFrame:
             yield from verify(pa.Table.from_batches([rows for _, rows in parts])).to_batches()
 
     return (
-        dealt.select("hub", "n_tiles", "tile", "node", "is_probe", "text")
+        dealt.select("hub", "n_tiles", "tile", "node", "first_id", "is_probe", "text")
         .repartition("hub", "tile")
         .sortWithinPartitions("hub", "tile", "node")
-        .mapInArrow(verify_task, "hub long, n_tiles long, node long, root long, joined_hub boolean")
+        .mapInArrow(verify_task, VERIFIED)
     )
 
 

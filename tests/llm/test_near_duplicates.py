@@ -11,6 +11,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from eventknit.llm import near_duplicates
 from eventknit.llm.near_duplicates import duplicate_classes, remove_near_duplicates
 from eventknit.llm.probminhash import Shingles
 from tests.llm.support import ODD_TEXTS, block, documents, prose
@@ -90,3 +91,24 @@ def test_one_unchanged_row_of_each_class_stays(spark):
     dropped = [(2, long + " more"), (3, "b"), (4, None), *((n, "hot") for n in range(6, 1_500))]
     found = remove_near_duplicates(documents(spark, dropped + kept))
     assert bag(found) == bag(documents(spark, kept))
+
+
+def test_the_rows_of_a_hot_id_crowd_no_tile_and_lose_no_link(spark, monkeypatch):
+    class FewShingles(Shingles):
+        @classmethod
+        def of(cls, texts, n_words):
+            if len(texts) > 20:
+                raise MemoryError(f"a tile of {len(texts)} texts")
+            return Shingles.of(texts, n_words)
+
+    def verify_small_tiles(dealt, similarity):
+        monkeypatch.setattr(near_duplicates, "Shingles", FewShingles)
+        return verify_tiles(dealt, similarity)
+
+    verify_tiles = near_duplicates._verify_tiles
+    monkeypatch.setattr(near_duplicates, "_verify_tiles", verify_small_tiles)
+    *varied, repeated, alone = (" ".join(prose(seed, 30)) for seed in range(1_500))
+    rows = [(0, text) for text in varied] + [(5, repeated)] * 1_500 + [(9, alone)]
+    rows += [(1, varied[7] + " more"), (2, varied[8] + " more"), (6, repeated + " more")]
+    kept = [(0, min(varied)), (5, repeated), (9, alone)]
+    assert bag(remove_near_duplicates(documents(spark, rows))) == bag(documents(spark, kept))
