@@ -12,7 +12,8 @@ that several walks share.
    occurrence is joined with the first one of that name. So only verified text is removed.
 
 Documents are dealt into shards of bounded size, and a shard reports each node and each path once,
-however many of its documents have it. A passage in a third of all documents crowds no task.
+however many of its documents have it. A passage in a third of all documents crowds no task, and
+neither does one row that is repeated as often.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from eventknit import storage
@@ -44,9 +45,11 @@ from eventknit.llm.arrays import (
     unroll,
 )
 from eventknit.llm.texts import Texts, Words
+from eventknit.operators.skew import split_hot
 
 WINDOW = 13
 SHARD_BYTES = 4 * 2**20
+LOTS_PER_SHARD = 4
 
 # The census keeps 32 bits of a node's hash beside its bucket; a collision only adds a needless
 # cut. A context is 48 bits of a hash of the words around the node, so a junction is overlooked
@@ -83,13 +86,14 @@ def remove_repeated_passages(
     if window < 2:
         raise ValueError("an edge needs at least two words")
     spark = docs.sparkSession
-    size = docs.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 16)).first()[0] or 0
+    size = docs.agg(F.sum(_row_bytes())).first()[0] or 0
     n_shards = max(math.ceil(size / shard_bytes), spark.sparkContext.defaultParallelism)
     graph = _Graph(window, n_buckets=n_shards)
+    docs = _in_lots(docs.select("doc_id", "text"), shard_bytes / LOTS_PER_SHARD, n_shards)
 
     def shards() -> GroupedData:
         """New aliases each time, since Spark refuses to cogroup a column with its own offspring."""
-        shard = F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_shards))
+        shard = F.pmod(F.xxhash64("doc_id", "text", "lot"), F.lit(n_shards))
         columns = {"shard": shard, "doc_id": F.col("doc_id").cast("long"), "text": F.col("text")}
         return docs.select(*(value.alias(name) for name, value in columns.items())).groupBy("shard")
 
@@ -103,6 +107,27 @@ def remove_repeated_passages(
     return shards().cogroup(repeats.groupBy("shard")).applyInArrow(_remove_repeats, RESULT)
 
 
+def _row_bytes() -> Column:
+    return F.zeroifnull(F.octet_length("text")) + 16
+
+
+def _in_lots(docs: DataFrame, lot_bytes: float, n_tasks: int) -> DataFrame:
+    """The same rows, with a `lot` that parts the repeats of a row alike whenever they are read.
+
+    The repeats under a hot id are counted where they lie, and made again once they are dealt out.
+    """
+
+    def deal(hot: DataFrame) -> DataFrame:
+        n_lots = F.least("count", F.ceil(F.col("count") * _row_bytes() / lot_bytes))
+        lots, repeats = F.sequence(F.lit(1), n_lots), F.sequence("lot", "count", n_lots)
+        dealt = hot.groupBy("doc_id", "text").count().withColumn("lot", F.explode(lots))
+        dealt = dealt.repartition(n_tasks, "doc_id", "text", "lot")
+        return dealt.withColumn("repeat", F.explode(repeats)).drop("count", "repeat")
+
+    parts = split_hot(docs, "doc_id")
+    return parts.map(lambda ordinary: ordinary.withColumn("lot", F.lit(0)), deal).union()
+
+
 def _repeated_paths(paths: DataFrame) -> DataFrame:
     """Per shard, the places of the paths that an earlier document has, and where it has them."""
     sources = (

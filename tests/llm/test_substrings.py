@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections import Counter
 from random import Random
 
+from eventknit.llm import substrings
 from eventknit.llm.queries import repeated_passages
 from eventknit.llm.queries_sql import REPEATED_PASSAGES
 from eventknit.llm.substrings import remove_repeated_passages
@@ -55,6 +56,20 @@ def test_a_long_passage_is_one_span_with_its_source(spark):
     assert {doc_id: row["repeats"] for doc_id, row in found.items()} == {7: [], 8: [span], 9: []}
 
 
+def test_the_repeats_of_a_row_are_spread_over_shards_and_all_come_back(spark, monkeypatch):
+    def read_small_shard(shard):
+        if len(shard) > 1_200:
+            raise MemoryError(f"a shard of {len(shard)} rows")
+        return read_shard(shard)
+
+    read_shard = substrings._read_shard
+    monkeypatch.setattr(substrings, "_read_shard", read_small_shard)
+    rows = [(5, "a b c d e")] * 2_003 + [(None, None)] * 1_999
+    rows += [(1, "a b c"), (5, "x y z"), (9, "c d e x y z"), (None, "a b c")]
+    found = remove_repeated_passages(documents(spark, rows), window=3, shard_bytes=6_000)
+    assert bag(found.drop("repeats")) == brute_force(rows, 3)
+
+
 def test_an_empty_table(spark):
     assert remove_repeated_passages(documents(spark, [])).collect() == []
 
