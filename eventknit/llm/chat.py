@@ -13,6 +13,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from eventknit import storage
+from eventknit.operators.skew import broadcast_if_small
+
 TURN_START = "<|im_start|>"
 TURN_END = "<|im_end|>\n"
 # Stands for a line break inside a role, where a real one would end the role.
@@ -20,6 +23,8 @@ ROLE_BREAK = "<|newline|>"
 # The two markers, the role and the two line breaks.
 TOKENS_PER_TURN = 5
 TURNS_PER_SEGMENT = 256
+# Through repeated turn numbers, a segment may grow to this many times its usual turns.
+MAX_CROWDING = 4
 
 PART = (
     "struct<type: string, text: string, uri: string, width: int, height: int, seconds: double, "
@@ -99,7 +104,9 @@ def format_conversations(
     """Format rows of `conv_id`, `turn`, `role` and `parts`, an array of `PART`.
 
     A conversation gives one row for every `turns_per_segment` turn numbers, so even an endless one
-    is spread over tasks. Its texts in the order of `segment` make up the whole. A row has:
+    is spread over tasks. If its turn numbers repeat too often for that, as under a null or
+    placeholder id, it is cut by the places of its turns instead, and the cuts may differ between
+    runs. Its texts in the order of `segment` always make up the same whole. A row has:
 
     - `conv_id`, `segment`, `n_turns` and the formatted `text`.
     - `loss_spans`: `start` and `length` of each text part of the `trained_roles`.
@@ -122,9 +129,8 @@ def format_conversations(
         F.transform(parts, visitor.visit).alias("pieces"),
     )
 
-    order = Window.partitionBy("conv_id", "segment").orderBy(
-        F.asc_nulls_last("turn"), "header", "pieces"
-    )
+    visited = _cut_crowded(visited, turns_per_segment)
+    order = Window.partitionBy("conv_id", "segment").orderBy(*_turn_order())
     text = F.concat("header", F.array_join("pieces.content", ""), F.lit(TURN_END))
     end = F.sum(F.length(text)).over(order.rowsBetween(Window.unboundedPreceding, 0))
     placed = visited.withColumn("start", end - F.length(text))
@@ -179,6 +185,24 @@ def read_loss_text(text: Column | str, loss_spans: Column | str) -> Column:
     return unescape(F.array_join(spans, ""))
 
 
+def _turn_order() -> list[Column]:
+    return [F.asc_nulls_last("turn"), F.col("header"), F.col("pieces")]
+
+
+def _cut_crowded(visited: DataFrame, turns_per_segment: int) -> DataFrame:
+    """Give new segments, from a distributed sort, to the conversations that have a crowded one."""
+    sizes = visited.groupBy(F.col("conv_id").alias("crowded_id"), "segment").count()
+    crowded = sizes.filter(F.col("count") > MAX_CROWDING * turns_per_segment)
+    if crowded.isEmpty():
+        return visited
+    crowded = broadcast_if_small(crowded.select("crowded_id").distinct())
+    is_crowded = F.col("conv_id").eqNullSafe(F.col("crowded_id"))
+    lined_up = visited.join(crowded, is_crowded, "left_semi").orderBy("conv_id", *_turn_order())
+    segment = F.expr(f"monotonically_increasing_id() div {turns_per_segment}")
+    recut = storage.materialize(lined_up.withColumn("segment", segment))
+    return visited.join(crowded, is_crowded, "left_anti").unionByName(recut)
+
+
 def _piece(kind: str, content: Column, uri: Column, n_tokens: Column) -> Column:
     return F.struct(
         F.lit(kind).alias("kind"),

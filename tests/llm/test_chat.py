@@ -64,6 +64,18 @@ def test_hostile_and_odd_turns_read_back_exactly(spark):
     assert "".join(losses) == "".join(text or "" for _, role, text in turns if role == "assistant")
 
 
+def test_a_conversation_whose_turn_numbers_repeat_is_still_cut_into_small_segments(spark):
+    turns = [(n % 3, "assistant", f"text {n % 40}") for n in range(300)]
+    rows = [(None, *turn) for turn in turns] + [(1, n, "user", "hello") for n in range(8)]
+    given = table(spark, "conv_id long, turn long, role string, text string", rows)
+    given = given.withColumn("parts", text_parts("text"))
+    formatted = format_conversations(given, turns_per_segment=8).orderBy("conv_id", "segment")
+    *crowded, ordinary = formatted.select("n_turns", read_turns("text").alias("turns")).collect()
+    assert ordinary.n_turns == max(segment.n_turns for segment in crowded) == 8
+    read = [tuple(turn) for segment in crowded for turn in segment.turns]
+    assert read == [(role, text) for _, role, text in sorted(turns)]
+
+
 def test_formatting_takes_one_shuffle_and_no_python(spark, tmp_path, capsys):
     table(spark, TURNS, []).write.parquet(str(tmp_path / "turns"))
     formatted = format_conversations(spark.read.parquet(str(tmp_path / "turns")))
