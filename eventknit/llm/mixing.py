@@ -25,7 +25,7 @@ from eventknit import storage
 from eventknit.llm.arrays import GOLDEN, scramble
 from eventknit.llm.texts import word_count
 from eventknit.operators.sequences import running, sum_before
-from eventknit.operators.skew import MAX_BROADCAST_BYTES
+from eventknit.operators.skew import MAX_BROADCAST_BYTES, split_hot
 
 BLOCK_TOKENS = 2048
 SHARD_BLOCKS = 512
@@ -73,7 +73,10 @@ class Mix:
         cuts = F.collect_list(F.struct("shard", "slot", "epoch", "place", "start", "length"))
         wanted = self.pieces.groupBy("document").agg(cuts.alias("cuts"))
         tokens = F.regexp_extract_all("text", F.lit(r"[^\x20\x09-\x0D]+"), 0)
-        texts = self._docs.select(_document(), "text").join(wanted, "document")
+        # The repeats of a row would all meet in the join, so a hot id sheds them first.
+        docs = split_hot(self._docs.select("doc_id", "source", "text"), "doc_id")
+        docs = docs.map(lambda ordinary: ordinary, lambda hot: hot.distinct()).union()
+        texts = docs.select(_document(), "text").join(wanted, "document")
         texts = texts.dropDuplicates(["document"]).withColumn("tokens", F.explode(F.array(tokens)))
 
         def fill(cut: Column) -> Column:

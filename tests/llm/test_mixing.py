@@ -76,3 +76,9 @@ def test_spreading_the_shards_of_a_source_over_tasks_changes_nothing(spark, monk
     monkeypatch.setattr(mixing, "SHARDS_PER_SLICE", 3)
     assert len(in_one_slice["shard"].unique()) > 15
     assert bag(pieces()) == bag(in_one_slice)
+
+
+def test_a_row_that_is_repeated_very_often_is_one_document(spark):
+    docs = documents(spark, [(0, "a b", "web")] * 2_000 + [(0, "c", "web"), (1, "d", "web")])
+    (block,) = mix_sources(docs, {"web": 1}).blocks().collect()
+    assert sorted(block.text.split("\n")) == ["a b", "c", "d"]
