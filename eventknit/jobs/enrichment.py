@@ -107,6 +107,9 @@ def start_enriching(
     correlator = start_files(records, checkpoint, closings, trigger=options.trigger)
 
     closed = stream_files(logs.sparkSession, closings, records.schema)
-    in_context = with_streamed_context(closed, contexts, "tenant_id", "channel", options=options)
+    enriching = outputs.checkpoint("enrich")
+    in_context = with_streamed_context(
+        closed, contexts, "tenant_id", "channel", checkpoint=enriching, options=options
+    )
     enriched = enrich(in_context, tenants.select("tenant_id", "tier"), "tenant_id")
-    return [correlator, start_files(enriched, outputs.checkpoint("enrich"), outputs.results)]
+    return [correlator, start_files(enriched, enriching, outputs.results)]

@@ -1,7 +1,12 @@
 """Join closed records with a second stream of contexts, whichever of the two is ahead.
 
-The state function is sent to the executors by value, so it uses nothing from the rest of the
-package.
+    records -+------------------------------------------------+-> shuffle -> state function
+    contexts -> clock -> Spark's join of two streams: matches -'
+
+A context may have to wait for its record for any length of time, so it is one row in Spark's own
+state store, written once and looked up by key. The state function holds only the records that the
+contexts have yet to catch up with, in lanes that spare it a call per transaction. It is sent to
+the executors by value, so it uses nothing from the rest of the package.
 """
 
 from __future__ import annotations
@@ -10,96 +15,136 @@ import sys
 from collections.abc import Iterator
 
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from eventknit import storage
 from eventknit.functions.json_values import as_text, from_text
+from eventknit.session import ROWS_PER_LANE, stream_lanes
 from eventknit.streaming.clock import with_clock
 from eventknit.streaming.options import DEFAULT_OPTIONS, StreamOptions
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-STATE_SCHEMA = (
-    "closed_us BIGINT, record STRING, "
-    "candidates ARRAY<STRUCT<recorded_us: BIGINT, context_id: BIGINT, context: STRING>>"
+# A row of a lane brings a record, a context that matches one, or both.
+LANE_SCHEMA = pa.schema(
+    {
+        "key": pa.string(),
+        "closed_us": pa.int64(),
+        "record": pa.string(),
+        "context_id": pa.int64(),
+        "context": pa.string(),
+    }
 )
+# Below every id. It stands for null, since pandas would turn integers with nulls into floats.
+NO_CONTEXT = -(2**63)
 
 
 def with_streamed_context(
-    records: DataFrame, contexts: DataFrame, *columns: str, options: StreamOptions = DEFAULT_OPTIONS
+    records: DataFrame,
+    contexts: DataFrame,
+    *columns: str,
+    checkpoint: str,
+    options: StreamOptions = DEFAULT_OPTIONS,
 ) -> DataFrame:
     """Add `columns` of the newest context that had been recorded by each record's `closed_at`.
 
-    `contexts` must come in the order of `recorded_at`, give or take the grace of `options`. A
-    record waits in its transaction's state until that stream has passed its `closed_at`, and
-    contexts wait there for their record. Both leave the state when the record is emitted. A context
-    without a transaction only tells how far time has come.
+    The stream is to be started with the folder `checkpoint`. `contexts` must come in the order of
+    `recorded_at`, give or take the grace of `options`. A record waits until that stream has passed
+    its `closed_at`, and is emitted once. Contexts and closing times are remembered for ever, like
+    closed ids. A context without a transaction only tells how far time has come.
     """
-    key = "transaction_id"
     clocked, blank_clock = with_clock(contexts, "recorded_at", options)
-    sides = {
-        True: records.select(key, "closed_at", F.lit(0).cast("long"), F.struct("*")),
-        False: clocked.select(key, "recorded_at", "context_id", F.struct(*columns)),
-    }
-    sides = {flag: side.toDF(key, "at", "context_id", "value") for flag, side in sides.items()}
-    closings, candidates = (
-        side.select(
-            key,
-            F.lit(flag).alias("is_record"),
-            F.unix_micros("at").alias("at_us"),
-            "context_id",
-            as_text(side.schema["value"]).alias("value"),
-        )
-        for flag, side in sides.items()
+    closings = records.select(
+        F.col("transaction_id").alias("key"),
+        F.unix_micros("closed_at").alias("closed_us"),
+        F.struct("*").alias("record"),
+    )
+    # Without the generator the filter would be pushed below the watermark, and keep the rows
+    # without a key from moving the clock.
+    candidates = clocked.select(
+        F.explode(F.array("transaction_id")).alias("key"),
+        F.unix_micros("recorded_at").alias("recorded_us"),
+        "context_id",
+        F.struct(*columns).alias("context"),
+    ).filter(F.isnotnull("key"))
+    record, context = closings.schema["record"], candidates.schema["context"]
+    matches = (
+        closings.drop("record")
+        .join(candidates, "key")
+        .filter(F.col("recorded_us") <= F.col("closed_us"))
+        .select("key", "closed_us", "context_id", as_text(context).alias("context"))
     )
+
+    n_lanes = stream_lanes(records.sparkSession)
+    n_lanes = int(storage.pin(records.sparkSession, f"{checkpoint}/lanes", str(n_lanes)))
     joined = (
-        closings.union(candidates)
-        .select("*", blank_clock)
-        .groupBy(key)
+        closings.withColumns({"record": as_text(record), "context_id": F.lit(NO_CONTEXT)})
+        .unionByName(matches, allowMissingColumns=True)
+        .withColumn("key", as_text(closings.schema["key"]))
+        .select("*", blank_clock, F.pmod(F.xxhash64("key"), F.lit(n_lanes)).alias("lane"))
+        .groupBy("lane")
         .applyInPandasWithState(
-            _match,
+            _release,
             "record STRING, context STRING",
-            STATE_SCHEMA,
+            "waiting BINARY",
             "append",
             GroupStateTimeout.EventTimeTimeout,
         )
     )
     return joined.select(
-        from_text(F.col("record"), sides[True].schema["value"]).alias("record"),
-        from_text(F.col("context"), sides[False].schema["value"]).alias("context"),
+        from_text(F.col("record"), record).alias("record"),
+        from_text(F.col("context"), context).alias("context"),
     ).select("record.*", "context.*")
 
 
-def _match(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    closed_us, record, candidates = state.getOption or (None, None, [])
+def _release(_: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Apply one micro-batch, or one timeout, to the records that wait in one lane."""
+    rows = LANE_SCHEMA.empty_table()
+    if state.exists:
+        rows = pa.ipc.open_stream(state.get[0]).read_all()
+    n_reduced = rows.num_rows
     for chunk in chunks:
-        names = ("is_record", "at_us", "context_id", "value")
-        for is_record, at_us, context_id, value in zip(*(chunk[name].tolist() for name in names)):
-            if is_record:
-                closed_us, record = at_us, value
-            elif key[0] is not None:
-                candidates.append((at_us, context_id, value))
-        candidates = _possible_winners(candidates, closed_us)
+        rows = pa.concat_tables([rows, pa.Table.from_pandas(chunk, LANE_SCHEMA, nthreads=1)])
+        # The matches of a transaction with very many contexts must not pile up.
+        if rows.num_rows > 2 * max(n_reduced, ROWS_PER_LANE):
+            rows = _newest_per_record(rows)
+            n_reduced = rows.num_rows
+    # A match that finds no record here has come after that was emitted.
+    rows = _newest_per_record(rows)
+    rows = rows.filter(rows["record"].is_valid())
 
     # The watermark counts microseconds.
-    now = state.getCurrentWatermarkMs()
-    if record is not None and closed_us < now:
+    is_due = pc.less(rows["closed_us"], state.getCurrentWatermarkMs())
+    due, waiting = rows.filter(is_due), rows.filter(pc.invert(is_due))
+    if waiting.num_rows:
+        state.update((_pack(waiting),))
+        state.setTimeoutTimestamp(max(pc.min(waiting["closed_us"]).as_py(), 1))
+    else:
         state.remove()
-        context = candidates[0][2] if candidates else None
-        yield pd.DataFrame({"record": [record], "context": [context]})
-    elif record is not None or candidates:
-        state.update((closed_us, record, candidates))
-        if record is not None:
-            state.setTimeoutTimestamp(max(closed_us, 1))
-
-
-def _possible_winners(candidates: list[tuple], closed_us: int | None) -> list[tuple]:
-    """Those that are the newest at some time; once the time of closing is known, at most one."""
-    winners = []
-    for candidate in sorted(map(tuple, candidates)):
-        is_in_time = closed_us is None or candidate[0] <= closed_us
-        if is_in_time and (not winners or candidate[1] > winners[-1][1]):
-            winners.append(candidate)
-    return winners if closed_us is None else winners[-1:]
+    if due.num_rows:
+        yield due.select(["record", "context"]).to_pandas(use_threads=False)
+
+
+def _newest_per_record(rows: pa.Table) -> pa.Table:
+    """One row per closing, with its record and its match of the greatest id, where there is one."""
+    values = ("record", "context_id", "context")
+    return (
+        rows.sort_by("context_id")
+        .group_by(["key", "closed_us"], use_threads=False)
+        .aggregate([(name, "last") for name in values])
+        .rename_columns({f"{name}_last": name for name in values})
+        .select(LANE_SCHEMA.names)
+    )
+
+
+def _pack(rows: pa.Table) -> bytes:
+    buffer = pa.BufferOutputStream()
+    options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+    with pa.ipc.new_stream(buffer, rows.schema, options=options) as writer:
+        writer.write_table(rows)
+    return buffer.getvalue().to_pybytes()

@@ -23,6 +23,7 @@ from eventknit.jobs.repair import merge_stragglers, store_partials
 from eventknit.plans.messages import rekey_topic_messages
 from eventknit.plans.messages_sql import NUMBERED_MESSAGES
 from eventknit.plans.workers import recover_and_expire_states
+from eventknit.session import configured, stream_lanes
 from eventknit.sinks.tables import current_folder, read_current
 from eventknit.sources.topics import read_topics
 from eventknit.spec import EVENT_TOPICS, RESULT_TOPICS, SERVICE_LOGS
@@ -235,6 +236,29 @@ def test_a_record_waits_for_the_contexts_across_restarts(spark, tmp_path, inbox,
     }
 
 
+def test_records_wait_for_their_contexts_in_a_few_lanes(spark, tmp_path, inbox, outputs):
+    contexts = Inbox(spark, tmp_path / "contexts", "txn_contexts")
+    tenants = frame(spark, "tenants", [(1, "One", "basic"), (2, "Two", "plus")])
+    keys = [str(n) for n in range(300)]
+
+    def groups_after(*recorded) -> int:
+        contexts.add(recorded)
+        queries = enrichment.start_enriching(inbox.stream(), contexts.stream(), tenants, outputs)
+        drain(queries)
+        operators = (op for done in queries[-1].recentProgress for op in done["stateOperators"])
+        return max(op["numRowsTotal"] for op in operators if "Pandas" in op["operatorName"])
+
+    inbox.add([*(log(1, key, "A", 0) for key in keys), log(2, "open", "A", 500)])
+    known = [context(n, key, 1, 0) for n, key in enumerate(keys)]
+    assert 0 < groups_after(*known, context(2**62 + 1, "7", 2, 1)) <= stream_lanes(spark)
+    with configured(spark, {"spark.eventknit.rowsPerTask": "700000"}):
+        groups_after(context(2**62, "7", 1, 2), context(900, "8", 2, 3), context(901, None, 1, 121))
+    groups_after(context(902, "9", 2, 4))
+    stored = keyed(enrichment.read_enriched_outcomes(spark, outputs.results))
+    expected = dict.fromkeys(keys, "basic") | {"7": "plus", "8": "plus"}
+    assert {key: row["tier"] for key, row in stored.items()} == expected
+
+
 def test_a_backfill_that_failed_is_redone_and_hands_over_objects(
     spark, tmp_path, outputs, monkeypatch
 ):
