@@ -31,6 +31,7 @@ from eventknit.session import configured
 from eventknit.sources.replay import replaying
 from eventknit.sources.tables import read_table
 from eventknit.spec import SERVICE_LOGS, TOPIC_MESSAGES
+from eventknit.streaming.lanes import lane_of
 from eventknit.streaming.runner import drain, start_batches, start_files, stopping
 from tests.support.model import case_logs, case_summaries, play, summary
 from tests.support.tables import Inbox, at, bag, dicts, frame, keyed, log, run_sql, write_tables
@@ -119,6 +120,26 @@ def test_state_written_per_batch_does_not_grow_with_the_closed_ids(inbox, output
     assert sorted(sizes) == [(0, 0), (3_001, 1)]
 
 
+def test_a_lane_gets_its_rows_and_its_state_in_one_piece(spark, inbox, outputs):
+    def count_pieces(_key, chunks, _state):
+        yield from (chunk.head(1)[["log_id"]] for chunk in chunks)
+
+    inbox.add(log(n, "lane", "A", 0) for n in range(25_000))
+    lanes = inbox.stream().select("transaction_id", "log_id").groupBy("transaction_id")
+    schema = "log_id BIGINT"
+    pieces = lanes.applyInPandasWithState(count_pieces, schema, schema, "append", "NoTimeout")
+    drain([start_files(pieces, outputs.checkpoint(), outputs.results)])
+    assert spark.read.parquet(outputs.results).count() == 1
+
+
+def test_every_task_gets_the_same_number_of_lanes(spark):
+    keys = spark.range(5_000)
+    lanes = keys.select(lane_of(spark, 48, 12, "id").alias("lane")).repartition(12, "lane")
+    placed = lanes.select("lane", F.spark_partition_id().alias("task")).distinct()
+    assert bag(placed.select("task")) == {(task,): 4 for task in range(12)}
+    assert keys.filter(lane_of(spark, 48, 1, "id") != F.pmod(F.xxhash64("id"), F.lit(48))).isEmpty()
+
+
 def test_rows_from_the_future_neither_expire_others_nor_stop_the_job(spark, inbox, outputs):
     def timed(row, moment: datetime):
         return row._replace(arrived_at=moment)
